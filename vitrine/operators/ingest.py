@@ -91,10 +91,15 @@ def _rejection_reason(events: DataFrame) -> DataFrame:
     return events.withColumn("reject_reason", reason)
 
 
+def checked_store_events(raw_events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Normalised events with ``reject_reason`` (NULL for valid rows)."""
+    return _rejection_reason(_normalised_events(raw_events, tz))
+
+
 def clean_store_events(raw_events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Clean events: one row per valid event_id, normalised, with local day
     and hour. Repeated deliveries (identical rows) are kept once."""
-    checked = _rejection_reason(_normalised_events(raw_events, tz))
+    checked = checked_store_events(raw_events, tz)
     return (
         checked.where(F.col("reject_reason").isNull())
         .drop("reject_reason")
@@ -106,7 +111,7 @@ def clean_store_events(raw_events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame
 def quarantined_store_events(raw_events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Rejected events, once per event_id, with ``reject_reason`` and the day
     they were received (``received_date``, used to partition the quarantine)."""
-    checked = _rejection_reason(_normalised_events(raw_events, tz))
+    checked = checked_store_events(raw_events, tz)
     return (
         checked.where(F.col("reject_reason").isNotNull())
         .dropDuplicates(["event_id"])

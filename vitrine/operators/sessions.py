@@ -88,7 +88,30 @@ def sessionize(
 ) -> DataFrame:
     """One row per session with entry attributes, funnel flags, ``is_human``
     and the entry channel ``(canal, tipo)`` from ``channel_map``."""
-    labelled = merge_segments(event_segments(clean_events, gap_minutes), gap_minutes)
+    return sessions_from_segments(event_segments(clean_events, gap_minutes), channel_map, gap_minutes, tz)
+
+
+def merge_segment_rows(segments: DataFrame) -> DataFrame:
+    """Combine partial segments of the same ``(visitor_id, bucket)``, for
+    example a stored segment and the late events of a new micro-batch."""
+    return segments.groupBy("visitor_id", "bucket").agg(
+        F.min("first_event").alias("first_event"),
+        F.max("last_us").alias("last_us"),
+        F.sum("n_events").alias("n_events"),
+        F.max("cart").alias("cart"),
+        F.max("checkout").alias("checkout"),
+        F.max("ordered").alias("ordered"),
+    )
+
+
+def sessions_from_segments(
+    segments: DataFrame,
+    channel_map: DataFrame,
+    gap_minutes: int = SESSION_GAP_MINUTES,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Sessions from per-``(visitor, bucket)`` segments (see module doc)."""
+    labelled = merge_segments(segments, gap_minutes)
     sessions = labelled.groupBy("visitor_id", "session_start_us").agg(
         F.min("first_event").alias("first_event"),
         F.max("last_us").alias("last_us"),

@@ -34,9 +34,15 @@ def check_columns(found: StructType, declared: StructType, what: str) -> None:
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking its columns."""
-    check_columns(spark.read.parquet(path).schema, schema, what)
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet at ``path`` as ``schema`` after checking its columns.
+
+    Only the declared columns are selected (extra stored columns are
+    ignored) and each is cast to its declared type; a cast to the type
+    already stored is removed by the optimizer, so scans stay pruned and
+    filters still reach Parquet."""
+    stored = spark.read.parquet(path)
+    check_columns(stored.schema, schema, what)
+    return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class RawTables:

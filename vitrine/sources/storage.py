@@ -28,6 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -58,34 +60,36 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_col: str = "data",
-    replace_days: tuple[_dt.date, _dt.date] | None = None,
+    replace_days: list[_dt.date] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
     partitions present in ``df``.
 
-    With ``replace_days=(first, last)``, stored partitions inside that range
-    that ``df`` no longer has a row for are replaced by an empty partition, so
-    a day that became empty does not keep its old rows.
+    With ``replace_days``, every stored partition among those days that
+    ``df`` has no row for is replaced by an empty partition, so a day that
+    became empty does not keep its old rows. ``df`` is evaluated twice
+    (rows, then its distinct days); callers pass a persisted or cheap frame.
     """
-    spark = df.sparkSession
+    # REBALANCE groups rows by day so small days become one file each, while
+    # adaptive execution splits a day too large for one task into several.
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if replace_days is None:
+    if not replace_days:
         return
-    first, last = replace_days
-    stored = _stored_days(spark, path, partition_col, first, last)
+    wanted = set(replace_days)
     fresh = {
         r[0]
-        for r in df.where(F.col(partition_col).between(F.lit(first), F.lit(last)))
+        for r in df.where(F.col(partition_col).isin(sorted(wanted)))
         .select(partition_col)
         .distinct()
         .collect()
     }
+    stored = stored_days(df.sparkSession, path, partition_col) & wanted
     empty = df.limit(0).drop(partition_col)
     for day in sorted(stored - fresh):
         # Overwriting the partition folder with no rows leaves an empty
@@ -95,22 +99,15 @@ def write_partitioned(
         )
 
 
-def _stored_days(
-    spark: SparkSession, path: str, partition_col: str, first: _dt.date, last: _dt.date
-) -> set[_dt.date]:
+def stored_days(spark: SparkSession, path: str, partition_col: str = "data") -> set[_dt.date]:
+    """Days that have a non-empty partition in the table at ``path``."""
     try:
         stored = spark.read.parquet(path)
     except Exception:  # nothing stored yet
         return set()
     if partition_col not in stored.columns:
         return set()
-    rows = (
-        stored.where(F.col(partition_col).between(F.lit(first), F.lit(last)))
-        .select(partition_col)
-        .distinct()
-        .collect()
-    )
-    return {r[0] for r in rows}
+    return {r[0] for r in stored.select(partition_col).distinct().collect()}
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
