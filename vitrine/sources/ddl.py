@@ -1,0 +1,59 @@
+"""Schemas written as DDL strings, parsed without a Spark session so they
+can be module-level constants (``StructType.fromDDL`` needs a running
+session)."""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+_SIMPLE = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def _split_top(s: str) -> list[str]:
+    parts, depth, cur = [], 0, []
+    for ch in s:
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        if ch == "," and depth == 0:
+            parts.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    if "".join(cur).strip():
+        parts.append("".join(cur).strip())
+    return parts
+
+
+def _type(s: str) -> T.DataType:
+    s = s.strip()
+    upper = s.upper()
+    if upper in _SIMPLE:
+        return _SIMPLE[upper]
+    if upper.startswith("ARRAY<") and s.endswith(">"):
+        return T.ArrayType(_type(s[6:-1]))
+    if upper.startswith("STRUCT<") and s.endswith(">"):
+        fields = []
+        for part in _split_top(s[7:-1]):
+            name, typ = part.split(":", 1) if ":" in part.split("<", 1)[0] else part.split(None, 1)
+            fields.append(T.StructField(name.strip(), _type(typ)))
+        return T.StructType(fields)
+    raise ValueError(f"unsupported type {s!r}")
+
+
+def schema(ddl: str) -> T.StructType:
+    """``"a BIGINT, b STRUCT<x: STRING>"`` as a ``StructType``."""
+    fields = []
+    for part in _split_top(ddl):
+        name, typ = part.split(None, 1)
+        fields.append(T.StructField(name, _type(typ)))
+    return T.StructType(fields)

@@ -9,40 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
+from vitrine.sources.ddl import schema
+
 RAW_SCHEMAS: dict[str, StructType] = {
-    "store_events": StructType.fromDDL(
+    "store_events": schema(
         "event_id BIGINT, event_ts TIMESTAMP, received_ts TIMESTAMP, visitor_id STRING, "
         "customer_id BIGINT, event_type STRING, order_id BIGINT, sku STRING, "
         "utm_source STRING, utm_medium STRING, utm_campaign STRING, referrer STRING, "
         "page_url STRING, device_type STRING, user_agent STRING"
     ),
-    "shop_orders": StructType.fromDDL(
+    "shop_orders": schema(
         "order_id BIGINT, version_ts TIMESTAMP, created_ts TIMESTAMP, customer_id BIGINT, "
         "email STRING, financial_status STRING, cancelled_ts TIMESTAMP, is_test BOOLEAN, "
         "total_price DOUBLE, currency STRING, source_name STRING, landing_url STRING, "
         "tags ARRAY<STRING>"
     ),
-    "order_lines": StructType.fromDDL(
+    "order_lines": schema(
         "line_id BIGINT, order_id BIGINT, line_number INT, sku STRING, title STRING, "
         "quantity BIGINT, unit_price DOUBLE, discount DOUBLE"
     ),
-    "product_catalog": StructType.fromDDL(
+    "product_catalog": schema(
         "sku STRING, model STRING, color STRING, size INT, title STRING, category STRING, "
         "list_price DOUBLE, active BOOLEAN, updated_ts TIMESTAMP"
     ),
-    "channel_map": StructType.fromDDL(
+    "channel_map": schema(
         "utm_source STRING, utm_medium STRING, canal STRING, tipo STRING"
     ),
-    "ad_spend_loads": StructType.fromDDL(
+    "ad_spend_loads": schema(
         "load_row_id BIGINT, loaded_ts TIMESTAMP, spend_date DATE, platform STRING, "
         "account_id STRING, campaign_id STRING, campaign_name STRING, spend DOUBLE, "
         "impressions BIGINT, ad_clicks BIGINT, currency STRING"
     ),
-    "message_cost_loads": StructType.fromDDL(
+    "message_cost_loads": schema(
         "load_row_id BIGINT, loaded_ts TIMESTAMP, cost_date DATE, sender_id STRING, "
         "category STRING, conversations BIGINT, cost DOUBLE"
     ),
-    "report_requests": StructType.fromDDL(
+    "report_requests": schema(
         "request_id BIGINT, requested_ts TIMESTAMP, period_start STRING, "
         "period_end STRING, bust STRING"
     ),
@@ -53,38 +55,38 @@ RAW_TABLES = tuple(RAW_SCHEMAS)
 # The eight daily marts the dashboard reads. Every mart has a DATE column
 # ``data`` (the shop's local day) and is stored partitioned by it.
 MART_SCHEMAS: dict[str, StructType] = {
-    "funnel": StructType.fromDDL(
+    "funnel": schema(
         "data DATE, visitantes BIGINT, sessoes BIGINT, sessoes_com_carrinho BIGINT, "
         "sessoes_chegaram_checkout BIGINT, pedidos_aprovados_validos BIGINT, "
         "taxa_conversao DOUBLE, taxa_conv_checkout DOUBLE"
     ),
-    "revenue": StructType.fromDDL(
+    "revenue": schema(
         "data DATE, receita_total DOUBLE, pedidos_aprovados BIGINT, clientes_novos BIGINT, "
         "pedidos_novos_por_pedido BIGINT, pedidos_recorrentes_por_pedido BIGINT"
     ),
-    "ad_spend": StructType.fromDDL(
+    "ad_spend": schema(
         "data DATE, origem STRING, account_id STRING, campaign_id STRING, "
         "investimento DOUBLE, impressions BIGINT, ad_clicks BIGINT"
     ),
-    "message_cost": StructType.fromDDL(
+    "message_cost": schema(
         "data DATE, sender_id STRING, category STRING, conversations BIGINT, custo DOUBLE"
     ),
-    "channels": StructType.fromDDL(
+    "channels": schema(
         "data DATE, canal STRING, tipo STRING, sessoes BIGINT, vendas DOUBLE, pedidos BIGINT, "
         "pedidos_novos_clientes BIGINT, pedidos_clientes_recorrentes BIGINT"
     ),
-    "hourly_orders": StructType.fromDDL("data DATE, hora BIGINT, pedidos_validos BIGINT"),
-    "attribution": StructType.fromDDL(
+    "hourly_orders": schema("data DATE, hora BIGINT, pedidos_validos BIGINT"),
+    "attribution": schema(
         "data DATE, canal STRING, tipo STRING, pedidos BIGINT, vendas DOUBLE"
     ),
-    "item_sales": StructType.fromDDL(
+    "item_sales": schema(
         "data DATE, sku STRING, item_name STRING, units BIGINT"
     ),
 }
 
 MART_NAMES = tuple(MART_SCHEMAS)
 
-CLEAN_EVENTS_SCHEMA = StructType.fromDDL(
+CLEAN_EVENTS_SCHEMA = schema(
     "event_id BIGINT, event_ts TIMESTAMP, received_ts TIMESTAMP, local_date DATE, "
     "local_hour INT, visitor_id STRING, customer_id BIGINT, event_type STRING, "
     "order_id BIGINT, sku STRING, utm_source STRING, utm_medium STRING, "
@@ -92,13 +94,13 @@ CLEAN_EVENTS_SCHEMA = StructType.fromDDL(
     "user_agent STRING"
 )
 
-CURRENT_ORDERS_SCHEMA = StructType.fromDDL(
+CURRENT_ORDERS_SCHEMA = schema(
     "order_id BIGINT, version_ts TIMESTAMP, created_ts TIMESTAMP, local_date DATE, "
     "local_hour INT, customer_id BIGINT, financial_status STRING, cancelled_ts TIMESTAMP, "
     "is_test BOOLEAN, amount DOUBLE, currency STRING, source_name STRING, is_valid BOOLEAN"
 )
 
-SESSIONS_SCHEMA = StructType.fromDDL(
+SESSIONS_SCHEMA = schema(
     "visitor_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, local_date DATE, "
     "n_events BIGINT, has_cart BOOLEAN, has_checkout BOOLEAN, has_order BOOLEAN, "
     "utm_source STRING, utm_medium STRING, referrer STRING, device_type STRING, "

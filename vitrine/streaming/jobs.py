@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.sources.ddl import schema
+
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
 from vitrine.operators import cost, ingest, marts, sessions
@@ -39,18 +41,18 @@ from vitrine.streaming.merge import append_new_keys, merge_latest, replace_parti
 
 QUARANTINE_SCHEMA = StructType(
     CLEAN_EVENTS_SCHEMA.fields
-    + StructType.fromDDL("reject_reason STRING, received_date DATE").fields
+    + schema("reject_reason STRING, received_date DATE").fields
 )
-SEGMENTS_SCHEMA = StructType.fromDDL(
+SEGMENTS_SCHEMA = schema(
     "visitor_id STRING, bucket BIGINT, first_event STRUCT<us: BIGINT, event_id: BIGINT, "
     "utm_source: STRING, utm_medium: STRING, referrer: STRING, device_type: STRING, "
     "user_agent: STRING>, last_us BIGINT, n_events BIGINT, cart INT, checkout INT, ordered INT, "
     "bucket_date DATE"
 )
 AD_SPEND_STATE_SCHEMA = StructType(
-    MART_SCHEMAS["ad_spend"].fields + StructType.fromDDL("loaded_ts TIMESTAMP, load_row_id BIGINT").fields
+    MART_SCHEMAS["ad_spend"].fields + schema("loaded_ts TIMESTAMP, load_row_id BIGINT").fields
 )
-REVENUE_STREAM_SCHEMA = StructType.fromDDL("data DATE, receita_total DOUBLE, pedidos_aprovados BIGINT")
+REVENUE_STREAM_SCHEMA = schema("data DATE, receita_total DOUBLE, pedidos_aprovados BIGINT")
 
 
 class StreamTables:
