@@ -217,7 +217,7 @@ def incremental_refresh(
         .select(
             "data",
             as_of_col.alias("computed_at"),
-            F.timestamp_micros(F.unix_micros(as_of_col) + ttl * F.lit(1_000_000)).alias("expires_at"),
+            F.timestamp_micros(F.unix_micros(as_of_col) + ttl.cast("bigint") * F.lit(1_000_000)).alias("expires_at"),
         )
     )
     if stale:
