@@ -185,8 +185,9 @@ message_cost_mart AS (
 
 CHANNELS_RAW = """
 channels_raw AS (
-  SELECT data, canal, tipo, sum(sessoes) AS sessoes, sum(vendas) AS vendas, sum(pedidos) AS pedidos,
-    sum(novos) AS pedidos_novos_clientes, sum(recorrentes) AS pedidos_clientes_recorrentes
+  SELECT data, canal, tipo, CAST(sum(sessoes) AS BIGINT) AS sessoes, sum(vendas) AS vendas,
+    CAST(sum(pedidos) AS BIGINT) AS pedidos, CAST(sum(novos) AS BIGINT) AS pedidos_novos_clientes,
+    CAST(sum(recorrentes) AS BIGINT) AS pedidos_clientes_recorrentes
   FROM (
     SELECT local_date AS data, canal, tipo, 1 AS sessoes, 0.0 AS vendas, 0 AS pedidos, 0 AS novos, 0 AS recorrentes
     FROM human_sessions WHERE canal IS NOT NULL
@@ -203,7 +204,7 @@ channels_mart AS (
   UNION ALL
   SELECT data, 'Não mapeado', 'none', d, 0.0, 0, 0, 0
   FROM (
-    SELECT data, sum(s) AS d FROM (
+    SELECT data, CAST(sum(s) AS BIGINT) AS d FROM (
       SELECT data, sessoes AS s FROM funnel_mart
       UNION ALL SELECT data, -sessoes FROM channels_raw
     ) GROUP BY data
@@ -276,9 +277,11 @@ cost_daily AS (
 
 DAILY_SUMS = """
 daily_sums AS (
-  SELECT data, sum(vendas) AS vendas, sum(pedidos) AS pedidos, sum(pedidos_novos) AS pedidos_novos,
-    sum(pedidos_recorrentes) AS pedidos_recorrentes, sum(clientes_novos) AS clientes_novos,
-    sum(sessoes) AS sessoes, sum(custo) AS custo_marketing
+  SELECT data, sum(vendas) AS vendas, CAST(sum(pedidos) AS BIGINT) AS pedidos,
+    CAST(sum(pedidos_novos) AS BIGINT) AS pedidos_novos,
+    CAST(sum(pedidos_recorrentes) AS BIGINT) AS pedidos_recorrentes,
+    CAST(sum(clientes_novos) AS BIGINT) AS clientes_novos,
+    CAST(sum(sessoes) AS BIGINT) AS sessoes, sum(custo) AS custo_marketing
   FROM (
     SELECT data, coalesce(receita_total, 0.0) AS vendas, coalesce(pedidos_aprovados, 0) AS pedidos,
       coalesce(pedidos_novos_por_pedido, 0) AS pedidos_novos,
