@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from vitrine.sources import MART_NAMES, MART_SCHEMAS, conform, shared_path, writ
 from vitrine.sources.storage import read_partitioned
 
 PROGRESS_TABLE = "_progress"
+# Marts written at the same time (independent Spark jobs).
+CONCURRENT_WRITES = 4
 FRESHNESS_TABLE = "_freshness"
 
 
@@ -45,11 +48,15 @@ def read_mart(spark: SparkSession, out_dir: str, mart: str) -> DataFrame:
 
 
 def data_day_range(data: ShopData) -> tuple[_dt.date, _dt.date] | None:
-    """First and last local day present in any mart (one small action)."""
-    days = None
-    for df in data.marts().values():
-        d = df.select("data")
-        days = d if days is None else days.unionByName(d)
+    """First and last local day present in any mart (one small action over
+    the days of sessions, valid orders and cost loads)."""
+    raw = data.raw
+    days = (
+        data.sessions.select(F.col("local_date").alias("data"))
+        .unionByName(data.valid_orders.select(F.col("local_date").alias("data")))
+        .unionByName(raw.ad_spend_loads.select(F.col("spend_date").alias("data")))
+        .unionByName(raw.message_cost_loads.select(F.col("cost_date").alias("data")))
+    )
     row = days.agg(F.min("data").alias("lo"), F.max("data").alias("hi")).collect()[0]
     if row["lo"] is None:
         return None
@@ -97,7 +104,7 @@ def build_daily_marts(
     """Build all eight marts for ``first``..``last`` (default: every day with
     data) into ``out_dir`` and return ``(mart, data, n_rows)`` for what is
     stored in the range."""
-    data = ShopData(spark, source_dir, tz)
+    data = ShopData(spark, source_dir, tz).materialize()
     if first is None or last is None:
         found = data_day_range(data)
         if found is None:
@@ -109,17 +116,23 @@ def build_daily_marts(
     days = _days(first, last)
     done = _done_marts(spark, out_dir, first, last) if resume else set()
     builders = data.marts()
-    for mart in MART_NAMES:
-        if mart in done:
-            continue
+    todo = [m for m in MART_NAMES if m not in done]
+
+    def write_one(mart: str) -> None:
         write_mart(builders[mart], out_dir, mart, days)
-        if mart == "channels":
-            check = session_consistency(
-                read_mart(spark, out_dir, "funnel").where(F.col("data").isin(days)),
-                read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
-            )
-            assert_sessions_consistent(check)
         _record_done(spark, out_dir, mart, first, last)
+
+    # The marts are independent jobs over the checkpointed inputs; running
+    # them side by side keeps the cluster busy while each writes its days.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for future in [pool.submit(write_one, m) for m in todo]:
+            future.result()
+    if "funnel" in todo or "channels" in todo:
+        check = session_consistency(
+            read_mart(spark, out_dir, "funnel").where(F.col("data").isin(days)),
+            read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
+        )
+        assert_sessions_consistent(check)
     return _summary(spark, out_dir, days)
 
 
@@ -206,9 +219,11 @@ def incremental_refresh(
     status = spark.createDataFrame(status.collect(), status.schema)
     stale = sorted(r["data"] for r in status.where("refreshed").select("data").collect())
     if stale:
-        data = ShopData(spark, source_dir, tz)
-        for mart, df in data.marts().items():
-            write_mart(df, out_dir, mart, stale)
+        data = ShopData(spark, source_dir, tz).materialize()
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            futures = [pool.submit(write_mart, df, out_dir, mart, stale) for mart, df in data.marts().items()]
+            for future in futures:
+                future.result()
     today = local_date(as_of_col, tz)
     closed = F.col("data") < today
     ttl = F.when(closed, F.lit(TTL_CLOSED_SECONDS)).otherwise(F.lit(TTL_OPEN_SECONDS))
@@ -234,7 +249,7 @@ def incremental_mart_refresh_summary(spark: SparkSession, source_dir: str) -> Da
     """Refresh the shared-folder marts of ``source_dir`` over every day with
     data, as of the latest arrival in the sources."""
     out_dir = shared_path(spark, "refresh", _source_key(source_dir))
-    data = ShopData(spark, source_dir)
+    data = ShopData(spark, source_dir).materialize("clean_events", "current_orders", "valid_orders", "sessions")
     found = data_day_range(data)
     if found is None:
         return spark.createDataFrame(

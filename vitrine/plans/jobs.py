@@ -28,6 +28,16 @@ def _data(spark: SparkSession, source_dir: str) -> ShopData:
     return ShopData(spark, source_dir)
 
 
+# Jobs that read the same intermediates from several branches checkpoint
+# them first, so each is computed once rather than once per branch.
+_FOR_MARTS = ("clean_events", "current_orders", "valid_orders", "sessions", "attributed_orders")
+_FOR_CHANNELS = ("clean_events", "current_orders", "valid_orders", "sessions")
+
+
+def _shared(spark: SparkSession, source_dir: str, names=_FOR_MARTS) -> ShopData:
+    return ShopData(spark, source_dir).materialize(*names)
+
+
 # ---- ingest and cleaned tables ------------------------------------------
 
 
@@ -91,7 +101,7 @@ def build_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_channel_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).channels
+    return _shared(spark, source_dir, _FOR_CHANNELS).channels
 
 
 def build_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,19 +180,20 @@ def period_kpis(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> Data
 
 
 def kpis_by_day(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return kpis.kpis_by_day(spark, _data(spark, source_dir).marts(), Period.of(start, end))
+    return kpis.kpis_by_day(spark, _shared(spark, source_dir, _FOR_CHANNELS).marts(), Period.of(start, end))
 
 
 def kpis_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpis_monthly(_data(spark, source_dir).marts())
+    return kpis.kpis_monthly(_shared(spark, source_dir, _FOR_CHANNELS).marts())
 
 
 def channel_performance(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.channel_performance(_data(spark, source_dir).channels, Period.of(start, end))
+    return report.channel_performance(_shared(spark, source_dir, _FOR_CHANNELS).channels, Period.of(start, end))
 
 
 def channel_performance_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.channel_performance_daily(_data(spark, source_dir).channels, Period.of(start, end))
+    return report.channel_performance_daily(_shared(spark, source_dir, _FOR_CHANNELS).channels,
+                                            Period.of(start, end))
 
 
 def orders_by_hour(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -226,7 +237,7 @@ def channel_roas_cpa(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) ->
 
 
 def management_report(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.management_report(spark, _data(spark, source_dir).marts(), Period.of(start, end))
+    return report.management_report(spark, _shared(spark, source_dir).marts(), Period.of(start, end))
 
 
 def management_report_json(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -276,7 +287,7 @@ def classify_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def multi_period_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir)
+    d = _shared(spark, source_dir, _FOR_CHANNELS)
     periods = classify(d.raw.report_requests).where(F.col("status") == "valid").select(
         "request_id", "start_date", "end_date"
     )
@@ -296,7 +307,7 @@ def stale_days_detection(spark, source_dir, since: _dt.datetime = quality.DEFAUL
 
 
 def session_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _data(spark, source_dir)
+    d = _shared(spark, source_dir, _FOR_CHANNELS)
     return quality.session_consistency(d.funnel, d.channels)
 
 

@@ -100,6 +100,19 @@ class ShopData:
     def item_sales(self) -> DataFrame:
         return marts.build_item_sales(self.clean_lines, self.valid_orders, self.raw.product_catalog)
 
+    # Intermediates read by several marts, in dependency order.
+    SHARED = ("clean_events", "clean_lines", "current_orders", "valid_orders", "sessions",
+              "attributed_orders")
+
+    def materialize(self, *names: str) -> "ShopData":
+        """Checkpoint the named intermediates (default: all shared ones) to
+        the cluster's checkpoint folder, so every later plan reads them once
+        instead of recomputing them from the raw tables, and lost executors
+        do not force a recomputation from the start."""
+        for name in names or self.SHARED:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     def marts(self) -> dict[str, DataFrame]:
         """The eight daily marts by name."""
         return {

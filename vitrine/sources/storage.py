@@ -61,20 +61,31 @@ def write_partitioned(
     path: str,
     partition_col: str = "data",
     replace_days: list[_dt.date] | None = None,
+    large: bool = False,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
     partitions present in ``df``.
 
+    Small tables (marts: a day's rows are aggregates) are hash-partitioned
+    by day into the shuffle partition count, so each day is one file and the
+    files are written in parallel. ``large`` tables
+    (events, sessions) use a REBALANCE instead, which adaptive execution
+    splits when a day is too big for one task.
+
     With ``replace_days``, every stored partition among those days that
     ``df`` has no row for is replaced by an empty partition, so a day that
     became empty does not keep its old rows. ``df`` is evaluated twice
     (rows, then its distinct days); callers pass a persisted or cheap frame.
     """
-    # REBALANCE groups rows by day so small days become one file each, while
-    # adaptive execution splits a day too large for one task into several.
+    if large:
+        spread = df.hint("rebalance", partition_col)
+    else:
+        # An explicit partition count is kept by adaptive execution, so the
+        # day files are written by parallel tasks instead of one.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = df.repartition(n, partition_col)
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        spread.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -100,14 +111,20 @@ def write_partitioned(
 
 
 def stored_days(spark: SparkSession, path: str, partition_col: str = "data") -> set[_dt.date]:
-    """Days that have a non-empty partition in the table at ``path``."""
+    """Days with a partition folder in the table at ``path``, read from the
+    file listing (no job runs)."""
     try:
-        stored = spark.read.parquet(path)
+        files = spark.read.parquet(path).inputFiles()
     except Exception:  # nothing stored yet
         return set()
-    if partition_col not in stored.columns:
-        return set()
-    return {r[0] for r in stored.select(partition_col).distinct().collect()}
+    marker = f"/{partition_col}="
+    days = set()
+    for f in files:
+        at = f.rfind(marker)
+        if at >= 0:
+            value = f[at + len(marker):].split("/", 1)[0]
+            days.add(_dt.date.fromisoformat(value))
+    return days
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

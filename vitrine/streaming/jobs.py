@@ -171,7 +171,7 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
         merged = sessions.merge_segment_rows(
             stored.drop("bucket_date").unionByName(new.drop("bucket_date"))
         ).withColumn("bucket_date", _bucket_date(F.col("bucket"), gap_minutes))
-        replace_partitions(merged.select(*SEGMENTS_SCHEMA.fieldNames()), path, "bucket_date", days)
+        replace_partitions(merged.select(*SEGMENTS_SCHEMA.fieldNames()), path, "bucket_date", days, large=True)
     new.unpersist()
 
 
@@ -195,7 +195,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
     # old start day empty, so every stored day is replaced.
     days = sorted(stored_days(spark, out, "local_date") | {
         r[0] for r in derived.select("local_date").distinct().collect()})
-    write_partitioned(derived, out, "local_date", replace_days=days)
+    write_partitioned(derived, out, "local_date", replace_days=days, large=True)
     return _read(spark, t.table("sessions_out"), SESSIONS_SCHEMA).select(*SESSIONS_SCHEMA.fieldNames())
 
 
@@ -212,7 +212,7 @@ def upsert_orders_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ)
     older version never replaces a newer one). Returns the touched days."""
     latest = ingest.current_orders(batch, tz)
     return merge_latest(latest, t.table("current_orders"), CURRENT_ORDERS_SCHEMA, ["order_id"],
-                        ["version_ts"], "local_date")
+                        ["version_ts"], "local_date", large=True)
 
 
 def stream_upsert_orders(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,

@@ -61,6 +61,7 @@ def merge_latest(
     key: list[str],
     order: list[str],
     partition_col: str,
+    large: bool = False,
 ) -> list[_dt.date]:
     """Upsert ``batch_latest`` (one row per key) into the table: per key the
     row with the greatest ``order`` columns wins, whether it is stored or
@@ -84,12 +85,13 @@ def merge_latest(
     # The merged partitions are read from the table being replaced; a
     # checkpoint fixes them before the overwrite.
     merged = merged.checkpoint()
-    write_partitioned(merged, path, partition_col, replace_days=days)
+    write_partitioned(merged, path, partition_col, replace_days=days, large=large)
     return days
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_col: str, days: list[_dt.date]) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, days: list[_dt.date],
+                       large: bool = False) -> None:
     """Replace ``days`` of the table with ``rows`` (days without rows
     become empty)."""
     rows = rows.where(F.col(partition_col).isin(days)).checkpoint()
-    write_partitioned(rows, path, partition_col, replace_days=days)
+    write_partitioned(rows, path, partition_col, replace_days=days, large=large)
