@@ -203,3 +203,18 @@ def test_kpis_by_day_sums_equal_period_kpis(spark, golden):
     assert sum(r["vendas"] for r in by_day) == 1000.0
     assert sum(r["sessoes"] for r in by_day) == 200
     assert sum(r["custo_marketing"] for r in by_day) == 200.0
+
+
+def test_flat_report_keeps_positions_and_null_sections(spark, golden):
+    flat = report.flatten_report(report.management_report(spark, golden, P)).collect()
+    hours = sorted((r["position"], r["text_value"]) for r in flat
+                   if r["section"] == "orders_valid_by_hour" and r["field"] == "hour")
+    assert hours == [(i, f"{i:02d}") for i in range(24)]
+    kpi = {r["field"]: r["number_value"] for r in flat if r["section"] == "kpis"}
+    assert kpi["cac_pedido_novo"] == 40.0 and kpi["sessoes"] == 200.0
+    header = {r["field"]: r["text_value"] for r in flat if r["section"] == "header"}
+    assert header == {"start": "2024-03-01", "end_date": "2024-03-04", "timezone": "America/Sao_Paulo"}
+    empty = report.flatten_report(report.management_report(spark, golden, Period(D(2030, 1, 1), D(2030, 1, 2))))
+    nulls = {r["section"] for r in empty.collect() if r["position"] is None}
+    assert nulls == {"funnel_daily", "marketing_cost_daily_by_channel", "marketing_cost_by_channel", "channels",
+                     "marketing_attribution", "top_items_sold"}

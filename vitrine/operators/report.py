@@ -280,3 +280,52 @@ def report_json(report: DataFrame) -> DataFrame:
 def write_report_document(report_json_df: DataFrame, out_dir: str) -> None:
     """Write the JSON document as text into a new folder ``out_dir``."""
     report_json_df.coalesce(1).write.mode("errorifexists").text(out_dir)
+
+
+def flatten_report(report: DataFrame) -> DataFrame:
+    """The report row as ``(section, position, field, text_value,
+    number_value)`` rows: one per field of every struct and array element,
+    with the element's position in its array (0 for structs and the header).
+    A NULL section gives one row with NULL position and field."""
+    from pyspark.sql.types import ArrayType, NumericType, StructType
+
+    def entries(item: Column, struct_type: StructType) -> Column:
+        return F.array(*[
+            F.struct(
+                F.lit(f.name).alias("field"),
+                (item[f.name].cast("string") if not isinstance(f.dataType, NumericType)
+                 else F.lit(None).cast("string")).alias("text_value"),
+                (item[f.name].cast("double") if isinstance(f.dataType, NumericType)
+                 else F.lit(None).cast("double")).alias("number_value"),
+            )
+            for f in struct_type.fields
+        ])
+
+    parts = []
+    header = [f for f in report.schema.fields if not isinstance(f.dataType, (ArrayType, StructType))]
+    parts.append(report.select(
+        F.lit("header").alias("section"), F.lit(0).alias("position"),
+        F.explode(entries(F.struct(*[F.col(f.name) for f in header]), StructType(header))).alias("kv"),
+    ))
+    for f in report.schema.fields:
+        if isinstance(f.dataType, StructType):
+            parts.append(report.select(
+                F.lit(f.name).alias("section"), F.lit(0).alias("position"),
+                F.explode_outer(F.when(F.col(f.name).isNotNull(), entries(F.col(f.name), f.dataType))).alias("kv"),
+            ))
+        elif isinstance(f.dataType, ArrayType):
+            element = f.dataType.elementType
+            parts.append(
+                report.select(F.posexplode_outer(f.name).alias("position", "item"))
+                .select(
+                    F.lit(f.name).alias("section"), "position",
+                    F.explode_outer(F.when(F.col("item").isNotNull(), entries(F.col("item"), element))).alias("kv"),
+                )
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "section", F.col("position").cast("bigint").alias("position"), F.col("kv.field").alias("field"),
+        F.col("kv.text_value").alias("text_value"), F.col("kv.number_value").alias("number_value"),
+    )

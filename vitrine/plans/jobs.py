@@ -240,6 +240,11 @@ def management_report(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -
     return report.management_report(spark, _shared(spark, source_dir).marts(), Period.of(start, end))
 
 
+def management_report_flat(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The report row as (section, position, field, value) rows."""
+    return report.flatten_report(management_report(spark, source_dir, start, end))
+
+
 def management_report_json(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return report.report_json(management_report(spark, source_dir, start, end))
 
