@@ -77,19 +77,25 @@ def _done_marts(spark: SparkSession, out_dir: str, first: _dt.date, last: _dt.da
 
 
 def _record_done(spark: SparkSession, out_dir: str, mart: str, first: _dt.date, last: _dt.date) -> None:
+    # One folder per mart (read back as the partition column ``mart``): marts
+    # finish concurrently, and appends of several jobs to one folder would
+    # share its temporary commit folder.
     spark.createDataFrame(
-        [(mart, first, last)], "mart string, first date, last date"
-    ).write.mode("append").parquet(posixpath.join(out_dir, PROGRESS_TABLE))
+        [(first, last)], "first date, last date"
+    ).write.mode("append").parquet(posixpath.join(out_dir, PROGRESS_TABLE, f"mart={mart}"))
 
 
-def write_mart(df: DataFrame, out_dir: str, mart: str, days: list[_dt.date]) -> None:
-    """Validate ``df`` against the mart's schema and replace ``days``."""
+def write_mart(df: DataFrame, out_dir: str, mart: str, days: list[_dt.date]) -> dict[_dt.date, int]:
+    """Validate ``df`` against the mart's schema, replace ``days`` and return
+    the number of rows written per day (one small row per day)."""
     rows = conform(df, MART_SCHEMAS[mart], mart).where(F.col("data").isin(days))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(rows, mart_path(out_dir, mart), "data", replace_days=days)
+        counts = {r[0]: r[1] for r in rows.groupBy("data").count().collect()}
+        write_partitioned(rows, mart_path(out_dir, mart), "data", replace_days=days, fresh_days=set(counts))
     finally:
         rows.unpersist()
+    return counts
 
 
 def build_daily_marts(
@@ -118,27 +124,36 @@ def build_daily_marts(
     builders = data.marts()
     todo = [m for m in MART_NAMES if m not in done]
 
-    def write_one(mart: str) -> None:
-        write_mart(builders[mart], out_dir, mart, days)
+    def write_one(mart: str) -> dict[_dt.date, int]:
+        counts = write_mart(builders[mart], out_dir, mart, days)
         _record_done(spark, out_dir, mart, first, last)
+        return counts
 
     # The marts are independent jobs over the checkpointed inputs; running
     # them side by side keeps the cluster busy while each writes its days.
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        for future in [pool.submit(write_one, m) for m in todo]:
-            future.result()
+        futures = {m: pool.submit(write_one, m) for m in todo}
+        written = {m: f.result() for m, f in futures.items()}
     if "funnel" in todo or "channels" in todo:
         check = session_consistency(
             read_mart(spark, out_dir, "funnel").where(F.col("data").isin(days)),
             read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
         )
         assert_sessions_consistent(check)
-    return _summary(spark, out_dir, days)
+    return _summary(spark, out_dir, days, written)
 
 
-def _summary(spark: SparkSession, out_dir: str, days: list[_dt.date]) -> DataFrame:
-    parts = []
+def _summary(
+    spark: SparkSession, out_dir: str, days: list[_dt.date], written: dict[str, dict[_dt.date, int]] | None = None
+) -> DataFrame:
+    """``(mart, data, n_rows)`` of what is stored in ``days``: counted while
+    writing for the marts written now, read back for the others."""
+    written = written or {}
+    counted = [(m, d, n) for m, per_day in written.items() for d, n in per_day.items()]
+    parts = [spark.createDataFrame(counted, "mart string, data date, n_rows bigint")] if counted else []
     for mart in MART_NAMES:
+        if mart in written:
+            continue
         try:
             stored = read_mart(spark, out_dir, mart)
         except Exception:  # mart not written (no data)

@@ -62,6 +62,7 @@ def write_partitioned(
     partition_col: str = "data",
     replace_days: list[_dt.date] | None = None,
     large: bool = False,
+    fresh_days: set[_dt.date] | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
     partitions present in ``df``.
@@ -74,9 +75,14 @@ def write_partitioned(
 
     With ``replace_days``, every stored partition among those days that
     ``df`` has no row for is replaced by an empty partition, so a day that
-    became empty does not keep its old rows. ``df`` is evaluated twice
+    became empty does not keep its old rows. Unless the caller passes the
+    days ``df`` has rows for as ``fresh_days``, ``df`` is evaluated twice
     (rows, then its distinct days); callers pass a persisted or cheap frame.
     """
+    wanted = set(replace_days or ())
+    # Listed before the write: the days stored then, less the days written
+    # now, are the ones to empty. A first write finds no folder to list.
+    stored = stored_days(df.sparkSession, path, partition_col) & wanted if wanted else set()
     if large:
         spread = df.hint("rebalance", partition_col)
     else:
@@ -90,19 +96,18 @@ def write_partitioned(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if not replace_days:
+    if not stored:
         return
-    wanted = set(replace_days)
-    fresh = {
-        r[0]
-        for r in df.where(F.col(partition_col).isin(sorted(wanted)))
-        .select(partition_col)
-        .distinct()
-        .collect()
-    }
-    stored = stored_days(df.sparkSession, path, partition_col) & wanted
+    if fresh_days is None:
+        fresh_days = {
+            r[0]
+            for r in df.where(F.col(partition_col).isin(sorted(wanted)))
+            .select(partition_col)
+            .distinct()
+            .collect()
+        }
     empty = df.limit(0).drop(partition_col)
-    for day in sorted(stored - fresh):
+    for day in sorted(stored - fresh_days):
         # Overwriting the partition folder with no rows leaves an empty
         # partition behind, which readers see as a day without rows.
         empty.write.mode("overwrite").parquet(
