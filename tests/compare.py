@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with DuckDB results of the reference SQL."""
+"""Helpers that compare Spark results with DuckDB results of the expected SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``vitrine.plans.jobs``.
+"""Expected SQL for the jobs in ``vitrine.plans.jobs``.
 
 Each statement restates, in plain SQL over the raw tables (registered as
 views under their table names), what one job returns, written independently
@@ -620,7 +620,7 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL".join(
     ]
 )
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "ingest_store_events": INGEST_STORE_EVENTS_SQL,
     "ingest_order_lines": INGEST_ORDER_LINES_SQL,
     "upsert_current_orders": UPSERT_CURRENT_ORDERS_SQL,
