@@ -120,3 +120,23 @@ def test_channel_roas_cpa_pairs_spend_with_attributed_revenue(spark, sf_odd):
             assert r["roas"] == r["vendas"] / r["custo"]
         if r["pedidos"]:
             assert r["cpa"] == r["custo"] / r["pedidos"]
+
+
+def test_channel_roas_cpa_daily_adds_up_to_the_period(spark, sf_odd):
+    period_rows = {r["canal"]: r for r in jobs.channel_roas_cpa(spark, sf_odd).collect()}
+    daily = jobs.channel_roas_cpa_daily(spark, sf_odd).collect()
+    assert daily, "spend families expected per day"
+    assert len({(r["data"], r["canal"]) for r in daily}) == len(daily)
+    sums = {}
+    for r in daily:
+        acc = sums.setdefault(r["canal"], [0.0, 0, 0.0])
+        acc[0] += r["custo"]
+        acc[1] += r["pedidos"]
+        acc[2] += r["vendas"]
+        assert r["roas"] == (r["vendas"] / r["custo"] if r["custo"] else None)
+        assert r["cpa"] == (r["custo"] / r["pedidos"] if r["pedidos"] else None)
+    for canal, p in period_rows.items():
+        custo, pedidos, vendas = sums[canal]
+        assert abs(custo - (p["custo"] or 0.0)) < 1e-6, canal
+        assert pedidos == p["pedidos"], canal
+        assert abs(vendas - p["vendas"]) < 1e-6, canal

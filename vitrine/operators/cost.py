@@ -212,32 +212,63 @@ def _attribution_family(canal):
     return out
 
 
-def channel_roas_cpa(ad_daily: DataFrame, message_daily: DataFrame, attribution: DataFrame,
-                     period: Period) -> DataFrame:
-    """Per spend family over the period: cost, last-click orders and sales
-    of the attribution channels it pays for, ROAS (sales / cost) and CPA
-    (cost / orders). Families are those with spend in the period."""
+def _family_spend_and_sales(ad_daily: DataFrame, message_daily: DataFrame, attribution: DataFrame,
+                            period: Period, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Spend per ``keys + [family]`` and last-click orders and sales of the
+    attribution channels each family pays for, per the same keys."""
     spend = (
-        ad_daily.select(_platform_family(F.col("origem")).alias("canal"), "custo")
-        .unionByName(message_daily.select(F.lit(MESSAGE_CHANNEL).alias("canal"), "custo"))
-        .groupBy("canal")
+        ad_daily.select(*keys, _platform_family(F.col("origem")).alias("canal"), "custo")
+        .unionByName(message_daily.select(*keys, F.lit(MESSAGE_CHANNEL).alias("canal"), "custo"))
+        .groupBy(*keys, "canal")
         .agg(F.sum("custo").alias("custo"))
     )
     attributed = (
         attribution.where(period.contains(F.col("data")))
-        .select(_attribution_family(F.col("canal")).alias("canal"), "pedidos", "vendas")
+        .select(*keys, _attribution_family(F.col("canal")).alias("canal"), "pedidos", "vendas")
         .where(F.col("canal").isNotNull())
-        .groupBy("canal")
+        .groupBy(*keys, "canal")
         .agg(F.sum("pedidos").alias("pedidos"), F.sum("vendas").alias("vendas"))
     )
+    return spend, attributed
+
+
+def _with_ratios(df: DataFrame) -> DataFrame:
+    return df.select(
+        "*",
+        safe_ratio(F.col("vendas"), F.col("custo")).alias("roas"),
+        safe_ratio(F.col("custo"), F.col("pedidos")).alias("cpa"),
+    )
+
+
+def channel_roas_cpa(ad_daily: DataFrame, message_daily: DataFrame, attribution: DataFrame,
+                     period: Period) -> DataFrame:
+    """Per spend family over the period: cost, last-click orders and sales
+    of the attribution channels it pays for, ROAS (sales / cost) and CPA
+    (cost / orders). Families are those with spend in the period."""
+    spend, attributed = _family_spend_and_sales(ad_daily, message_daily, attribution, period, [])
     joined = spend.join(attributed, "canal", "left").select(
         "canal",
         "custo",
         F.coalesce(F.col("pedidos"), F.lit(0)).cast("bigint").alias("pedidos"),
         F.coalesce(F.col("vendas"), F.lit(0.0)).alias("vendas"),
     )
-    return joined.select(
-        "*",
-        safe_ratio(F.col("vendas"), F.col("custo")).alias("roas"),
-        safe_ratio(F.col("custo"), F.col("pedidos")).alias("cpa"),
-    ).orderBy(F.col("custo").desc_nulls_last(), F.col("canal").asc_nulls_first())
+    return _with_ratios(joined).orderBy(F.col("custo").desc_nulls_last(), F.col("canal").asc_nulls_first())
+
+
+def channel_roas_cpa_daily(ad_daily: DataFrame, message_daily: DataFrame, attribution: DataFrame,
+                           period: Period) -> DataFrame:
+    """``channel_roas_cpa`` per day, for trend charts: one row per day and
+    spend family that has spend or paired last-click orders that day, cost
+    and sales zero where absent, ratios NULL on a zero denominator. Summed
+    over the days, cost, orders and sales of the families with spend equal
+    the period figures. Both sides are aggregated to (day, family) before
+    the join, so the join is between two tables of a few rows per day."""
+    spend, attributed = _family_spend_and_sales(ad_daily, message_daily, attribution, period, ["data"])
+    joined = spend.join(attributed, ["data", "canal"], "full").select(
+        "data",
+        "canal",
+        F.coalesce(F.col("custo"), F.lit(0.0)).alias("custo"),
+        F.coalesce(F.col("pedidos"), F.lit(0)).cast("bigint").alias("pedidos"),
+        F.coalesce(F.col("vendas"), F.lit(0.0)).alias("vendas"),
+    )
+    return _with_ratios(joined).orderBy("data", "canal")

@@ -236,6 +236,17 @@ def channel_roas_cpa(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) ->
     )
 
 
+def channel_roas_cpa_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    d = _data(spark, source_dir)
+    period = Period.of(start, end)
+    return cost_ops.channel_roas_cpa_daily(
+        cost_ops.ad_spend_daily(d.ad_spend, period),
+        cost_ops.message_cost_daily(d.message_cost, period),
+        d.attribution,
+        period,
+    )
+
+
 def management_report(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return report.management_report(spark, _shared(spark, source_dir).marts(), Period.of(start, end))
 
