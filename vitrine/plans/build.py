@@ -264,7 +264,7 @@ def incremental_mart_refresh_summary(spark: SparkSession, source_dir: str) -> Da
     """Refresh the shared-folder marts of ``source_dir`` over every day with
     data, as of the latest arrival in the sources."""
     out_dir = shared_path(spark, "refresh", _source_key(source_dir))
-    data = ShopData(spark, source_dir).materialize("clean_events", "current_orders", "valid_orders", "sessions")
+    data = ShopData(spark, source_dir).materialize("journey_events", "current_orders", "valid_orders", "sessions")
     found = data_day_range(data)
     if found is None:
         return spark.createDataFrame(

@@ -30,8 +30,8 @@ def _data(spark: SparkSession, source_dir: str) -> ShopData:
 
 # Jobs that read the same intermediates from several branches checkpoint
 # them first, so each is computed once rather than once per branch.
-_FOR_MARTS = ("clean_events", "current_orders", "valid_orders", "sessions", "attributed_orders")
-_FOR_CHANNELS = ("clean_events", "current_orders", "valid_orders", "sessions")
+_FOR_MARTS = ("journey_events", "current_orders", "valid_orders", "sessions", "attributed_orders")
+_FOR_CHANNELS = ("journey_events", "current_orders", "valid_orders", "sessions")
 
 
 def _shared(spark: SparkSession, source_dir: str, names=_FOR_MARTS) -> ShopData:

@@ -17,6 +17,20 @@ from vitrine import DEFAULT_TZ
 from vitrine.operators import attribution, cost, ingest, marts, sessions
 from vitrine.sources import RawTables
 
+# Columns of clean events that sessions and last-click attribution read.
+JOURNEY_EVENT_COLUMNS = (
+    "event_id",
+    "event_ts",
+    "visitor_id",
+    "event_type",
+    "order_id",
+    "utm_source",
+    "utm_medium",
+    "referrer",
+    "device_type",
+    "user_agent",
+)
+
 
 class ShopData:
     """Raw tables of one shop and everything derived from them."""
@@ -31,6 +45,13 @@ class ShopData:
     def clean_events(self) -> DataFrame:
         return ingest.clean_store_events(self.raw.store_events, self.tz)
 
+    @cached_property
+    def journey_events(self) -> DataFrame:
+        """Clean events narrowed to the columns sessions and last click read,
+        so the shared copy of the largest table leaves out page URLs, SKUs
+        and campaign names."""
+        return self.clean_events.select(*JOURNEY_EVENT_COLUMNS)
+
     @cached_property
     def quarantined_events(self) -> DataFrame:
         return ingest.quarantined_store_events(self.raw.store_events, self.tz)
@@ -53,7 +74,7 @@ class ShopData:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.sessionize(self.clean_events, self.raw.channel_map, tz=self.tz)
+        return sessions.sessionize(self.journey_events, self.raw.channel_map, tz=self.tz)
 
     @cached_property
     def human_sessions(self) -> DataFrame:
@@ -61,7 +82,7 @@ class ShopData:
 
     @cached_property
     def attributed_orders(self) -> DataFrame:
-        return attribution.attributed_orders(self.valid_orders, self.clean_events, self.raw.channel_map)
+        return attribution.attributed_orders(self.valid_orders, self.journey_events, self.raw.channel_map)
 
     # ---- marts ------------------------------------------------------------
     @cached_property
@@ -101,7 +122,7 @@ class ShopData:
         return marts.build_item_sales(self.clean_lines, self.valid_orders, self.raw.product_catalog)
 
     # Intermediates read by several marts, in dependency order.
-    SHARED = ("clean_events", "clean_lines", "current_orders", "valid_orders", "sessions",
+    SHARED = ("journey_events", "clean_lines", "current_orders", "valid_orders", "sessions",
               "attributed_orders")
 
     def materialize(self, *names: str) -> "ShopData":
