@@ -30,9 +30,10 @@ def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm_value(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        # Floats are compared unrounded, within a relative tolerance, in
+        # ``_close``: rounding first would split values a few units in the
+        # last place apart that straddle a rounding boundary.
+        return "nan" if math.isnan(v) else v
     if isinstance(v, _dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
