@@ -94,3 +94,74 @@ def test_replayed_batch_changes_nothing(spark, sf_small, work_dir):
     current = spark.read.parquet(tables.table("current_orders"))
     expected = jobs.upsert_current_orders(spark, sf_small)
     assert _rows(current, expected.columns) == _rows(expected, expected.columns)
+
+
+def _raw_event(event_id, ts, visitor, event_type="page_view", source=None, medium=None, received=None):
+    import datetime as dt
+
+    at = None if ts is None else dt.datetime.fromisoformat(ts)
+    arrived = dt.datetime.fromisoformat(received) if received else (at or dt.datetime(2024, 3, 10))
+    return (event_id, at, arrived, visitor, None, event_type, None, None, source, medium, None,
+            None, "/p", "mobile", "Mozilla/5.0")
+
+
+def test_session_refresh_rederives_only_what_changed(spark, work_dir):
+    # Made-up events (UTC). Local days are UTC-3, so 02:50 UTC is 23:50 of the
+    # previous local day.
+    from vitrine.operators import ingest, sessions
+    from vitrine.sources import RAW_SCHEMAS
+
+    raw_schema = RAW_SCHEMAS["store_events"]
+    channel_map = spark.createDataFrame(
+        [("google", "cpc", "Google", "search")], "utm_source string, utm_medium string, canal string, tipo string"
+    )
+    batches = [
+        [
+            _raw_event(1, "2024-03-05 10:00:00", "a", source="google", medium="cpc"),
+            _raw_event(2, "2024-03-05 10:20:00", "a", "add_to_cart"),
+            _raw_event(3, "2024-03-05 11:15:00", "a"),
+            _raw_event(4, "2024-03-05 12:00:00", "b"),
+            _raw_event(5, "2024-03-05 02:50:00", "c"),
+            _raw_event(6, None, "c"),  # no event time: quarantined
+        ] + [_raw_event(100 + i, f"2024-03-05 13:{i:02d}:00", "kiosk") for i in range(40)],
+        [
+            # Late: 25 minutes after event 2 and exactly one gap before
+            # event 3, so sessions a/10:00 and a/11:15 become one.
+            _raw_event(7, "2024-03-05 10:45:00", "a", "checkout_started", received="2024-03-05 12:00:00"),
+            _raw_event(8, "2024-03-05 03:10:00", "c"),  # crosses local midnight
+            _raw_event(4, "2024-03-05 12:00:00", "b"),  # repeated delivery
+            _raw_event(200, "2024-03-05 13:45:00", "kiosk"),
+        ],
+        [
+            _raw_event(9, "2024-03-01 09:00:00", "a", received="2024-03-06 09:00:00"),  # days late
+            _raw_event(10, "2024-03-06 15:00:00", "d"),
+        ],
+    ]
+    tables = sj.StreamTables(os.path.join(work_dir, "state"))
+    day_files = {}
+    seen = []
+    for rows in batches:
+        day_files = {
+            name: sorted(os.listdir(os.path.join(tables.table("sessions_out"), name)))
+            for name in (os.listdir(tables.table("sessions_out")) if seen else [])
+            if name.startswith("local_date=")
+        }
+        seen.extend(rows)
+        batch = spark.createDataFrame(rows, raw_schema)
+        sj.merge_segments_batch(sj.ingest_events_batch(batch, tables), tables)
+        sj.refresh_sessions(spark, tables, channel_map)
+        stored = spark.read.parquet(tables.table("sessions_out"))
+        expected = sessions.sessionize(
+            ingest.clean_store_events(spark.createDataFrame(seen, raw_schema)), channel_map
+        )
+        assert _rows(stored, expected.columns) == _rows(expected, expected.columns)
+    a_sessions = stored.where("visitor_id = 'a'").orderBy("session_start").collect()
+    assert [r["n_events"] for r in a_sessions] == [1, 4]
+    c_sessions = stored.where("visitor_id = 'c'").collect()
+    assert len(c_sessions) == 1 and str(c_sessions[0]["local_date"]) == "2024-03-04"
+    # The last batch only adds sessions on 2024-03-01 and 2024-03-06: the
+    # other days, visitor a's later sessions included, keep their files.
+    for name in ("local_date=2024-03-04", "local_date=2024-03-05"):
+        assert sorted(os.listdir(os.path.join(tables.table("sessions_out"), name))) == day_files[name]
+    # Nothing is left pending after a refresh.
+    assert spark.read.schema(sj.PENDING_SESSIONS_SCHEMA).parquet(tables.table("pending_sessions")).count() == 0

@@ -36,7 +36,7 @@ from vitrine.operators import cost, ingest, marts, sessions
 from vitrine.sources import RAW_SCHEMAS, RawTables
 from vitrine.sources.raw import table_path
 from vitrine.sources.schemas import CLEAN_EVENTS_SCHEMA, CURRENT_ORDERS_SCHEMA, MART_SCHEMAS, SESSIONS_SCHEMA
-from vitrine.sources.storage import shared_path, stored_days, write_partitioned
+from vitrine.sources.storage import shared_path, write_partitioned
 from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions
 
 QUARANTINE_SCHEMA = StructType(
@@ -49,6 +49,9 @@ SEGMENTS_SCHEMA = schema(
     "user_agent: STRING>, last_us BIGINT, n_events BIGINT, cart INT, checkout INT, ordered INT, "
     "bucket_date DATE"
 )
+# Per visitor, the earliest segment bucket changed since sessions were last
+# refreshed (appended by each micro-batch, cleared after a refresh).
+PENDING_SESSIONS_SCHEMA = schema("visitor_id STRING, bucket BIGINT")
 AD_SPEND_STATE_SCHEMA = StructType(
     MART_SCHEMAS["ad_spend"].fields + schema("loaded_ts TIMESTAMP, load_row_id BIGINT").fields
 )
@@ -160,7 +163,8 @@ def _bucket_date(bucket, gap_minutes: int):
 
 def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
                          gap_minutes: int = sessions.SESSION_GAP_MINUTES) -> None:
-    """Fold newly accepted events into the stored session segments."""
+    """Fold newly accepted events into the stored session segments and
+    record, per visitor, the earliest bucket that changed."""
     new = sessions.event_segments(fresh_events, gap_minutes).withColumn(
         "bucket_date", _bucket_date(F.col("bucket"), gap_minutes)
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,13 +176,85 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
             stored.drop("bucket_date").unionByName(new.drop("bucket_date"))
         ).withColumn("bucket_date", _bucket_date(F.col("bucket"), gap_minutes))
         replace_partitions(merged.select(*SEGMENTS_SCHEMA.fieldNames()), path, "bucket_date", days, large=True)
+        (
+            new.groupBy("visitor_id")
+            .agg(F.min("bucket").alias("bucket"))
+            .write.mode("append")
+            .parquet(t.table("pending_sessions"))
+        )
     new.unpersist()
 
 
+def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFrame,
+                     gap_minutes: int = sessions.SESSION_GAP_MINUTES, tz: str = DEFAULT_TZ) -> None:
+    """Bring the stored sessions up to date with the segments, re-deriving
+    only what the pending changes can affect.
+
+    For a visitor whose earliest changed bucket is ``b``, a stored session
+    ending more than one gap before ``b`` cannot change: every new event is
+    over a gap after it. The visitor's sessions are re-derived from its
+    segments starting at the earlier of ``b`` and the first stored session
+    that ends within a gap of ``b``; the session boundary before that point
+    stands. Those re-derived sessions replace the visitor's stored sessions
+    from the same point; only the local days where the re-derived sessions
+    differ from the stored ones are rewritten. The pending list is
+    cleared after the write; a refresh repeated after a failure re-derives
+    the same sessions."""
+    gap_us = gap_minutes * 60 * 1_000_000
+    pending = _read(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
+    touched = pending.groupBy("visitor_id").agg(F.min("bucket").alias("touched")).checkpoint()
+    if touched.isEmpty():
+        return
+    out = t.table("sessions_out")
+    stored = _read(spark, out, SESSIONS_SCHEMA)
+    start_us = F.unix_micros("session_start")
+    joinable = (
+        stored.join(touched, "visitor_id")
+        .where(F.unix_micros("session_end") >= F.col("touched") * F.lit(gap_us) - F.lit(gap_us))
+        .groupBy("visitor_id")
+        .agg(F.min(start_us).alias("first_start_us"))
+    )
+    regions = touched.join(joinable, "visitor_id", "left").select(
+        "visitor_id",
+        F.least(
+            F.col("touched"), F.coalesce(F.floor(F.col("first_start_us") / F.lit(gap_us)), F.col("touched"))
+        ).alias("from_bucket"),
+    ).checkpoint()
+    segments = (
+        _read(spark, t.table("segments"), SEGMENTS_SCHEMA)
+        .drop("bucket_date")
+        .join(regions, "visitor_id")
+        .where(F.col("bucket") >= F.col("from_bucket"))
+        .drop("from_bucket")
+    )
+    cols = SESSIONS_SCHEMA.fieldNames()
+    derived = sessions.sessions_from_segments(segments, channel_map, gap_minutes, tz).select(*cols).checkpoint()
+    replaced = (
+        stored.join(regions, "visitor_id")
+        .where(start_us >= F.col("from_bucket") * F.lit(gap_us))
+        .select(*cols)
+    )
+    # Re-derived sessions that equal stored ones (a visitor's later sessions
+    # beyond the reach of its new events) leave their days untouched.
+    changed = replaced.subtract(derived).unionByName(derived.subtract(replaced))
+    days = sorted(r[0] for r in changed.select("local_date").distinct().collect())
+    kept = (
+        stored_partitions(spark, out, SESSIONS_SCHEMA, "local_date", days)
+        .join(regions, "visitor_id", "left")
+        .where(F.col("from_bucket").isNull() | (start_us < F.col("from_bucket") * F.lit(gap_us)))
+        .select(*cols)
+    )
+    rows = kept.unionByName(derived)
+    # The kept rows are read from the table being replaced; the checkpoint
+    # in ``replace_partitions`` fixes them before the overwrite.
+    replace_partitions(rows, out, "local_date", days, large=True)
+    spark.createDataFrame([], PENDING_SESSIONS_SCHEMA).write.mode("overwrite").parquet(t.table("pending_sessions"))
+
+
 def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
                       tz: str = DEFAULT_TZ) -> DataFrame:
-    """Run the session stream and re-derive the sessions table from the
-    stored segments, which are far smaller than the events."""
+    """Run the session stream, then refresh the stored sessions of the
+    visitors and time spans the new events changed."""
     t = StreamTables(work_dir)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
@@ -187,15 +263,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
 
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
                   t.checkpoint("sessions"))
-    segments = _read(spark, t.table("segments"), SEGMENTS_SCHEMA).drop("bucket_date")
-    channel_map = RawTables(spark, source_dir).channel_map
-    derived = sessions.sessions_from_segments(segments, channel_map, tz=tz).checkpoint()
-    out = t.table("sessions_out")
-    # A session merged into an earlier one by a late event can leave its
-    # old start day empty, so every stored day is replaced.
-    days = sorted(stored_days(spark, out, "local_date") | {
-        r[0] for r in derived.select("local_date").distinct().collect()})
-    write_partitioned(derived, out, "local_date", replace_days=days, large=True)
+    refresh_sessions(spark, t, RawTables(spark, source_dir).channel_map, tz=tz)
     return _read(spark, t.table("sessions_out"), SESSIONS_SCHEMA).select(*SESSIONS_SCHEMA.fieldNames())
 
 
