@@ -165,3 +165,24 @@ def test_session_refresh_rederives_only_what_changed(spark, work_dir):
         assert sorted(os.listdir(os.path.join(tables.table("sessions_out"), name))) == day_files[name]
     # Nothing is left pending after a refresh.
     assert spark.read.schema(sj.PENDING_SESSIONS_SCHEMA).parquet(tables.table("pending_sessions")).count() == 0
+
+
+def test_funnel_stream_restarted_half_way_equals_batch(spark, sf_small, work_dir):
+    events_src, later_events = _staged_source(sf_small, os.path.join(work_dir, "e"), "store_events", "received_ts")
+    orders_src, later_orders = _staged_source(sf_small, os.path.join(work_dir, "o"), "shop_orders", None)
+    # One source folder holding both staged tables.
+    src = os.path.join(work_dir, "src")
+    os.makedirs(src)
+    for folder in (events_src, orders_src):
+        for name in os.listdir(folder):
+            target = os.path.join(src, name)
+            if not os.path.exists(target):
+                os.symlink(os.path.join(folder, name), target)
+    state = os.path.join(work_dir, "state")
+    first = sj.stream_funnel(spark, src, state, max_files_per_trigger=2)
+    assert first.count() > 0
+    _release(later_events)
+    _release(later_orders)
+    out = sj.stream_funnel(spark, src, state, max_files_per_trigger=2)
+    expected = jobs.build_funnel_daily(spark, sf_small)
+    assert _rows(out, expected.columns) == _rows(expected, expected.columns)

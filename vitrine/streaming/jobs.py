@@ -37,7 +37,7 @@ from vitrine.sources import RAW_SCHEMAS, RawTables
 from vitrine.sources.raw import table_path
 from vitrine.sources.schemas import CLEAN_EVENTS_SCHEMA, CURRENT_ORDERS_SCHEMA, MART_SCHEMAS, SESSIONS_SCHEMA
 from vitrine.sources.storage import shared_path, write_partitioned
-from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions
+from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions, touched_days
 
 QUARANTINE_SCHEMA = StructType(
     CLEAN_EVENTS_SCHEMA.fields
@@ -186,7 +186,8 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
 
 
 def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFrame,
-                     gap_minutes: int = sessions.SESSION_GAP_MINUTES, tz: str = DEFAULT_TZ) -> None:
+                     gap_minutes: int = sessions.SESSION_GAP_MINUTES, tz: str = DEFAULT_TZ,
+                     on_days: Callable[[list], None] | None = None) -> list:
     """Bring the stored sessions up to date with the segments, re-deriving
     only what the pending changes can affect.
 
@@ -199,12 +200,13 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     from the same point; only the local days where the re-derived sessions
     differ from the stored ones are rewritten. The pending list is
     cleared after the write; a refresh repeated after a failure re-derives
-    the same sessions."""
+    the same sessions. ``on_days`` receives the days to rewrite before they
+    are written. Returns those days."""
     gap_us = gap_minutes * 60 * 1_000_000
     pending = _read(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
     touched = pending.groupBy("visitor_id").agg(F.min("bucket").alias("touched")).checkpoint()
     if touched.isEmpty():
-        return
+        return []
     out = t.table("sessions_out")
     stored = _read(spark, out, SESSIONS_SCHEMA)
     start_us = F.unix_micros("session_start")
@@ -238,6 +240,8 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     # beyond the reach of its new events) leave their days untouched.
     changed = replaced.subtract(derived).unionByName(derived.subtract(replaced))
     days = sorted(r[0] for r in changed.select("local_date").distinct().collect())
+    if on_days is not None and days:
+        on_days(days)
     kept = (
         stored_partitions(spark, out, SESSIONS_SCHEMA, "local_date", days)
         .join(regions, "visitor_id", "left")
@@ -247,12 +251,14 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     rows = kept.unionByName(derived)
     # The kept rows are read from the table being replaced; the checkpoint
     # in ``replace_partitions`` fixes them before the overwrite.
-    replace_partitions(rows, out, "local_date", days, large=True)
+    if days:
+        replace_partitions(rows, out, "local_date", days, large=True)
     spark.createDataFrame([], PENDING_SESSIONS_SCHEMA).write.mode("overwrite").parquet(t.table("pending_sessions"))
+    return days
 
 
 def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
-                      tz: str = DEFAULT_TZ) -> DataFrame:
+                      tz: str = DEFAULT_TZ, on_days: Callable[[list], None] | None = None) -> DataFrame:
     """Run the session stream, then refresh the stored sessions of the
     visitors and time spans the new events changed."""
     t = StreamTables(work_dir)
@@ -263,7 +269,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
 
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
                   t.checkpoint("sessions"))
-    refresh_sessions(spark, t, RawTables(spark, source_dir).channel_map, tz=tz)
+    refresh_sessions(spark, t, RawTables(spark, source_dir).channel_map, tz=tz, on_days=on_days)
     return _read(spark, t.table("sessions_out"), SESSIONS_SCHEMA).select(*SESSIONS_SCHEMA.fieldNames())
 
 
@@ -285,13 +291,22 @@ def upsert_orders_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ)
 
 def stream_upsert_orders(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
                          tz: str = DEFAULT_TZ, on_days: Callable[[list], None] | None = None,
-                         name: str = "order_upserts") -> DataFrame:
+                         name: str = "order_upserts",
+                         before_merge: Callable[[list], None] | None = None) -> DataFrame:
+    """Merge arriving order versions into current orders. ``on_days``
+    receives each batch's replaced days after its merge, ``before_merge``
+    the days a batch will touch before it is merged."""
     t = StreamTables(work_dir)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
+        if before_merge is not None:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            before_merge(touched_days(ingest.current_orders(batch, tz), "local_date"))
         days = upsert_orders_batch(batch, t, tz)
         if on_days is not None and days:
             on_days(days)
+        if before_merge is not None:
+            batch.unpersist()
 
     run_available(source_stream(spark, source_dir, "shop_orders", max_files_per_trigger), handle,
                   t.checkpoint(name))
@@ -382,17 +397,34 @@ def stream_ad_spend_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- funnel -----------------------------------------------------------------
 
 
+FUNNEL_DAYS_SCHEMA = schema("data DATE")
+
+
 def stream_funnel(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
                   tz: str = DEFAULT_TZ) -> DataFrame:
     """Run the event and order streams, then recompute the funnel rows of
-    every day they touched from the stored sessions and current orders."""
+    the days whose sessions or valid orders changed.
+
+    The days are recorded in a pending table before the sessions or orders
+    of those days are written, and cleared once their funnel rows are
+    replaced, so a run stopped in between leaves them for the next run."""
     t = StreamTables(work_dir + "/funnel")
-    stream_sessionize(spark, source_dir, t.work_dir, max_files_per_trigger, tz)
-    stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, name="funnel_orders")
-    human = _read(spark, t.table("sessions_out"), SESSIONS_SCHEMA).where(F.col("is_human"))
-    valid = _read(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA).where(F.col("is_valid"))
-    funnel = marts.build_funnel(human, valid)
-    write_partitioned(funnel, t.table("funnel"), "data")
+    pending = t.table("pending_funnel_days")
+
+    def note(days: list) -> None:
+        if days:
+            spark.createDataFrame([(d,) for d in days], FUNNEL_DAYS_SCHEMA).write.mode("append").parquet(pending)
+
+    stream_sessionize(spark, source_dir, t.work_dir, max_files_per_trigger, tz, on_days=note)
+    stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, name="funnel_orders",
+                         before_merge=note)
+    days = sorted(r[0] for r in _read(spark, pending, FUNNEL_DAYS_SCHEMA).distinct().collect() if r[0])
+    if days:
+        human = stored_partitions(spark, t.table("sessions_out"), SESSIONS_SCHEMA, "local_date", days)
+        valid = stored_partitions(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA, "local_date", days)
+        funnel = marts.build_funnel(human.where(F.col("is_human")), valid.where(F.col("is_valid")))
+        replace_partitions(funnel, t.table("funnel"), "data", days)
+        spark.createDataFrame([], FUNNEL_DAYS_SCHEMA).write.mode("overwrite").parquet(pending)
     schema = MART_SCHEMAS["funnel"]
     return _read(spark, t.table("funnel"), schema).select(*schema.fieldNames())
 
