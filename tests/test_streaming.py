@@ -186,3 +186,35 @@ def test_funnel_stream_restarted_half_way_equals_batch(spark, sf_small, work_dir
     out = sj.stream_funnel(spark, src, state, max_files_per_trigger=2)
     expected = jobs.build_funnel_daily(spark, sf_small)
     assert _rows(out, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_replayed_session_batch_counts_events_once(spark, work_dir):
+    # Made-up events. Batch 1 stops after its clean events are appended and is
+    # replayed twice: once to finish, once as if its commit were lost after
+    # the segment merge. Every event must still count once in its session.
+    from vitrine.operators import ingest, sessions
+    from vitrine.sources import RAW_SCHEMAS
+
+    raw_schema = RAW_SCHEMAS["store_events"]
+    channel_map = spark.createDataFrame([], "utm_source string, utm_medium string, canal string, tipo string")
+    first = [_raw_event(1, "2024-03-05 10:00:00", "a"), _raw_event(2, "2024-03-05 10:05:00", "b")]
+    second = [
+        _raw_event(3, "2024-03-05 10:10:00", "a"),  # same bucket as event 1
+        _raw_event(4, "2024-03-05 10:20:00", "b", "add_to_cart"),
+        _raw_event(5, "2024-03-05 18:00:00", "c"),
+        _raw_event(3, "2024-03-05 10:10:00", "a"),  # repeated delivery
+    ]
+    tables = sj.StreamTables(os.path.join(work_dir, "state"))
+    b0 = spark.createDataFrame(first, raw_schema)
+    b1 = spark.createDataFrame(second, raw_schema)
+    sj.merge_segments_batch(sj.ingest_events_batch(b0, tables, epoch=0), tables, epoch=0)
+    sj.ingest_events_batch(b1, tables, epoch=1)
+    for _ in range(2):
+        sj.merge_segments_batch(sj.ingest_events_batch(b1, tables, epoch=1), tables, epoch=1)
+    sj.refresh_sessions(spark, tables, channel_map)
+    stored = spark.read.parquet(tables.table("sessions_out"))
+    expected = sessions.sessionize(
+        ingest.clean_store_events(spark.createDataFrame(first + second, raw_schema)), channel_map
+    )
+    assert _rows(stored, expected.columns) == _rows(expected, expected.columns)
+    assert sorted(r["n_events"] for r in stored.collect()) == [1, 2, 2]

@@ -91,9 +91,10 @@ def sessionize(
     return sessions_from_segments(event_segments(clean_events, gap_minutes), channel_map, gap_minutes, tz)
 
 
-def merge_segment_rows(segments: DataFrame) -> DataFrame:
+def merge_segment_rows(segments: DataFrame, keep_max: tuple[str, ...] = ()) -> DataFrame:
     """Combine partial segments of the same ``(visitor_id, bucket)``, for
-    example a stored segment and the late events of a new micro-batch."""
+    example a stored segment and the late events of a new micro-batch.
+    Columns in ``keep_max`` are carried along as their maximum."""
     return segments.groupBy("visitor_id", "bucket").agg(
         F.min("first_event").alias("first_event"),
         F.max("last_us").alias("last_us"),
@@ -101,6 +102,7 @@ def merge_segment_rows(segments: DataFrame) -> DataFrame:
         F.max("cart").alias("cart"),
         F.max("checkout").alias("checkout"),
         F.max("ordered").alias("ordered"),
+        *[F.max(c).alias(c) for c in keep_max],
     )
 
 

@@ -47,7 +47,7 @@ SEGMENTS_SCHEMA = schema(
     "visitor_id STRING, bucket BIGINT, first_event STRUCT<us: BIGINT, event_id: BIGINT, "
     "utm_source: STRING, utm_medium: STRING, referrer: STRING, device_type: STRING, "
     "user_agent: STRING>, last_us BIGINT, n_events BIGINT, cart INT, checkout INT, ordered INT, "
-    "bucket_date DATE"
+    "last_epoch BIGINT, bucket_date DATE"
 )
 # Per visitor, the earliest segment bucket changed since sessions were last
 # refreshed (appended by each micro-batch, cleared after a refresh).
@@ -122,15 +122,17 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 # ---- events ---------------------------------------------------------------
 
 
-def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ) -> DataFrame:
+def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
+                        epoch: int | None = None) -> DataFrame:
     """Validate a batch of raw events; append new clean events and new
-    quarantined rows. Returns the newly accepted clean events."""
+    quarantined rows. Returns the newly accepted clean events (with
+    ``epoch``, the ones this micro-batch accepted, also on a replay)."""
     checked = ingest.checked_store_events(batch, tz).persist(StorageLevel.MEMORY_AND_DISK)
     good = checked.where(F.col("reject_reason").isNull()).select(*CLEAN_EVENTS_SCHEMA.fieldNames())
     bad = checked.where(F.col("reject_reason").isNotNull()).withColumn(
         "received_date", local_date(F.col("received_ts"), tz)
     )
-    fresh = append_new_keys(good, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "event_id", "local_date")
+    fresh = append_new_keys(good, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "event_id", "local_date", epoch)
     append_new_keys(
         bad.select(*QUARANTINE_SCHEMA.fieldNames()), t.table("quarantine"), QUARANTINE_SCHEMA, "event_id",
         "received_date",
@@ -162,18 +164,27 @@ def _bucket_date(bucket, gap_minutes: int):
 
 
 def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
-                         gap_minutes: int = sessions.SESSION_GAP_MINUTES) -> None:
+                         gap_minutes: int = sessions.SESSION_GAP_MINUTES, epoch: int | None = None) -> None:
     """Fold newly accepted events into the stored session segments and
-    record, per visitor, the earliest bucket that changed."""
+    record, per visitor, the earliest bucket that changed.
+
+    Each stored segment keeps the last micro-batch merged into it
+    (``last_epoch``); a batch replayed after a stop skips the segments that
+    already hold it, so its events are counted once even when the first
+    attempt's write was only partly committed."""
     new = sessions.event_segments(fresh_events, gap_minutes).withColumn(
         "bucket_date", _bucket_date(F.col("bucket"), gap_minutes)
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).withColumn("last_epoch", F.lit(epoch).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
     days = sorted(r[0] for r in new.select("bucket_date").distinct().collect())
     if days:
         path = t.table("segments")
         stored = stored_partitions(new.sparkSession, path, SEGMENTS_SCHEMA, "bucket_date", days)
+        to_merge = new
+        if epoch is not None:
+            holding = stored.where(F.col("last_epoch") >= F.lit(epoch)).select("visitor_id", "bucket")
+            to_merge = new.join(holding, ["visitor_id", "bucket"], "left_anti")
         merged = sessions.merge_segment_rows(
-            stored.drop("bucket_date").unionByName(new.drop("bucket_date"))
+            stored.drop("bucket_date").unionByName(to_merge.drop("bucket_date")), keep_max=("last_epoch",)
         ).withColumn("bucket_date", _bucket_date(F.col("bucket"), gap_minutes))
         replace_partitions(merged.select(*SEGMENTS_SCHEMA.fieldNames()), path, "bucket_date", days, large=True)
         (
@@ -263,9 +274,9 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
     visitors and time spans the new events changed."""
     t = StreamTables(work_dir)
 
-    def handle(batch: DataFrame, _epoch: int) -> None:
-        fresh = ingest_events_batch(batch, t, tz)
-        merge_segments_batch(fresh, t)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        fresh = ingest_events_batch(batch, t, tz, epoch)
+        merge_segments_batch(fresh, t, epoch=epoch)
 
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
                   t.checkpoint("sessions"))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.sources.storage import write_partitioned
 
@@ -38,20 +38,41 @@ def stored_partitions(
 
 
 def append_new_keys(
-    batch: DataFrame, path: str, schema: StructType, key: str, partition_col: str
+    batch: DataFrame, path: str, schema: StructType, key: str, partition_col: str, epoch: int | None = None
 ) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not stored yet (and once each),
     appended to the table. Repeats of a key share its partition value, so
-    only the batch's partitions are read. Returns the appended rows."""
+    only the batch's partitions are read. Returns the appended rows.
+
+    With ``epoch`` (the micro-batch id), appended rows are stored with it in
+    an extra ``_epoch`` column (readers with the declared schema skip it),
+    and the rows returned are those not stored by any *other* micro-batch: a
+    batch replayed after a stop gets back the rows its first attempt
+    appended, so steps that follow the append see the same input again."""
     spark = batch.sparkSession
     batch = batch.dropDuplicates([key]).persist(StorageLevel.MEMORY_AND_DISK)
     days = touched_days(batch, partition_col)
-    seen = stored_partitions(spark, path, schema, partition_col, days).select(key)
-    fresh = batch.join(seen, key, "left_anti").select(*[f.name for f in schema.fields])
-    fresh = fresh.checkpoint()
-    fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    cols = [f.name for f in schema.fields]
+    read_schema = StructType(schema.fields + [StructField("_epoch", LongType())])
+    prior = stored_partitions(spark, path, read_schema, partition_col, days).select(
+        key, F.lit(True).alias("_stored"), F.col("_epoch").alias("_prior_epoch")
+    )
+    # Fixed before the append changes the table it was read from.
+    tagged = batch.join(prior, key, "left").checkpoint()
+    new_rows = tagged.where(F.col("_stored").isNull())
+    if epoch is None:
+        new_rows.select(*cols).hint("rebalance", partition_col).write.mode("append").partitionBy(
+            partition_col
+        ).parquet(path)
+        batch.unpersist()
+        return new_rows.select(*cols)
+    new_rows.select(*cols, F.lit(epoch).cast("bigint").alias("_epoch")).hint(
+        "rebalance", partition_col
+    ).write.mode("append").partitionBy(partition_col).parquet(path)
     batch.unpersist()
-    return fresh
+    return tagged.where(
+        F.col("_stored").isNull() | (F.col("_prior_epoch") == F.lit(epoch))
+    ).select(*cols)
 
 
 def merge_latest(
