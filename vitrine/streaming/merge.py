@@ -59,20 +59,14 @@ def append_new_keys(
     )
     # Fixed before the append changes the table it was read from.
     tagged = batch.join(prior, key, "left").checkpoint()
-    new_rows = tagged.where(F.col("_stored").isNull())
-    if epoch is None:
-        new_rows.select(*cols).hint("rebalance", partition_col).write.mode("append").partitionBy(
-            partition_col
-        ).parquet(path)
-        batch.unpersist()
-        return new_rows.select(*cols)
-    new_rows.select(*cols, F.lit(epoch).cast("bigint").alias("_epoch")).hint(
-        "rebalance", partition_col
-    ).write.mode("append").partitionBy(partition_col).parquet(path)
+    never_stored = F.col("_stored").isNull()
+    new_rows = tagged.where(never_stored).select(*cols)
+    if epoch is not None:
+        new_rows = new_rows.withColumn("_epoch", F.lit(epoch).cast("bigint"))
+    new_rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     batch.unpersist()
-    return tagged.where(
-        F.col("_stored").isNull() | (F.col("_prior_epoch") == F.lit(epoch))
-    ).select(*cols)
+    accepted = never_stored if epoch is None else never_stored | (F.col("_prior_epoch") == F.lit(epoch))
+    return tagged.where(accepted).select(*cols)
 
 
 def merge_latest(
