@@ -19,6 +19,10 @@ from vitrine.sources.storage import SchemaMismatchError, conform, write_partitio
 D = dt.date
 
 
+def _rows(df):
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+
 def test_missing_declared_column_fails(spark, work_dir):
     path = os.path.join(work_dir, "channel_map.parquet")
     pq.write_table(pa.table({"utm_source": ["a"], "utm_medium": ["b"], "canal": ["c"]}), path)
@@ -86,3 +90,66 @@ def test_incremental_refresh_recomputes_only_stale_days(spark, sf_small, work_di
     expected = sorted(tuple(r) for r in data.revenue.where(F.col("data").between(first, last)).collect())
     stored = build.read_mart(spark, work_dir, "revenue")
     assert sorted(tuple(r) for r in stored.select(*data.revenue.columns).collect()) == expected
+
+
+def test_refresh_of_a_few_days_equals_full_history_marts(spark, sf_small, work_dir):
+    # The refresh reads only a window of events around the stale days; every
+    # mart's rows on those days must equal the marts built from all history.
+    first, last = D(2024, 3, 8), D(2024, 3, 10)
+    as_of = dt.datetime(2024, 3, 12, 12, 0)
+    build.incremental_refresh(spark, sf_small, work_dir, first, last, as_of).collect()
+    full = ShopData(spark, sf_small).marts()
+    for mart, expected in full.items():
+        stored = build.read_mart(spark, work_dir, mart).where(F.col("data").between(first, last))
+        want = expected.where(F.col("data").between(first, last)).select(*stored.columns)
+        assert _rows(stored) == _rows(want), mart
+
+
+def test_refresh_widens_the_event_window_for_a_session_crossing_it(spark, sf_small, work_dir, monkeypatch):
+    # A made-up visitor active every 20 minutes from 2024-03-09 00:00 UTC
+    # (21:00 of 2024-03-08 local) for five days: one session that starts on
+    # the stale day and runs past the first windows' end.
+    import shutil
+
+    src = os.path.join(work_dir, "src")
+    os.makedirs(src)
+    for name in os.listdir(sf_small):
+        if name.endswith(".parquet") and name != "store_events.parquet":
+            shutil.copy(os.path.join(sf_small, name), os.path.join(src, name))
+    events = pq.read_table(os.path.join(sf_small, "store_events.parquet"))
+    start = dt.datetime(2024, 3, 9, 0, 0)
+    made_up = [
+        {
+            "event_id": 9_000_000_000 + i,
+            "event_ts": start + dt.timedelta(minutes=20 * i),
+            "received_ts": start + dt.timedelta(minutes=20 * i),
+            "visitor_id": "always-on",
+            "event_type": "page_view",
+            "page_url": "/",
+            "user_agent": "Mozilla/5.0",
+        }
+        for i in range(5 * 72)
+    ]
+    extra = pa.Table.from_pylist(made_up, schema=events.schema)
+    pq.write_table(pa.concat_tables([events, extra]), os.path.join(src, "store_events.parquet"))
+
+    windows = []
+    real = build.ShopData
+
+    class Recording(real):
+        def __init__(self, *args, **kwargs):
+            windows.append(kwargs.get("event_window"))
+            super().__init__(*args, **kwargs)
+
+    monkeypatch.setattr(build, "ShopData", Recording)
+    day = D(2024, 3, 8)
+    out = os.path.join(work_dir, "marts")
+    build.incremental_refresh(spark, src, out, day, day, dt.datetime(2024, 3, 20, 12, 0)).collect()
+    assert len(windows) > 1, "the first window should have been widened"
+    full = real(spark, src).marts()
+    for mart in ("funnel", "channels"):
+        stored = build.read_mart(spark, out, mart).where(F.col("data") == day)
+        want = full[mart].where(F.col("data") == day).select(*stored.columns)
+        assert _rows(stored) == _rows(want), mart
+    sessions = real(spark, src).sessions.where("visitor_id = 'always-on'").collect()
+    assert len(sessions) == 1 and sessions[0]["n_events"] == 5 * 72

@@ -142,12 +142,15 @@ def attributed_orders(
     clean_events: DataFrame,
     channel_map: DataFrame,
     lookback_days: int = LOOKBACK_DAYS,
+    visitors: DataFrame | None = None,
 ) -> DataFrame:
     """One row per valid order with its last-click channel:
     ``order_id, data, canal, tipo, amount, is_new, is_returning, has_visitor,
-    has_touch``."""
+    has_touch``. ``visitors`` (``order_id, visitor_id``) defaults to the
+    orders' visitors found in ``clean_events``."""
     lookback_us = lookback_days * 86_400_000_000
-    visitors = order_visitors(clean_events)
+    if visitors is None:
+        visitors = order_visitors(clean_events)
     with_visitor = valid.join(visitors, "order_id", "left")
     known = with_visitor.where(F.col("visitor_id").isNotNull())
     unknown = with_visitor.where(F.col("visitor_id").isNull())

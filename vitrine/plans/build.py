@@ -8,7 +8,8 @@ and redoes only the interrupted mart, whose partition overwrite is
 idempotent.
 
 ``incremental_refresh`` keeps stored marts current: it recomputes only days
-that are missing or whose freshness expired. A day is *closed* once it is
+that are missing or whose freshness expired, reading only the events of a
+window around them (see ``bounded_data``). A day is *closed* once it is
 before the shop's local today; closed days expire after an hour, open days
 after five minutes, so figures of the current day follow arriving data.
 """
@@ -19,6 +20,7 @@ import datetime as _dt
 import hashlib
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
+from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
+from vitrine.operators.attribution import LOOKBACK_DAYS
+from vitrine.operators.sessions import SESSION_GAP_MINUTES
 from vitrine.operators.period import TTL_CLOSED_SECONDS, TTL_OPEN_SECONDS
 from vitrine.operators.quality import assert_sessions_consistent, session_consistency
 from vitrine.plans.pipeline import ShopData
@@ -199,6 +203,51 @@ def _latest_arrival(data: ShopData) -> _dt.datetime:
     return arrivals.agg(F.max("t")).collect()[0][0]
 
 
+# Days of events read beyond the stale days and the last-click lookback when
+# refreshing; the window grows by REFRESH_WIDEN_FACTOR until the stale days'
+# sessions lie inside it, and becomes all history past REFRESH_MAX_MARGIN_DAYS.
+REFRESH_MARGIN_DAYS = 1
+REFRESH_WIDEN_FACTOR = 4
+REFRESH_MAX_MARGIN_DAYS = 1024
+
+
+def _local_midnight_us(day: _dt.date, tz: str) -> int:
+    midnight = _dt.datetime.combine(day, _dt.time(0), tzinfo=ZoneInfo(tz))
+    return int(midnight.timestamp()) * 1_000_000
+
+
+def bounded_data(spark: SparkSession, source_dir: str, days: list[_dt.date], tz: str = DEFAULT_TZ) -> ShopData:
+    """Shop data whose marts are exact on ``days`` while sessions and
+    last-click touches read only a window of events around them.
+
+    The window runs from the last-click lookback before the first day to
+    the end of the last day, plus a margin. A session is exact when its
+    first event is over one gap after the window's start and its last event
+    over one gap before its end: events outside cannot join it. When a
+    session starting on one of ``days`` comes closer to an edge (a visitor
+    active without a break across the margin), the margin is widened and the
+    sessions are recomputed. Orders, customers' first days and each order's
+    visitor always come from full history."""
+    first, last = min(days), max(days)
+    gap_us = SESSION_GAP_MINUTES * 60 * 1_000_000
+    margin = REFRESH_MARGIN_DAYS
+    while margin <= REFRESH_MAX_MARGIN_DAYS:
+        start_us = _local_midnight_us(first - _dt.timedelta(days=LOOKBACK_DAYS + margin), tz)
+        end_us = _local_midnight_us(last + _dt.timedelta(days=1 + margin), tz)
+        data = ShopData(spark, source_dir, tz, event_window=(start_us, end_us)).materialize()
+        at_edge = data.sessions.where(
+            F.col("local_date").isin(days)
+            & (
+                (F.unix_micros("session_start") < F.lit(start_us + gap_us))
+                | (F.unix_micros("session_end") > F.lit(end_us - gap_us))
+            )
+        )
+        if at_edge.isEmpty():
+            return data
+        margin *= REFRESH_WIDEN_FACTOR
+    return ShopData(spark, source_dir, tz).materialize()
+
+
 def incremental_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -234,7 +283,7 @@ def incremental_refresh(
     status = spark.createDataFrame(status.collect(), status.schema)
     stale = sorted(r["data"] for r in status.where("refreshed").select("data").collect())
     if stale:
-        data = ShopData(spark, source_dir, tz).materialize()
+        data = bounded_data(spark, source_dir, stale, tz)
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
             futures = [pool.submit(write_mart, df, out_dir, mart, stale) for mart, df in data.marts().items()]
             for future in futures:

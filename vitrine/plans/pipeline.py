@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
 from vitrine.operators import attribution, cost, ingest, marts, sessions
@@ -35,10 +36,15 @@ JOURNEY_EVENT_COLUMNS = (
 class ShopData:
     """Raw tables of one shop and everything derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, tz: str = DEFAULT_TZ):
+    def __init__(self, spark: SparkSession, source_dir: str, tz: str = DEFAULT_TZ,
+                 event_window: tuple[int, int] | None = None):
+        """``event_window`` (UTC epoch micros, both inclusive) limits the
+        events that sessions and last-click touches read; orders and the
+        visitor of each order still come from full history."""
         self.spark = spark
         self.tz = tz
         self.raw = RawTables(spark, source_dir)
+        self.event_window = event_window
 
     # ---- cleaned inputs -------------------------------------------------
     @cached_property
@@ -50,7 +56,21 @@ class ShopData:
         """Clean events narrowed to the columns sessions and last click read,
         so the shared copy of the largest table leaves out page URLs, SKUs
         and campaign names."""
-        return self.clean_events.select(*JOURNEY_EVENT_COLUMNS)
+        if self.event_window is None:
+            return self.clean_events.select(*JOURNEY_EVENT_COLUMNS)
+        start_us, end_us = self.event_window
+        # Timestamp literals, so the bounds reach the Parquet scan.
+        in_window = F.col("event_ts").between(F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us)))
+        return ingest.clean_store_events(self.raw.store_events.where(in_window), self.tz).select(
+            *JOURNEY_EVENT_COLUMNS
+        )
+
+    @cached_property
+    def order_visitors(self) -> DataFrame:
+        """The storefront visitor of each order, from the full history of
+        completed checkouts (a narrow scan of events carrying an order id)."""
+        checkouts = self.raw.store_events.where(F.col("order_id").isNotNull())
+        return attribution.order_visitors(ingest.clean_store_events(checkouts, self.tz))
 
     @cached_property
     def quarantined_events(self) -> DataFrame:
@@ -82,7 +102,9 @@ class ShopData:
 
     @cached_property
     def attributed_orders(self) -> DataFrame:
-        return attribution.attributed_orders(self.valid_orders, self.journey_events, self.raw.channel_map)
+        visitors = None if self.event_window is None else self.order_visitors
+        return attribution.attributed_orders(self.valid_orders, self.journey_events, self.raw.channel_map,
+                                             visitors=visitors)
 
     # ---- marts ------------------------------------------------------------
     @cached_property
