@@ -55,15 +55,21 @@ class ShopData:
     def journey_events(self) -> DataFrame:
         """Clean events narrowed to the columns sessions and last click read,
         so the shared copy of the largest table leaves out page URLs, SKUs
-        and campaign names."""
-        if self.event_window is None:
-            return self.clean_events.select(*JOURNEY_EVENT_COLUMNS)
-        start_us, end_us = self.event_window
-        # Timestamp literals, so the bounds reach the Parquet scan.
-        in_window = F.col("event_ts").between(F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us)))
-        return ingest.clean_store_events(self.raw.store_events.where(in_window), self.tz).select(
-            *JOURNEY_EVENT_COLUMNS
-        )
+        and campaign names.
+
+        Repeated deliveries of an event are copies of one row, so they are
+        removed as whole rows of these columns: a hash aggregation that
+        combines map-side, where removal by ``event_id`` alone would need a
+        sort of every input split (its other columns are strings)."""
+        events = self.raw.store_events
+        if self.event_window is not None:
+            start_us, end_us = self.event_window
+            # Timestamp literals, so the bounds reach the Parquet scan.
+            events = events.where(
+                F.col("event_ts").between(F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us)))
+            )
+        checked = ingest.checked_store_events(events, self.tz)
+        return checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS).distinct()
 
     @cached_property
     def order_visitors(self) -> DataFrame:
