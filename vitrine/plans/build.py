@@ -257,11 +257,15 @@ def incremental_refresh(
     as_of: _dt.datetime,
     force: bool = False,
     tz: str = DEFAULT_TZ,
+    data: ShopData | None = None,
 ) -> DataFrame:
     """Recompute the marts' days in ``first``..``last`` that are missing from
     the freshness table or expired at ``as_of`` (all of them with
     ``force``), and record their new expiry. Returns one row per day of the
-    range: ``data, refreshed, closed, expires_at``."""
+    range: ``data, refreshed, closed, expires_at``. ``data`` may pass shop
+    data already exact on every day of the range (for example materialized
+    over full history); otherwise the stale days' inputs are read from a
+    window of events around them."""
     if first > last:
         raise ValueError(f"first day {first} is after last day {last}")
     days = _days(first, last)
@@ -283,7 +287,8 @@ def incremental_refresh(
     status = spark.createDataFrame(status.collect(), status.schema)
     stale = sorted(r["data"] for r in status.where("refreshed").select("data").collect())
     if stale:
-        data = bounded_data(spark, source_dir, stale, tz)
+        if data is None:
+            data = bounded_data(spark, source_dir, stale, tz)
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
             futures = [pool.submit(write_mart, df, out_dir, mart, stale) for mart, df in data.marts().items()]
             for future in futures:
@@ -313,10 +318,12 @@ def incremental_mart_refresh_summary(spark: SparkSession, source_dir: str) -> Da
     """Refresh the shared-folder marts of ``source_dir`` over every day with
     data, as of the latest arrival in the sources."""
     out_dir = shared_path(spark, "refresh", _source_key(source_dir))
-    data = ShopData(spark, source_dir).materialize("journey_events", "current_orders", "valid_orders", "sessions")
+    # Every day with data is refreshed, so the full-history intermediates
+    # that find the range also serve the refresh.
+    data = ShopData(spark, source_dir).materialize()
     found = data_day_range(data)
     if found is None:
         return spark.createDataFrame(
             [], "data date, refreshed boolean, closed boolean, computed_at timestamp, expires_at timestamp"
         )
-    return incremental_refresh(spark, source_dir, out_dir, found[0], found[1], _latest_arrival(data))
+    return incremental_refresh(spark, source_dir, out_dir, found[0], found[1], _latest_arrival(data), data=data)
