@@ -18,9 +18,9 @@ one more language, under which all trigrams are equally likely.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Iterator
-from functools import cache, reduce
+from dataclasses import dataclass
+from functools import cache
 from operator import add
 
 import numpy as np
@@ -142,16 +142,11 @@ def identify_languages(
             for t in texts
         ])
 
-    nothing = F.lit(None).cast("string")
-    kinds = {
-        "declared": F.lower(nothing if declared is None else declared),
-        "suffix": F.lower(nothing if suffix is None else suffix),
-        "domain": F.lower(nothing if domain is None else domain),
-        "host": F.lower(nothing if host is None else host),
-    }
+    given = {"declared": declared, "suffix": suffix, "domain": domain, "host": host}
+    kinds = {kind: value for kind, value in given.items() if value is not None}
     weights = F.transform("text", F.exp)
     judged = scratch.table(
-        rows.select(F.col(id_col).alias("id"), likelihoods(text).alias("text"), *[c.alias(k) for k, c in kinds.items()])
+        rows.select(F.col(id_col).alias("id"), likelihoods(text).alias("text"), *[F.lower(c).alias(k) for k, c in kinds.items()])
         .withColumn("share", F.transform(weights, lambda w: w / F.aggregate(weights, F.lit(0.0), add)))
     )
 
@@ -160,38 +155,39 @@ def identify_languages(
         return judged.groupBy(*by).agg(F.array(*sums).alias("sums"))
 
     total = [x + 1.0 for x in summed([]).first()["sums"]]
-    overall = [F.lit(x / sum(total)) for x in total]
-    own = _shares(F.coalesce("share", F.array(*[F.lit(0.0)] * count)), count)
+    overall = F.array(*[F.lit(x / sum(total)) for x in total])
+    nobody = F.array(*[F.lit(0.0)] * count)
     fused = judged
-    for kind in kinds:
-        if kinds[kind] is not nothing:
+    for kind in given:
+        if kind in kinds:
             values = scratch.table(summed([kind]).where(F.col(kind).isNotNull()).withColumnRenamed("sums", f"{kind}_sums"))
             fused = fused.join(values, kind, "left")
+        else:
+            fused = fused.withColumn(f"{kind}_sums", F.lit(None).cast("array<double>"))
 
-    def others(kind: str) -> list[Column]:
+    def smoothed(kind: str, broader: Column) -> Column:
         """Shares of the other rows with this row's value of ``kind``."""
-        sums = F.coalesce(f"{kind}_sums", "share", F.array(*[F.lit(0.0)] * count))
-        return [F.greatest(s - o, F.lit(0.0)) for s, o in zip(_shares(sums, count), own, strict=True)]
-
-    def smoothed(kind: str, broader: list[Column]) -> list[Column]:
-        found = others(kind)
-        size = reduce(add, found)
-        return [(n + SMOOTHING * b) / (size + SMOOTHING) for n, b in zip(found, broader, strict=True)]
-
-    prior = smoothed("host", smoothed("domain", overall))
-    # P(value | language) is, up to a factor common to all languages, the
-    # share of the language among rows with the value over its overall share.
-    evidence = [smoothed(kind, overall) for kind in ("declared", "suffix")]
-    posterior = F.array(*[
-        F.log(prior[i]) + F.col("text")[i] + reduce(add, [F.log(e[i]) - F.log(overall[i]) for e in evidence])
-        for i in range(count)
-    ])
+        own = F.coalesce("share", nobody)
+        sums = F.coalesce(f"{kind}_sums", own)
+        found = F.zip_with(sums, own, lambda s, o: F.greatest(s - o, F.lit(0.0)))
+        size = F.aggregate(found, F.lit(0.0), add)
+        return F.zip_with(found, broader, lambda n, b: (n + SMOOTHING * b) / (size + SMOOTHING))
+
+    fused = (
+        fused.withColumn("domain_prior", smoothed("domain", overall))
+        .withColumn("posterior", F.zip_with("text", smoothed("host", F.col("domain_prior")), lambda t, p: t + F.log(p)))
+    )
+    for kind in ("declared", "suffix"):
+        # P(value | language) is, up to a factor common to all languages, the
+        # share of the language among rows with the value over its overall share.
+        ratio = F.zip_with(smoothed(kind, overall), overall, lambda e, o: F.log(e) - F.log(o))
+        fused = fused.withColumn("posterior", F.zip_with("posterior", ratio, add))
     names = F.array(*[F.lit(x) for x in model.languages])
 
     def best(values: Column) -> Column:
         return names[F.array_position(values, F.array_max(values)).cast("int") - 1]
 
-    scores = fused.select("id", "text", posterior.alias("scores"))
+    scores = fused.select("id", "text", F.col("posterior").alias("scores"))
     spread = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s - F.array_max("scores")))
     known = F.col("text").isNotNull()
     return scores.select(

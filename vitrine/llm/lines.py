@@ -105,8 +105,8 @@ def _similar(values: pd.Series):
 
 
 def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, line, kept_id, kept_line)`` for every line that goes, and the
-    line kept in its stead. ``line`` counts from 0.
+    """``(id_col, line, kept_<id_col>, kept_line)`` for every line that goes,
+    and the line kept in its stead. ``line`` counts from 0.
 
     Two lines are alike when they are equal or their character shingles have
     a Jaccard similarity of ``SIMILARITY`` or more; lines shorter than a
@@ -142,5 +142,15 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
     return (
         lines.drop("value").join(decided, "node")
         .where(~F.struct("id", "line").eqNullSafe(F.col("kept")))
-        .select("id", "line", F.col("kept.id").alias("kept_id"), F.col("kept.line").alias("kept_line"))
+        .select(
+            F.col("id").alias(id_col),
+            "line",
+            F.col("kept.id").alias(f"kept_{id_col}"),
+            F.col("kept.line").alias("kept_line"),
+        )
     )
+
+
+def document_line_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one."""
+    return repeated_lines(spark.read.parquet(f"{source_dir}/documents.parquet"), Scratch(spark))
