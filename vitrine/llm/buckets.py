@@ -44,9 +44,13 @@ def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
 
 def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``members`` (``bucket``, ``node``) whose bucket has more
-    than one row, with the bucket's ``size``."""
+    than one row, with the bucket's ``size``. Similar rows meet in many
+    buckets; of those that hold the same nodes, one is enough."""
+    held = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+    )
     sizes = scratch.table(
-        members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        held.where("size > 1").groupBy("size", "nodes").agg(F.min("bucket").alias("bucket")).drop("nodes")
     )
     return members.join(sizes, "bucket")
 
