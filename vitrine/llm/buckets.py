@@ -23,12 +23,13 @@ from ..sources.scratch import Scratch
 PART_ROWS = 1024
 
 
-def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links of a spanning forest over ``range(size)``. ``near(i, others)``
-    tells which of ``others`` are similar to ``i``. Rows leave the search once
-    they are linked, so a dense group costs few comparisons."""
+def spanning_links(start: int, end: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links of a spanning forest over the rows from ``start`` to ``end``.
+    ``near(i, others)`` tells which of ``others`` are similar to ``i``. Rows
+    leave the search once they are linked, so a dense group costs few
+    comparisons."""
     links: list[tuple[int, int]] = []
-    left = np.arange(size)
+    left = np.arange(start, end)
     while len(left) > 1:
         queue, left = [int(left[0])], left[1:]
         while queue and len(left):
@@ -46,13 +47,14 @@ def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``members`` (``bucket``, ``node``) whose bucket has more
     than one row, with the bucket's ``size``. Similar rows meet in many
     buckets; of those that hold the same nodes, one is enough."""
-    held = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+    sizes = scratch.table(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    shared = scratch.table(members.join(sizes, "bucket"))
+    distinct = scratch.table(
+        shared.groupBy("bucket", "size").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        .groupBy("size", "nodes").agg(F.min("bucket").alias("bucket"))
+        .select("bucket")
     )
-    sizes = scratch.table(
-        held.where("size > 1").groupBy("size", "nodes").agg(F.min("bucket").alias("bucket")).drop("nodes")
-    )
-    return members.join(sizes, "bucket")
+    return shared.join(distinct, "bucket")
 
 
 def bucket_links(
@@ -63,7 +65,8 @@ def bucket_links(
     """Links ``(a, b)`` between similar nodes that share a bucket.
 
     ``shared`` has ``bucket``, ``size``, ``node`` (long) and ``value``;
-    ``prepare(values)`` returns the similarity test of one tile.
+    ``prepare(values)`` returns the similarity test between rows of a batch,
+    which holds whole tiles one after the other.
     """
     parts = F.ceil(F.col("size") / part_rows).cast("int")
     tiles = (
@@ -90,11 +93,10 @@ def bucket_links(
             ends = np.r_[starts[1:], len(rows)]
             if not last:
                 starts, ends = starts[:-1], ends[:-1]
-            nodes, values, found = rows["node"].to_numpy(), rows["value"], []
+            nodes, near, found = rows["node"].to_numpy(), prepare(rows["value"]), []
             for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
                 if end - start > 1:
-                    pairs = spanning_links(end - start, prepare(values.iloc[start:end]))
-                    found += [(nodes[start + i], nodes[start + j]) for i, j in pairs]
+                    found += [(nodes[i], nodes[j]) for i, j in spanning_links(start, end, near)]
             done = int(ends[-1]) if len(ends) else 0
             return pd.DataFrame(found, columns=["a", "b"], dtype="int64"), rows.iloc[done:]
 

@@ -12,7 +12,7 @@ Lines are identified by their 64-bit XXH64 hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.scratch import Scratch
-from .buckets import bucket_links, shared_buckets
+from .buckets import PART_ROWS, bucket_links, shared_buckets
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 BANDS = 10
 BAND_ROWS = 4
-#: Characters signed at a time, which bounds the memory of a task.
-CHUNK_CHARS = 1 << 21
+#: Characters hashed at a time: little enough to stay in a core's cache.
+CHUNK_CHARS = 1 << 17
 SEED = 42
 
 
@@ -40,20 +40,26 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row of ``BANDS`` bucket keys for each line. All lines have at
-    least ``SHINGLE_CHARS`` characters."""
-    points = np.frombuffer("".join(lines).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``SHINGLE_CHARS`` characters, and where those of
+    each line start and end. Hashes between two lines belong to neither. All
+    lines have at least ``SHINGLE_CHARS`` characters."""
+    rolled, width = np.frombuffer("".join(lines).encode("utf-32-le"), dtype="<u4").astype(np.uint64), 1
     lengths = np.array([len(line) for line in lines])
     starts = np.r_[0, np.cumsum(lengths)[:-1]]
-    rolled, width = points, 1
     while width < SHINGLE_CHARS:
         rolled = rolled[:-width] * np.uint64(0x100000001B3 + 2 * width) + rolled[width:]
         rolled ^= rolled >> np.uint64(31)
         width *= 2
-    shingles = np.r_[(_mixed(rolled) >> np.uint64(32)).astype(np.uint32), np.uint32(0)]
-    # Every other segment holds the windows that run into the next line.
-    bounds = np.c_[starts, starts + lengths - SHINGLE_CHARS + 1].ravel()
+    return _mixed(rolled), starts, starts + lengths - SHINGLE_CHARS + 1
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One row of ``BANDS`` bucket keys for each line."""
+    hashes, starts, ends = shingle_hashes(lines)
+    shingles = np.r_[(hashes >> np.uint64(32)).astype(np.uint32), np.uint32(0)]
+    # Every other segment holds the hashes between two lines.
+    bounds = np.c_[starts, ends].ravel()
     rng = np.random.default_rng(SEED)
     factors = rng.integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = rng.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)
@@ -71,34 +77,51 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """``(node, keys)`` for each distinct line of a batch that is long enough
     to resemble another one."""
     for batch in batches:
-        seen: dict[str, None] = {}
-        for text in batch.column(0).to_pylist():
-            seen.update(dict.fromkeys(text.split("\n")))
-        lines, size = [], 0
-        for line in [line for line in seen if len(line) >= SHINGLE_CHARS] + [None]:
-            if line is not None:
-                lines.append(line)
-                size += len(line)
-            if lines and (line is None or size >= CHUNK_CHARS):
-                nodes = np.array([xxhash.xxh64_intdigest(x.encode(), SEED) for x in lines], dtype=np.uint64)
+        seen: set[int] = set()
+        lines, nodes, size = [], [], 0
+        for text in [*batch.column(0), None]:
+            for line in dict.fromkeys(text.as_py().split("\n")) if text is not None else ():
+                if len(line) >= SHINGLE_CHARS and (node := xxhash.xxh64_intdigest(line.encode(), SEED)) not in seen:
+                    seen.add(node)
+                    nodes.append(node)
+                    lines.append(line)
+                    size += len(line)
+            if lines and (text is None or size >= CHUNK_CHARS):
                 offsets = np.arange(len(lines) + 1, dtype=np.int32) * BANDS
                 keys = pa.ListArray.from_arrays(offsets, band_keys(lines).ravel())
-                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), keys], ["node", "keys"])
-                lines, size = [], 0
-
-
-def _similar(values: pd.Series):
-    """Exact Jaccard test over the shingle sets of the lines."""
-    sets = [{t[i : i + SHINGLE_CHARS] for i in range(len(t) - SHINGLE_CHARS + 1)} for t in values]
-    sizes = np.array([len(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)), keys], ["node", "keys"])
+                lines, nodes, size = [], [], 0
+
+
+def _similar(values: pd.Series) -> Callable[[int, np.ndarray], np.ndarray]:
+    """The Jaccard test over the lines' shingles, by their 64-bit hashes."""
+    lines = values.tolist()
+    made: dict[int, np.ndarray] = {}
+
+    def shingles(at: int) -> np.ndarray:
+        """Distinct shingles in order. They are made in runs of lines, as the
+        search comes to them, and given up once it has moved on."""
+        if at not in made:
+            for i in [i for i in made if i < at - 4 * PART_ROWS]:
+                del made[i]
+            end, size = at, 0
+            while end < len(lines) and size < CHUNK_CHARS:
+                size += len(lines[end])
+                end += 1
+            hashes, starts, ends = shingle_hashes(lines[at:end])
+            for i, (low, high) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True), at):
+                run = np.sort(hashes[low:high])
+                made[i] = run[np.r_[True, run[1:] != run[:-1]]]
+        return made[at]
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
-        small, large = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
-        found = small >= SIMILARITY * large
-        for k in np.flatnonzero(found):
-            other = int(others[k])
-            common = len(sets[i] & sets[other])
-            found[k] = common >= SIMILARITY * (sizes[i] + sizes[other] - common)
+        one = shingles(i)
+        found = np.zeros(len(others), dtype=bool)
+        for k, j in enumerate(others.tolist()):
+            other = shingles(j)
+            if min(len(one), len(other)) >= SIMILARITY * max(len(one), len(other)):
+                common = np.count_nonzero(one[np.minimum(one.searchsorted(other), len(one) - 1)] == other)
+                found[k] = common >= SIMILARITY * (len(one) + len(other) - common)
         return found
 
     return near
