@@ -5,8 +5,21 @@ from __future__ import annotations
 import os
 from functools import cache
 
+import numpy as np
+
 #: Words whose ids a Python worker remembers.
 KNOWN_WORDS = 1_500_000
+#: Words encoded as one text.
+GROUP_WORDS = 256
+#: What the tokenizer puts at the end of each of its units.
+UNIT_END = "</w>"
+
+
+def _units(word: str) -> int:
+    """How many units the tokenizer makes of a word; 0 if it is not plain."""
+    if word.isalpha():
+        return 1
+    return 2 if word[-1:] in (".", ",") and word[:-1].isalpha() else 0
 
 
 class WordTokenizer:
@@ -17,16 +30,42 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
+        tokenizer = Tokenizer.from_file(path)
+        self._encode = tokenizer.encode_batch_fast
+        self._ends_unit = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        self._ends_unit[[i for token, i in tokenizer.get_vocab().items() if token.endswith(UNIT_END)]] = True
         self._known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words not met before, so that ``ids`` can look them up."""
+        """Encode the words not met before, so that ``ids`` can look them up.
+        Plain words are encoded many at a time and told apart by their units."""
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        new = list(words - self._known.keys())
-        for word, encoded in zip(new, self._encode(new, add_special_tokens=False), strict=True):
-            self._known[word] = b"".join(i.to_bytes(4, "little") for i in encoded.ids)
+        plain: list[str] = []
+        units: list[int] = []
+        other: list[str] = []
+        for word in words - self._known.keys():
+            if count := _units(word):
+                plain.append(word)
+                units.append(count)
+            else:
+                other.append(word)
+        starts = range(0, len(plain), GROUP_WORDS)
+        groups = [plain[at : at + GROUP_WORDS] for at in starts]
+        for at, group, encoded in zip(
+            starts, groups, self._encode([" ".join(g) for g in groups], add_special_tokens=False), strict=True
+        ):
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = np.flatnonzero(self._ends_unit[ids]) + 1
+            last = np.cumsum(units[at : at + GROUP_WORDS])
+            if len(ends) != last[-1]:  # a letter that becomes several in lower case
+                other += group
+                continue
+            cuts = (ends[last - 1] * 4).tolist()
+            data = ids.tobytes()
+            self._known.update(zip(group, [data[i:j] for i, j in zip([0, *cuts], cuts)]))
+        for word, encoded in zip(other, self._encode(other, add_special_tokens=False), strict=True):
+            self._known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
 
     def ids(self, words: list[str]) -> bytes:
         """Little-endian 32-bit ids of words that ``learn`` has seen."""
