@@ -7,11 +7,12 @@ the task, and the merged result is the exact one.
 
 Most documents are never scored in full. As in WAND, every term has an upper
 bound, the most it adds to any document. Terms are added up from the largest
-bound down. Once the bounds of the terms left cannot reach the score of the
-k-th best hit, documents without any of the terms added are out. The others
-are held against the maxima of the terms left within their block of
-``BLOCK_DOCS`` documents, and only those that can still reach the k-th best
-are scored.
+bound down, in a few steps. Once the bounds of the terms left cannot reach the score
+of the k-th best hit, documents without any of the terms added are out. The
+others are held against the maxima of the terms left within their block of
+``BLOCK_DOCS`` documents. If few can still reach the k-th best, only those are
+scored; long queries can leave many, and then adding the next terms to all
+documents is cheaper and the search goes on.
 
 Queries are answered in blocks of bounded size, which are sent to the
 executors; the documents are read once for the counts and once for the search
@@ -36,6 +37,8 @@ QUERY_WORDS = 2_000_000
 #: Documents of one index within a task.
 SHARD_DOCS = 16_384
 BLOCK_DOCS = 64
+#: Shares of the sum of a query's upper bounds that are left after each step.
+STEPS = (0.4, 0.1, 0.0)
 #: Upper bounds are sums of floats in another order than the scores.
 SLACK = 1e-9
 
@@ -111,22 +114,31 @@ class Shard:
         query = query[self.sizes[query] > 0]
         query = query[np.argsort(-self.bounds[query], kind="stable")]
         left = np.r_[np.cumsum(self.bounds[query][::-1])[::-1], 0.0]
+        postings = np.r_[np.cumsum(self.sizes[query][::-1])[::-1], 0]
         partial = np.zeros(len(self.ids))
         done = 0
-        while done < len(query) and left[done] >= least:
-            # As many terms as the threshold calls for, or else an eighth more.
-            until = int(np.searchsorted(-left, -least, "right")) if least > 0 else 0
-            until = min(len(query), max(done + 1, min(until, done + max(8, len(query) // 8))))
+        for share in STEPS:
+            until = int(np.searchsorted(-left, -left[0] * share))
+            if until <= done:
+                continue
             chosen = query[done:until]
             at = _spread(self.starts[chosen], self.sizes[chosen])
             partial += np.bincount(self.postings[at], self.weights[at], minlength=len(partial))
             done = until
             if len(partial) >= k:
                 least = max(least, np.partition(partial, -k)[-k] * (1 - SLACK))
-        docs = np.flatnonzero((partial > 0) & (partial + left[done] >= least * (1 - SLACK)))
-        if done < len(query) and len(docs) > k:
-            rest = np.sum([self._block_maxima(t) for t in query[done:].tolist()], axis=0)
-            docs = docs[partial[docs] + rest[docs // BLOCK_DOCS] >= least * (1 - SLACK)]
+            if left[done] >= least and left[done] > 0:
+                continue
+            docs = np.flatnonzero((partial > 0) & (partial + left[done] >= least * (1 - SLACK)))
+            if done < len(query) and len(docs) * BLOCK_DOCS < postings[done]:
+                rest = np.sum([self._block_maxima(t) for t in query[done:].tolist()], axis=0)
+                docs = docs[partial[docs] + rest[docs // BLOCK_DOCS] >= least * (1 - SLACK)]
+            # Scoring a document in full costs about as much as adding as many
+            # postings as it has terms, so it must spare more than that.
+            if done == len(query) or (self.doc_starts[docs + 1] - self.doc_starts[docs]).sum() < postings[done]:
+                break
+        else:
+            docs = np.flatnonzero(partial > 0)
         if not len(docs):
             return self.ids[:0], partial[:0]
         return self.ids[docs], self._full_scores(docs, asked)
