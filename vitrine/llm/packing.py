@@ -182,6 +182,7 @@ def pack_documents(
                     if pieces:
                         yield rows(pieces)
                     chunk, size = [], 0
+        words.forget()
         if pieces := list(packer.finish()):
             yield rows(pieces)
 

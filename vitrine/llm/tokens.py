@@ -7,8 +7,8 @@ from functools import cache
 
 import numpy as np
 
-#: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_500_000
+#: Words whose ids a task remembers.
+KNOWN_WORDS = 400_000
 #: Words encoded as one text.
 GROUP_WORDS = 256
 #: What the tokenizer puts at the end of each of its units.
@@ -40,7 +40,7 @@ class WordTokenizer:
         """Encode the words not met before, so that ``ids`` can look them up.
         Plain words are encoded many at a time and told apart by their units."""
         if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
+            self.forget()
         plain: list[str] = []
         units: list[int] = []
         other: list[str] = []
@@ -67,6 +67,10 @@ class WordTokenizer:
         for word, encoded in zip(other, self._encode(other, add_special_tokens=False), strict=True):
             self._known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
 
+    def forget(self) -> None:
+        """Free the memory; Python workers outlive their tasks."""
+        self._known.clear()
+
     def ids(self, words: list[str]) -> bytes:
         """Little-endian 32-bit ids of words that ``learn`` has seen."""
         return b"".join(map(self._known.__getitem__, words))
