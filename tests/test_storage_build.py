@@ -5,16 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators.quality import SessionConsistencyError
 from vitrine.plans import build
 from vitrine.plans.pipeline import ShopData
 from vitrine.sources import MART_NAMES, MissingColumnError, RawTables
-from vitrine.sources.storage import SchemaMismatchError, conform, write_partitioned
+from vitrine.sources.storage import SchemaMismatchError, conform, read_or_empty, write_partitioned
 
 D = dt.date
 
@@ -74,7 +76,7 @@ def test_build_daily_marts_writes_each_mart_and_resumes(spark, sf_small, work_di
 
 def test_incremental_refresh_recomputes_only_stale_days(spark, sf_small, work_dir):
     first, last = D(2024, 3, 1), D(2024, 3, 10)
-    as_of = dt.datetime(2024, 3, 8, 15, 0)
+    as_of = dt.datetime(2024, 3, 8, 15, 0, tzinfo=dt.timezone.utc)
     run1 = {r["data"]: r for r in build.incremental_refresh(spark, sf_small, work_dir, first, last, as_of).collect()}
     assert all(r["refreshed"] for r in run1.values())
     assert run1[D(2024, 3, 1)]["closed"] and not run1[D(2024, 3, 9)]["closed"]
@@ -96,7 +98,7 @@ def test_refresh_of_a_few_days_equals_full_history_marts(spark, sf_small, work_d
     # The refresh reads only a window of events around the stale days; every
     # mart's rows on those days must equal the marts built from all history.
     first, last = D(2024, 3, 8), D(2024, 3, 10)
-    as_of = dt.datetime(2024, 3, 12, 12, 0)
+    as_of = dt.datetime(2024, 3, 12, 12, 0, tzinfo=dt.timezone.utc)
     build.incremental_refresh(spark, sf_small, work_dir, first, last, as_of).collect()
     full = ShopData(spark, sf_small).marts()
     for mart, expected in full.items():
@@ -144,7 +146,7 @@ def test_refresh_widens_the_event_window_for_a_session_crossing_it(spark, sf_sma
     monkeypatch.setattr(build, "ShopData", Recording)
     day = D(2024, 3, 8)
     out = os.path.join(work_dir, "marts")
-    build.incremental_refresh(spark, src, out, day, day, dt.datetime(2024, 3, 20, 12, 0)).collect()
+    build.incremental_refresh(spark, src, out, day, day, dt.datetime(2024, 3, 20, 12, 0, tzinfo=dt.timezone.utc)).collect()
     assert len(windows) > 1, "the first window should have been widened"
     full = real(spark, src).marts()
     for mart in ("funnel", "channels"):
@@ -153,3 +155,41 @@ def test_refresh_widens_the_event_window_for_a_session_crossing_it(spark, sf_sma
         assert _rows(stored) == _rows(want), mart
     sessions = real(spark, src).sessions.where("visitor_id = 'always-on'").collect()
     assert len(sessions) == 1 and sessions[0]["n_events"] == 5 * 72
+
+
+def test_mart_build_follows_changed_sources_and_repeats_a_failed_check(spark, sf_small, work_dir):
+    source, out = os.path.join(work_dir, "source"), os.path.join(work_dir, "marts")
+    shutil.copytree(sf_small, source, copy_function=os.symlink)
+    first, last = D(2024, 3, 1), D(2024, 3, 3)
+    build.build_daily_marts(spark, source, out, first, last).collect()
+    before = build.read_mart(spark, out, "ad_spend").agg(F.sum("investimento")).first()[0]
+
+    loads = spark.read.parquet(os.path.join(sf_small, "ad_spend_loads.parquet"))
+    os.unlink(os.path.join(source, "ad_spend_loads.parquet"))
+    loads.withColumn("spend", F.col("spend") * 10).write.parquet(os.path.join(source, "ad_spend_loads.parquet"))
+    build.build_daily_marts(spark, source, out, first, last).collect()
+    after = build.read_mart(spark, out, "ad_spend").agg(F.sum("investimento")).first()[0]
+    assert after == pytest.approx(10 * before)
+
+    # A funnel made inconsistent for the test: every run must notice.
+    funnel = build.read_mart(spark, out, "funnel").checkpoint()
+    broken = funnel.withColumn("sessoes", F.col("sessoes") + 1)
+    build.write_partitioned(broken, build.mart_path(out, "funnel"), "data")
+    for _ in range(2):
+        with pytest.raises(SessionConsistencyError):
+            build.build_daily_marts(spark, source, out, first, last)
+
+
+def test_refresh_refuses_a_time_without_a_zone(spark, sf_small, work_dir):
+    with pytest.raises(ValueError, match="timezone"):
+        build.incremental_refresh(spark, sf_small, work_dir, D(2024, 3, 1), D(2024, 3, 1), dt.datetime(2024, 3, 8))
+
+
+def test_only_a_missing_path_counts_as_an_empty_table(spark, work_dir):
+    assert read_or_empty(spark, os.path.join(work_dir, "nothing"), "n long").count() == 0
+    broken = os.path.join(work_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("deliberately no Parquet file, for the test")
+    with pytest.raises(Exception, match="part-0"):
+        read_or_empty(spark, broken, "n long").collect()

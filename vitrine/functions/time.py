@@ -56,3 +56,12 @@ def as_date(value: str | _dt.date) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     return _dt.date.fromisoformat(value)
+
+
+def instant(value: _dt.datetime, what: str) -> Column:
+    """``value`` as a timestamp literal. A time without a zone is refused: it
+    would mean another instant on a machine in another zone."""
+    if value.tzinfo is None:
+        raise ValueError(f"{what} must be timezone-aware")
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    return F.timestamp_micros(F.lit((value - epoch) // _dt.timedelta(microseconds=1)))

@@ -1,23 +1,9 @@
 """Cross-device identities: connected components of visitors and customers.
 
-Nodes are browser ``visitor_id``s and ``customer_id``s; every clean event
-with a customer joins its visitor and customer. An identity is a connected
-component, labelled by its smallest customer id.
-
-The components are found by iterative min-label propagation on DataFrames
-with pointer jumping:
-
-1. each visitor takes the smallest label among its customers;
-2. each customer takes the smallest label among its visitors;
-3. each customer's label is replaced by its label's label, which halves the
-   remaining distance along chains;
-
-repeated until no label changes. Labels only decrease and always name a
-customer of the same component, so the fixed point is the component minimum.
-Every step is a join or a map-side-combined aggregation over edges; a
-visitor with many customers (a shared kiosk) only adds rows to an
-aggregation, never a group held in one task. Each round's labels are
-checkpointed to the cluster's checkpoint folder to cut the lineage.
+Every valid event with a customer joins its browser ``visitor_id`` and its
+``customer_id``. An identity is a connected component of that graph, named by
+its smallest customer id. A shared kiosk joins very many customers; the
+components operator keeps such a node's links spread over tasks.
 """
 
 from __future__ import annotations
@@ -25,61 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def identity_edges(clean_events: DataFrame) -> DataFrame:
-    """Distinct ``(visitor_id, customer_id)`` pairs seen together."""
-    return (
-        clean_events.where(F.col("customer_id").isNotNull())
-        .select("visitor_id", "customer_id")
-        .distinct()
-    )
-
-
-def _visitor_labels(edges: DataFrame, customer_labels: DataFrame) -> DataFrame:
-    return (
-        edges.join(customer_labels, "customer_id")
-        .groupBy("visitor_id")
-        .agg(F.min("label").alias("label"))
-    )
+from vitrine.operators.components import connected_components
+from vitrine.sources.scratch import Scratch
 
 
-def customer_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Converged ``(customer_id, label)`` and ``(visitor_id, label)``."""
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    while True:
-        vis = _visitor_labels(edges, labels)
-        proposed = (
-            edges.join(vis, "visitor_id")
-            .groupBy("customer_id")
-            .agg(F.min("label").alias("label"))
-        )
-        hop = proposed.select(F.col("customer_id").alias("label"), F.col("label").alias("_hop"))
-        jumped = proposed.join(hop, "label", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels, _visitor_labels(edges, labels)
+def identity_edges(events: DataFrame) -> DataFrame:
+    """Distinct ``(visitor_id, customer_id)`` pairs seen together. Repeated
+    deliveries of an event give the same pair, so they need not be removed."""
+    return events.where(F.col("customer_id").isNotNull()).select("visitor_id", "customer_id").distinct()
 
 
-def visitor_identity_map(clean_events: DataFrame) -> DataFrame:
+def visitor_identity_map(events: DataFrame) -> DataFrame:
     """One row per visitor with at least one customer: its identity (the
     component's smallest customer id) and the component's distinct visitor
     and customer counts."""
-    edges = identity_edges(clean_events).checkpoint()
-    customer_labels, visitor_labels = customer_components(edges)
-    n_vis = visitor_labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_visitors"))
-    n_cus = customer_labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_customers"))
-    return visitor_labels.join(n_vis, "label").join(n_cus, "label").select(
-        "visitor_id",
-        F.col("label").alias("identity_id"),
-        "n_visitors",
-        "n_customers",
+    scratch = Scratch(events.sparkSession)
+    visitor, customer = F.concat(F.lit("v"), "visitor_id"), F.concat(F.lit("c"), F.col("customer_id").cast("string"))
+    links = identity_edges(events).select(visitor.alias("a"), customer.alias("b"))
+    nodes = connected_components(links, scratch)
+    is_visitor = F.col("node").startswith("v")
+    identities = scratch.table(
+        nodes.groupBy("component").agg(
+            F.min(F.when(~is_visitor, F.substring("node", 2, 20)).cast("bigint")).alias("identity_id"),
+            F.count(F.when(is_visitor, 1)).alias("n_visitors"),
+            F.count(F.when(~is_visitor, 1)).alias("n_customers"),
+        )
+    )
+    return nodes.where(is_visitor).join(identities, "component").select(
+        F.expr("substring(node, 2)").alias("visitor_id"), "identity_id", "n_visitors", "n_customers"
     )

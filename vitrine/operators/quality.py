@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
+from vitrine.functions.time import instant
 
 # Default instant for change detection: 2024-06-01 00:00 UTC.
 DEFAULT_SINCE = _dt.datetime(2024, 6, 1, tzinfo=_dt.timezone.utc)
@@ -23,18 +24,13 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     lists compared element by element), distinct non-NULL first-column
     values and rows with a NULL first column."""
     key = df.columns[0]
-    totals = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col(key).isNull(), 1)).alias("n_null_keys"),
-    )
-    distinct = df.distinct().agg(
+    times = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_times"))
+    return times.agg(
+        F.coalesce(F.sum("_times"), F.lit(0)).alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
         F.countDistinct(key).alias("n_distinct_keys"),
-    )
-    # Both sides are global aggregates with exactly one row.
-    return totals.crossJoin(distinct).select(
-        F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows", "n_distinct_keys", "n_null_keys"
-    )
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_times"))), F.lit(0)).alias("n_null_keys"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
@@ -46,13 +42,6 @@ def data_quality_summary(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _since_literal(since: _dt.datetime) -> Column:
-    if since.tzinfo is None:
-        raise ValueError("since must be timezone-aware")
-    micros = int((since - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) / _dt.timedelta(microseconds=1))
-    return F.timestamp_micros(F.lit(micros))
-
-
 def stale_days(
     store_events: DataFrame,
     shop_orders: DataFrame,
@@ -64,7 +53,7 @@ def stale_days(
     """Local days with source rows that arrived strictly after ``since``,
     per source table, with the number of such rows (repeats counted). The
     arrival filters are on stored timestamps, so they reach the scans."""
-    t = _since_literal(since)
+    t = instant(since, "since")
     parts = [
         store_events.where((F.col("received_ts") > t) & F.col("event_ts").isNotNull()).select(
             F.lit("store_events").alias("source"), local_date(F.col("event_ts"), tz).alias("data")

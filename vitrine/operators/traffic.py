@@ -11,9 +11,8 @@ from vitrine.operators.period import Period
 
 NO_REFERRER_HOST = "(none)"
 
-# Relative standard deviation asked of the HyperLogLog++ sketch. The daily
-# visitor estimate is then typically within 1% (5% is five deviations away).
-VISITOR_SKETCH_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: a relative error of about 0.8 %.
+VISITOR_SKETCH_LG_BUCKETS = 14
 
 
 def _in_period(human_sessions: DataFrame, period: Period) -> DataFrame:
@@ -71,9 +70,9 @@ def funnel_by_channel(human_sessions: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def approx_daily_visitors(human_sessions: DataFrame, rsd: float = VISITOR_SKETCH_RSD) -> DataFrame:
+def approx_daily_visitors(human_sessions: DataFrame, lg_buckets: int = VISITOR_SKETCH_LG_BUCKETS) -> DataFrame:
     """Estimated distinct visitors of human sessions per start day, from a
-    HyperLogLog++ sketch that merges map-side (no shuffle of visitor ids)."""
+    HyperLogLog sketch that merges map-side (no shuffle of visitor ids)."""
     return human_sessions.groupBy(F.col("local_date").alias("data")).agg(
-        F.approx_count_distinct("visitor_id", rsd).cast("bigint").alias("visitantes_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(lg_buckets))).cast("bigint").alias("visitantes_approx")
     )

@@ -3,9 +3,10 @@
 ``build_daily_marts`` computes the eight marts over full history, restricts
 them to a range of local days and writes each, partitioned by ``data``,
 replacing the range's partitions (also days that became empty). A progress
-table records each finished mart, so a rerun after a stop skips what is done
-and redoes only the interrupted mart, whose partition overwrite is
-idempotent.
+table records each finished mart with the state of the source files, so a
+rerun after a stop redoes only the unfinished marts, and a rerun after new
+data has arrived redoes them all. The check that channel sessions add up to
+funnel sessions runs every time, over what is stored.
 
 ``incremental_refresh`` keeps stored marts current: it recomputes only days
 that are missing or whose freshness expired, reading only the events of a
@@ -28,13 +29,14 @@ from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
+from vitrine.functions.time import instant
 from vitrine.operators.attribution import LOOKBACK_DAYS
 from vitrine.operators.sessions import SESSION_GAP_MINUTES
 from vitrine.operators.period import TTL_CLOSED_SECONDS, TTL_OPEN_SECONDS
 from vitrine.operators.quality import assert_sessions_consistent, session_consistency
 from vitrine.plans.pipeline import ShopData
-from vitrine.sources import MART_NAMES, MART_SCHEMAS, conform, shared_path, write_partitioned
-from vitrine.sources.storage import read_partitioned
+from vitrine.sources import MART_NAMES, MART_SCHEMAS, RAW_TABLES, conform, shared_path, write_partitioned
+from vitrine.sources.storage import path_exists, read_or_empty, read_partitioned
 
 PROGRESS_TABLE = "_progress"
 # Marts written at the same time (independent Spark jobs).
@@ -71,21 +73,39 @@ def _days(first: _dt.date, last: _dt.date) -> list[_dt.date]:
     return [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _done_marts(spark: SparkSession, out_dir: str, first: _dt.date, last: _dt.date) -> set[str]:
-    try:
-        progress = spark.read.parquet(posixpath.join(out_dir, PROGRESS_TABLE))
-    except Exception:  # no progress recorded yet
-        return set()
-    rows = progress.where((F.col("first") == F.lit(first)) & (F.col("last") == F.lit(last))).select("mart").collect()
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """A checksum of the names, sizes and times of the raw tables' files. It
+    changes whenever a file is added, removed or rewritten; no content is read."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load([posixpath.join(source_dir, f"{table}.parquet") for table in RAW_TABLES])
+    )
+    name = F.regexp_extract("path", r"[^/]+\.parquet.*$", 0)
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64(name, "modificationTime", "length")).alias("hash")
+    ).first()
+    return f"{row['files']}:{row['hash']}"
+
+
+_PROGRESS_SCHEMA = "first date, last date, source string, mart string"
+
+
+def _done_marts(spark: SparkSession, out_dir: str, first: _dt.date, last: _dt.date, source: str) -> set[str]:
+    progress = read_or_empty(spark, posixpath.join(out_dir, PROGRESS_TABLE), _PROGRESS_SCHEMA)
+    rows = progress.where(
+        (F.col("first") == F.lit(first)) & (F.col("last") == F.lit(last)) & (F.col("source") == source)
+    ).select("mart").collect()
     return {r[0] for r in rows}
 
 
-def _record_done(spark: SparkSession, out_dir: str, mart: str, first: _dt.date, last: _dt.date) -> None:
+def _record_done(
+    spark: SparkSession, out_dir: str, mart: str, first: _dt.date, last: _dt.date, source: str
+) -> None:
     # One folder per mart (read back as the partition column ``mart``): marts
     # finish concurrently, and appends of several jobs to one folder would
     # share its temporary commit folder.
     spark.createDataFrame(
-        [(first, last)], "first date, last date"
+        [(first, last, source)], "first date, last date, source string"
     ).write.mode("append").parquet(posixpath.join(out_dir, PROGRESS_TABLE, f"mart={mart}"))
 
 
@@ -114,8 +134,10 @@ def build_daily_marts(
     """Build all eight marts for ``first``..``last`` (default: every day with
     data) into ``out_dir`` and return ``(mart, data, n_rows)`` for what is
     stored in the range."""
-    data = ShopData(spark, source_dir, tz).materialize()
+    source = source_state(spark, source_dir)
+    data = ShopData(spark, source_dir, tz)
     if first is None or last is None:
+        data.materialize()
         found = data_day_range(data)
         if found is None:
             return _summary(spark, out_dir, [])
@@ -124,13 +146,15 @@ def build_daily_marts(
     if first > last:
         raise ValueError(f"first day {first} is after last day {last}")
     days = _days(first, last)
-    done = _done_marts(spark, out_dir, first, last) if resume else set()
-    builders = data.marts()
+    done = _done_marts(spark, out_dir, first, last, source) if resume else set()
     todo = [m for m in MART_NAMES if m not in done]
+    if todo and not data.materialized:
+        data.materialize()
+    builders = data.marts()
 
     def write_one(mart: str) -> dict[_dt.date, int]:
         counts = write_mart(builders[mart], out_dir, mart, days)
-        _record_done(spark, out_dir, mart, first, last)
+        _record_done(spark, out_dir, mart, first, last, source)
         return counts
 
     # The marts are independent jobs over the checkpointed inputs; running
@@ -138,12 +162,11 @@ def build_daily_marts(
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = {m: pool.submit(write_one, m) for m in todo}
         written = {m: f.result() for m, f in futures.items()}
-    if "funnel" in todo or "channels" in todo:
-        check = session_consistency(
-            read_mart(spark, out_dir, "funnel").where(F.col("data").isin(days)),
-            read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
-        )
-        assert_sessions_consistent(check)
+    check = session_consistency(
+        read_mart(spark, out_dir, "funnel").where(F.col("data").isin(days)),
+        read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
+    )
+    assert_sessions_consistent(check)
     return _summary(spark, out_dir, days, written)
 
 
@@ -158,10 +181,9 @@ def _summary(
     for mart in MART_NAMES:
         if mart in written:
             continue
-        try:
-            stored = read_mart(spark, out_dir, mart)
-        except Exception:  # mart not written (no data)
+        if not path_exists(spark, mart_path(out_dir, mart)):
             continue
+        stored = read_mart(spark, out_dir, mart)
         parts.append(
             stored.where(F.col("data").isin(days))
             .groupBy("data")
@@ -200,15 +222,15 @@ def _latest_arrival(data: ShopData) -> _dt.datetime:
         .unionByName(raw.ad_spend_loads.select(F.max("loaded_ts").alias("t")))
         .unionByName(raw.message_cost_loads.select(F.max("loaded_ts").alias("t")))
     )
-    return arrivals.agg(F.max("t")).collect()[0][0]
+    micros = arrivals.agg(F.unix_micros(F.max("t"))).first()[0]
+    return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
 # Days of events read beyond the stale days and the last-click lookback when
 # refreshing; the window grows by REFRESH_WIDEN_FACTOR until the stale days'
-# sessions lie inside it, and becomes all history past REFRESH_MAX_MARGIN_DAYS.
+# sessions lie inside it or it covers all events.
 REFRESH_MARGIN_DAYS = 1
 REFRESH_WIDEN_FACTOR = 4
-REFRESH_MAX_MARGIN_DAYS = 1024
 
 
 def _local_midnight_us(day: _dt.date, tz: str) -> int:
@@ -231,7 +253,7 @@ def bounded_data(spark: SparkSession, source_dir: str, days: list[_dt.date], tz:
     first, last = min(days), max(days)
     gap_us = SESSION_GAP_MINUTES * 60 * 1_000_000
     margin = REFRESH_MARGIN_DAYS
-    while margin <= REFRESH_MAX_MARGIN_DAYS:
+    while True:
         start_us = _local_midnight_us(first - _dt.timedelta(days=LOOKBACK_DAYS + margin), tz)
         end_us = _local_midnight_us(last + _dt.timedelta(days=1 + margin), tz)
         data = ShopData(spark, source_dir, tz, event_window=(start_us, end_us)).materialize()
@@ -244,8 +266,12 @@ def bounded_data(spark: SparkSession, source_dir: str, days: list[_dt.date], tz:
         )
         if at_edge.isEmpty():
             return data
+        outside = data.raw.store_events.where(
+            (F.unix_micros("event_ts") < start_us) | (F.unix_micros("event_ts") > end_us)
+        )
+        if outside.isEmpty():
+            return data
         margin *= REFRESH_WIDEN_FACTOR
-    return ShopData(spark, source_dir, tz).materialize()
 
 
 def incremental_refresh(
@@ -262,19 +288,19 @@ def incremental_refresh(
     """Recompute the marts' days in ``first``..``last`` that are missing from
     the freshness table or expired at ``as_of`` (all of them with
     ``force``), and record their new expiry. Returns one row per day of the
-    range: ``data, refreshed, closed, expires_at``. ``data`` may pass shop
+    range: ``data, refreshed, closed, expires_at``. ``as_of`` must carry a
+    time zone. ``data`` may pass shop
     data already exact on every day of the range (for example materialized
     over full history); otherwise the stale days' inputs are read from a
     window of events around them."""
     if first > last:
         raise ValueError(f"first day {first} is after last day {last}")
     days = _days(first, last)
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = instant(as_of, "as_of")
     fresh_path = posixpath.join(out_dir, FRESHNESS_TABLE)
-    try:
-        freshness = spark.read.parquet(fresh_path).where(F.col("data").isin(days))
-    except Exception:  # first refresh
-        freshness = spark.createDataFrame([], "data date, computed_at timestamp, expires_at timestamp")
+    freshness = read_or_empty(
+        spark, fresh_path, "data date, computed_at timestamp, expires_at timestamp"
+    ).where(F.col("data").isin(days))
     spine = spark.createDataFrame([(d,) for d in days], "data date")
     status = spine.join(freshness, "data", "left").select(
         "data",

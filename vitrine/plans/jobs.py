@@ -292,7 +292,8 @@ def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def visitor_identity_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    return identity.visitor_identity_map(_data(spark, source_dir).clean_events)
+    events = ingest.checked_store_events(_data(spark, source_dir).raw.store_events)
+    return identity.visitor_identity_map(events.where("reject_reason IS NULL"))
 
 
 # ---- periods and checks ---------------------------------------------------

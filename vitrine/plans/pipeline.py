@@ -45,6 +45,7 @@ class ShopData:
         self.tz = tz
         self.raw = RawTables(spark, source_dir)
         self.event_window = event_window
+        self.materialized = False
 
     # ---- cleaned inputs -------------------------------------------------
     @cached_property
@@ -160,6 +161,7 @@ class ShopData:
         do not force a recomputation from the start."""
         for name in names or self.SHARED:
             self.__dict__[name] = getattr(self, name).checkpoint()
+        self.materialized = True
         return self
 
     def marts(self) -> dict[str, DataFrame]:

@@ -115,21 +115,37 @@ def write_partitioned(
         )
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as the cluster resolves them."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``. Any failure other than a
+    missing path raises, so it is never mistaken for an empty table."""
+    found, files = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, or no rows if nothing is stored there yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored_days(spark: SparkSession, path: str, partition_col: str = "data") -> set[_dt.date]:
-    """Days with a partition folder in the table at ``path``, read from the
-    file listing (no job runs)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:  # nothing stored yet
+    """Days with a partition folder in the table at ``path``. Only folders are
+    listed, not their files."""
+    found, files = _hadoop_path(spark, path)
+    if not files.exists(found):
         return set()
-    marker = f"/{partition_col}="
-    days = set()
-    for f in files:
-        at = f.rfind(marker)
-        if at >= 0:
-            value = f[at + len(marker):].split("/", 1)[0]
-            days.add(_dt.date.fromisoformat(value))
-    return days
+    marker = f"{partition_col}="
+    names = [entry.getPath().getName() for entry in files.listStatus(found)]
+    return {_dt.date.fromisoformat(name[len(marker):]) for name in names
+            if name.startswith(marker) and not name.endswith("__HIVE_DEFAULT_PARTITION__")}
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

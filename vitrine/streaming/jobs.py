@@ -36,7 +36,7 @@ from vitrine.operators import cost, ingest, marts, sessions
 from vitrine.sources import RAW_SCHEMAS, RawTables
 from vitrine.sources.raw import table_path
 from vitrine.sources.schemas import CLEAN_EVENTS_SCHEMA, CURRENT_ORDERS_SCHEMA, MART_SCHEMAS, SESSIONS_SCHEMA
-from vitrine.sources.storage import shared_path, write_partitioned
+from vitrine.sources.storage import read_or_empty, shared_path, write_partitioned
 from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions, touched_days
 
 QUARANTINE_SCHEMA = StructType(
@@ -112,13 +112,6 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing arrived yet
-        return spark.createDataFrame([], schema)
-
-
 # ---- events ---------------------------------------------------------------
 
 
@@ -150,7 +143,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files
 
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
                   t.checkpoint("ingest_store_events"))
-    return _read(spark, t.table("clean_events"), CLEAN_EVENTS_SCHEMA)
+    return read_or_empty(spark, t.table("clean_events"), CLEAN_EVENTS_SCHEMA)
 
 
 def stream_ingest_store_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,12 +207,12 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     the same sessions. ``on_days`` receives the days to rewrite before they
     are written. Returns those days."""
     gap_us = gap_minutes * 60 * 1_000_000
-    pending = _read(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
+    pending = read_or_empty(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
     touched = pending.groupBy("visitor_id").agg(F.min("bucket").alias("touched")).checkpoint()
     if touched.isEmpty():
         return []
     out = t.table("sessions_out")
-    stored = _read(spark, out, SESSIONS_SCHEMA)
+    stored = read_or_empty(spark, out, SESSIONS_SCHEMA)
     start_us = F.unix_micros("session_start")
     joinable = (
         stored.join(touched, "visitor_id")
@@ -234,7 +227,7 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
         ).alias("from_bucket"),
     ).checkpoint()
     segments = (
-        _read(spark, t.table("segments"), SEGMENTS_SCHEMA)
+        read_or_empty(spark, t.table("segments"), SEGMENTS_SCHEMA)
         .drop("bucket_date")
         .join(regions, "visitor_id")
         .where(F.col("bucket") >= F.col("from_bucket"))
@@ -281,7 +274,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
                   t.checkpoint("sessions"))
     refresh_sessions(spark, t, RawTables(spark, source_dir).channel_map, tz=tz, on_days=on_days)
-    return _read(spark, t.table("sessions_out"), SESSIONS_SCHEMA).select(*SESSIONS_SCHEMA.fieldNames())
+    return read_or_empty(spark, t.table("sessions_out"), SESSIONS_SCHEMA).select(*SESSIONS_SCHEMA.fieldNames())
 
 
 def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +314,7 @@ def stream_upsert_orders(spark: SparkSession, source_dir: str, work_dir: str, ma
 
     run_available(source_stream(spark, source_dir, "shop_orders", max_files_per_trigger), handle,
                   t.checkpoint(name))
-    return _read(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA)
+    return read_or_empty(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA)
 
 
 def stream_order_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,7 +339,7 @@ def stream_revenue(spark: SparkSession, source_dir: str, work_dir: str, max_file
         replace_partitions(rows, t.table("revenue"), "data", days)
 
     stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, refresh, "revenue")
-    return _read(spark, t.table("revenue"), REVENUE_STREAM_SCHEMA).select(*REVENUE_STREAM_SCHEMA.fieldNames())
+    return read_or_empty(spark, t.table("revenue"), REVENUE_STREAM_SCHEMA).select(*REVENUE_STREAM_SCHEMA.fieldNames())
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,7 +357,7 @@ def stream_hourly(spark: SparkSession, source_dir: str, work_dir: str, max_files
 
     stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, refresh, "hourly")
     schema = MART_SCHEMAS["hourly_orders"]
-    return _read(spark, t.table("hourly_orders"), schema).select(*schema.fieldNames())
+    return read_or_empty(spark, t.table("hourly_orders"), schema).select(*schema.fieldNames())
 
 
 def stream_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -397,7 +390,7 @@ def stream_spend(spark: SparkSession, source_dir: str, work_dir: str, max_files_
 
     run_available(source_stream(spark, source_dir, "ad_spend_loads", max_files_per_trigger), handle,
                   t.checkpoint("ad_spend"))
-    return _read(spark, t.table("ad_spend"), AD_SPEND_STATE_SCHEMA).select(*MART_SCHEMAS["ad_spend"].fieldNames())
+    return read_or_empty(spark, t.table("ad_spend"), AD_SPEND_STATE_SCHEMA).select(*MART_SCHEMAS["ad_spend"].fieldNames())
 
 
 def stream_ad_spend_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,7 +422,7 @@ def stream_funnel(spark: SparkSession, source_dir: str, work_dir: str, max_files
     stream_sessionize(spark, source_dir, t.work_dir, max_files_per_trigger, tz, on_days=note)
     stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, name="funnel_orders",
                          before_merge=note)
-    days = sorted(r[0] for r in _read(spark, pending, FUNNEL_DAYS_SCHEMA).distinct().collect() if r[0])
+    days = sorted(r[0] for r in read_or_empty(spark, pending, FUNNEL_DAYS_SCHEMA).distinct().collect() if r[0])
     if days:
         human = stored_partitions(spark, t.table("sessions_out"), SESSIONS_SCHEMA, "local_date", days)
         valid = stored_partitions(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA, "local_date", days)
@@ -437,7 +430,7 @@ def stream_funnel(spark: SparkSession, source_dir: str, work_dir: str, max_files
         replace_partitions(funnel, t.table("funnel"), "data", days)
         spark.createDataFrame([], FUNNEL_DAYS_SCHEMA).write.mode("overwrite").parquet(pending)
     schema = MART_SCHEMAS["funnel"]
-    return _read(spark, t.table("funnel"), schema).select(*schema.fieldNames())
+    return read_or_empty(spark, t.table("funnel"), schema).select(*schema.fieldNames())
 
 
 def stream_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:

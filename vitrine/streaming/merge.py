@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from vitrine.sources.storage import write_partitioned
+from vitrine.sources.storage import read_or_empty, write_partitioned
 
 
 def touched_days(batch: DataFrame, partition_col: str) -> list[_dt.date]:
@@ -30,11 +30,7 @@ def stored_partitions(
     spark: SparkSession, path: str, schema: StructType, partition_col: str, days: list[_dt.date]
 ) -> DataFrame:
     """Rows of the stored table in ``days``; empty when nothing is stored."""
-    try:
-        stored = spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing stored yet
-        return spark.createDataFrame([], schema)
-    return stored.where(F.col(partition_col).isin(days))
+    return read_or_empty(spark, path, schema).where(F.col(partition_col).isin(days))
 
 
 def append_new_keys(
