@@ -16,9 +16,7 @@ documents is cheaper and the search goes on.
 
 Queries are answered in blocks of bounded size, which are sent to the
 executors; the documents are read once for the counts and once for the search
-of each block. Before that, one in ``SAMPLE`` documents is searched: the k-th
-best score among them is a threshold that all tasks start from, so that they
-return few hits that do not last.
+of each block.
 """
 
 from __future__ import annotations
@@ -39,8 +37,6 @@ QUERY_WORDS = 2_000_000
 #: Documents of one index within a task.
 SHARD_DOCS = 16_384
 BLOCK_DOCS = 64
-#: One in so many documents gives the first thresholds.
-SAMPLE = 8
 #: Shares of the sum of a query's upper bounds that are left after each step.
 STEPS = (0.4, 0.1, 0.0)
 #: Upper bounds are sums of floats in another order than the scores.
@@ -63,8 +59,6 @@ class Queries:
     terms: np.ndarray
     idf: np.ndarray | None = None
     mean_length: float = 1.0
-    #: Scores that ``k`` documents are known to reach, per query.
-    least: np.ndarray | None = None
 
 
 def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -229,62 +223,51 @@ def top_documents(
         number = totals.get(-1, 0)
         block.idf = np.log1p((number - frequency + 0.5) / (frequency + 0.5))
         block.mean_length = max(totals.get(-2, 0) / max(number, 1), 1e-9)
-        block.least = np.zeros(len(block.ids))
-        sample = _ranked(_hits(texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0), block, k), k)
-        positions = {query: i for i, query in enumerate(block.ids)}
-        for row in sample.where(F.col("rank") == k).select("query_id", "score").collect():
-            block.least[positions[row["query_id"]]] = row["score"]
-        hits = hits.union(_hits(texts, block, k))
-    return _ranked(hits, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
-
-
-def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-
-def _hits(texts: DataFrame, block: Queries, k: int) -> DataFrame:
-    """Each task's best hits for the queries of a block."""
-    ready = texts.sparkSession.sparkContext.broadcast(block)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Queries = ready.value
-        best: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))] * len(held.ids)
-        docs: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-        asked = np.zeros(len(held.idf), dtype=bool)
-
-        def answer() -> None:
-            shard = Shard([d for d in docs if len(d[2])], held) if any(len(d[2]) for d in docs) else None
-            for i in range(len(held.ids)) if shard else ():
-                query = held.terms[held.starts[i] : held.starts[i + 1]]
-                ids, scores = best[i]
-                asked[query] = True
-                found = shard.best(query, asked, k, max(held.least[i], scores[-1] if len(scores) == k else 0.0))
-                asked[query] = False
-                if len(found[0]):
-                    ids, scores = np.r_[ids, found[0]], np.r_[scores, found[1]]
-                    order = np.lexsort((ids, -scores))[:k]
-                    best[i] = ids[order], scores[order]
-            docs.clear()
-
-        for batch in batches:
-            for doc in _indexed(batch, held.vocabulary):
-                docs.append(doc)
-                if len(docs) == SHARD_DOCS:
-                    answer()
-        if docs:
-            answer()
-        sizes = [len(ids) for ids, _ in best]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.repeat(np.array(held.ids, dtype=np.int64), sizes)),
-                pa.array(np.concatenate([ids for ids, _ in best])),
-                pa.array(np.concatenate([scores for _, scores in best])),
-            ],
-            ["query_id", "id", "score"],
-        )
-
-    return texts.mapInArrow(search, "query_id long, id long, score double")
+        ready = spark.sparkContext.broadcast(block)
+
+        def search(batches: Iterator[pa.RecordBatch], ready=ready) -> Iterator[pa.RecordBatch]:
+            held: Queries = ready.value
+            best: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))] * len(held.ids)
+            docs: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+            asked = np.zeros(len(held.idf), dtype=bool)
+
+            def answer() -> None:
+                shard = Shard([d for d in docs if len(d[2])], held) if any(len(d[2]) for d in docs) else None
+                for i in range(len(held.ids)) if shard else ():
+                    query = held.terms[held.starts[i] : held.starts[i + 1]]
+                    ids, scores = best[i]
+                    asked[query] = True
+                    found = shard.best(query, asked, k, scores[-1] if len(scores) == k else 0.0)
+                    asked[query] = False
+                    if len(found[0]):
+                        ids, scores = np.r_[ids, found[0]], np.r_[scores, found[1]]
+                        order = np.lexsort((ids, -scores))[:k]
+                        best[i] = ids[order], scores[order]
+                docs.clear()
+
+            for batch in batches:
+                for doc in _indexed(batch, held.vocabulary):
+                    docs.append(doc)
+                    if len(docs) == SHARD_DOCS:
+                        answer()
+            if docs:
+                answer()
+            sizes = [len(ids) for ids, _ in best]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(np.array(held.ids, dtype=np.int64), sizes)),
+                    pa.array(np.concatenate([ids for ids, _ in best])),
+                    pa.array(np.concatenate([scores for _, scores in best])),
+                ],
+                ["query_id", "id", "score"],
+            )
+
+        hits = hits.union(texts.mapInArrow(search, "query_id long, id long, score double"))
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return (
+        hits.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+        .select("query_id", "rank", F.col("id").alias(id_col), "score")
+    )
 
 
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
