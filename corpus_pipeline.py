@@ -22,6 +22,16 @@ from vitrine.llm.simhash import near_duplicate_documents
 from vitrine.sources.scratch import Scratch
 
 
+#: Documents that Spark hands to a Python worker at a time. Texts can be long.
+BATCH_DOCUMENTS = 500
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python workers, which serve one stage after the
+    other, well below that of the executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
+
 def _row_key(docs: DataFrame) -> Column:
     """Tells rows apart that share an id but not a text."""
     return F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text"))
@@ -39,6 +49,7 @@ def _without(docs: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in a language that no labelled
     document has. A wrong or missing label is no reason to go."""
+    _bound_batches(spark)
     scratch = Scratch(spark)
     found = identify_languages(
         _keyed(docs, "text", "lang", "source"),
@@ -56,6 +67,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line, or one of several similar ones, in the first document
     that has it. Documents of which nothing is left go."""
+    _bound_batches(spark)
     scratch = Scratch(spark)
     repeats = repeated_lines(_keyed(docs, "text"), scratch, "key")
     dropped = scratch.table(repeats.groupBy("key").agg(F.collect_set("line").alias("dropped")))
@@ -79,6 +91,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
+    _bound_batches(spark)
     scratch = Scratch(spark)
     groups = near_duplicate_documents(_keyed(docs, "text"), scratch, "key")
     later = scratch.table(groups.where(F.col("key") != F.col("component_id")).select("key").distinct())
@@ -93,6 +106,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
+    _bound_batches(spark)
     texts = docs.select(F.xxhash64(docs["text"]).alias("key"), docs["text"])
     found = benchmark_passages(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key")
     return _without(docs, Scratch(spark).table(found.select("key").distinct()), F.xxhash64(docs["text"]))
@@ -100,6 +114,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    _bound_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

@@ -80,12 +80,12 @@ def test_class_model_is_a_distribution(spark):
 
 
 def test_exchange_separates_words_by_their_neighbours():
-    # Words 0-3 come before class 0 and after class 1, words 4-7 the reverse.
-    after = np.array([[90, 10]] * 4 + [[10, 90]] * 4)
+    # Words 0-3 mostly stand between words of class 1, words 4-7 the reverse.
+    after = np.array([[10, 90]] * 4 + [[90, 10]] * 4)
     classes = np.array([0, 0, 0, 1, 1, 1, 1, 0])
     table = np.zeros((2, 2))
     np.add.at(table, classes, after)
-    moved = classlm.exchange(classes, after, after[:, ::-1], table)
+    moved = classlm.exchange(classes, after, after, table)
     assert len(set(moved[:4])) == len(set(moved[4:])) == 1
 
 
