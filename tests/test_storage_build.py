@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.quality import SessionConsistencyError
-from vitrine.plans import build
+from vitrine.plans import build, pipeline
 from vitrine.plans.pipeline import ShopData
 from vitrine.sources import MART_NAMES, MissingColumnError, RawTables
 from vitrine.sources.storage import SchemaMismatchError, conform, read_or_empty, write_partitioned
@@ -136,14 +136,14 @@ def test_refresh_widens_the_event_window_for_a_session_crossing_it(spark, sf_sma
     pq.write_table(pa.concat_tables([events, extra]), os.path.join(src, "store_events.parquet"))
 
     windows = []
-    real = build.ShopData
+    real = pipeline.ShopData
 
     class Recording(real):
         def __init__(self, *args, **kwargs):
             windows.append(kwargs.get("event_window"))
             super().__init__(*args, **kwargs)
 
-    monkeypatch.setattr(build, "ShopData", Recording)
+    monkeypatch.setattr(pipeline, "ShopData", Recording)
     day = D(2024, 3, 8)
     out = os.path.join(work_dir, "marts")
     build.incremental_refresh(spark, src, out, day, day, dt.datetime(2024, 3, 20, 12, 0, tzinfo=dt.timezone.utc)).collect()

@@ -278,8 +278,9 @@ def report_json(report: DataFrame) -> DataFrame:
 
 
 def write_report_document(report_json_df: DataFrame, out_dir: str) -> None:
-    """Write the JSON document as text into a new folder ``out_dir``."""
-    report_json_df.coalesce(1).write.mode("errorifexists").text(out_dir)
+    """Write the JSON document as text into the folder ``out_dir``,
+    replacing an earlier version of it."""
+    report_json_df.coalesce(1).write.mode("overwrite").text(out_dir)
 
 
 def flatten_report(report: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ funnel sessions runs every time, over what is stored.
 
 ``incremental_refresh`` keeps stored marts current: it recomputes only days
 that are missing or whose freshness expired, reading only the events of a
-window around them (see ``bounded_data``). A day is *closed* once it is
+window around them (see ``pipeline.period_data``). A day is *closed* once it is
 before the shop's local today; closed days expire after an hour, open days
 after five minutes, so figures of the current day follow arriving data.
 """
@@ -18,10 +18,8 @@ after five minutes, so figures of the current day follow arriving data.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
-from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +29,10 @@ from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
 from vitrine.functions.time import instant
 from vitrine.operators.attribution import LOOKBACK_DAYS
-from vitrine.operators.sessions import SESSION_GAP_MINUTES
-from vitrine.operators.period import TTL_CLOSED_SECONDS, TTL_OPEN_SECONDS
+from vitrine.operators.period import TTL_CLOSED_SECONDS, TTL_OPEN_SECONDS, Period
 from vitrine.operators.quality import assert_sessions_consistent, session_consistency
-from vitrine.plans.pipeline import ShopData
+from vitrine.plans.pipeline import ShopData, period_data
+from vitrine.plans.stored import source_key
 from vitrine.sources import MART_NAMES, MART_SCHEMAS, RAW_TABLES, conform, shared_path, write_partitioned
 from vitrine.sources.storage import path_exists, read_or_empty, read_partitioned
 
@@ -167,6 +165,7 @@ def build_daily_marts(
         read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
     )
     assert_sessions_consistent(check)
+    data.release()
     return _summary(spark, out_dir, days, written)
 
 
@@ -198,14 +197,10 @@ def _summary(
     return out
 
 
-def _source_key(source_dir: str) -> str:
-    return hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-
-
 def build_daily_marts_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every day's marts for ``source_dir`` into the shared folder and
     summarise what is stored."""
-    out_dir = shared_path(spark, "marts", _source_key(source_dir))
+    out_dir = shared_path(spark, "marts", source_key(source_dir))
     return build_daily_marts(spark, source_dir, out_dir)
 
 
@@ -226,54 +221,6 @@ def _latest_arrival(data: ShopData) -> _dt.datetime:
     return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
-# Days of events read beyond the stale days and the last-click lookback when
-# refreshing; the window grows by REFRESH_WIDEN_FACTOR until the stale days'
-# sessions lie inside it or it covers all events.
-REFRESH_MARGIN_DAYS = 1
-REFRESH_WIDEN_FACTOR = 4
-
-
-def _local_midnight_us(day: _dt.date, tz: str) -> int:
-    midnight = _dt.datetime.combine(day, _dt.time(0), tzinfo=ZoneInfo(tz))
-    return int(midnight.timestamp()) * 1_000_000
-
-
-def bounded_data(spark: SparkSession, source_dir: str, days: list[_dt.date], tz: str = DEFAULT_TZ) -> ShopData:
-    """Shop data whose marts are exact on ``days`` while sessions and
-    last-click touches read only a window of events around them.
-
-    The window runs from the last-click lookback before the first day to
-    the end of the last day, plus a margin. A session is exact when its
-    first event is over one gap after the window's start and its last event
-    over one gap before its end: events outside cannot join it. When a
-    session starting on one of ``days`` comes closer to an edge (a visitor
-    active without a break across the margin), the margin is widened and the
-    sessions are recomputed. Orders, customers' first days and each order's
-    visitor always come from full history."""
-    first, last = min(days), max(days)
-    gap_us = SESSION_GAP_MINUTES * 60 * 1_000_000
-    margin = REFRESH_MARGIN_DAYS
-    while True:
-        start_us = _local_midnight_us(first - _dt.timedelta(days=LOOKBACK_DAYS + margin), tz)
-        end_us = _local_midnight_us(last + _dt.timedelta(days=1 + margin), tz)
-        data = ShopData(spark, source_dir, tz, event_window=(start_us, end_us)).materialize()
-        at_edge = data.sessions.where(
-            F.col("local_date").isin(days)
-            & (
-                (F.unix_micros("session_start") < F.lit(start_us + gap_us))
-                | (F.unix_micros("session_end") > F.lit(end_us - gap_us))
-            )
-        )
-        if at_edge.isEmpty():
-            return data
-        outside = data.raw.store_events.where(
-            (F.unix_micros("event_ts") < start_us) | (F.unix_micros("event_ts") > end_us)
-        )
-        if outside.isEmpty():
-            return data
-        margin *= REFRESH_WIDEN_FACTOR
-
-
 def incremental_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -314,7 +261,7 @@ def incremental_refresh(
     stale = sorted(r["data"] for r in status.where("refreshed").select("data").collect())
     if stale:
         if data is None:
-            data = bounded_data(spark, source_dir, stale, tz)
+            data = period_data(spark, source_dir, Period(stale[0], stale[-1]), tz, ShopData.SHARED, LOOKBACK_DAYS)
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
             futures = [pool.submit(write_mart, df, out_dir, mart, stale) for mart, df in data.marts().items()]
             for future in futures:
@@ -343,7 +290,7 @@ def incremental_refresh(
 def incremental_mart_refresh_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the shared-folder marts of ``source_dir`` over every day with
     data, as of the latest arrival in the sources."""
-    out_dir = shared_path(spark, "refresh", _source_key(source_dir))
+    out_dir = shared_path(spark, "refresh", source_key(source_dir))
     # Every day with data is refreshed, so the full-history intermediates
     # that find the range also serve the refresh.
     data = ShopData(spark, source_dir).materialize()

@@ -1,11 +1,12 @@
 """Ready-made jobs: each takes a Spark session and the folder holding the raw
 tables and returns the lazy DataFrame of one report, mart or check.
 
-Report jobs take an inclusive local period (``start``, ``end``); they build
-the marts from the raw tables over full history and then restrict them to the
-period. In production the marts are stored (see ``vitrine.plans.build``) and
-the operators in ``vitrine.operators.report`` read them directly, pruned to
-the period's partitions.
+Report jobs take an inclusive local period (``start``, ``end``) and read only
+the storefront events that the period's figures rest on (see
+``vitrine.plans.pipeline``). In production the marts are stored (see
+``vitrine.plans.build``) and the operators in ``vitrine.operators.report`` read
+them directly, pruned to the period's partitions. Jobs that build a table write
+it to the shared folder and return it as stored.
 """
 
 from __future__ import annotations
@@ -20,16 +21,26 @@ from vitrine.operators import attribution as attribution_ops
 from vitrine.operators import cost as cost_ops
 from vitrine.operators import customers, identity, ingest, kpis, quality, report, traffic
 from vitrine.operators.period import Period, classify_periods as classify
-from vitrine.plans.pipeline import ShopData
-from vitrine.sources import RAW_TABLES
+from vitrine.plans.pipeline import ShopData, period_data, touch_data
+from vitrine.plans.stored import replace_table, table_dir
+from vitrine.sources import MART_SCHEMAS, RAW_TABLES
+from vitrine.sources.schemas import (
+    CLEAN_EVENTS_SCHEMA,
+    CLEAN_LINES_SCHEMA,
+    CURRENT_ORDERS_SCHEMA,
+    QUARANTINE_SCHEMA,
+    SESSIONS_SCHEMA,
+)
+from vitrine.sources.storage import read_or_empty
+from vitrine.streaming.merge import merge_latest
 
 
 def _data(spark: SparkSession, source_dir: str) -> ShopData:
     return ShopData(spark, source_dir)
 
 
-# Jobs that read the same intermediates from several branches checkpoint
-# them first, so each is computed once rather than once per branch.
+# Jobs that read the same intermediates from several branches write them
+# first, so each is computed once rather than once per branch.
 _FOR_MARTS = ("journey_events", "current_orders", "valid_orders", "sessions", "attributed_orders")
 _FOR_CHANNELS = ("journey_events", "current_orders", "valid_orders", "sessions")
 
@@ -38,22 +49,42 @@ def _shared(spark: SparkSession, source_dir: str, names=_FOR_MARTS) -> ShopData:
     return ShopData(spark, source_dir).materialize(*names)
 
 
+def _shared_in(spark: SparkSession, source_dir: str, period: Period, names=_FOR_MARTS) -> ShopData:
+    """As ``_shared``, exact on the days of ``period`` only."""
+    return period_data(spark, source_dir, period, names=names, lookback_days=attribution_ops.LOOKBACK_DAYS)
+
+
+def _stored_mart(spark: SparkSession, source_dir: str, mart: str, rows: DataFrame) -> DataFrame:
+    return replace_table(rows, table_dir(spark, source_dir, mart), MART_SCHEMAS[mart], "data")
+
+
 # ---- ingest and cleaned tables ------------------------------------------
 
 
 def ingest_store_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean storefront events (validated, normalised, one row per event)."""
-    return _data(spark, source_dir).clean_events
+    """Clean storefront events (validated, normalised, one row per event),
+    stored by local day; rejected events are stored apart with the reason, by
+    the day they were received."""
+    d = _data(spark, source_dir)
+    replace_table(d.quarantined_events, table_dir(spark, source_dir, "quarantined_events"), QUARANTINE_SCHEMA,
+                  "received_date")
+    return replace_table(d.clean_events, table_dir(spark, source_dir, "clean_events"), CLEAN_EVENTS_SCHEMA,
+                         "local_date")
 
 
 def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean order lines with normalised SKUs and catalog membership."""
-    return _data(spark, source_dir).clean_lines
+    return replace_table(_data(spark, source_dir).clean_lines, table_dir(spark, source_dir, "clean_lines"),
+                         CLEAN_LINES_SCHEMA)
 
 
 def upsert_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest version of every order with its validity."""
-    return _data(spark, source_dir).current_orders
+    """Merge the order versions into the stored current orders, by order: a
+    later version replaces an earlier one."""
+    path = table_dir(spark, source_dir, "current_orders")
+    merge_latest(_data(spark, source_dir).current_orders, path, CURRENT_ORDERS_SCHEMA, ["order_id"],
+                 ["version_ts"], "local_date", large=True)
+    return read_or_empty(spark, path, CURRENT_ORDERS_SCHEMA).select(*CURRENT_ORDERS_SCHEMA.fieldNames())
 
 
 def valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,32 +99,33 @@ def customer_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions of clean events split by 30 minutes of inactivity."""
-    return _data(spark, source_dir).sessions
+    return replace_table(_data(spark, source_dir).sessions, table_dir(spark, source_dir, "sessions"),
+                         SESSIONS_SCHEMA, "local_date")
 
 
 def dedup_ad_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ad_spend mart: latest load per day and campaign."""
-    return _data(spark, source_dir).ad_spend
+    return _stored_mart(spark, source_dir, "ad_spend", _data(spark, source_dir).ad_spend)
 
 
 def dedup_message_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """The message_cost mart: latest load per day, sender and category."""
-    return _data(spark, source_dir).message_cost
+    return _stored_mart(spark, source_dir, "message_cost", _data(spark, source_dir).message_cost)
 
 
 # ---- mart builders ----------------------------------------------------------
 
 
 def build_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).funnel
+    return _stored_mart(spark, source_dir, "funnel", _data(spark, source_dir).funnel)
 
 
 def build_revenue_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).revenue
+    return _stored_mart(spark, source_dir, "revenue", _data(spark, source_dir).revenue)
 
 
 def build_last_click_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).attribution
+    return _stored_mart(spark, source_dir, "attribution", _data(spark, source_dir).attribution)
 
 
 def build_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,22 +133,23 @@ def build_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_channel_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _shared(spark, source_dir, _FOR_CHANNELS).channels
+    return _stored_mart(spark, source_dir, "channels", _shared(spark, source_dir, _FOR_CHANNELS).channels)
 
 
 def build_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).hourly_orders
+    return _stored_mart(spark, source_dir, "hourly_orders", _data(spark, source_dir).hourly_orders)
 
 
 def build_item_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _data(spark, source_dir).item_sales
+    return _stored_mart(spark, source_dir, "item_sales", _data(spark, source_dir).item_sales)
 
 
 # ---- period reports ---------------------------------------------------------
 
 
 def funnel_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.funnel_daily(_data(spark, source_dir).funnel, Period.of(start, end))
+    period = Period.of(start, end)
+    return report.funnel_daily(period_data(spark, source_dir, period).funnel, period)
 
 
 def revenue_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -169,18 +202,25 @@ def spend_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return cost_ops.spend_revisions(_data(spark, source_dir).raw.ad_spend_loads)
 
 
-def period_kpis(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    d = _data(spark, source_dir)
-    period = Period.of(start, end)
+def _kpis_of(d: ShopData, period: Period) -> DataFrame:
+    by_channel = cost_ops.cost_daily_by_channel(
+        cost_ops.ad_spend_daily(d.ad_spend, period), cost_ops.message_cost_daily(d.message_cost, period)
+    )
     return kpis.period_kpis(
         report.revenue_daily(d.revenue, period),
         report.funnel_daily(d.funnel, period),
-        cost_total(spark, source_dir, start, end),
+        cost_ops.cost_total(cost_ops.cost_daily(d.spark, by_channel, period)),
     )
 
 
+def period_kpis(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    period = Period.of(start, end)
+    return _kpis_of(period_data(spark, source_dir, period), period)
+
+
 def kpis_by_day(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return kpis.kpis_by_day(spark, _shared(spark, source_dir, _FOR_CHANNELS).marts(), Period.of(start, end))
+    period = Period.of(start, end)
+    return kpis.kpis_by_day(spark, period_data(spark, source_dir, period).marts(), period)
 
 
 def kpis_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,12 +228,13 @@ def kpis_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def channel_performance(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.channel_performance(_shared(spark, source_dir, _FOR_CHANNELS).channels, Period.of(start, end))
+    period = Period.of(start, end)
+    return report.channel_performance(_shared_in(spark, source_dir, period, _FOR_CHANNELS).channels, period)
 
 
 def channel_performance_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.channel_performance_daily(_shared(spark, source_dir, _FOR_CHANNELS).channels,
-                                            Period.of(start, end))
+    period = Period.of(start, end)
+    return report.channel_performance_daily(_shared_in(spark, source_dir, period, _FOR_CHANNELS).channels, period)
 
 
 def orders_by_hour(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -201,7 +242,8 @@ def orders_by_hour(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> D
 
 
 def attribution_by_channel(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.attribution_by_channel(_data(spark, source_dir).attribution, Period.of(start, end))
+    period = Period.of(start, end)
+    return report.attribution_by_channel(touch_data(spark, source_dir, period).attribution, period)
 
 
 def attribution_totals(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -226,8 +268,8 @@ def items_sold_by_model_color(spark, source_dir, start=DEFAULT_START, end=DEFAUL
 
 
 def channel_roas_cpa(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    d = _data(spark, source_dir)
     period = Period.of(start, end)
+    d = touch_data(spark, source_dir, period)
     return cost_ops.channel_roas_cpa(
         cost_ops.ad_spend_daily(d.ad_spend, period),
         cost_ops.message_cost_daily(d.message_cost, period),
@@ -237,8 +279,8 @@ def channel_roas_cpa(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) ->
 
 
 def channel_roas_cpa_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    d = _data(spark, source_dir)
     period = Period.of(start, end)
+    d = touch_data(spark, source_dir, period)
     return cost_ops.channel_roas_cpa_daily(
         cost_ops.ad_spend_daily(d.ad_spend, period),
         cost_ops.message_cost_daily(d.message_cost, period),
@@ -248,7 +290,8 @@ def channel_roas_cpa_daily(spark, source_dir, start=DEFAULT_START, end=DEFAULT_E
 
 
 def management_report(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.management_report(spark, _shared(spark, source_dir).marts(), Period.of(start, end))
+    period = Period.of(start, end)
+    return report.management_report(spark, _shared_in(spark, source_dir, period).marts(), period)
 
 
 def management_report_flat(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -257,22 +300,28 @@ def management_report_flat(spark, source_dir, start=DEFAULT_START, end=DEFAULT_E
 
 
 def management_report_json(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return report.report_json(management_report(spark, source_dir, start, end))
+    """The report as one JSON document, written to the shared folder."""
+    path = f"{table_dir(spark, source_dir, 'reports')}/{start}_{end}"
+    report.write_report_document(report.report_json(management_report(spark, source_dir, start, end)), path)
+    return spark.read.text(path).select(F.col("value").alias("report_json"))
 
 
 # ---- traffic and customers ------------------------------------------------
 
 
 def traffic_by_device(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return traffic.traffic_by_device(_data(spark, source_dir).human_sessions, Period.of(start, end))
+    period = Period.of(start, end)
+    return traffic.traffic_by_device(period_data(spark, source_dir, period).human_sessions, period)
 
 
 def traffic_by_referrer(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return traffic.traffic_by_referrer(_data(spark, source_dir).human_sessions, Period.of(start, end))
+    period = Period.of(start, end)
+    return traffic.traffic_by_referrer(period_data(spark, source_dir, period).human_sessions, period)
 
 
 def funnel_by_channel(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    return traffic.funnel_by_channel(_data(spark, source_dir).human_sessions, Period.of(start, end))
+    period = Period.of(start, end)
+    return traffic.funnel_by_channel(period_data(spark, source_dir, period).human_sessions, period)
 
 
 def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,7 +374,9 @@ def stale_days_detection(spark, source_dir, since: _dt.datetime = quality.DEFAUL
 
 def session_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     d = _shared(spark, source_dir, _FOR_CHANNELS)
-    return quality.session_consistency(d.funnel, d.channels)
+    check = quality.session_consistency(d.funnel, d.channels)
+    quality.assert_sessions_consistent(check)
+    return check
 
 
 def unknown_sku_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,14 +9,18 @@ de-duplicated events feeding both sessions and attribution).
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import cached_property
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
 from vitrine.operators import attribution, cost, ingest, marts, sessions
+from vitrine.operators.period import Period
 from vitrine.sources import RawTables
+from vitrine.sources.scratch import Scratch
 
 # Columns of clean events that sessions and last-click attribution read.
 JOURNEY_EVENT_COLUMNS = (
@@ -37,21 +41,35 @@ class ShopData:
     """Raw tables of one shop and everything derived from them."""
 
     def __init__(self, spark: SparkSession, source_dir: str, tz: str = DEFAULT_TZ,
-                 event_window: tuple[int, int] | None = None):
+                 event_window: tuple[int, int] | None = None, as_of: _dt.datetime | None = None):
         """``event_window`` (UTC epoch micros, both inclusive) limits the
         events that sessions and last-click touches read; orders and the
-        visitor of each order still come from full history."""
+        visitor of each order still come from full history. ``as_of`` leaves
+        out every row that arrived after that instant."""
         self.spark = spark
         self.tz = tz
-        self.raw = RawTables(spark, source_dir)
+        self.raw = RawTables(spark, source_dir, as_of)
         self.event_window = event_window
         self.materialized = False
+        self._scratch: Scratch | None = None
 
     # ---- cleaned inputs -------------------------------------------------
     @cached_property
     def clean_events(self) -> DataFrame:
         return ingest.clean_store_events(self.raw.store_events, self.tz)
 
+    @cached_property
+    def window_events(self) -> DataFrame:
+        """Raw events of the event window."""
+        events = self.raw.store_events
+        if self.event_window is None:
+            return events
+        start_us, end_us = self.event_window
+        # Timestamp literals, so the bounds reach the Parquet scan.
+        return events.where(
+            F.col("event_ts").between(F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us)))
+        )
+
     @cached_property
     def journey_events(self) -> DataFrame:
         """Clean events narrowed to the columns sessions and last click read,
@@ -62,14 +80,7 @@ class ShopData:
         removed as whole rows of these columns: a hash aggregation that
         combines map-side, where removal by ``event_id`` alone would need a
         sort of every input split (its other columns are strings)."""
-        events = self.raw.store_events
-        if self.event_window is not None:
-            start_us, end_us = self.event_window
-            # Timestamp literals, so the bounds reach the Parquet scan.
-            events = events.where(
-                F.col("event_ts").between(F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us)))
-            )
-        checked = ingest.checked_store_events(events, self.tz)
+        checked = ingest.checked_store_events(self.window_events, self.tz)
         return checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS).distinct()
 
     @cached_property
@@ -77,7 +88,8 @@ class ShopData:
         """The storefront visitor of each order, from the full history of
         completed checkouts (a narrow scan of events carrying an order id)."""
         checkouts = self.raw.store_events.where(F.col("order_id").isNotNull())
-        return attribution.order_visitors(ingest.clean_store_events(checkouts, self.tz))
+        checked = ingest.checked_store_events(checkouts, self.tz)
+        return attribution.order_visitors(checked.where(F.col("reject_reason").isNull()))
 
     @cached_property
     def quarantined_events(self) -> DataFrame:
@@ -155,15 +167,23 @@ class ShopData:
               "attributed_orders")
 
     def materialize(self, *names: str) -> "ShopData":
-        """Checkpoint the named intermediates (default: all shared ones) to
-        the cluster's checkpoint folder, so every later plan reads them once
-        instead of recomputing them from the raw tables, and lost executors
-        do not force a recomputation from the start."""
+        """Write the named intermediates (default: all shared ones) to the
+        cluster's shared folder, so every later plan reads them once instead
+        of recomputing them from the raw tables, and lost executors do not
+        force a recomputation from the start. ``release`` removes them, at
+        the latest when the process ends."""
+        self._scratch = self._scratch or Scratch(self.spark)
         for name in names or self.SHARED:
-            self.__dict__[name] = getattr(self, name).checkpoint()
+            self.__dict__[name] = self._scratch.table(getattr(self, name))
         self.materialized = True
         return self
 
+    def release(self) -> None:
+        """Remove the materialized intermediates; nothing derived from them
+        can be read afterwards."""
+        if self._scratch is not None:
+            self._scratch.drop()
+
     def marts(self) -> dict[str, DataFrame]:
         """The eight daily marts by name."""
         return {
@@ -176,3 +196,66 @@ class ShopData:
             "attribution": self.attribution,
             "item_sales": self.item_sales,
         }
+
+
+# Days of events read beyond a period when its sessions are derived. The
+# window grows by WIDEN_FACTOR until the period's sessions lie inside it or it
+# covers all events.
+MARGIN_DAYS = 1
+WIDEN_FACTOR = 4
+
+
+def _local_midnight_us(day: _dt.date, tz: str) -> int:
+    midnight = _dt.datetime.combine(day, _dt.time(0), tzinfo=ZoneInfo(tz))
+    return int(midnight.timestamp()) * 1_000_000
+
+
+def touch_data(spark: SparkSession, source_dir: str, period: Period, tz: str = DEFAULT_TZ) -> ShopData:
+    """Shop data whose last-click attribution is exact for orders created in
+    ``period``, reading only the events an order of the period can be
+    credited to. Its sessions are not complete."""
+    first = period.start - _dt.timedelta(days=attribution.LOOKBACK_DAYS)
+    window = (_local_midnight_us(first, tz), _local_midnight_us(period.end + _dt.timedelta(days=1), tz))
+    # A day of daylight-saving change has 23 or 25 hours; the lookback counts
+    # full days of 24 hours.
+    hour_us = 3_600_000_000
+    return ShopData(spark, source_dir, tz, event_window=(window[0] - hour_us, window[1]))
+
+
+def period_data(spark: SparkSession, source_dir: str, period: Period, tz: str = DEFAULT_TZ,
+                names: tuple[str, ...] = ("sessions",), lookback_days: int = 0,
+                as_of: _dt.datetime | None = None) -> ShopData:
+    """Shop data that is exact on the days of ``period`` while its sessions
+    read only a window of events around them. ``names`` are the intermediates
+    to materialize, sessions among them; last-click attribution needs
+    ``lookback_days`` of earlier events as well.
+
+    A session is exact when its first event is over one gap after the
+    window's start and its last event over one gap before its end: events
+    outside cannot join it. When a session starting in the period comes
+    closer to an edge (a visitor active without a break across the margin),
+    the margin is widened and the sessions are derived again. Orders,
+    customers' first days and each order's visitor always come from full
+    history."""
+    gap_us = sessions.SESSION_GAP_MINUTES * 60 * 1_000_000
+    margin = MARGIN_DAYS
+    while True:
+        start_us = _local_midnight_us(period.start - _dt.timedelta(days=lookback_days + margin), tz)
+        end_us = _local_midnight_us(period.end + _dt.timedelta(days=1 + margin), tz)
+        data = ShopData(spark, source_dir, tz, event_window=(start_us, end_us), as_of=as_of).materialize(*names)
+        at_edge = data.sessions.where(
+            period.contains(F.col("local_date"))
+            & (
+                (F.unix_micros("session_start") < F.lit(start_us + gap_us))
+                | (F.unix_micros("session_end") > F.lit(end_us - gap_us))
+            )
+        )
+        if at_edge.isEmpty():
+            return data
+        outside = data.raw.store_events.where(
+            (F.unix_micros("event_ts") < start_us) | (F.unix_micros("event_ts") > end_us)
+        )
+        if outside.isEmpty():
+            return data
+        data.release()
+        margin *= WIDEN_FACTOR

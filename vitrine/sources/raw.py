@@ -9,12 +9,14 @@ instead of silently turning into NULLs.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.sources.schemas import RAW_SCHEMAS
+from vitrine.functions.time import instant
+from vitrine.sources.schemas import ARRIVAL_COLUMNS, RAW_SCHEMAS
 
 
 class MissingColumnError(ValueError):
@@ -46,11 +48,14 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, what: str)
 
 
 class RawTables:
-    """The raw tables of one source folder, read lazily with declared schemas."""
+    """The raw tables of one source folder, read lazily with declared schemas.
+    With ``as_of``, tables that record when a row arrived hold only the rows
+    that had arrived by then."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.as_of = as_of
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -58,8 +63,10 @@ class RawTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            schema = RAW_SCHEMAS[name]
-            self._frames[name] = read_declared(self.spark, self.path(name), schema, name)
+            rows = read_declared(self.spark, self.path(name), RAW_SCHEMAS[name], name)
+            if self.as_of is not None and name in ARRIVAL_COLUMNS:
+                rows = rows.where(rows[ARRIVAL_COLUMNS[name]] <= instant(self.as_of, "as_of"))
+            self._frames[name] = rows
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

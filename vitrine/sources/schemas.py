@@ -52,6 +52,14 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# When a row of the table arrived.
+ARRIVAL_COLUMNS = {
+    "store_events": "received_ts",
+    "shop_orders": "version_ts",
+    "ad_spend_loads": "loaded_ts",
+    "message_cost_loads": "loaded_ts",
+}
+
 # The eight daily marts the dashboard reads. Every mart has a DATE column
 # ``data`` (the shop's local day) and is stored partitioned by it.
 MART_SCHEMAS: dict[str, StructType] = {
@@ -94,6 +102,15 @@ CLEAN_EVENTS_SCHEMA = schema(
     "user_agent STRING"
 )
 
+CLEAN_LINES_SCHEMA = schema(
+    "line_id BIGINT, order_id BIGINT, line_number INT, sku STRING, title STRING, "
+    "quantity BIGINT, unit_price DOUBLE, discount DOUBLE, in_catalog BOOLEAN"
+)
+
+QUARANTINE_SCHEMA = StructType(
+    CLEAN_EVENTS_SCHEMA.fields + schema("reject_reason STRING, received_date DATE").fields
+)
+
 CURRENT_ORDERS_SCHEMA = schema(
     "order_id BIGINT, version_ts TIMESTAMP, created_ts TIMESTAMP, local_date DATE, "
     "local_hour INT, customer_id BIGINT, financial_status STRING, cancelled_ts TIMESTAMP, "

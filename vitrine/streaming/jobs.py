@@ -35,14 +35,16 @@ from vitrine.functions import local_date
 from vitrine.operators import cost, ingest, marts, sessions
 from vitrine.sources import RAW_SCHEMAS, RawTables
 from vitrine.sources.raw import table_path
-from vitrine.sources.schemas import CLEAN_EVENTS_SCHEMA, CURRENT_ORDERS_SCHEMA, MART_SCHEMAS, SESSIONS_SCHEMA
+from vitrine.sources.schemas import (
+    CLEAN_EVENTS_SCHEMA,
+    CURRENT_ORDERS_SCHEMA,
+    MART_SCHEMAS,
+    QUARANTINE_SCHEMA,
+    SESSIONS_SCHEMA,
+)
 from vitrine.sources.storage import read_or_empty, shared_path, write_partitioned
 from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions, touched_days
 
-QUARANTINE_SCHEMA = StructType(
-    CLEAN_EVENTS_SCHEMA.fields
-    + schema("reject_reason STRING, received_date DATE").fields
-)
 SEGMENTS_SCHEMA = schema(
     "visitor_id STRING, bucket BIGINT, first_event STRUCT<us: BIGINT, event_id: BIGINT, "
     "utm_source: STRING, utm_medium: STRING, referrer: STRING, device_type: STRING, "
