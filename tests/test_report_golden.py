@@ -12,7 +12,7 @@ import json
 
 import pytest
 
-from vitrine.operators import cost, kpis, marts, report
+from vitrine.operators import cost, kpis, marts, many_reports, report
 from vitrine.operators.period import Period
 from vitrine.sources import MART_SCHEMAS
 
@@ -218,3 +218,26 @@ def test_flat_report_keeps_positions_and_null_sections(spark, golden):
     nulls = {r["section"] for r in empty.collect() if r["position"] is None}
     assert nulls == {"funnel_daily", "marketing_cost_daily_by_channel", "marketing_cost_by_channel", "channels",
                      "marketing_attribution", "top_items_sold"}
+
+
+def test_many_reports_equal_each_periods_own_report(spark, golden):
+    empty = Period(D(2030, 1, 1), D(2030, 1, 2))
+    asked = {1: P, 2: P, 3: empty}
+    requests = spark.createDataFrame(
+        [(i, p.start, p.end) for i, p in asked.items()], "request_id BIGINT, start_date DATE, end_date DATE"
+    )
+    found = many_reports.report_rows(requests, golden).where("section <> 'period'").collect()
+    for request_id, period in {2: P, 3: empty}.items():
+        alone = report.flatten_report(report.management_report(spark, golden, period)).collect()
+        positions = {"kpis": 1, "marketing_attribution_totals": 1}
+        expected = {
+            (r["section"], positions.get(r["section"], (r["position"] or 0) + 1), r["field"], r["text_value"],
+             None if r["number_value"] is None else round(r["number_value"], 6))
+            for r in alone if r["section"] != "header" and r["field"] is not None
+        }
+        assert expected == {
+            (r["section"], r["position"], r["field"], r["text_value"],
+             None if r["number_value"] is None else round(r["number_value"], 6))
+            for r in found if r["request_id"] == request_id
+        }
+    assert len([r for r in found if r["request_id"] == 1]) == len([r for r in found if r["request_id"] == 2])

@@ -4,6 +4,7 @@ the whole table, with no row lost or repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 from collections import Counter
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vitrine.plans import jobs
+from vitrine.plans.pipeline import ShopData
 from vitrine.streaming import jobs as sj
 
 
@@ -218,3 +220,21 @@ def test_replayed_session_batch_counts_events_once(spark, work_dir):
     )
     assert _rows(stored, expected.columns) == _rows(expected, expected.columns)
     assert sorted(r["n_events"] for r in stored.collect()) == [1, 2, 2]
+
+
+def test_session_changes_lead_from_the_first_run_to_all_sessions(spark, sf_small, work_dir):
+    since = dt.datetime(2024, 3, 10, 12, tzinfo=dt.timezone.utc)
+    found = sj.stream_session_changes(spark, sf_small, work_dir, since).collect()
+    before = {tuple(r[:2]): tuple(r) for r in ShopData(spark, sf_small, as_of=since).sessions.collect()}
+    after = {tuple(r[:2]): tuple(r) for r in ShopData(spark, sf_small).sessions.collect()}
+    expected = set()
+    for key in before.keys() | after.keys():
+        old, new = before.get(key), after.get(key)
+        if old != new:
+            change = "added" if old is None else "removed" if new is None else "replaced"
+            expected.add((change, *(new or old)))
+    assert expected and before
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    # A run without new events keeps the last run's changes.
+    again = sj.stream_session_changes(spark, sf_small, work_dir, since).collect()
+    assert Counter(again) == Counter(found)

@@ -36,21 +36,6 @@ def local_hour(ts: Column, tz: str) -> Column:
     return F.floor(micros_of_day / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
-def local_midnight_utc(day: Column, tz: str) -> Column:
-    """The UTC instant at which local day ``day`` starts in zone ``tz``."""
-    naive_midnight = F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), naive_midnight)
-
-
-def lit_date(value: str | _dt.date) -> Column:
-    """A DATE literal from an ISO string or a ``datetime.date``."""
-    if isinstance(value, _dt.date):
-        value = value.isoformat()
-    return F.to_date(F.lit(value))
-
-
 def as_date(value: str | _dt.date) -> _dt.date:
     """Parse an ISO date string on the driver (for parameters only)."""
     if isinstance(value, _dt.date):

@@ -55,17 +55,20 @@ def _touches(clean_events: DataFrame) -> DataFrame:
     )
 
 
-def latest_touches(orders: DataFrame, touches: DataFrame) -> DataFrame:
+def latest_touches(orders: DataFrame, touches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """For ``orders(order_id, visitor_id, us)`` and ``touches(visitor_id, us,
     event_id, utm_source, utm_medium)``: each order with ``touch``, the
     struct ``(us, event_id, utm_source, utm_medium)`` of the visitor's latest
-    touch at or before the order (NULL when none)."""
+    touch at or before the order (NULL when none), and the touch's columns in
+    ``carry``."""
     touch_struct = F.struct(
         F.col("us").alias("t_us"),
         F.col("event_id").alias("t_id"),
         F.col("utm_source").alias("t_src"),
         F.col("utm_medium").alias("t_med"),
+        *carry,
     )
+    touch_type = touches.select(touch_struct.alias("touch")).schema["touch"].dataType
     t = touches.withColumn("bucket", F.floor(F.col("us") / F.lit(_BUCKET_US)))
     o = orders.withColumn("bucket", F.floor(F.col("us") / F.lit(_BUCKET_US)))
 
@@ -87,7 +90,7 @@ def latest_touches(orders: DataFrame, touches: DataFrame) -> DataFrame:
             F.lit(1).alias("kind"),
             F.col("order_id").alias("seq"),
             "order_id",
-            F.lit(None).cast(touch_struct_type()).alias("touch"),
+            F.lit(None).cast(touch_type).alias("touch"),
         )
     )
     w_in = (
@@ -124,16 +127,84 @@ def latest_touches(orders: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def touch_struct_type():
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
+def numbered_touches(touches: DataFrame) -> DataFrame:
+    """``touches`` with ``nth``, the touch's place among its visitor's touches
+    by ``(us, event_id)``. Touches are numbered within each hour and shifted
+    by the count of earlier hours, so a busy visitor's touches are not sorted
+    in one task."""
+    t = touches.withColumn("hour", F.floor(F.col("us") / F.lit(_BUCKET_US)))
+    earlier_hours = Window.partitionBy("visitor_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = t.groupBy("visitor_id", "hour").agg(F.count(F.lit(1)).alias("n")).select(
+        "visitor_id", "hour", F.coalesce(F.sum("n").over(earlier_hours), F.lit(0)).alias("n_before")
+    )
+    within = F.row_number().over(Window.partitionBy("visitor_id", "hour").orderBy("us", "event_id"))
+    return (
+        t.withColumn("within", within)
+        .join(before, ["visitor_id", "hour"])
+        .withColumn("nth", F.col("within") + F.col("n_before"))
+        .drop("hour", "within", "n_before")
+    )
+
+
+def order_journeys(
+    valid: DataFrame,
+    clean_events: DataFrame,
+    channel_map: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per valid order, its visitor's touches in the lookback: how many, and
+    time and channel of the first and the last.
+
+    The last touch is the latest one before the order. The first is found by
+    the same lookup with time running backwards from the lookback's start, and
+    the count is the difference of their places, so orders are never paired
+    with all their touches."""
+    lookback_us = lookback_days * 86_400_000_000
+    orders = valid.join(order_visitors(clean_events), "order_id", "left").select(
+        "order_id", F.col("local_date").alias("data"), "amount", "visitor_id",
+        F.unix_micros("created_ts").alias("order_us"),
+    )
+    known = orders.where(F.col("visitor_id").isNotNull())
+    touches = numbered_touches(_touches(clean_events))
+    last = latest_touches(known.select("order_id", "visitor_id", F.col("order_us").alias("us")), touches, ("nth",))
+    backwards = touches.withColumn("us", -F.col("us")).withColumn("event_id", -F.col("event_id"))
+    first = latest_touches(
+        known.select("order_id", "visitor_id", (F.lit(lookback_us) - F.col("order_us")).alias("us")),
+        backwards, ("nth",),
+    )
+    found = (
+        last.where(F.col("touch.t_us") >= F.col("us") - F.lit(lookback_us))
+        .select("order_id", F.col("touch").alias("last"))
+        .join(first.select("order_id", F.col("touch").alias("first")), "order_id")
+    )
+
+    def channel(end: str) -> DataFrame:
+        return channel_lookup(channel_map).select(
+            F.col("_src").alias(f"{end}_src"), F.col("_med").alias(f"{end}_med"),
+            F.col("canal").alias(f"{end}_canal"), F.col("tipo").alias(f"{end}_tipo"),
+        )
+
+    for end in ("first", "last"):
+        c = channel(end)
+        found = found.join(
+            c, (found[f"{end}.t_src"] == c[f"{end}_src"]) & (found[f"{end}.t_med"] == c[f"{end}_med"]), "left"
+        )
+    touched = found.select(
+        "order_id",
+        (F.col("last.nth") - F.col("first.nth") + 1).cast("bigint").alias("n_touches"),
+        F.timestamp_micros(-F.col("first.t_us")).alias("first_touch_ts"), "first_canal", "first_tipo",
+        F.timestamp_micros("last.t_us").alias("last_touch_ts"), "last_canal", "last_tipo",
+    )
+    none = F.col("n_touches").isNull()
+
+    def label(column: str, missing: str):
+        return F.when(none, F.lit(missing)).otherwise(F.col(column)).alias(column)
 
-    return StructType(
-        [
-            StructField("t_us", LongType()),
-            StructField("t_id", LongType()),
-            StructField("t_src", StringType()),
-            StructField("t_med", StringType()),
-        ]
+    return orders.join(touched, "order_id", "left").select(
+        "order_id", "data", "amount",
+        F.coalesce("n_touches", F.lit(0).cast("bigint")).alias("n_touches"),
+        "first_touch_ts", label("first_canal", UNATTRIBUTED[0]), label("first_tipo", UNATTRIBUTED[1]),
+        "last_touch_ts", label("last_canal", UNATTRIBUTED[0]), label("last_tipo", UNATTRIBUTED[1]),
     )
 
 

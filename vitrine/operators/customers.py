@@ -3,7 +3,7 @@ orders change, and order-value quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
@@ -81,3 +81,43 @@ def approx_order_value_quantiles(
     )
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return agg.select("month", "n_orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def cac_payback(valid: DataFrame, first_orders: DataFrame, ad_spend: DataFrame,
+                message_cost: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since then: the cohort's buyers
+    and revenue, and how much of the cohort month's marketing cost the revenue
+    so far has paid back. Months without a purchase are included, up to the
+    latest month with an order; guests are left out."""
+    cohorts = first_orders.select("customer_id", F.trunc("first_date", "month").alias("cohort"))
+    bought = (
+        valid.where(F.col("customer_id").isNotNull())
+        .join(cohorts, "customer_id")
+        .groupBy("cohort", F.trunc("local_date", "month").alias("month"))
+        .agg(F.countDistinct("customer_id").alias("clientes_ativos"), F.sum("amount").alias("receita"))
+    )
+    last_month = bought.agg(F.max("month").alias("last_month"))
+    # One row per cohort and month; the latest month is a single row.
+    grid = (
+        cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("clientes_novos"))
+        .crossJoin(last_month)
+        .select("cohort", "clientes_novos",
+                F.explode(F.sequence("cohort", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    )
+    cost = (
+        ad_spend.select("data", F.col("investimento").alias("c"))
+        .unionByName(message_cost.select("data", F.col("custo").alias("c")))
+        .groupBy(F.trunc("data", "month").alias("cohort"))
+        .agg(F.sum("c").alias("custo"))
+    )
+    so_far = Window.partitionBy("cohort").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = grid.join(bought, ["cohort", "month"], "left").join(cost, "cohort", "left").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.round(F.months_between("month", "cohort")).cast("bigint").alias("month_offset"),
+        "clientes_novos",
+        F.coalesce("clientes_ativos", F.lit(0).cast("bigint")).alias("clientes_ativos"),
+        F.coalesce("receita", F.lit(0.0)).alias("receita"),
+        F.sum(F.coalesce("receita", F.lit(0.0))).over(so_far).alias("receita_acumulada"),
+        F.coalesce("custo", F.lit(0.0)).alias("custo_marketing"),
+    )
+    return rows.withColumn("retorno", safe_ratio(F.col("receita_acumulada"), F.col("custo_marketing")))

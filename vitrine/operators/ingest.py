@@ -163,16 +163,6 @@ def latest_order_versions(order_versions: DataFrame) -> DataFrame:
     return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_VERSION_FIELDS])
 
 
-def earliest_order_versions(order_versions: DataFrame) -> DataFrame:
-    """The version with the smallest ``version_ts`` of each order."""
-    earliest = order_versions.groupBy("order_id").agg(
-        F.min(F.struct(*ORDER_VERSION_FIELDS)).alias("v")
-    )
-    return earliest.select(
-        "order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_VERSION_FIELDS]
-    )
-
-
 def order_state(versions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Apply the order rules to one version per order: normalised status and
     currency, ``amount`` (total price, 0 when NULL), local day and hour of

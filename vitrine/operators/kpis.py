@@ -203,3 +203,14 @@ def multi_period_kpis(periods: DataFrame, marts: dict[str, DataFrame]) -> DataFr
         ],
     )
     return with_ratios(out, ("request_id", "start_date", "end_date"))
+
+
+def kpi_restatement(then: DataFrame, now: DataFrame) -> DataFrame:
+    """One row per KPI with its value in the one-row frames ``then`` and
+    ``now`` of ``period_kpis``."""
+
+    def rows(kpis: DataFrame, value: str) -> DataFrame:
+        pairs = [F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias(value)) for k in KPI_COLUMNS]
+        return kpis.select(F.inline(F.array(*pairs)))
+
+    return rows(then, "value_then").join(rows(now, "value_now"), "kpi")

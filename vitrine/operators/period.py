@@ -51,6 +51,13 @@ class Period:
         return day.between(F.lit(self.start), F.lit(self.end))
 
 
+class EveryDay:
+    """Stands for a period without bounds."""
+
+    def contains(self, day: Column) -> Column:
+        return day.isNotNull()
+
+
 def day_spine(spark: SparkSession, period: Period) -> DataFrame:
     """One row per day of the period, column ``data``."""
     return spark.range(period.n_days).select(

@@ -71,7 +71,7 @@ def channel_measures(grouped) -> DataFrame:
     )
 
 
-_CHANNEL_OUT = (
+CHANNEL_COLUMNS = (
     "canal",
     "tipo",
     "sessoes",
@@ -90,7 +90,7 @@ def channel_performance(channels: DataFrame, period: Period) -> DataFrame:
     rows = channels.where(period.contains(F.col("data")))
     return (
         channel_measures(rows.groupBy("canal", "tipo"))
-        .select(*_CHANNEL_OUT)
+        .select(*CHANNEL_COLUMNS)
         .orderBy(F.col("vendas").desc_nulls_last(), F.col("canal").asc_nulls_first(),
                  F.col("tipo").asc_nulls_first())
     )
@@ -99,7 +99,7 @@ def channel_performance(channels: DataFrame, period: Period) -> DataFrame:
 def channel_performance_daily(channels: DataFrame, period: Period) -> DataFrame:
     """``channel_performance`` per day."""
     rows = channels.where(period.contains(F.col("data")))
-    return channel_measures(rows.groupBy("data", "canal", "tipo")).select("data", *_CHANNEL_OUT)
+    return channel_measures(rows.groupBy("data", "canal", "tipo")).select("data", *CHANNEL_COLUMNS)
 
 
 def orders_by_hour(spark: SparkSession, hourly: DataFrame, period: Period) -> DataFrame:
@@ -121,15 +121,20 @@ def orders_by_hour(spark: SparkSession, hourly: DataFrame, period: Period) -> Da
     )
 
 
+def marketing_only(attribution: DataFrame) -> DataFrame:
+    """Rows of marketing types, without direct and unattributed channels."""
+    keep = F.lower(F.col("tipo")).isin(*ATTRIBUTION_TYPES) & ~F.lower(F.col("canal")).isin(
+        *ATTRIBUTION_EXCLUDED_CHANNELS
+    )
+    return attribution.where(F.coalesce(keep, F.lit(False)))
+
+
 def attribution_by_channel(attribution: DataFrame, period: Period) -> DataFrame:
     """Last-click orders and sales per ``(canal, tipo)`` as stored, keeping
     marketing types and dropping direct and unattributed channels (compared
     lower-cased; NULL channel or type is dropped)."""
-    keep = F.lower(F.col("tipo")).isin(*ATTRIBUTION_TYPES) & ~F.lower(F.col("canal")).isin(
-        *ATTRIBUTION_EXCLUDED_CHANNELS
-    )
     return (
-        attribution.where(period.contains(F.col("data")) & F.coalesce(keep, F.lit(False)))
+        marketing_only(attribution.where(period.contains(F.col("data"))))
         .groupBy("canal", "tipo")
         .agg(F.sum("pedidos").alias("pedidos"), F.sum("vendas").alias("vendas"))
     )
@@ -246,7 +251,7 @@ def management_report(
                [(c("data"), False), (c("canal"), False), (c("custo"), False)]),
         packed(cost_ops.cost_by_channel(by_channel), "marketing_cost_by_channel",
                [c("canal"), c("custo")], [(c("custo"), True), (c("canal"), False)]),
-        packed(channel_rows, "channels", [c(k) for k in _CHANNEL_OUT],
+        packed(channel_rows, "channels", [c(k) for k in CHANNEL_COLUMNS],
                [(c("vendas"), True), (c("canal"), False), (c("tipo"), False)]),
         packed(hours, "orders_valid_by_hour", [c("hour"), c("pedidos")], [(c("hour"), False)]),
         totals.select(F.struct("orders", "revenue").alias("marketing_attribution_totals")),

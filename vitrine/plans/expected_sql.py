@@ -620,6 +620,95 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL".join(
     ]
 )
 
+ORDER_JOURNEYS_SQL = _with(CLEAN_EVENTS, *_ORDERS_CHAIN, ATTRIBUTED) + """,
+touches AS (
+  SELECT ov.order_id, t.event_ts, cm.canal, cm.tipo,
+    row_number() OVER (PARTITION BY ov.order_id ORDER BY t.event_ts, t.event_id) AS nth,
+    count(*) OVER (PARTITION BY ov.order_id) AS n
+  FROM ov JOIN clean_events t
+    ON t.visitor_id = ov.visitor_id AND t.utm_source IS NOT NULL
+   AND epoch_us(t.event_ts) <= epoch_us(ov.created_ts)
+   AND epoch_us(t.event_ts) >= epoch_us(ov.created_ts) - 7 * 86400000000
+  LEFT JOIN channel_map cm ON cm.utm_source = t.utm_source AND cm.utm_medium = t.utm_medium
+)
+SELECT v.order_id, v.local_date AS data, v.amount, coalesce(a.n, 0) AS n_touches,
+  a.event_ts AS first_touch_ts,
+  CASE WHEN a.n IS NULL THEN 'Unattributed' ELSE a.canal END AS first_canal,
+  CASE WHEN a.n IS NULL THEN 'none' ELSE a.tipo END AS first_tipo,
+  b.event_ts AS last_touch_ts,
+  CASE WHEN a.n IS NULL THEN 'Unattributed' ELSE b.canal END AS last_canal,
+  CASE WHEN a.n IS NULL THEN 'none' ELSE b.tipo END AS last_tipo
+FROM valid_orders v
+LEFT JOIN touches a ON a.order_id = v.order_id AND a.nth = 1
+LEFT JOIN touches b ON b.order_id = v.order_id AND b.nth = b.n"""
+PRODUCT_FUNNEL_SQL = _with(*_EVENTS_CHAIN, *_ORDERS_CHAIN, CLEAN_LINES) + f""",
+seen AS (
+  SELECT e.sku, e.visitor_id, s.session_start, e.event_type
+  FROM clean_events e JOIN human_sessions s
+    ON s.visitor_id = e.visitor_id AND e.event_ts BETWEEN s.session_start AND s.session_end
+  WHERE e.sku IS NOT NULL AND s.local_date BETWEEN {START} AND {END}
+),
+by_session AS (
+  SELECT sku,
+    count(DISTINCT (visitor_id, session_start)) FILTER (WHERE event_type = 'product_view') AS views,
+    count(DISTINCT (visitor_id, session_start)) FILTER (WHERE event_type = 'add_to_cart') AS carts
+  FROM seen WHERE event_type IN ('product_view', 'add_to_cart') GROUP BY sku
+),
+by_order AS (
+  SELECT l.sku, count(DISTINCT l.order_id) AS orders, sum(coalesce(l.quantity, 0)) AS units
+  FROM clean_lines l JOIN valid_orders v USING (order_id)
+  WHERE l.sku IS NOT NULL AND v.local_date BETWEEN {START} AND {END} GROUP BY l.sku
+)
+SELECT sku, coalesce(views, 0) AS sessoes_com_visualizacao, coalesce(carts, 0) AS sessoes_com_carrinho,
+  coalesce(orders, 0) AS pedidos, CAST(coalesce(units, 0) AS BIGINT) AS units
+FROM by_session FULL JOIN by_order USING (sku)"""
+CAC_PAYBACK_SQL = _with(*_ORDERS_CHAIN, AD_SPEND_MART, MESSAGE_COST_MART) + """,
+bought AS (
+  SELECT customer_id, amount, date_trunc('month', local_date) AS month,
+    date_trunc('month', min(local_date) OVER (PARTITION BY customer_id)) AS cohort
+  FROM valid_orders WHERE customer_id IS NOT NULL
+),
+grid AS (
+  SELECT c.cohort, m.month
+  FROM (SELECT DISTINCT cohort FROM bought) c
+  JOIN (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM bought) m
+    ON m.month >= c.cohort
+),
+cost AS (
+  SELECT date_trunc('month', data) AS cohort, sum(c) AS custo
+  FROM (SELECT data, investimento AS c FROM ad_spend_mart UNION ALL SELECT data, custo FROM message_cost_mart)
+  GROUP BY 1
+),
+filled AS (
+  SELECT g.cohort, datediff('month', g.cohort, g.month) AS month_offset,
+    (SELECT count(DISTINCT customer_id) FROM bought b WHERE b.cohort = g.cohort) AS clientes_novos,
+    (SELECT count(DISTINCT customer_id) FROM bought b WHERE b.cohort = g.cohort AND b.month = g.month) AS clientes_ativos,
+    coalesce((SELECT sum(amount) FROM bought b WHERE b.cohort = g.cohort AND b.month = g.month), 0.0) AS receita,
+    (SELECT sum(amount) FROM bought b WHERE b.cohort = g.cohort AND b.month <= g.month) AS receita_acumulada,
+    coalesce((SELECT custo FROM cost WHERE cost.cohort = g.cohort), 0.0) AS custo_marketing
+  FROM grid g
+)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, month_offset, clientes_novos, clientes_ativos, receita,
+  receita_acumulada, custo_marketing, receita_acumulada / NULLIF(custo_marketing, 0.0) AS retorno
+FROM filled"""
+
+
+def _arrived(table: str, column: str) -> str:
+    return f"{table} AS (SELECT * FROM main.{table} WHERE {column} <= TIMESTAMPTZ '2024-04-01 03:00:00+00')"
+
+
+KPI_RESTATEMENT_SQL = f"""
+WITH now_row AS ({PERIOD_KPIS_SQL}),
+then_row AS ({_with(_arrived("store_events", "received_ts"), _arrived("shop_orders", "version_ts"),
+                    _arrived("ad_spend_loads", "loaded_ts"), _arrived("message_cost_loads", "loaded_ts")).rstrip()},
+  {PERIOD_KPIS_SQL.removeprefix("WITH ")})
+SELECT n.kpi, t.value_then, n.value_now
+FROM (SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM now_row)
+      UNPIVOT INCLUDE NULLS (value_now FOR kpi IN (COLUMNS(*)))) n
+JOIN (SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM then_row)
+      UNPIVOT INCLUDE NULLS (value_then FOR kpi IN (COLUMNS(*)))) t USING (kpi)"""
+
+
 EXPECTED_SQL: dict[str, str] = {
     "ingest_store_events": INGEST_STORE_EVENTS_SQL,
     "ingest_order_lines": INGEST_ORDER_LINES_SQL,
@@ -670,4 +759,8 @@ EXPECTED_SQL: dict[str, str] = {
     "multi_period_kpis": MULTI_PERIOD_KPIS_SQL,
     "stale_days_detection": STALE_DAYS_DETECTION_SQL,
     "data_quality_summary": DATA_QUALITY_SUMMARY_SQL,
+    "order_journeys": ORDER_JOURNEYS_SQL,
+    "product_funnel": PRODUCT_FUNNEL_SQL,
+    "cac_payback": CAC_PAYBACK_SQL,
+    "kpi_restatement": KPI_RESTATEMENT_SQL,
 }

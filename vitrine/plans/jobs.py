@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vitrine import DEFAULT_END, DEFAULT_START
 from vitrine.operators import attribution as attribution_ops
 from vitrine.operators import cost as cost_ops
-from vitrine.operators import customers, identity, ingest, kpis, quality, report, traffic
+from vitrine.operators import customers, identity, ingest, kpis, many_reports, products, quality, report, traffic
 from vitrine.operators.period import Period, classify_periods as classify
 from vitrine.plans.pipeline import ShopData, period_data, touch_data
 from vitrine.plans.stored import replace_table, table_dir
@@ -218,6 +218,20 @@ def period_kpis(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> Data
     return _kpis_of(period_data(spark, source_dir, period), period)
 
 
+# The instant at which the default period ended in the shop's time zone.
+DEFAULT_AS_OF = _dt.datetime(2024, 4, 1, 3, tzinfo=_dt.timezone.utc)
+
+
+def kpi_restatement(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END,
+                    as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The period's KPIs from the rows that had arrived at ``as_of``, beside
+    those from all rows."""
+    period = Period.of(start, end)
+    then = period_data(spark, source_dir, period, as_of=as_of)
+    now = period_data(spark, source_dir, period)
+    return kpis.kpi_restatement(_kpis_of(then, period), _kpis_of(now, period))
+
+
 def kpis_by_day(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     period = Period.of(start, end)
     return kpis.kpis_by_day(spark, period_data(spark, source_dir, period).marts(), period)
@@ -254,6 +268,12 @@ def attribution_top10(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -
     return report.attribution_top(attribution_by_channel(spark, source_dir, start, end), 10)
 
 
+def order_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per valid order, the tagged visits that led to it."""
+    d = _shared(spark, source_dir, ("journey_events", "valid_orders"))
+    return attribution_ops.order_journeys(d.valid_orders, d.journey_events, d.raw.channel_map)
+
+
 def attribution_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution_ops.attribution_coverage(_data(spark, source_dir).attributed_orders)
 
@@ -267,6 +287,16 @@ def items_sold_by_model_color(spark, source_dir, start=DEFAULT_START, end=DEFAUL
     return report.items_sold_by_model_color(d.item_sales, d.raw.product_catalog, Period.of(start, end))
 
 
+def product_funnel(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Sessions that viewed each SKU and put it in the cart, orders and units."""
+    period = Period.of(start, end)
+    d = period_data(spark, source_dir, period, names=("journey_events", "sessions"))
+    return products.product_funnel(
+        products.sessions_by_sku(d.journey_events, d.human_sessions, period),
+        products.sales_by_sku(d.clean_lines, d.valid_orders, period),
+    )
+
+
 def channel_roas_cpa(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     period = Period.of(start, end)
     d = touch_data(spark, source_dir, period)
@@ -336,6 +366,12 @@ def customer_recurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_recurrence(_data(spark, source_dir).customer_first_order)
 
 
+def cac_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's new customers have paid back its marketing cost."""
+    d = _data(spark, source_dir)
+    return customers.cac_payback(d.valid_orders, d.customer_first_order, d.ad_spend, d.message_cost)
+
+
 def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.revenue_restatement(_data(spark, source_dir).raw.shop_orders)
 
@@ -352,12 +388,21 @@ def classify_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return classify(_data(spark, source_dir).raw.report_requests)
 
 
-def multi_period_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _shared(spark, source_dir, _FOR_CHANNELS)
-    periods = classify(d.raw.report_requests).where(F.col("status") == "valid").select(
+def _valid_requests(d: ShopData) -> DataFrame:
+    return classify(d.raw.report_requests).where(F.col("status") == "valid").select(
         "request_id", "start_date", "end_date"
     )
-    return kpis.multi_period_kpis(periods, d.marts())
+
+
+def multi_period_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _shared(spark, source_dir, _FOR_CHANNELS)
+    return kpis.multi_period_kpis(_valid_requests(d), d.marts())
+
+
+def multi_period_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every section of the report for every valid requested period."""
+    d = _shared(spark, source_dir)
+    return many_reports.report_rows(_valid_requests(d), d.marts())
 
 
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:

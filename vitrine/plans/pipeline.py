@@ -22,13 +22,15 @@ from vitrine.operators.period import Period
 from vitrine.sources import RawTables
 from vitrine.sources.scratch import Scratch
 
-# Columns of clean events that sessions and last-click attribution read.
+# Columns of clean events that sessions, last-click attribution and the product
+# funnel read.
 JOURNEY_EVENT_COLUMNS = (
     "event_id",
     "event_ts",
     "visitor_id",
     "event_type",
     "order_id",
+    "sku",
     "utm_source",
     "utm_medium",
     "referrer",
@@ -73,8 +75,8 @@ class ShopData:
     @cached_property
     def journey_events(self) -> DataFrame:
         """Clean events narrowed to the columns sessions and last click read,
-        so the shared copy of the largest table leaves out page URLs, SKUs
-        and campaign names.
+        so the shared copy of the largest table leaves out page URLs and
+        campaign names.
 
         Repeated deliveries of an event are copies of one row, so they are
         removed as whole rows of these columns: a hash aggregation that

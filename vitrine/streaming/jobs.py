@@ -19,6 +19,7 @@ file is consumed (``availableNow``) and return the resulting table.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import posixpath
 from collections.abc import Callable
@@ -32,6 +33,7 @@ from vitrine.sources.ddl import schema
 
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
+from vitrine.functions.time import instant
 from vitrine.operators import cost, ingest, marts, sessions
 from vitrine.sources import RAW_SCHEMAS, RawTables
 from vitrine.sources.raw import table_path
@@ -42,7 +44,7 @@ from vitrine.sources.schemas import (
     QUARANTINE_SCHEMA,
     SESSIONS_SCHEMA,
 )
-from vitrine.sources.storage import read_or_empty, shared_path, write_partitioned
+from vitrine.sources.storage import path_exists, read_or_empty, shared_path
 from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions, touched_days
 
 SEGMENTS_SCHEMA = schema(
@@ -53,7 +55,8 @@ SEGMENTS_SCHEMA = schema(
 )
 # Per visitor, the earliest segment bucket changed since sessions were last
 # refreshed (appended by each micro-batch, cleared after a refresh).
-PENDING_SESSIONS_SCHEMA = schema("visitor_id STRING, bucket BIGINT")
+PENDING_SESSIONS_SCHEMA = schema("visitor_id STRING, bucket BIGINT, epoch BIGINT")
+SESSION_CHANGES_SCHEMA = StructType(schema("change STRING").fields + SESSIONS_SCHEMA.fields)
 AD_SPEND_STATE_SCHEMA = StructType(
     MART_SCHEMAS["ad_spend"].fields + schema("loaded_ts TIMESTAMP, load_row_id BIGINT").fields
 )
@@ -185,6 +188,7 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
         (
             new.groupBy("visitor_id")
             .agg(F.min("bucket").alias("bucket"))
+            .withColumn("epoch", F.lit(epoch).cast("bigint"))
             .write.mode("append")
             .parquet(t.table("pending_sessions"))
         )
@@ -193,7 +197,8 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
 
 def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFrame,
                      gap_minutes: int = sessions.SESSION_GAP_MINUTES, tz: str = DEFAULT_TZ,
-                     on_days: Callable[[list], None] | None = None) -> list:
+                     on_days: Callable[[list], None] | None = None,
+                     on_change: Callable[[DataFrame, DataFrame], None] | None = None) -> list:
     """Bring the stored sessions up to date with the segments, re-deriving
     only what the pending changes can affect.
 
@@ -207,7 +212,8 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     differ from the stored ones are rewritten. The pending list is
     cleared after the write; a refresh repeated after a failure re-derives
     the same sessions. ``on_days`` receives the days to rewrite before they
-    are written. Returns those days."""
+    are written, ``on_change`` the stored and the re-derived sessions.
+    Returns those days."""
     gap_us = gap_minutes * 60 * 1_000_000
     pending = read_or_empty(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
     touched = pending.groupBy("visitor_id").agg(F.min("bucket").alias("touched")).checkpoint()
@@ -248,6 +254,8 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     days = sorted(r[0] for r in changed.select("local_date").distinct().collect())
     if on_days is not None and days:
         on_days(days)
+    if on_change is not None:
+        on_change(replaced, derived)
     kept = (
         stored_partitions(spark, out, SESSIONS_SCHEMA, "local_date", days)
         .join(regions, "visitor_id", "left")
@@ -284,6 +292,84 @@ def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_sessionize(spark, source_dir, default_work_dir(spark, source_dir, "stream_sessions"))
 
 
+# Default instant that ends the first run of the session-change stream.
+DEFAULT_SINCE = _dt.datetime(2024, 6, 1, tzinfo=_dt.timezone.utc)
+# Added to the micro-batch ids of the later runs, whose stream counts from 0
+# again, so that ids keep growing over both streams.
+LATER_RUNS_EPOCH = 1 << 32
+
+
+def session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sessions that differ between two states, matched by visitor and start:
+    ``change`` is added, removed or replaced, the other columns are those
+    after the change, or before it for removed sessions."""
+    cols = SESSIONS_SCHEMA.fieldNames()
+    key = ["visitor_id", "session_start"]
+    both = (
+        before.select(*key, F.struct(*cols).alias("old"))
+        .join(after.select(*key, F.struct(*cols).alias("new")), key, "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+    )
+    change = (
+        F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("removed"))
+        .otherwise(F.lit("replaced"))
+    )
+    return both.select(change.alias("change"), F.coalesce("new", "old").alias("s")).select(
+        "change", *[F.col(f"s.{c}").alias(c) for c in cols]
+    )
+
+
+def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
+                           since: _dt.datetime = DEFAULT_SINCE, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Run the session stream over the events received up to ``since``, then
+    over all later ones, and return the sessions the last run changed.
+
+    A run's changes are written before the stored sessions are replaced, in a
+    folder named after the run's last micro-batch. A refresh repeated after a
+    stop finds them complete and keeps them; it is finished before new events
+    are taken in, so their changes form a run of their own."""
+    t = StreamTables(work_dir)
+    changes = t.table("session_changes")
+    channel_map = RawTables(spark, source_dir).channel_map
+    first = F.col("received_ts") <= instant(since, "since")
+
+    def take(events: DataFrame, name: str, first_epoch: int) -> None:
+        def handle(batch: DataFrame, epoch: int) -> None:
+            merge_segments_batch(ingest_events_batch(batch, t, tz, first_epoch + epoch), t, epoch=first_epoch + epoch)
+
+        run_available(events, handle, t.checkpoint(name))
+
+    def run_folder() -> str | None:
+        pending = read_or_empty(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
+        last = pending.agg(F.max("epoch")).first()[0]
+        return None if last is None else f"{changes}/run={last}"
+
+    def keep_changes(before: DataFrame, after: DataFrame) -> None:
+        folder = run_folder()
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            session_changes(before, after).hint("rebalance", "local_date").write.mode("overwrite").partitionBy(
+                "local_date").parquet(folder)
+
+    events = source_stream(spark, source_dir, "store_events")
+    if not path_exists(spark, t.checkpoint("later_events")):
+        take(events.where(first), "first_events", 0)
+        refresh_sessions(spark, t, channel_map, tz=tz)
+    unfinished = run_folder()
+    if unfinished is not None and path_exists(spark, f"{unfinished}/_SUCCESS"):
+        refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
+    take(events.where(~first), "later_events", LATER_RUNS_EPOCH)
+    refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
+
+    runs = read_or_empty(spark, changes, StructType(SESSION_CHANGES_SCHEMA.fields + schema("run BIGINT").fields))
+    last_run = runs.agg(F.max("run")).first()[0]
+    return runs.where(F.col("run") == F.lit(last_run)).select(*SESSION_CHANGES_SCHEMA.fieldNames())
+
+
+def stream_sessions_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sessions that the session stream's last run added, replaced or removed."""
+    return stream_session_changes(spark, source_dir, default_work_dir(spark, source_dir, "stream_sessions_changes"))
+
+
 # ---- orders ---------------------------------------------------------------
 
 
