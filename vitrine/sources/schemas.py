@@ -7,46 +7,41 @@ are validated against their schema before they are written.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from vitrine.sources.ddl import schema
+from vitrine.sources.columns import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
 
 RAW_SCHEMAS: dict[str, StructType] = {
-    "store_events": schema(
-        "event_id BIGINT, event_ts TIMESTAMP, received_ts TIMESTAMP, visitor_id STRING, "
-        "customer_id BIGINT, event_type STRING, order_id BIGINT, sku STRING, "
-        "utm_source STRING, utm_medium STRING, utm_campaign STRING, referrer STRING, "
-        "page_url STRING, device_type STRING, user_agent STRING"
+    "store_events": columns(
+        event_id=LONG, event_ts=TIMESTAMP, received_ts=TIMESTAMP, visitor_id=TEXT, customer_id=LONG,
+        event_type=TEXT, order_id=LONG, sku=TEXT, utm_source=TEXT, utm_medium=TEXT, utm_campaign=TEXT,
+        referrer=TEXT, page_url=TEXT, device_type=TEXT, user_agent=TEXT,
     ),
-    "shop_orders": schema(
-        "order_id BIGINT, version_ts TIMESTAMP, created_ts TIMESTAMP, customer_id BIGINT, "
-        "email STRING, financial_status STRING, cancelled_ts TIMESTAMP, is_test BOOLEAN, "
-        "total_price DOUBLE, currency STRING, source_name STRING, landing_url STRING, "
-        "tags ARRAY<STRING>"
+    "shop_orders": columns(
+        order_id=LONG, version_ts=TIMESTAMP, created_ts=TIMESTAMP, customer_id=LONG, email=TEXT,
+        financial_status=TEXT, cancelled_ts=TIMESTAMP, is_test=BOOLEAN, total_price=DOUBLE,
+        currency=TEXT, source_name=TEXT, landing_url=TEXT, tags=ArrayType(TEXT),
     ),
-    "order_lines": schema(
-        "line_id BIGINT, order_id BIGINT, line_number INT, sku STRING, title STRING, "
-        "quantity BIGINT, unit_price DOUBLE, discount DOUBLE"
+    "order_lines": columns(
+        line_id=LONG, order_id=LONG, line_number=INT, sku=TEXT, title=TEXT, quantity=LONG,
+        unit_price=DOUBLE, discount=DOUBLE,
     ),
-    "product_catalog": schema(
-        "sku STRING, model STRING, color STRING, size INT, title STRING, category STRING, "
-        "list_price DOUBLE, active BOOLEAN, updated_ts TIMESTAMP"
+    "product_catalog": columns(
+        sku=TEXT, model=TEXT, color=TEXT, size=INT, title=TEXT, category=TEXT, list_price=DOUBLE,
+        active=BOOLEAN, updated_ts=TIMESTAMP,
     ),
-    "channel_map": schema(
-        "utm_source STRING, utm_medium STRING, canal STRING, tipo STRING"
+    "channel_map": columns(utm_source=TEXT, utm_medium=TEXT, canal=TEXT, tipo=TEXT),
+    "ad_spend_loads": columns(
+        load_row_id=LONG, loaded_ts=TIMESTAMP, spend_date=DATE, platform=TEXT, account_id=TEXT,
+        campaign_id=TEXT, campaign_name=TEXT, spend=DOUBLE, impressions=LONG, ad_clicks=LONG,
+        currency=TEXT,
     ),
-    "ad_spend_loads": schema(
-        "load_row_id BIGINT, loaded_ts TIMESTAMP, spend_date DATE, platform STRING, "
-        "account_id STRING, campaign_id STRING, campaign_name STRING, spend DOUBLE, "
-        "impressions BIGINT, ad_clicks BIGINT, currency STRING"
+    "message_cost_loads": columns(
+        load_row_id=LONG, loaded_ts=TIMESTAMP, cost_date=DATE, sender_id=TEXT, category=TEXT,
+        conversations=LONG, cost=DOUBLE,
     ),
-    "message_cost_loads": schema(
-        "load_row_id BIGINT, loaded_ts TIMESTAMP, cost_date DATE, sender_id STRING, "
-        "category STRING, conversations BIGINT, cost DOUBLE"
-    ),
-    "report_requests": schema(
-        "request_id BIGINT, requested_ts TIMESTAMP, period_start STRING, "
-        "period_end STRING, bust STRING"
+    "report_requests": columns(
+        request_id=LONG, requested_ts=TIMESTAMP, period_start=TEXT, period_end=TEXT, bust=TEXT,
     ),
 }
 
@@ -63,63 +58,54 @@ ARRIVAL_COLUMNS = {
 # The eight daily marts the dashboard reads. Every mart has a DATE column
 # ``data`` (the shop's local day) and is stored partitioned by it.
 MART_SCHEMAS: dict[str, StructType] = {
-    "funnel": schema(
-        "data DATE, visitantes BIGINT, sessoes BIGINT, sessoes_com_carrinho BIGINT, "
-        "sessoes_chegaram_checkout BIGINT, pedidos_aprovados_validos BIGINT, "
-        "taxa_conversao DOUBLE, taxa_conv_checkout DOUBLE"
-    ),
-    "revenue": schema(
-        "data DATE, receita_total DOUBLE, pedidos_aprovados BIGINT, clientes_novos BIGINT, "
-        "pedidos_novos_por_pedido BIGINT, pedidos_recorrentes_por_pedido BIGINT"
-    ),
-    "ad_spend": schema(
-        "data DATE, origem STRING, account_id STRING, campaign_id STRING, "
-        "investimento DOUBLE, impressions BIGINT, ad_clicks BIGINT"
-    ),
-    "message_cost": schema(
-        "data DATE, sender_id STRING, category STRING, conversations BIGINT, custo DOUBLE"
+    "funnel": columns(
+        data=DATE, visitantes=LONG, sessoes=LONG, sessoes_com_carrinho=LONG,
+        sessoes_chegaram_checkout=LONG, pedidos_aprovados_validos=LONG, taxa_conversao=DOUBLE,
+        taxa_conv_checkout=DOUBLE,
     ),
-    "channels": schema(
-        "data DATE, canal STRING, tipo STRING, sessoes BIGINT, vendas DOUBLE, pedidos BIGINT, "
-        "pedidos_novos_clientes BIGINT, pedidos_clientes_recorrentes BIGINT"
+    "revenue": columns(
+        data=DATE, receita_total=DOUBLE, pedidos_aprovados=LONG, clientes_novos=LONG,
+        pedidos_novos_por_pedido=LONG, pedidos_recorrentes_por_pedido=LONG,
     ),
-    "hourly_orders": schema("data DATE, hora BIGINT, pedidos_validos BIGINT"),
-    "attribution": schema(
-        "data DATE, canal STRING, tipo STRING, pedidos BIGINT, vendas DOUBLE"
+    "ad_spend": columns(
+        data=DATE, origem=TEXT, account_id=TEXT, campaign_id=TEXT, investimento=DOUBLE,
+        impressions=LONG, ad_clicks=LONG,
     ),
-    "item_sales": schema(
-        "data DATE, sku STRING, item_name STRING, units BIGINT"
+    "message_cost": columns(data=DATE, sender_id=TEXT, category=TEXT, conversations=LONG, custo=DOUBLE),
+    "channels": columns(
+        data=DATE, canal=TEXT, tipo=TEXT, sessoes=LONG, vendas=DOUBLE, pedidos=LONG,
+        pedidos_novos_clientes=LONG, pedidos_clientes_recorrentes=LONG,
     ),
+    "hourly_orders": columns(data=DATE, hora=LONG, pedidos_validos=LONG),
+    "attribution": columns(data=DATE, canal=TEXT, tipo=TEXT, pedidos=LONG, vendas=DOUBLE),
+    "item_sales": columns(data=DATE, sku=TEXT, item_name=TEXT, units=LONG),
 }
 
 MART_NAMES = tuple(MART_SCHEMAS)
 
-CLEAN_EVENTS_SCHEMA = schema(
-    "event_id BIGINT, event_ts TIMESTAMP, received_ts TIMESTAMP, local_date DATE, "
-    "local_hour INT, visitor_id STRING, customer_id BIGINT, event_type STRING, "
-    "order_id BIGINT, sku STRING, utm_source STRING, utm_medium STRING, "
-    "utm_campaign STRING, referrer STRING, page_url STRING, device_type STRING, "
-    "user_agent STRING"
+CLEAN_EVENTS_SCHEMA = columns(
+    event_id=LONG, event_ts=TIMESTAMP, received_ts=TIMESTAMP, local_date=DATE, local_hour=INT,
+    visitor_id=TEXT, customer_id=LONG, event_type=TEXT, order_id=LONG, sku=TEXT, utm_source=TEXT,
+    utm_medium=TEXT, utm_campaign=TEXT, referrer=TEXT, page_url=TEXT, device_type=TEXT, user_agent=TEXT,
 )
 
-CLEAN_LINES_SCHEMA = schema(
-    "line_id BIGINT, order_id BIGINT, line_number INT, sku STRING, title STRING, "
-    "quantity BIGINT, unit_price DOUBLE, discount DOUBLE, in_catalog BOOLEAN"
+CLEAN_LINES_SCHEMA = columns(
+    line_id=LONG, order_id=LONG, line_number=INT, sku=TEXT, title=TEXT, quantity=LONG, unit_price=DOUBLE,
+    discount=DOUBLE, in_catalog=BOOLEAN,
 )
 
 QUARANTINE_SCHEMA = StructType(
-    CLEAN_EVENTS_SCHEMA.fields + schema("reject_reason STRING, received_date DATE").fields
+    CLEAN_EVENTS_SCHEMA.fields + columns(reject_reason=TEXT, received_date=DATE).fields
 )
 
-CURRENT_ORDERS_SCHEMA = schema(
-    "order_id BIGINT, version_ts TIMESTAMP, created_ts TIMESTAMP, local_date DATE, "
-    "local_hour INT, customer_id BIGINT, financial_status STRING, cancelled_ts TIMESTAMP, "
-    "is_test BOOLEAN, amount DOUBLE, currency STRING, source_name STRING, is_valid BOOLEAN"
+CURRENT_ORDERS_SCHEMA = columns(
+    order_id=LONG, version_ts=TIMESTAMP, created_ts=TIMESTAMP, local_date=DATE, local_hour=INT,
+    customer_id=LONG, financial_status=TEXT, cancelled_ts=TIMESTAMP, is_test=BOOLEAN, amount=DOUBLE,
+    currency=TEXT, source_name=TEXT, is_valid=BOOLEAN,
 )
 
-SESSIONS_SCHEMA = schema(
-    "visitor_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, local_date DATE, "
-    "n_events BIGINT, has_cart BOOLEAN, has_checkout BOOLEAN, has_order BOOLEAN, "
-    "utm_source STRING, utm_medium STRING, referrer STRING, device_type STRING, "
-    "is_human BOOLEAN, canal STRING, tipo STRING"
+SESSIONS_SCHEMA = columns(
+    visitor_id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, local_date=DATE, n_events=LONG,
+    has_cart=BOOLEAN, has_checkout=BOOLEAN, has_order=BOOLEAN, utm_source=TEXT, utm_medium=TEXT,
+    referrer=TEXT, device_type=TEXT, is_human=BOOLEAN, canal=TEXT, tipo=TEXT,
 )

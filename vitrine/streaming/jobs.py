@@ -29,13 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.sources.ddl import schema
-
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
 from vitrine.functions.time import instant
 from vitrine.operators import cost, ingest, marts, sessions
 from vitrine.sources import RAW_SCHEMAS, RawTables
+from vitrine.sources.columns import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
 from vitrine.sources.raw import table_path
 from vitrine.sources.schemas import (
     CLEAN_EVENTS_SCHEMA,
@@ -47,20 +46,21 @@ from vitrine.sources.schemas import (
 from vitrine.sources.storage import path_exists, read_or_empty, shared_path
 from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions, touched_days
 
-SEGMENTS_SCHEMA = schema(
-    "visitor_id STRING, bucket BIGINT, first_event STRUCT<us: BIGINT, event_id: BIGINT, "
-    "utm_source: STRING, utm_medium: STRING, referrer: STRING, device_type: STRING, "
-    "user_agent: STRING>, last_us BIGINT, n_events BIGINT, cart INT, checkout INT, ordered INT, "
-    "last_epoch BIGINT, bucket_date DATE"
+SEGMENTS_SCHEMA = columns(
+    visitor_id=TEXT, bucket=LONG,
+    first_event=columns(
+        us=LONG, event_id=LONG, utm_source=TEXT, utm_medium=TEXT, referrer=TEXT, device_type=TEXT, user_agent=TEXT
+    ),
+    last_us=LONG, n_events=LONG, cart=INT, checkout=INT, ordered=INT, last_epoch=LONG, bucket_date=DATE,
 )
 # Per visitor, the earliest segment bucket changed since sessions were last
 # refreshed (appended by each micro-batch, cleared after a refresh).
-PENDING_SESSIONS_SCHEMA = schema("visitor_id STRING, bucket BIGINT, epoch BIGINT")
-SESSION_CHANGES_SCHEMA = StructType(schema("change STRING").fields + SESSIONS_SCHEMA.fields)
+PENDING_SESSIONS_SCHEMA = columns(visitor_id=TEXT, bucket=LONG, epoch=LONG)
+SESSION_CHANGES_SCHEMA = StructType(columns(change=TEXT).fields + SESSIONS_SCHEMA.fields)
 AD_SPEND_STATE_SCHEMA = StructType(
-    MART_SCHEMAS["ad_spend"].fields + schema("loaded_ts TIMESTAMP, load_row_id BIGINT").fields
+    MART_SCHEMAS["ad_spend"].fields + columns(loaded_ts=TIMESTAMP, load_row_id=LONG).fields
 )
-REVENUE_STREAM_SCHEMA = schema("data DATE, receita_total DOUBLE, pedidos_aprovados BIGINT")
+REVENUE_STREAM_SCHEMA = columns(data=DATE, receita_total=DOUBLE, pedidos_aprovados=LONG)
 
 
 class StreamTables:
@@ -360,7 +360,7 @@ def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
     take(events.where(~first), "later_events", LATER_RUNS_EPOCH)
     refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
 
-    runs = read_or_empty(spark, changes, StructType(SESSION_CHANGES_SCHEMA.fields + schema("run BIGINT").fields))
+    runs = read_or_empty(spark, changes, StructType(SESSION_CHANGES_SCHEMA.fields + columns(run=LONG).fields))
     last_run = runs.agg(F.max("run")).first()[0]
     return runs.where(F.col("run") == F.lit(last_run)).select(*SESSION_CHANGES_SCHEMA.fieldNames())
 
@@ -489,7 +489,7 @@ def stream_ad_spend_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- funnel -----------------------------------------------------------------
 
 
-FUNNEL_DAYS_SCHEMA = schema("data DATE")
+FUNNEL_DAYS_SCHEMA = columns(data=DATE)
 
 
 def stream_funnel(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
