@@ -15,7 +15,9 @@ import pytest
 
 from vitrine.plans import jobs
 from vitrine.plans.pipeline import ShopData
+from vitrine.sources.columns import DATE, LONG, columns
 from vitrine.streaming import jobs as sj
+from vitrine.streaming import merge
 
 
 def _split_into_files(src_file: str, dest_dir: str, n_files: int, order_by: str | None) -> list[str]:
@@ -238,3 +240,28 @@ def test_session_changes_lead_from_the_first_run_to_all_sessions(spark, sf_small
     # A run without new events keeps the last run's changes.
     again = sj.stream_session_changes(spark, sf_small, work_dir, since).collect()
     assert Counter(again) == Counter(found)
+
+
+def test_stop_between_deleting_and_moving_a_partition_loses_nothing(spark, work_dir, monkeypatch):
+    path = os.path.join(work_dir, "table")
+    schema = columns(k=LONG, v=LONG, data=DATE)
+    day = dt.date(2024, 3, 1)
+
+    def upsert(k, v):
+        rows = spark.createDataFrame([(k, v, day)], schema)
+        merge.merge_latest(rows, path, schema, ["k"], ["v"], "data")
+
+    upsert(1, 1)
+    whole_write = merge.write_partitioned
+
+    def stopped(*_args, **_kwargs):
+        os.rename(os.path.join(path, f"data={day}"), os.path.join(work_dir, "deleted"))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(merge, "write_partitioned", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert(2, 2)
+    monkeypatch.setattr(merge, "write_partitioned", whole_write)
+    upsert(2, 2)
+    stored = merge.stored_table(spark, path, schema, "data")
+    assert sorted((r["k"], r["v"]) for r in stored.collect()) == [(1, 1), (2, 2)]

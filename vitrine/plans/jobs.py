@@ -31,8 +31,7 @@ from vitrine.sources.schemas import (
     QUARANTINE_SCHEMA,
     SESSIONS_SCHEMA,
 )
-from vitrine.sources.storage import read_or_empty
-from vitrine.streaming.merge import merge_latest
+from vitrine.streaming.merge import merge_latest, stored_table
 
 
 def _data(spark: SparkSession, source_dir: str) -> ShopData:
@@ -84,7 +83,7 @@ def upsert_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     path = table_dir(spark, source_dir, "current_orders")
     merge_latest(_data(spark, source_dir).current_orders, path, CURRENT_ORDERS_SCHEMA, ["order_id"],
                  ["version_ts"], "local_date", large=True)
-    return read_or_empty(spark, path, CURRENT_ORDERS_SCHEMA).select(*CURRENT_ORDERS_SCHEMA.fieldNames())
+    return stored_table(spark, path, CURRENT_ORDERS_SCHEMA, "local_date").select(*CURRENT_ORDERS_SCHEMA.fieldNames())
 
 
 def valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:

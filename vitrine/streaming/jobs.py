@@ -44,7 +44,14 @@ from vitrine.sources.schemas import (
     SESSIONS_SCHEMA,
 )
 from vitrine.sources.storage import path_exists, read_or_empty, shared_path
-from vitrine.streaming.merge import append_new_keys, merge_latest, replace_partitions, stored_partitions, touched_days
+from vitrine.streaming.merge import (
+    append_new_keys,
+    merge_latest,
+    replace_partitions,
+    stored_partitions,
+    stored_table,
+    touched_days,
+)
 
 SEGMENTS_SCHEMA = columns(
     visitor_id=TEXT, bucket=LONG,
@@ -220,7 +227,7 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     if touched.isEmpty():
         return []
     out = t.table("sessions_out")
-    stored = read_or_empty(spark, out, SESSIONS_SCHEMA)
+    stored = stored_table(spark, out, SESSIONS_SCHEMA, "local_date")
     start_us = F.unix_micros("session_start")
     joinable = (
         stored.join(touched, "visitor_id")
@@ -235,7 +242,7 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
         ).alias("from_bucket"),
     ).checkpoint()
     segments = (
-        read_or_empty(spark, t.table("segments"), SEGMENTS_SCHEMA)
+        stored_table(spark, t.table("segments"), SEGMENTS_SCHEMA, "bucket_date")
         .drop("bucket_date")
         .join(regions, "visitor_id")
         .where(F.col("bucket") >= F.col("from_bucket"))
@@ -263,8 +270,6 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
         .select(*cols)
     )
     rows = kept.unionByName(derived)
-    # The kept rows are read from the table being replaced; the checkpoint
-    # in ``replace_partitions`` fixes them before the overwrite.
     if days:
         replace_partitions(rows, out, "local_date", days, large=True)
     spark.createDataFrame([], PENDING_SESSIONS_SCHEMA).write.mode("overwrite").parquet(t.table("pending_sessions"))
@@ -284,7 +289,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
                   t.checkpoint("sessions"))
     refresh_sessions(spark, t, RawTables(spark, source_dir).channel_map, tz=tz, on_days=on_days)
-    return read_or_empty(spark, t.table("sessions_out"), SESSIONS_SCHEMA).select(*SESSIONS_SCHEMA.fieldNames())
+    return stored_table(spark, t.table("sessions_out"), SESSIONS_SCHEMA, "local_date").select(*SESSIONS_SCHEMA.fieldNames())
 
 
 def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -402,7 +407,7 @@ def stream_upsert_orders(spark: SparkSession, source_dir: str, work_dir: str, ma
 
     run_available(source_stream(spark, source_dir, "shop_orders", max_files_per_trigger), handle,
                   t.checkpoint(name))
-    return read_or_empty(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA)
+    return stored_table(spark, t.table("current_orders"), CURRENT_ORDERS_SCHEMA, "local_date")
 
 
 def stream_order_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,7 +432,7 @@ def stream_revenue(spark: SparkSession, source_dir: str, work_dir: str, max_file
         replace_partitions(rows, t.table("revenue"), "data", days)
 
     stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, refresh, "revenue")
-    return read_or_empty(spark, t.table("revenue"), REVENUE_STREAM_SCHEMA).select(*REVENUE_STREAM_SCHEMA.fieldNames())
+    return stored_table(spark, t.table("revenue"), REVENUE_STREAM_SCHEMA, "data").select(*REVENUE_STREAM_SCHEMA.fieldNames())
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,7 +450,7 @@ def stream_hourly(spark: SparkSession, source_dir: str, work_dir: str, max_files
 
     stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, refresh, "hourly")
     schema = MART_SCHEMAS["hourly_orders"]
-    return read_or_empty(spark, t.table("hourly_orders"), schema).select(*schema.fieldNames())
+    return stored_table(spark, t.table("hourly_orders"), schema, "data").select(*schema.fieldNames())
 
 
 def stream_hourly_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -478,7 +483,7 @@ def stream_spend(spark: SparkSession, source_dir: str, work_dir: str, max_files_
 
     run_available(source_stream(spark, source_dir, "ad_spend_loads", max_files_per_trigger), handle,
                   t.checkpoint("ad_spend"))
-    return read_or_empty(spark, t.table("ad_spend"), AD_SPEND_STATE_SCHEMA).select(*MART_SCHEMAS["ad_spend"].fieldNames())
+    return stored_table(spark, t.table("ad_spend"), AD_SPEND_STATE_SCHEMA, "data").select(*MART_SCHEMAS["ad_spend"].fieldNames())
 
 
 def stream_ad_spend_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -518,7 +523,7 @@ def stream_funnel(spark: SparkSession, source_dir: str, work_dir: str, max_files
         replace_partitions(funnel, t.table("funnel"), "data", days)
         spark.createDataFrame([], FUNNEL_DAYS_SCHEMA).write.mode("overwrite").parquet(pending)
     schema = MART_SCHEMAS["funnel"]
-    return read_or_empty(spark, t.table("funnel"), schema).select(*schema.fieldNames())
+    return stored_table(spark, t.table("funnel"), schema, "data").select(*schema.fieldNames())
 
 
 def stream_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:

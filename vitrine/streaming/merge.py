@@ -5,6 +5,12 @@ touches a few date partitions; the merge reads only those partitions of the
 stored table, combines them with the batch and replaces them (dynamic
 partition overwrite). Re-applying a batch after a restart gives the same
 table, so the sinks are exactly-once together with the stream checkpoint.
+
+Spark replaces a partition by deleting it and then moving the new files in, so
+a stop in between would lose its rows. The new partitions are therefore written
+beside the table first, and then the days they replace. While such days are
+noted, the replacement counts as unfinished, and whoever reads the table next
+through this module finishes it.
 """
 
 from __future__ import annotations
@@ -16,8 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from vitrine.sources.columns import DATE, columns
 from vitrine.sources.storage import read_or_empty, write_partitioned
 
+_DAYS_SCHEMA = columns(day=DATE)
+
 
 def touched_days(batch: DataFrame, partition_col: str) -> list[_dt.date]:
     """Distinct partition values of a micro-batch (bounded by its days)."""
@@ -26,11 +35,33 @@ def touched_days(batch: DataFrame, partition_col: str) -> list[_dt.date]:
     )
 
 
+def _note_days(spark: SparkSession, path: str, days: list[_dt.date]) -> None:
+    # One file, so the note appears at once or not at all.
+    spark.createDataFrame([(d,) for d in days], _DAYS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{path}_staged/days")
+
+
+def finish_replacement(spark: SparkSession, path: str, partition_col: str, large: bool = False) -> None:
+    """Finish a replacement of partitions that was staged but not completed."""
+    days = [r[0] for r in read_or_empty(spark, f"{path}_staged/days", _DAYS_SCHEMA).collect()]
+    if not days:
+        return
+    rows = spark.read.parquet(f"{path}_staged/rows")
+    write_partitioned(rows, path, partition_col, replace_days=days, large=large)
+    _note_days(spark, path, [])
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> DataFrame:
+    """The stored table with any unfinished replacement completed."""
+    finish_replacement(spark, path, partition_col)
+    return read_or_empty(spark, path, schema)
+
+
 def stored_partitions(
     spark: SparkSession, path: str, schema: StructType, partition_col: str, days: list[_dt.date]
 ) -> DataFrame:
     """Rows of the stored table in ``days``; empty when nothing is stored."""
-    return read_or_empty(spark, path, schema).where(F.col(partition_col).isin(days))
+    return stored_table(spark, path, schema, partition_col).where(F.col(partition_col).isin(days))
 
 
 def append_new_keys(
@@ -93,16 +124,19 @@ def merge_latest(
         .select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest])
         .select(*cols)
     )
-    # The merged partitions are read from the table being replaced; a
-    # checkpoint fixes them before the overwrite.
-    merged = merged.checkpoint()
-    write_partitioned(merged, path, partition_col, replace_days=days, large=large)
+    replace_partitions(merged, path, partition_col, days, large)
     return days
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_col: str, days: list[_dt.date],
                        large: bool = False) -> None:
     """Replace ``days`` of the table with ``rows`` (days without rows
-    become empty)."""
-    rows = rows.where(F.col(partition_col).isin(days)).checkpoint()
-    write_partitioned(rows, path, partition_col, replace_days=days, large=large)
+    become empty). ``rows`` may be read from the table itself: they are staged
+    before it changes."""
+    if not days:
+        return
+    spark = rows.sparkSession
+    finish_replacement(spark, path, partition_col, large)
+    rows.where(F.col(partition_col).isin(days)).write.mode("overwrite").parquet(f"{path}_staged/rows")
+    _note_days(spark, path, days)
+    finish_replacement(spark, path, partition_col, large)
