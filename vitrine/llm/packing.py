@@ -14,16 +14,17 @@ Every task packs the documents it reads, without a shuffle, in stretches of
 from __future__ import annotations
 
 import os
-import re
 from collections import deque
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tokens import word_tokenizer
+from .tokens import WordTokenizer, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -35,11 +36,12 @@ WORD_CUT = 16
 LONG_SENTENCE = 64
 #: Sequences whose cuts are chosen together.
 STRETCH = 256
-#: Characters tokenized at a time.
-CHUNK_CHARS = 1 << 20
+#: Bytes of text tokenized at a time; a longer text is taken whole.
+CHUNK_BYTES = 1 << 22
 ID_BYTES = 4
 
-_SENTENCE_END = re.compile(r"(?<=[.!?]) |\n")
+#: Words that end a sentence; a line break counts as a word.
+_SENTENCE_END = r"[.!?]$|^\n$"
 
 
 def choose_cuts(ends: list[int], penalties: list[int], limit: int, final: bool) -> tuple[list[int], int]:
@@ -76,6 +78,35 @@ def choose_cuts(ends: list[int], penalties: list[int], limit: int, final: bool)
     return cuts[::-1], costs[last]
 
 
+def _chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts of bounded size, each with the position of its first."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")), start + 1)
+        yield start, texts[start:stop]
+        start = stop
+
+
+def _tokenized(texts: pa.Array, words: WordTokenizer) -> Iterator[tuple[bytes, list[int]]]:
+    """For each text its token ids and how many there are up to the end of
+    each sentence."""
+    split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
+    held = split.flatten().dictionary_encode()
+    _, offsets, ids = words.encode(held).buffers()
+    ends = np.frombuffer(offsets, dtype=np.int32, offset=4, count=len(held))
+    closes = pc.match_substring_regex(held.dictionary, _SENTENCE_END).to_numpy(zero_copy_only=False)
+    last = split.offsets.to_numpy()[1:] - 1  # every text has a word, be it an empty one
+    closing = closes[held.indices.to_numpy()]
+    closing[last] = True
+    closing = np.flatnonzero(closing)
+    first = begin = 0
+    for until, end in zip(np.searchsorted(closing, last, side="right").tolist(), ends[last].tolist(), strict=True):
+        yield ids[begin:end].to_pybytes(), ((ends[closing[first:until]] - begin) // ID_BYTES).tolist()
+        first, begin = until, end
+
+
 class Packer:
     """Packs a stream of tokenized documents, remembering at most about one
     stretch of them."""
@@ -87,11 +118,11 @@ class Packer:
         self._penalties: list[int] = []
         self._sequence = 0
 
-    def add(self, doc: object, sentences: list[bytes]) -> Iterator[tuple]:
+    def add(self, doc: object, ids: bytes, sentence_ends: list[int]) -> Iterator[tuple]:
         """Take a document; yields the pieces that are decided by now."""
-        at = self._ends[-1] if self._ends else 0
-        for sentence in sentences:
-            end = at + len(sentence) // ID_BYTES
+        begin = at = self._ends[-1] if self._ends else 0
+        for end in sentence_ends:
+            end += begin
             while end - at > LONG_SENTENCE:
                 at += LONG_SENTENCE
                 self._ends.append(at)
@@ -100,7 +131,7 @@ class Packer:
                 self._ends.append(at := end)
                 self._penalties.append(SENTENCE_CUT)
         self._penalties[-1] = 0
-        self._docs.append((doc, b"".join(sentences), 0))
+        self._docs.append((doc, ids, 0))
         if at >= STRETCH * self._limit:
             yield from self._pack(final=False)
 
@@ -169,19 +200,13 @@ def pack_documents(
 
         for batch in batches:
             id_type = batch.schema.field("id").type
-            chunk, size = [], 0
-            for at in range(len(batch)):
-                text = batch.column(1)[at].as_py()
-                chunk.append((batch.column(0)[at].as_py(), [s.split(" ") for s in _SENTENCE_END.split(text)]))
-                size += len(text)
-                if size >= CHUNK_CHARS or at == len(batch) - 1:
-                    words.learn({w for _, sentences in chunk for s in sentences for w in s})
-                    pieces = []
-                    for doc, sentences in chunk:
-                        pieces += packer.add(doc, [*map(words.ids, sentences), end])
-                    if pieces:
-                        yield rows(pieces)
-                    chunk, size = [], 0
+            for first, texts in _chunks(batch.column(1)):
+                pieces = []
+                for at, (ids, sentence_ends) in enumerate(_tokenized(texts, words), first):
+                    sentence_ends.append(len(ids) // ID_BYTES + 1)
+                    pieces += packer.add(batch.column(0)[at].as_py(), ids + end, sentence_ends)
+                if pieces:
+                    yield rows(pieces)
         words.forget()
         if pieces := list(packer.finish()):
             yield rows(pieces)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 #: Words encoded as one text.
 GROUP_WORDS = 256
 #: What the tokenizer puts at the end of each of its units.
@@ -16,10 +18,11 @@ UNIT_END = "</w>"
 
 
 def _units(word: str) -> int:
-    """How many units the tokenizer makes of a word; 0 if it is not plain."""
+    """How many units the tokenizer makes of a word, if that is letters and
+    perhaps punctuation after them; else 0."""
     if word.isalpha():
         return 1
-    return 2 if word[-1:] in (".", ",") and word[:-1].isalpha() else 0
+    return 2 if word.rstrip(string.punctuation).isalpha() else 0
 
 
 class WordTokenizer:
@@ -36,15 +39,15 @@ class WordTokenizer:
         self._ends_unit[[i for token, i in tokenizer.get_vocab().items() if token.endswith(UNIT_END)]] = True
         self._known: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not met before, so that ``ids`` can look them up.
-        Plain words are encoded many at a time and told apart by their units."""
+    def _learn(self, words: list[str]) -> None:
+        """Encode the words not met before. Plain words are encoded many at a
+        time and told apart by their units."""
         if len(self._known) > KNOWN_WORDS:
             self.forget()
         plain: list[str] = []
         units: list[int] = []
         other: list[str] = []
-        for word in words - self._known.keys():
+        for word in set(words).difference(self._known):
             if count := _units(word):
                 plain.append(word)
                 units.append(count)
@@ -71,9 +74,11 @@ class WordTokenizer:
         """Free the memory; Python workers outlive their tasks."""
         self._known.clear()
 
-    def ids(self, words: list[str]) -> bytes:
-        """Little-endian 32-bit ids of words that ``learn`` has seen."""
-        return b"".join(map(self._known.__getitem__, words))
+    def encode(self, words: pa.DictionaryArray) -> pa.BinaryArray:
+        """The little-endian 32-bit ids of each word."""
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        return pa.array(map(self._known.__getitem__, distinct), pa.binary(), size=len(distinct)).take(words.indices)
 
 
 @cache
