@@ -82,11 +82,18 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", max_rows: int = TRAINING_ROWS
 ) -> LanguageModel:
-    """Fit the text model on at most ``max_rows`` labelled rows, picked by
-    hash. Rows without a label or text are not used."""
-    sample = (
+    """Fit the text model on at most ``max_rows`` labelled texts, those of
+    smallest hash; copies count once. Rows without a label or text are not
+    used. Only hashes are compared across tasks, the texts stay where they are
+    until it is known which are chosen."""
+    usable = (
         labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-        .orderBy(F.xxhash64("text")).limit(max_rows)
+        .withColumn("hash", F.xxhash64("text"))
+    )
+    last = usable.select("hash").distinct().orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
+    sample = (
+        usable.where(F.col("hash") <= F.lit(last).cast("long"))
+        .groupBy("hash").agg(F.min(F.struct("lang", "text")).alias("row")).select("row.*")
         .repartition(8)
     )
 
