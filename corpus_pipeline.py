@@ -24,6 +24,8 @@ from vitrine.sources.scratch import Scratch
 
 #: Documents that Spark hands to a Python worker at a time. Texts can be long.
 BATCH_DOCUMENTS = 500
+#: Words whose token ids a packing task remembers.
+KNOWN_WORDS = 150_000
 
 
 def _bound_batches(spark: SparkSession) -> None:
@@ -115,7 +117,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
     _bound_batches(spark)
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(docs, tokenizer, known_words=KNOWN_WORDS)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tokens import WordTokenizer, word_tokenizer
+from .tokens import KNOWN_WORDS, WordTokenizer, word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -165,6 +165,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     sequence_tokens: int = SEQUENCE_TOKENS,
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """One row per piece of a document that lies in one sequence: ``id_col``,
     ``start`` and ``length`` in the document's tokens, ``doc_tokens``,
@@ -174,7 +175,8 @@ def pack_documents(
     ``tokenizer`` is a tokenizer file that every executor can read, of a kind
     that drops white space. Each document ends with the id ``END_ID``, so a
     NULL or empty text is that one token. Repeated rows are packed each time,
-    NULL ids are kept, and other columns are not read.
+    NULL ids are kept, and other columns are not read. Each task remembers the
+    ids of about ``known_words`` words; fewer take less memory and more time.
     """
     kind = docs.schema[id_col].dataType
     chosen = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -185,7 +187,7 @@ def pack_documents(
     end = END_ID.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(tokenizer)
+        words = word_tokenizer(tokenizer, known_words)
         packer = Packer(sequence_tokens)
         first_sequence = TaskContext.get().partitionId() << 32
         id_type = None

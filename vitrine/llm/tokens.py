@@ -29,7 +29,7 @@ class WordTokenizer:
     """Encodes with a tokenizer that drops white space and never joins words,
     so a text's ids are those of its words, one after the other."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -38,11 +38,12 @@ class WordTokenizer:
         self._ends_unit = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
         self._ends_unit[[i for token, i in tokenizer.get_vocab().items() if token.endswith(UNIT_END)]] = True
         self._known: dict[str, bytes] = {}
+        self._known_words = known_words
 
     def _learn(self, words: list[str]) -> None:
         """Encode the words not met before. Plain words are encoded many at a
         time and told apart by their units."""
-        if len(self._known) > KNOWN_WORDS:
+        if len(self._known) > self._known_words:
             self.forget()
         plain: list[str] = []
         units: list[int] = []
@@ -73,6 +74,7 @@ class WordTokenizer:
     def forget(self) -> None:
         """Free the memory; Python workers outlive their tasks."""
         self._known.clear()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, words: pa.DictionaryArray) -> pa.BinaryArray:
         """The little-endian 32-bit ids of each word."""
@@ -82,6 +84,6 @@ class WordTokenizer:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, known_words: int = KNOWN_WORDS) -> WordTokenizer:
     """The worker's tokenizer for this file."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, known_words)
