@@ -35,6 +35,14 @@ def test_languages_of_held_out_documents(spark, sf_small):
     assert language.identify_languages(odd.limit(0), model, Scratch(spark), "id", F.col("text")).count() == 0
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rows = [(f"plain words number {i}", "en") for i in range(3000)]
+    rows += [("кошка и собака", "ru"), ("gato y perro", "es"), ("gato y perro", "en")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train_language_model(table, max_rows=20)
+    assert model.languages == ["en", "es", "ru", language.UNKNOWN]
+
+
 def test_other_evidence_decides_where_text_says_little(spark, sf_small):
     model = language.train_language_model(_documents(spark, sf_small))
     texts = _documents(spark, sf_small).where("lang = 'fr'").limit(20).select("text").collect()

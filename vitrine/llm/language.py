@@ -32,7 +32,7 @@ from ..sources.scratch import Scratch
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
-#: Labelled rows that the text model is trained on, at most.
+#: Texts of each language that the text model is trained on, about.
 TRAINING_ROWS = 8000
 #: Overlapping trigrams repeat each other's evidence; this is its weight.
 TEXT_WEIGHT = 1 / 3
@@ -82,18 +82,21 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", max_rows: int = TRAINING_ROWS
 ) -> LanguageModel:
-    """Fit the text model on at most ``max_rows`` labelled texts, those of
-    smallest hash; copies count once. Rows without a label or text are not
-    used. Only hashes are compared across tasks, the texts stay where they are
-    until it is known which are chosen."""
+    """Fit the text model on about ``max_rows`` texts of each label, those of
+    smallest hash, or on all if there are fewer; so every label is in the model
+    however rare it is. Copies with the same label count once. Rows without a
+    label or text are not used. Texts stay where they are until it is known
+    which are chosen."""
     usable = (
         labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
         .withColumn("hash", F.xxhash64("text"))
     )
-    last = usable.select("hash").distinct().orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    # Hashes spread evenly over 64 bits, so their place there tells their rank.
+    rank = (F.col("hash") / 2.0**64 + 0.5) * F.col("texts")
     sample = (
-        usable.where(F.col("hash") <= F.lit(last).cast("long"))
-        .groupBy("hash").agg(F.min(F.struct("lang", "text")).alias("row")).select("row.*")
+        usable.join(F.broadcast(sizes), "lang").where(rank <= max_rows)
+        .groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text")
         .repartition(8)
     )
 
