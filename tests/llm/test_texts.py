@@ -99,6 +99,18 @@ def test_licences_by_their_sentences(spark):
     assert licenses.find_licenses(table.limit(0)).count() == 0
 
 
+def test_every_known_sentence_and_rule_is_found_where_quoted(spark):
+    quotes = [((name,), None) for name in licenses.SENTENCES] + [(run, license_) for license_, run in licenses.RULES]
+    texts = ["Some prose.\n\n" + "\n\n".join(licenses.SENTENCES[n] for n in run) + "\n\nMore prose." for run, _ in quotes]
+    texts += ["This program is free software: it costs nothing.", "See v. 2.0. This program is free software: enjoy."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in licenses.find_licenses(table).collect()}
+    assert set(found) == set(range(len(quotes)))
+    for i, (run, license_) in enumerate(quotes):
+        assert found[i]["sentences"] == list(run)
+        assert license_ is None or found[i]["licenses"] == [license_]
+
+
 def test_every_speaker_gets_the_dialogue_from_their_side(spark):
     # Turns made up for the test.
     turns = [

@@ -77,11 +77,18 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _known(sentences: dict[str, str], spark: SparkSession) -> Column:
-    """A map from normalised sentence to its name."""
+def _known(sentences: dict[str, str], spark: SparkSession) -> tuple[Column, dict[str, list[str]]]:
+    """A map from what stands between two ends of sentences, normalised, to
+    its name, and the names of the pieces of each sentence that has an end
+    within itself, as in "v. 2.0"."""
     rows = spark.createDataFrame(list(sentences.items()), "name string, sentence string")
-    keys = {r["key"]: r["name"] for r in rows.select("name", normalised(F.col("sentence")).alias("key")).collect()}
-    return F.create_map(*[F.lit(x) for pair in keys.items() for x in pair])
+    cut = rows.select("name", F.transform(F.split("sentence", _SENTENCE_END), normalised).alias("pieces")).collect()
+    names = {r["pieces"][0]: r["name"] for r in cut if len(r["pieces"]) == 1}
+    divided = {
+        r["name"]: [names.setdefault(piece, f"{r['name']}/{i}") for i, piece in enumerate(r["pieces"])]
+        for r in cut if len(r["pieces"]) > 1
+    }
+    return F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), divided
 
 
 def find_licenses(
@@ -100,7 +107,7 @@ def find_licenses(
     no rule accounts for leave ``licenses`` empty. NULL and empty texts have
     no sentences. Repeated rows each get their row; other columns are not read.
     """
-    known = _known(sentences, docs.sparkSession)
+    known, divided = _known(sentences, docs.sparkSession)
 
     def name(sentence: Column) -> Column:
         lines = F.split(F.trim(sentence), r"\s*\n\s*")
@@ -109,9 +116,15 @@ def find_licenses(
             F.coalesce(whole, known[normalised(F.element_at(lines, -1))], known[normalised(lines[0])])
         )
 
+    # Unknown sentences keep their place until divided ones are put together.
+    names = F.transform(F.split(text_col, _SENTENCE_END), name)
+    if divided:
+        joined = F.concat(F.lit("|"), F.array_join(names, "||", ""), F.lit("|"))
+        for whole, pieces in sorted(divided.items(), key=lambda item: -len(item[1])):
+            joined = F.replace(joined, F.lit("|" + "||".join(pieces) + "|"), F.lit(f"|{whole}|"))
+        names = F.split(joined, r"\|+")
     named = docs.select(
-        F.col(id_col).alias("id"),
-        F.filter(F.transform(F.split(text_col, _SENTENCE_END), name), lambda n: n.isNotNull()).alias("names"),
+        F.col(id_col).alias("id"), F.filter(names, lambda n: n.isin(list(sentences))).alias("names")
     ).where(F.size("names") > 0)
 
     ordered = F.array(*[
