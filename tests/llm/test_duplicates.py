@@ -121,3 +121,15 @@ def test_documents_with_a_passage_are_named_and_others_are_not(spark):
     assert abs(start - len(filler) - 1) <= 2 * decontaminate.BAND
     assert decontaminate.benchmark_passages(table, benchmark.limit(0)).count() == 0
     assert decontaminate.benchmark_passages(table.limit(0), benchmark).count() == 0
+
+
+def test_a_document_before_one_that_starts_with_a_passage_stays_clean(spark):
+    rng = random.Random(6)
+    passage = _words(rng, 40)
+    # Each passage starts one place further within a band than the one before.
+    clean = "".join(rng.choice("abcdefgh") for _ in range(200 + (-len(passage) - 201) % decontaminate.BAND))
+    docs = list(enumerate([clean, passage] * decontaminate.BAND))
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = decontaminate.benchmark_passages(table, benchmark).collect()
+    assert sorted((r["doc_id"], r["start"]) for r in found) == [(2 * i + 1, 0) for i in range(decontaminate.BAND)]

@@ -98,7 +98,8 @@ class Windows:
         )
 
     def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows found in the text, about where each starts, and its edits."""
+        """Windows found in the text, about where the middle of each lies, and
+        its edits."""
         grams = _grams(points)
         at = np.flatnonzero(self.sieve[grams & np.uint64(len(self.sieve) - 1)])
         first = np.searchsorted(self.grams, grams[at], "left")
@@ -115,14 +116,16 @@ class Windows:
         owner, band = keys // span, keys % span - 1
         bound = self.lengths[owner] + 1 - GRAM * (self.budgets[owner] + 1)
         owner, band = owner[shared >= bound], band[shared >= bound]
-        start = band * BAND - WINDOW
-        edits = self._edits(points, owner, start)
+        edits, ends = self._aligned(points, owner, band * BAND - WINDOW)
         fits = edits <= self.budgets[owner]
-        return owner[fits], np.maximum(start[fits], 0), edits[fits]
+        # Edits move either end of a match, but never its middle, past the end
+        # of the document it lies in.
+        return owner[fits], (ends - self.lengths[owner] // 2)[fits], edits[fits]
 
-    def _edits(self, points: np.ndarray, owner: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def _aligned(self, points: np.ndarray, owner: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits that turn each window into a stretch of text whose
-        path stays within the edit budget of the window's band."""
+        path stays within the edit budget of the window's band, and where that
+        stretch ends."""
         slack = int(self.budgets.max())
         width = BAND + 3 * slack
         padded = np.r_[np.zeros(2 * WINDOW, np.uint32), points, np.zeros(3 * WINDOW + width, np.uint32)]
@@ -130,13 +133,15 @@ class Windows:
         origin = (start - slack + 2 * WINDOW)[:, None] + columns
         cost = np.zeros((len(owner), width), dtype=np.int32)
         best = np.zeros(len(owner), dtype=np.int32)
+        last = np.zeros(len(owner), dtype=np.int64)
         for i in range(WINDOW):
             step = cost + (padded[origin + i] != self.texts[owner, i][:, None])
             step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(step - columns, axis=1) + columns
             ends = self.lengths[owner] == i + 1
             best[ends] = cost[ends].min(axis=1)
-        return best
+            last[ends] = start[ends] - slack + cost[ends].argmin(axis=1) + i + 1
+        return best, last
 
 
 def _pieces(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -212,8 +217,9 @@ def benchmark_passages(
             for batch in batches:
                 hits = []
                 for points, rows, places in _pieces(batch["text"]):
-                    owner, start, edits = held.search(points)
-                    part = np.searchsorted(places[:, 0], start + BAND, "right") - 1
+                    owner, middle, edits = held.search(points)
+                    part = np.searchsorted(places[:, 0], middle, "right") - 1
+                    start = middle - (held.lengths[owner] + 1) // 2
                     hits.append(
                         pd.DataFrame({
                             "row": rows[part],
