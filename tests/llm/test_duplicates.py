@@ -64,7 +64,7 @@ def test_each_group_of_similar_lines_keeps_its_first(spark):
     found = {tuple(r) for r in lines.repeated_lines(table, Scratch(spark)).collect()}
 
     def alike(a, b):
-        one, two = ({x[i : i + 8] for i in range(len(x) - 7)} for x in (a, b))
+        one, two = ({x[i : i + 4] for i in range(len(x) - 3)} for x in (a, b))
         return a == b or bool(one and two) and len(one & two) >= 0.8 * len(one | two)
 
     places = [(i, k, line) for i, t in docs for k, line in enumerate((t or "").split("\n")) if line.strip()]
@@ -74,6 +74,13 @@ def test_each_group_of_similar_lines_keeps_its_first(spark):
     assert lines.repeated_lines(spark.createDataFrame([], DOCS), Scratch(spark)).count() == 0
 
 
+def test_short_lines_that_differ_in_one_character_are_alike(spark):
+    texts = ["Copyright 2019 by the makers of this small page", "Copyright 2018 by the makers of this small page", "Quite another line of about the same length here"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = lines.repeated_lines(table, Scratch(spark)).collect()
+    assert [tuple(r) for r in found] == [(1, 0, 0, 0)]
+
+
 def _fewest_edits(window, text):
     costs = [0] * (len(text) + 1)
     for i, a in enumerate(window, 1):

@@ -25,10 +25,13 @@ from ..operators.components import connected_components
 from ..sources.scratch import Scratch
 from .buckets import PART_ROWS, bucket_links, shared_buckets
 
-SHINGLE_CHARS = 8
+#: A power of two. One changed character alters this many shingles, so short
+#: lines need short ones to resemble their near copies.
+SHINGLE_CHARS = 4
 SIMILARITY = 0.8
-BANDS = 10
-BAND_ROWS = 4
+#: Lines of the least similarity share a band 996 times in 1,000.
+BANDS = 14
+BAND_ROWS = 5
 #: Characters hashed at a time: little enough to stay in a core's cache.
 CHUNK_CHARS = 1 << 17
 SEED = 42
