@@ -5,8 +5,9 @@ queries on it; the tasks' best hits are merged. Document frequencies and
 lengths are counted over the whole table first, so a score does not depend on
 the task, and the merged result is the exact one.
 
-Most documents are never scored in full. As in WAND, every term has an upper
-bound, the most it adds to any document. Terms are added up from the largest
+Most documents are never scored in full. As in MaxScore, every term has an upper
+bound, the most it adds to any document, and whole posting lists are added term
+by term; none is skipped in part. Terms are added up from the largest
 bound down, in a few steps. Once the bounds of the terms left cannot reach the score
 of the k-th best hit, documents without any of the terms added are out. The
 others are held against the maxima of the terms left within their block of
