@@ -115,23 +115,37 @@ def test_every_speaker_gets_the_dialogue_from_their_side(spark):
     # Turns made up for the test.
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi<|im_end|>"), (1, 2, "bob", "Hello 😀"), (1, 3, "cid", None),
-        (1, 3, "cid", None), (1, None, "ann", "late"), (1, 70, "bob", "next part"), (2, 0, "system", "alone"), (None, 0, None, "x"),
+        (1, 3, "cid", None), (1, None, "ann", "late"), (1, 70, "bob", "much later"), (2, 0, "system", "alone"), (None, 0, None, "x"),
     ]
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     found = {(r["conv_id"], r["assistant"], r["part"]): r for r in chat.render_perspectives(table, Scratch(spark)).collect()}
-    assert set(found) == {(1, s, p) for s in ("ann", "bob", "cid") for p in (0, 1, None)} | {(None, "unknown", 0)}
+    assert set(found) == {(1, s, 0) for s in ("ann", "bob", "cid")} | {(None, "unknown", 0)}
     ann = found[1, "ann", 0]
     assert ann["text"] == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<||im_end|><|im_end|>\n"
         "<|im_start|>user name=bob\nHello 😀<|im_end|>\n<|im_start|>user name=cid\n<|im_end|>\n"
+        "<|im_start|>user name=bob\nmuch later<|im_end|>\n<|im_start|>assistant\nlate<|im_end|>\n"
     )
     said = {key: [r["text"][s["start"] : s["end"]] for s in r["trained"]] for key, r in found.items()}
-    assert said[1, "ann", 0] == ["Hi<||im_end|><|im_end|>"]
-    assert said[1, "bob", 0] == ["Hello 😀<|im_end|>"]
-    assert said[1, "ann", None] == ["late<|im_end|>"] and said[1, "cid", 1] == []
+    assert said[1, "ann", 0] == ["Hi<||im_end|><|im_end|>", "late<|im_end|>"]
+    assert said[1, "bob", 0] == ["Hello 😀<|im_end|>", "much later<|im_end|>"]
+    assert said[1, "cid", 0] == ["<|im_end|>"]
     assert chat.render_perspectives(table.limit(0), Scratch(spark)).count() == 0
 
 
+def test_parts_are_bounded_and_repeat_the_instructions(spark):
+    # Turns made up for the test: many share a number or have none.
+    turns = [(c, 0, "system", "Be kind.") for c in (None, 1)]
+    turns += [(c, t, "user", f"{i:03}") for c in (None, 1) for t, i in [*((1, i) for i in range(150)), *((None, i) for i in range(150, 300))]]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = chat.render_perspectives(table, Scratch(spark)).orderBy("conv_id", "part").collect()
+    assert [(r["conv_id"], r["part"]) for r in found] == [(c, p) for c in (None, 1) for p in range(5)]
+    assert all(r["text"].startswith("<|im_start|>system\nBe kind.<|im_end|>\n") for r in found)
+    assert all(len(r["trained"]) <= chat.PART_TURNS for r in found)
+    said = [r["text"][s["start"] : s["start"] + 3] for r in found for s in r["trained"]]
+    assert said == [f"{i:03}" for i in range(300)] * 2
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf_small):
     docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
     item = spark.read.parquet(os.path.join(sf_small, "benchmark.parquet")).first()["text"]
