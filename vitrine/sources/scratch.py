@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from .storage import shared_path
 
 
+#: Makes Spark delete a query's shuffle files as soon as the query ends. Those
+#: of a written table have served their purpose; left to themselves they fill
+#: the executors' disks until the Spark driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """A folder of working tables. ``drop`` removes it, at the latest when
     the Python process ends; as a context manager it drops on leaving."""
@@ -31,7 +37,12 @@ class Scratch:
         """Write ``df`` and return it as read back from its files."""
         path = f"{self._folder}/{self._tables}"
         self._tables += 1
-        df.write.parquet(path)
+        before = self._spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:
