@@ -43,18 +43,62 @@ def spanning_links(start: int, end: int, near: Callable[[int, np.ndarray], np.nd
     return links
 
 
-def shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+def crowded(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``members`` (``bucket``, ``node``) whose bucket has more
-    than one row, with the bucket's ``size``. Similar rows meet in many
-    buckets; of those that hold the same nodes, one is enough."""
-    sizes = scratch.table(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-    shared = scratch.table(members.join(sizes, "bucket"))
-    distinct = scratch.table(
-        shared.groupBy("bucket", "size").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"))
-        .groupBy("size", "nodes").agg(F.min("bucket").alias("bucket"))
-        .select("bucket")
+    than one row, with the bucket's ``size``."""
+    with Scratch(members.sparkSession) as work:
+        sizes = work.table(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+        return scratch.table(members.join(sizes, "bucket"))
+
+
+def without_repeats(shared: DataFrame, scratch: Scratch) -> DataFrame:
+    """``shared`` less the buckets that hold the same nodes as another one.
+    Similar rows meet in many buckets, of which one is enough."""
+    with Scratch(shared.sparkSession) as work:
+        distinct = work.table(
+            shared.groupBy("bucket", "size").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"))
+            .groupBy("size", "nodes").agg(F.min("bucket").alias("bucket"))
+            .select("bucket")
+        )
+        return scratch.table(shared.join(distinct, "bucket"))
+
+
+def tiles(shared: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The rows of ``shared`` once for each tile that holds them, in tasks of
+    whole tiles, one after the other. ``low`` and ``high`` are a tile's parts."""
+    return (
+        shared.withColumn("parts", F.ceil(F.col("size") / part_rows).cast("int"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+        .drop("size", "parts", "part", "other")
+        .repartition("bucket", "low", "high")
+        .sortWithinPartitions("bucket", "low", "high")
     )
-    return shared.join(distinct, "bucket")
+
+
+def whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """A task's rows in runs of whole tiles, with the end of each tile."""
+    rest: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        rest.append(batch)
+        first, end = rest[0].iloc[0], batch.iloc[-1]
+        if all(first[c] == end[c] for c in ("bucket", "low", "high")):
+            continue
+        rows = pd.concat(rest, ignore_index=True)
+        ends = _ends(rows)[:-1]
+        rest = [rows.iloc[ends[-1] :]]
+        yield rows.iloc[: ends[-1]], ends
+    if rest:
+        rows = pd.concat(rest, ignore_index=True)
+        yield rows, _ends(rows)
+
+
+def _ends(rows: pd.DataFrame) -> np.ndarray:
+    tile = rows[["bucket", "low", "high"]].to_numpy()
+    return np.r_[np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1, len(rows)]
 
 
 def bucket_links(
@@ -68,49 +112,13 @@ def bucket_links(
     ``prepare(values)`` returns the similarity test between rows of a batch,
     which holds whole tiles one after the other.
     """
-    parts = F.ceil(F.col("size") / part_rows).cast("int")
-    tiles = (
-        shared.withColumn("parts", parts)
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            "bucket",
-            F.least("part", "other").alias("low"),
-            F.greatest("part", "other").alias("high"),
-            "node",
-            "value",
-        )
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
-    )
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest: list[pd.DataFrame] = []
-
-        def closed(rows: pd.DataFrame, last: bool) -> tuple[pd.DataFrame, pd.DataFrame]:
-            tile = rows[["bucket", "low", "high"]].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (tile[1:] != tile[:-1]).any(axis=1)])
-            ends = np.r_[starts[1:], len(rows)]
-            if not last:
-                starts, ends = starts[:-1], ends[:-1]
+        for rows, ends in whole_tiles(batches):
             nodes, near, found = rows["node"].to_numpy(), prepare(rows["value"]), []
-            for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
                 if end - start > 1:
                     found += [(nodes[i], nodes[j]) for i, j in spanning_links(start, end, near)]
-            done = int(ends[-1]) if len(ends) else 0
-            return pd.DataFrame(found, columns=["a", "b"], dtype="int64"), rows.iloc[done:]
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            rest.append(batch)
-            first, end = rest[0].iloc[0], batch.iloc[-1]
-            if all(first[c] == end[c] for c in ("bucket", "low", "high")):
-                continue
-            out, open_rows = closed(pd.concat(rest, ignore_index=True), last=False)
-            rest = [open_rows]
-            yield out
-        if rest:
-            yield closed(pd.concat(rest, ignore_index=True), last=True)[0]
-
-    return tiles.mapInPandas(links, "a long, b long")
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return tiles(shared, part_rows).mapInPandas(links, "a long, b long")

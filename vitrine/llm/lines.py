@@ -1,10 +1,11 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
 Lines are compared by the Jaccard similarity of their character shingles.
-MinHash signatures cut into bands bring similar lines into common buckets;
-the real similarity is then computed from the lines' texts, and distributed
-union-find joins similar lines into components. Each component keeps its
-first line, in order of document id and position.
+MinHash signatures cut into bands bring similar lines into common buckets.
+Most lines met there are not similar after all, which their whole signatures
+show. For the others the real similarity is computed from their texts, and
+distributed union-find joins similar lines into components. Each component
+keeps its first line, in order of document id and position.
 
 Every distinct line is signed and compared once, however often it occurs.
 Lines are identified by their 64-bit XXH64 hash.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.scratch import Scratch
-from .buckets import PART_ROWS, bucket_links, shared_buckets
+from .buckets import PART_ROWS, bucket_links, crowded, tiles, whole_tiles, without_repeats
 
 #: A power of two. One changed character alters this many shingles, so short
 #: lines need short ones to resemble their near copies.
@@ -32,6 +33,10 @@ SIMILARITY = 0.8
 #: Lines of the least similarity share a band 996 times in 1,000.
 BANDS = 14
 BAND_ROWS = 5
+#: Equal values in the signatures of lines worth comparing. Lines of the least
+#: similarity have 56 of 70 on average and fewer than this about once in
+#: 50,000 times.
+LEAST_EQUAL = 42
 #: Characters hashed at a time: little enough to stay in a core's cache.
 CHUNK_CHARS = 1 << 17
 SEED = 42
@@ -57,8 +62,9 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return _mixed(rolled), starts, starts + lengths - SHINGLE_CHARS + 1
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row of ``BANDS`` bucket keys for each line."""
+def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each line ``BANDS`` bucket keys, and a byte of each of its MinHash
+    values."""
     hashes, starts, ends = shingle_hashes(lines)
     shingles = np.r_[(hashes >> np.uint64(32)).astype(np.uint32), np.uint32(0)]
     # Every other segment holds the hashes between two lines.
@@ -67,18 +73,20 @@ def band_keys(lines: list[str]) -> np.ndarray:
     factors = rng.integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = rng.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)
     keys = np.empty((len(lines), BANDS), dtype=np.uint64)
+    sketches = np.empty((len(lines), BANDS * BAND_ROWS), dtype=np.uint8)
     for band in range(BANDS):
         key = np.full(len(lines), band + 1, dtype=np.uint64)
         for k in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
             lowest = np.minimum.reduceat(shingles * factors[k] + shifts[k], bounds)[::2]
+            sketches[:, k] = _mixed(lowest.astype(np.uint64))
             key = _mixed(key * np.uint64(0xD6E8FEB86659FD93) + lowest)
         keys[:, band] = key
-    return keys.view(np.int64)
+    return keys.view(np.int64), sketches
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(node, keys)`` for each distinct line of a batch that is long enough
-    to resemble another one."""
+    """``(node, keys, sketch)`` for each distinct line of a batch that is long
+    enough to resemble another one."""
     for batch in batches:
         seen: set[int] = set()
         lines, nodes, size = [], [], 0
@@ -90,12 +98,40 @@ def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     lines.append(line)
                     size += len(line)
             if lines and (text is None or size >= CHUNK_CHARS):
+                keys, sketches = signatures(lines)
                 offsets = np.arange(len(lines) + 1, dtype=np.int32) * BANDS
-                keys = pa.ListArray.from_arrays(offsets, band_keys(lines).ravel())
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)), keys], ["node", "keys"])
+                columns = [
+                    pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)),
+                    pa.ListArray.from_arrays(offsets, keys.ravel()),
+                    pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "keys", "sketch"])
                 lines, nodes, size = [], [], 0
 
 
+def with_partner(sketches: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which rows resemble another one of their tile by their signatures;
+    ``ends`` are those of the tiles."""
+    end = np.repeat(ends, np.diff(ends, prepend=0))
+    found = np.zeros(len(sketches), dtype=bool)
+    rows, step = np.arange(len(sketches)), 1
+    while len(rows := rows[rows + step < end[rows]]):
+        open_rows = rows[~(found[rows] & found[rows + step])]
+        for at in range(0, len(open_rows), CHUNK_CHARS):
+            one = open_rows[at : at + CHUNK_CHARS]
+            alike = one[np.count_nonzero(sketches[one] == sketches[one + step], axis=1) >= LEAST_EQUAL]
+            found[alike] = found[alike + step] = True
+        step += 1
+    return found
+
+
+def _promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of each tile that resemble another one in it."""
+    for rows, ends in whole_tiles(batches):
+        sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8).reshape(len(rows), -1)
+        yield rows.loc[with_partner(sketches, ends), ["bucket", "low", "high", "node"]]
+
+
 def _similar(values: pd.Series) -> Callable[[int, np.ndarray], np.ndarray]:
     """The Jaccard test over the lines' shingles, by their 64-bit hashes."""
     lines = values.tolist()
@@ -130,6 +166,23 @@ def _similar(values: pd.Series) -> Callable[[int, np.ndarray], np.ndarray]:
     return near
 
 
+def _alike(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Buckets (``bucket``, ``size``, ``node``) of lines that are similar by
+    their signatures, of at most two parts each."""
+    with Scratch(texts.sparkSession) as work:
+        signed = work.table(
+            texts.mapInArrow(_signed_lines, "node long, keys array<long>, sketch binary")
+            .groupBy("node").agg(F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
+        )
+        shared = crowded(signed.select("node", F.explode("keys").alias("bucket")), work)
+        promising = work.table(
+            tiles(shared.join(signed.select("node", "sketch"), "node"))
+            .mapInPandas(_promising, "bucket long, low int, high int, node long")
+            .select(F.xxhash64("bucket", "low", "high").alias("bucket"), "node")
+        )
+        return without_repeats(crowded(promising, work), scratch)
+
+
 def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, line, kept_<id_col>, kept_line)`` for every line that goes,
     and the line kept in its stead. ``line`` counts from 0.
@@ -147,14 +200,10 @@ def repeated_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", te
         .select("id", "line", F.xxhash64("value").alias("node"), "value")
     )
     with Scratch(docs.sparkSession) as work:
-        signed = texts.select("text").mapInArrow(_signed_lines, "node long, keys array<long>")
-        members = work.table(
-            signed.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("bucket"))
-        )
-        shared = work.table(shared_buckets(members, work))
-        wanted = work.table(shared.select("node").distinct())
+        alike = _alike(texts.select("text"), work)
+        wanted = work.table(alike.select("node").distinct())
         values = work.table(lines.select("node", "value").join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-        joined = connected_components(bucket_links(shared.join(values, "node"), _similar), work)
+        joined = connected_components(bucket_links(alike.join(values, "node"), _similar, 2 * PART_ROWS), work)
         places = lines.groupBy("node").agg(
             F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("times")
         )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..sources.scratch import Scratch
-from .buckets import bucket_links, shared_buckets
+from .buckets import bucket_links, crowded, without_repeats
 
 BITS = 64
 AGREEING = 3
@@ -93,7 +93,7 @@ def near_duplicate_documents(
             bits = values.to_numpy().view(np.uint64)
             return lambda i, others: np.bitwise_count(bits[others] ^ bits[i]) <= max_distance
 
-        shared = shared_buckets(members, work).withColumn("value", F.col("node"))
+        shared = without_repeats(crowded(members, work), work).withColumn("value", F.col("node"))
         joined = connected_components(bucket_links(shared, near), work)
         smallest = work.table(
             joined.join(classes, "node").groupBy("component").agg(F.min("first").alias("component_id"))
