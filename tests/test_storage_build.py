@@ -11,11 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.operators.quality import SessionConsistencyError
-from vitrine.plans import build, pipeline
+from vitrine.plans import build, jobs, pipeline
 from vitrine.plans.pipeline import ShopData
-from vitrine.sources import MART_NAMES, MissingColumnError, RawTables
+from vitrine.plans.stored import newest_version, replace_table
+from vitrine.sources import MART_NAMES, RAW_SCHEMAS, MissingColumnError, RawTables
 from vitrine.sources.storage import SchemaMismatchError, conform, read_or_empty, write_partitioned
 
 D = dt.date
@@ -157,9 +159,16 @@ def test_refresh_widens_the_event_window_for_a_session_crossing_it(spark, sf_sma
     assert len(sessions) == 1 and sessions[0]["n_events"] == 5 * 72
 
 
-def test_mart_build_follows_changed_sources_and_repeats_a_failed_check(spark, sf_small, work_dir):
-    source, out = os.path.join(work_dir, "source"), os.path.join(work_dir, "marts")
-    shutil.copytree(sf_small, source, copy_function=os.symlink)
+def _linked_tables(source_dir, target):
+    """A new folder with links to the tables of ``source_dir``."""
+    os.makedirs(target)
+    for name in os.listdir(source_dir):
+        os.symlink(os.path.join(source_dir, name), os.path.join(target, name))
+    return target
+
+
+def test_mart_build_follows_changed_sources_and_repairs_damaged_marts(spark, sf_small, work_dir):
+    source, out = _linked_tables(sf_small, os.path.join(work_dir, "source")), os.path.join(work_dir, "marts")
     first, last = D(2024, 3, 1), D(2024, 3, 3)
     build.build_daily_marts(spark, source, out, first, last).collect()
     before = build.read_mart(spark, out, "ad_spend").agg(F.sum("investimento")).first()[0]
@@ -171,13 +180,57 @@ def test_mart_build_follows_changed_sources_and_repeats_a_failed_check(spark, sf
     after = build.read_mart(spark, out, "ad_spend").agg(F.sum("investimento")).first()[0]
     assert after == pytest.approx(10 * before)
 
-    # A funnel made inconsistent for the test: every run must notice.
+    # Another time zone moves sessions to other days.
+    sessions = build.read_mart(spark, out, "funnel").agg(F.sum("sessoes")).first()[0]
+    build.build_daily_marts(spark, source, out, first, last, tz="Asia/Tokyo").collect()
+    assert build.read_mart(spark, out, "funnel").agg(F.sum("sessoes")).first()[0] != sessions
+    build.build_daily_marts(spark, source, out, first, last, resume=False).collect()
+
+    # A funnel made inconsistent for the test: the next run notices, and the
+    # one after it mends the mart.
     funnel = build.read_mart(spark, out, "funnel").checkpoint()
     broken = funnel.withColumn("sessoes", F.col("sessoes") + 1)
     build.write_partitioned(broken, build.mart_path(out, "funnel"), "data")
-    for _ in range(2):
-        with pytest.raises(SessionConsistencyError):
-            build.build_daily_marts(spark, source, out, first, last)
+    with pytest.raises(SessionConsistencyError):
+        build.build_daily_marts(spark, source, out, first, last)
+    build.build_daily_marts(spark, source, out, first, last).collect()
+    assert build.read_mart(spark, out, "funnel").agg(F.sum("sessoes")).first()[0] == sessions
+
+
+def test_results_of_stored_jobs_outlive_the_next_run(spark, sf_small):
+    for job in (jobs.dedup_ad_spend, jobs.upsert_current_orders, jobs.management_report_json, jobs.ingest_store_events):
+        before = job(spark, sf_small)
+        rows = _rows(before)
+        assert _rows(job(spark, sf_small)) == rows == _rows(before), job.__name__
+
+
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, work_dir):
+    path, schema = os.path.join(work_dir, "t"), StructType([StructField("v", LongType())])
+    replace_table(spark.range(3).toDF("v"), path, schema)
+    complete = newest_version(spark, path)
+    fails = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("v"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(fails, path, schema)
+    assert newest_version(spark, path) == complete
+    assert spark.read.parquet(complete).count() == 3
+
+
+def test_rejected_events_are_stored_with_their_reason(spark, work_dir):
+    at, page = dt.datetime(2024, 3, 1, 12), "page_view"
+    # Events made up for the test: two good ones, one of them delivered twice.
+    rows = [(1, at, "a", page), (1, at, "a", page), (2, at, " ", " Page_View"), (3, None, "a", page), (4, at, "", page), (5, at, "a", "x")]
+    names = ["event_id", "event_ts", "visitor_id", "event_type"]
+    events = spark.createDataFrame(rows, "event_id long, event_ts timestamp, visitor_id string, event_type string")
+    for field in RAW_SCHEMAS["store_events"]:
+        if field.name not in names:
+            events = events.withColumn(field.name, F.lit(at if field.name == "received_ts" else None).cast(field.dataType))
+    events.write.parquet(os.path.join(work_dir, "store_events.parquet"))
+    assert sorted(r["event_id"] for r in jobs.ingest_store_events(spark, work_dir).collect()) == [1, 2]
+    rejected = jobs.stored_events(spark, work_dir, accepted=False).select("event_id", "reject_reason", "received_date").collect()
+    day = D(2024, 3, 1)
+    assert sorted(map(tuple, rejected)) == [
+        (3, "null_event_ts", day), (4, "missing_visitor_id", day), (5, "unknown_event_type", day)
+    ]
 
 
 def test_refresh_refuses_a_time_without_a_zone(spark, sf_small, work_dir):

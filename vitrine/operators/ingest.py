@@ -80,7 +80,7 @@ def _rejection_reason(events: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("event_ts").isNull(), F.lit("null_event_ts"))
         .when(
-            F.col("visitor_id").isNull() | (F.trim("visitor_id") == F.lit("")),
+            F.col("visitor_id").isNull() | (F.col("visitor_id") == F.lit("")),
             F.lit("missing_visitor_id"),
         )
         .when(
@@ -112,11 +112,12 @@ def quarantined_store_events(raw_events: DataFrame, tz: str = DEFAULT_TZ) -> Dat
     """Rejected events, once per event_id, with ``reject_reason`` and the day
     they were received (``received_date``, used to partition the quarantine)."""
     checked = checked_store_events(raw_events, tz)
-    return (
-        checked.where(F.col("reject_reason").isNotNull())
-        .dropDuplicates(["event_id"])
-        .withColumn("received_date", local_date(F.col("received_ts"), tz))
-    )
+    return with_received_date(checked.where(F.col("reject_reason").isNotNull()).dropDuplicates(["event_id"]), tz)
+
+
+def with_received_date(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """``events`` with the local day on which each was received."""
+    return events.withColumn("received_date", local_date(F.col("received_ts"), tz))
 
 
 def clean_order_lines(order_lines: DataFrame, product_catalog: DataFrame) -> DataFrame:

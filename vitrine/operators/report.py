@@ -282,12 +282,6 @@ def report_json(report: DataFrame) -> DataFrame:
     )
 
 
-def write_report_document(report_json_df: DataFrame, out_dir: str) -> None:
-    """Write the JSON document as text into the folder ``out_dir``,
-    replacing an earlier version of it."""
-    report_json_df.coalesce(1).write.mode("overwrite").text(out_dir)
-
-
 def flatten_report(report: DataFrame) -> DataFrame:
     """The report row as ``(section, position, field, text_value,
     number_value)`` rows: one per field of every struct and array element,

@@ -3,10 +3,11 @@
 ``build_daily_marts`` computes the eight marts over full history, restricts
 them to a range of local days and writes each, partitioned by ``data``,
 replacing the range's partitions (also days that became empty). A progress
-table records each finished mart with the state of the source files, so a
-rerun after a stop redoes only the unfinished marts, and a rerun after new
-data has arrived redoes them all. The check that channel sessions add up to
-funnel sessions runs every time, over what is stored.
+table records each finished mart with the state of the source files and the
+time zone, so a rerun after a stop redoes only the unfinished marts, and a rerun
+after new data has arrived redoes them all. The check that channel sessions add
+up to funnel sessions runs every time, over what is stored. When it fails, the
+next run builds both marts again.
 
 ``incremental_refresh`` keeps stored marts current: it recomputes only days
 that are missing or whose freshness expired, reading only the events of a
@@ -19,7 +20,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +31,10 @@ from pyspark.sql import functions as F
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
 from vitrine.functions.time import instant
+from vitrine.operators import ingest
 from vitrine.operators.attribution import LOOKBACK_DAYS
 from vitrine.operators.period import TTL_CLOSED_SECONDS, TTL_OPEN_SECONDS, Period
-from vitrine.operators.quality import assert_sessions_consistent, session_consistency
+from vitrine.operators.quality import SessionConsistencyError, assert_sessions_consistent, session_consistency
 from vitrine.plans.pipeline import ShopData, period_data
 from vitrine.plans.stored import source_key
 from vitrine.sources import MART_NAMES, MART_SCHEMAS, RAW_TABLES, conform, shared_path, write_partitioned
@@ -52,19 +56,19 @@ def read_mart(spark: SparkSession, out_dir: str, mart: str) -> DataFrame:
 
 
 def data_day_range(data: ShopData) -> tuple[_dt.date, _dt.date] | None:
-    """First and last local day present in any mart (one small action over
-    the days of sessions, valid orders and cost loads)."""
+    """First and last local day with a clean event, a valid order or a cost
+    load, from a narrow scan of each table."""
     raw = data.raw
-    days = (
-        data.sessions.select(F.col("local_date").alias("data"))
-        .unionByName(data.valid_orders.select(F.col("local_date").alias("data")))
-        .unionByName(raw.ad_spend_loads.select(F.col("spend_date").alias("data")))
-        .unionByName(raw.message_cost_loads.select(F.col("cost_date").alias("data")))
-    )
-    row = days.agg(F.min("data").alias("lo"), F.max("data").alias("hi")).collect()[0]
-    if row["lo"] is None:
-        return None
-    return row["lo"], row["hi"]
+    events = ingest.checked_store_events(raw.store_events, data.tz).where(F.col("reject_reason").isNull())
+    days = [
+        (events, "local_date"),
+        (data.valid_orders, "local_date"),
+        (raw.ad_spend_loads, "spend_date"),
+        (raw.message_cost_loads, "cost_date"),
+    ]
+    bounds = [rows.agg(F.min(day).alias("lo"), F.max(day).alias("hi")) for rows, day in days]
+    row = reduce(DataFrame.unionByName, bounds).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
 
 
 def _days(first: _dt.date, last: _dt.date) -> list[_dt.date]:
@@ -85,26 +89,26 @@ def source_state(spark: SparkSession, source_dir: str) -> str:
     return f"{row['files']}:{row['hash']}"
 
 
-_PROGRESS_SCHEMA = "first date, last date, source string, mart string"
+_RECORD = "first date, last date, source string, recorded_us long, done boolean"
 
 
 def _done_marts(spark: SparkSession, out_dir: str, first: _dt.date, last: _dt.date, source: str) -> set[str]:
-    progress = read_or_empty(spark, posixpath.join(out_dir, PROGRESS_TABLE), _PROGRESS_SCHEMA)
-    rows = progress.where(
-        (F.col("first") == F.lit(first)) & (F.col("last") == F.lit(last)) & (F.col("source") == source)
-    ).select("mart").collect()
-    return {r[0] for r in rows}
+    """The marts whose latest record of this range and source is a finished one."""
+    progress = read_or_empty(spark, posixpath.join(out_dir, PROGRESS_TABLE), f"{_RECORD}, mart string")
+    latest = (
+        progress.where((F.col("first") == F.lit(first)) & (F.col("last") == F.lit(last)) & (F.col("source") == source))
+        .groupBy("mart").agg(F.max_by("done", "recorded_us").alias("done"))
+    )
+    return {r["mart"] for r in latest.collect() if r["done"]}
 
 
-def _record_done(
-    spark: SparkSession, out_dir: str, mart: str, first: _dt.date, last: _dt.date, source: str
-) -> None:
+def _record(spark: SparkSession, out_dir: str, mart: str, first: _dt.date, last: _dt.date, source: str,
+            done: bool = True) -> None:
     # One folder per mart (read back as the partition column ``mart``): marts
     # finish concurrently, and appends of several jobs to one folder would
     # share its temporary commit folder.
-    spark.createDataFrame(
-        [(first, last, source)], "first date, last date, source string"
-    ).write.mode("append").parquet(posixpath.join(out_dir, PROGRESS_TABLE, f"mart={mart}"))
+    spark.createDataFrame([(first, last, source, time.time_ns() // 1000, done)], _RECORD).write.mode("append").parquet(
+        posixpath.join(out_dir, PROGRESS_TABLE, f"mart={mart}"))
 
 
 def write_mart(df: DataFrame, out_dir: str, mart: str, days: list[_dt.date]) -> dict[_dt.date, int]:
@@ -132,7 +136,7 @@ def build_daily_marts(
     """Build all eight marts for ``first``..``last`` (default: every day with
     data) into ``out_dir`` and return ``(mart, data, n_rows)`` for what is
     stored in the range."""
-    source = source_state(spark, source_dir)
+    source = f"{source_state(spark, source_dir)}:{tz}"
     data = ShopData(spark, source_dir, tz)
     if first is None or last is None:
         data.materialize()
@@ -152,7 +156,7 @@ def build_daily_marts(
 
     def write_one(mart: str) -> dict[_dt.date, int]:
         counts = write_mart(builders[mart], out_dir, mart, days)
-        _record_done(spark, out_dir, mart, first, last, source)
+        _record(spark, out_dir, mart, first, last, source)
         return counts
 
     # The marts are independent jobs over the checkpointed inputs; running
@@ -164,8 +168,14 @@ def build_daily_marts(
         read_mart(spark, out_dir, "funnel").where(F.col("data").isin(days)),
         read_mart(spark, out_dir, "channels").where(F.col("data").isin(days)),
     )
-    assert_sessions_consistent(check)
-    data.release()
+    try:
+        assert_sessions_consistent(check)
+    except SessionConsistencyError:
+        for mart in ("funnel", "channels"):
+            _record(spark, out_dir, mart, first, last, source, done=False)
+        raise
+    finally:
+        data.release()
     return _summary(spark, out_dir, days, written)
 
 
@@ -230,16 +240,13 @@ def incremental_refresh(
     as_of: _dt.datetime,
     force: bool = False,
     tz: str = DEFAULT_TZ,
-    data: ShopData | None = None,
 ) -> DataFrame:
     """Recompute the marts' days in ``first``..``last`` that are missing from
     the freshness table or expired at ``as_of`` (all of them with
     ``force``), and record their new expiry. Returns one row per day of the
     range: ``data, refreshed, closed, expires_at``. ``as_of`` must carry a
-    time zone. ``data`` may pass shop
-    data already exact on every day of the range (for example materialized
-    over full history); otherwise the stale days' inputs are read from a
-    window of events around them."""
+    time zone. The stale days' inputs are read from a window of events around
+    them; without stale days nothing is computed."""
     if first > last:
         raise ValueError(f"first day {first} is after last day {last}")
     days = _days(first, last)
@@ -260,12 +267,12 @@ def incremental_refresh(
     status = spark.createDataFrame(status.collect(), status.schema)
     stale = sorted(r["data"] for r in status.where("refreshed").select("data").collect())
     if stale:
-        if data is None:
-            data = period_data(spark, source_dir, Period(stale[0], stale[-1]), tz, ShopData.SHARED, LOOKBACK_DAYS)
+        data = period_data(spark, source_dir, Period(stale[0], stale[-1]), tz, ShopData.SHARED, LOOKBACK_DAYS)
         with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
             futures = [pool.submit(write_mart, df, out_dir, mart, stale) for mart, df in data.marts().items()]
             for future in futures:
                 future.result()
+        data.release()
     today = local_date(as_of_col, tz)
     closed = F.col("data") < today
     ttl = F.when(closed, F.lit(TTL_CLOSED_SECONDS)).otherwise(F.lit(TTL_OPEN_SECONDS))
@@ -291,12 +298,10 @@ def incremental_mart_refresh_summary(spark: SparkSession, source_dir: str) -> Da
     """Refresh the shared-folder marts of ``source_dir`` over every day with
     data, as of the latest arrival in the sources."""
     out_dir = shared_path(spark, "refresh", source_key(source_dir))
-    # Every day with data is refreshed, so the full-history intermediates
-    # that find the range also serve the refresh.
-    data = ShopData(spark, source_dir).materialize()
+    data = ShopData(spark, source_dir)
     found = data_day_range(data)
     if found is None:
         return spark.createDataFrame(
             [], "data date, refreshed boolean, closed boolean, computed_at timestamp, expires_at timestamp"
         )
-    return incremental_refresh(spark, source_dir, out_dir, found[0], found[1], _latest_arrival(data), data=data)
+    return incremental_refresh(spark, source_dir, out_dir, found[0], found[1], _latest_arrival(data))

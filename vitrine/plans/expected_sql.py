@@ -38,7 +38,7 @@ clean_events AS (
     utm_campaign, referrer, page_url, device_type, user_agent
   FROM store_events
   WHERE event_ts IS NOT NULL
-    AND visitor_id IS NOT NULL AND trim(visitor_id) <> ''
+    AND visitor_id IS NOT NULL AND visitor_id <> ''
     AND lower(trim(event_type)) IN ('page_view', 'product_view', 'add_to_cart',
                                     'checkout_started', 'checkout_completed', 'search')
   ORDER BY event_id

@@ -22,7 +22,7 @@ from vitrine.operators import cost as cost_ops
 from vitrine.operators import customers, identity, ingest, kpis, many_reports, products, quality, report, traffic
 from vitrine.operators.period import Period, classify_periods as classify
 from vitrine.plans.pipeline import ShopData, period_data, touch_data
-from vitrine.plans.stored import replace_table, table_dir
+from vitrine.plans.stored import newest_version, replace_table, table_dir, write_version
 from vitrine.sources import MART_SCHEMAS, RAW_TABLES
 from vitrine.sources.schemas import (
     CLEAN_EVENTS_SCHEMA,
@@ -31,7 +31,8 @@ from vitrine.sources.schemas import (
     QUARANTINE_SCHEMA,
     SESSIONS_SCHEMA,
 )
-from vitrine.streaming.merge import merge_latest, stored_table
+from vitrine.sources.storage import read_or_empty
+from vitrine.streaming.merge import latest_rows
 
 
 def _data(spark: SparkSession, source_dir: str) -> ShopData:
@@ -62,13 +63,25 @@ def _stored_mart(spark: SparkSession, source_dir: str, mart: str, rows: DataFram
 
 def ingest_store_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean storefront events (validated, normalised, one row per event),
-    stored by local day; rejected events are stored apart with the reason, by
-    the day they were received."""
-    d = _data(spark, source_dir)
-    replace_table(d.quarantined_events, table_dir(spark, source_dir, "quarantined_events"), QUARANTINE_SCHEMA,
-                  "received_date")
-    return replace_table(d.clean_events, table_dir(spark, source_dir, "clean_events"), CLEAN_EVENTS_SCHEMA,
-                         "local_date")
+    stored by local day; rejected events are stored apart with the reason."""
+    checked = ingest.checked_store_events(_data(spark, source_dir).raw.store_events).dropDuplicates(["event_id"])
+    rows = ingest.with_received_date(checked).withColumn("accepted", F.col("reject_reason").isNull())
+    # One write for both tables, so events are read and checked once.
+    write_version(
+        table_dir(spark, source_dir, "checked_events"),
+        rows.hint("rebalance", "accepted", "local_date").write.partitionBy("accepted", "local_date").parquet,
+    )
+    return stored_events(spark, source_dir, accepted=True)
+
+
+def stored_events(spark: SparkSession, source_dir: str, accepted: bool) -> DataFrame:
+    """The events that ``ingest_store_events`` stored last: the clean ones, or
+    those it rejected."""
+    version = newest_version(spark, table_dir(spark, source_dir, "checked_events"))
+    if version is None:
+        raise FileNotFoundError(f"no events of {source_dir} have been ingested")
+    schema = CLEAN_EVENTS_SCHEMA if accepted else QUARANTINE_SCHEMA
+    return read_or_empty(spark, f"{version}/accepted={str(accepted).lower()}", schema).select(*schema.fieldNames())
 
 
 def ingest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,9 +94,12 @@ def upsert_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the order versions into the stored current orders, by order: a
     later version replaces an earlier one."""
     path = table_dir(spark, source_dir, "current_orders")
-    merge_latest(_data(spark, source_dir).current_orders, path, CURRENT_ORDERS_SCHEMA, ["order_id"],
-                 ["version_ts"], "local_date", large=True)
-    return stored_table(spark, path, CURRENT_ORDERS_SCHEMA, "local_date").select(*CURRENT_ORDERS_SCHEMA.fieldNames())
+    rows = _data(spark, source_dir).current_orders.select(*CURRENT_ORDERS_SCHEMA.fieldNames())
+    before = newest_version(spark, path)
+    if before is not None:
+        stored = spark.read.schema(CURRENT_ORDERS_SCHEMA).parquet(before).select(*rows.columns)
+        rows = latest_rows(stored.unionByName(rows), ["order_id"], ["version_ts"])
+    return replace_table(rows, path, CURRENT_ORDERS_SCHEMA, "local_date", large=True)
 
 
 def valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +115,7 @@ def customer_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def sessionize_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions of clean events split by 30 minutes of inactivity."""
     return replace_table(_data(spark, source_dir).sessions, table_dir(spark, source_dir, "sessions"),
-                         SESSIONS_SCHEMA, "local_date")
+                         SESSIONS_SCHEMA, "local_date", large=True)
 
 
 def dedup_ad_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,9 +346,9 @@ def management_report_flat(spark, source_dir, start=DEFAULT_START, end=DEFAULT_E
 
 def management_report_json(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """The report as one JSON document, written to the shared folder."""
-    path = f"{table_dir(spark, source_dir, 'reports')}/{start}_{end}"
-    report.write_report_document(report.report_json(management_report(spark, source_dir, start, end)), path)
-    return spark.read.text(path).select(F.col("value").alias("report_json"))
+    document = report.report_json(management_report(spark, source_dir, start, end)).coalesce(1)
+    version = write_version(f"{table_dir(spark, source_dir, 'reports')}/{start}_{end}", document.write.text)
+    return spark.read.text(version).select(F.col("value").alias("report_json"))
 
 
 # ---- traffic and customers ------------------------------------------------

@@ -129,6 +129,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder at ``path``; none if it is missing."""
+    found, files = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(found)] if files.exists(found) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made."""
+    found, files = _hadoop_path(spark, path)
+    files.delete(found, True)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing is stored there yet."""
     if not path_exists(spark, path):
@@ -139,11 +151,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 def stored_days(spark: SparkSession, path: str, partition_col: str = "data") -> set[_dt.date]:
     """Days with a partition folder in the table at ``path``. Only folders are
     listed, not their files."""
-    found, files = _hadoop_path(spark, path)
-    if not files.exists(found):
-        return set()
     marker = f"{partition_col}="
-    names = [entry.getPath().getName() for entry in files.listStatus(found)]
+    names = folder_names(spark, path)
     return {_dt.date.fromisoformat(name[len(marker):]) for name in names
             if name.startswith(marker) and not name.endswith("__HIVE_DEFAULT_PARTITION__")}
 

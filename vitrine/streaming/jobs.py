@@ -327,7 +327,9 @@ def session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
                            since: _dt.datetime = DEFAULT_SINCE, tz: str = DEFAULT_TZ) -> DataFrame:
     """Run the session stream over the events received up to ``since``, then
-    over all later ones, and return the sessions the last run changed.
+    over all others, and return the sessions the last run changed. Events
+    stored by the first run are met again and left out, so one that was
+    received earlier but delivered later is not lost.
 
     A run's changes are written before the stored sessions are replaced, in a
     folder named after the run's last micro-batch. A refresh repeated after a
@@ -362,7 +364,7 @@ def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
     unfinished = run_folder()
     if unfinished is not None and path_exists(spark, f"{unfinished}/_SUCCESS"):
         refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
-    take(events.where(~first), "later_events", LATER_RUNS_EPOCH)
+    take(events, "later_events", LATER_RUNS_EPOCH)
     refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
 
     runs = read_or_empty(spark, changes, StructType(SESSION_CHANGES_SCHEMA.fields + columns(run=LONG).fields))

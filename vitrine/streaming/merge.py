@@ -96,6 +96,17 @@ def append_new_keys(
     return tagged.where(accepted).select(*cols)
 
 
+def latest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Per ``key`` the row with the greatest ``order`` columns."""
+    rest = [c for c in rows.columns if c not in key]
+    return (
+        rows.groupBy(*key)
+        .agg(F.max(F.struct(*order, *[c for c in rest if c not in order])).alias("_w"))
+        .select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest])
+        .select(*rows.columns)
+    )
+
+
 def merge_latest(
     batch_latest: DataFrame,
     path: str,
@@ -115,15 +126,7 @@ def merge_latest(
         return days
     cols = [f.name for f in schema.fields]
     stored = stored_partitions(spark, path, schema, partition_col, days)
-    rest = [c for c in cols if c not in key]
-    merged = (
-        stored.select(*cols)
-        .unionByName(batch_latest.select(*cols))
-        .groupBy(*key)
-        .agg(F.max(F.struct(*order, *[c for c in rest if c not in order])).alias("_w"))
-        .select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest])
-        .select(*cols)
-    )
+    merged = latest_rows(stored.select(*cols).unionByName(batch_latest.select(*cols)), key, order)
     replace_partitions(merged, path, partition_col, days, large)
     return days
 
