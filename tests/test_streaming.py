@@ -242,6 +242,18 @@ def test_session_changes_lead_from_the_first_run_to_all_sessions(spark, sf_small
     assert Counter(again) == Counter(found)
 
 
+def test_an_event_delivered_long_after_it_was_received_is_not_lost(spark, sf_small, work_dir):
+    source, later = _staged_source(sf_small, work_dir, "store_events", None, n_files=2)
+    # In stored order, the second file also has events received before this.
+    since = dt.datetime(2024, 3, 10, 12, tzinfo=dt.timezone.utc)
+    sj.stream_session_changes(spark, source, os.path.join(work_dir, "stream"), since)
+    _release(later)
+    sj.stream_session_changes(spark, source, os.path.join(work_dir, "stream"), since)
+    path = sj.StreamTables(os.path.join(work_dir, "stream")).table("sessions_out")
+    expected = ShopData(spark, source).sessions
+    assert _rows(spark.read.parquet(path), expected.columns) == _rows(expected, expected.columns)
+
+
 def test_stop_between_deleting_and_moving_a_partition_loses_nothing(spark, work_dir, monkeypatch):
     path = os.path.join(work_dir, "table")
     schema = columns(k=LONG, v=LONG, data=DATE)

@@ -1,9 +1,9 @@
 """The management report of many periods at once, as flat rows.
 
 Periods asked for more than once are reported once and handed to each request
-at the end. Every period is spread over its days (at most 401) and joined with
-the daily marts on the day, so all sections of all periods come from one pass
-over the marts.
+at the end. Sections with a row per day join the periods' days with the daily
+marts. All other sections add up blocks of days (see ``blocks``), so a long
+period costs hardly more than a short one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType
 from vitrine import DEFAULT_TZ
 from vitrine.functions import sum_or_zero
 from vitrine.operators import cost, report
+from vitrine.operators.blocks import block_sums, period_blocks
 from vitrine.operators.kpis import KPI_COLUMNS, multi_period_kpis
 from vitrine.operators.period import EveryDay
 
@@ -63,6 +64,13 @@ def report_rows(requests: DataFrame, marts: dict[str, DataFrame], tz: str = DEFA
     text_value, number_value``. A section without rows gives none."""
     periods = requests.select(*PERIOD).distinct()
     days = periods.select(*PERIOD, F.explode(F.sequence(*PERIOD)).alias("data"))
+    blocks = period_blocks(periods)
+
+    def totals_of(rows: DataFrame, *keys: str) -> DataFrame:
+        """``rows`` summed by block and keys, for each period's blocks."""
+        measures = [c for c in rows.columns if c not in ("data", *keys)]
+        summed = block_sums(rows, keys, *[F.sum(c).alias(c) for c in measures])
+        return blocks.join(summed, ["level", "block"]).drop("level", "block")
     every_day = EveryDay()
 
     spend = cost.cost_daily_by_channel(
@@ -72,9 +80,7 @@ def report_rows(requests: DataFrame, marts: dict[str, DataFrame], tz: str = DEFA
         *PERIOD, "data", F.coalesce("c", F.lit(0.0)).alias("custo_total")
     )
     spend_days = days.join(spend, "data")
-    per_hour = days.join(marts["hourly_orders"], "data").groupBy(*PERIOD, "hora").agg(
-        F.sum("pedidos_validos").alias("n")
-    )
+    per_hour = totals_of(marts["hourly_orders"], "hora").groupBy(*PERIOD, "hora").agg(F.sum("pedidos_validos").alias("n"))
     hours = (
         periods.select(*PERIOD, F.explode(F.expr("sequence(0L, 23L)")).alias("hora"))
         .join(per_hour, [*PERIOD, "hora"], "left")
@@ -82,15 +88,17 @@ def report_rows(requests: DataFrame, marts: dict[str, DataFrame], tz: str = DEFA
                 F.coalesce("n", F.lit(0)).alias("pedidos"))
     )
     credited = (
-        days.join(report.marketing_only(marts["attribution"]), "data")
+        totals_of(report.marketing_only(marts["attribution"]), "canal", "tipo")
         .groupBy(*PERIOD, "canal", "tipo")
         .agg(F.sum("pedidos").alias("pedidos"), F.sum("vendas").alias("vendas"))
     )
     totals = periods.join(credited, [*PERIOD], "left").groupBy(*PERIOD).agg(
         sum_or_zero(F.col("pedidos"), "bigint").alias("orders"), sum_or_zero(F.col("vendas")).alias("revenue")
     )
-    items = days.join(marts["item_sales"], "data").groupBy(*PERIOD, "sku").agg(
-        F.min("item_name").alias("item_name"), F.sum("units").alias("units")
+    names_and_units = F.min("item_name").alias("item_name"), F.sum("units").alias("units")
+    items = (
+        blocks.join(block_sums(marts["item_sales"], ("sku",), *names_and_units), ["level", "block"])
+        .groupBy(*PERIOD, "sku").agg(*names_and_units)
     )
     header = periods.select(*PERIOD, F.col("start_date").alias("start"), F.lit(tz).alias("timezone"))
     kpis = multi_period_kpis(periods.select(F.lit(0).alias("request_id"), *PERIOD), marts)
@@ -104,10 +112,10 @@ def report_rows(requests: DataFrame, marts: dict[str, DataFrame], tz: str = DEFA
         section_rows("marketing_cost_daily_by_channel", spend_days, ("data", "canal", "custo"),
                      [_up("data"), _up("canal"), _amount("custo").asc_nulls_first()]),
         section_rows("marketing_cost_by_channel",
-                     spend_days.groupBy(*PERIOD, "canal").agg(F.sum("custo").alias("custo")), ("canal", "custo"),
+                     totals_of(spend, "canal").groupBy(*PERIOD, "canal").agg(F.sum("custo").alias("custo")), ("canal", "custo"),
                      [_amount("custo").desc_nulls_last(), _up("canal")]),
         section_rows("channels",
-                     report.channel_measures(days.join(marts["channels"], "data").groupBy(*PERIOD, "canal", "tipo")),
+                     report.channel_measures(totals_of(marts["channels"], "canal", "tipo").groupBy(*PERIOD, "canal", "tipo")),
                      report.CHANNEL_COLUMNS, [_amount("vendas").desc_nulls_last(), _up("canal"), _up("tipo")]),
         section_rows("orders_valid_by_hour", hours, ("hour", "pedidos"), [_up("hour")]),
         section_rows("marketing_attribution_totals", totals, ("orders", "revenue"), [_up("start_date")]),

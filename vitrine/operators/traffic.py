@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import safe_ratio
+from vitrine.operators.blocks import block_sums, period_blocks
 from vitrine.operators.period import Period
 
 NO_REFERRER_HOST = "(none)"
@@ -76,3 +77,28 @@ def approx_daily_visitors(human_sessions: DataFrame, lg_buckets: int = VISITOR_S
     return human_sessions.groupBy(F.col("local_date").alias("data")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(lg_buckets))).cast("bigint").alias("visitantes_approx")
     )
+
+
+def visitor_summaries(human_sessions: DataFrame, lg_buckets: int = VISITOR_SKETCH_LG_BUCKETS) -> DataFrame:
+    """Per start day of human sessions a sketch of who came, ``visitors``. It
+    takes some kilobytes however many came, and sketches of several days can be
+    joined without counting anyone twice."""
+    return human_sessions.groupBy(F.col("local_date").alias("data")).agg(
+        F.hll_sketch_agg("visitor_id", F.lit(lg_buckets)).alias("visitors")
+    )
+
+
+def period_visitors(requests: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Estimated distinct visitors of each of ``requests(request_id,
+    start_date, end_date)`` from the summaries of its days. Periods asked for
+    more than once are counted once."""
+    periods = requests.select("start_date", "end_date").distinct()
+    joined = F.hll_union_agg("visitors").alias("visitors")
+    counted = (
+        period_blocks(periods).join(block_sums(summaries, (), joined), ["level", "block"])
+        .groupBy("start_date", "end_date").agg(joined)
+        .select("start_date", "end_date", F.hll_sketch_estimate("visitors").alias("n"))
+    )
+    return requests.join(counted, ["start_date", "end_date"], "left").select(
+        "request_id", "start_date", "end_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("visitantes_approx")
+    )

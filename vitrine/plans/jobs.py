@@ -30,6 +30,7 @@ from vitrine.sources.schemas import (
     CURRENT_ORDERS_SCHEMA,
     QUARANTINE_SCHEMA,
     SESSIONS_SCHEMA,
+    VISITOR_SUMMARIES_SCHEMA,
 )
 from vitrine.sources.storage import read_or_empty
 from vitrine.streaming.merge import latest_rows
@@ -373,6 +374,15 @@ def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.approx_daily_visitors(_data(spark, source_dir).human_sessions)
 
 
+def period_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct visitors of every valid requested period, estimated from one
+    stored summary per day."""
+    d = _data(spark, source_dir)
+    summaries = replace_table(traffic.visitor_summaries(d.human_sessions),
+                              table_dir(spark, source_dir, "visitor_summaries"), VISITOR_SUMMARIES_SCHEMA)
+    return traffic.period_visitors(_valid_requests(d), summaries)
+
+
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.approx_order_value_quantiles(_data(spark, source_dir).valid_orders)
 

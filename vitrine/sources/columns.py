@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -19,6 +20,7 @@ LONG = LongType()
 INT = IntegerType()
 TEXT = StringType()
 DOUBLE = DoubleType()
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 TIMESTAMP = TimestampType()

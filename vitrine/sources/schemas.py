@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import ArrayType, StructType
 
-from vitrine.sources.columns import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
+from vitrine.sources.columns import BINARY, BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "store_events": columns(
@@ -109,3 +109,5 @@ SESSIONS_SCHEMA = columns(
     has_cart=BOOLEAN, has_checkout=BOOLEAN, has_order=BOOLEAN, utm_source=TEXT, utm_medium=TEXT,
     referrer=TEXT, device_type=TEXT, is_human=BOOLEAN, canal=TEXT, tipo=TEXT,
 )
+
+VISITOR_SUMMARIES_SCHEMA = columns(data=DATE, visitors=BINARY)
