@@ -45,7 +45,7 @@ def order_visitors(clean_events: DataFrame) -> DataFrame:
     )
 
 
-def _touches(clean_events: DataFrame) -> DataFrame:
+def tagged_touches(clean_events: DataFrame) -> DataFrame:
     return clean_events.where(F.col("utm_source").isNotNull()).select(
         "visitor_id",
         F.unix_micros("event_ts").alias("us"),
@@ -146,6 +146,25 @@ def numbered_touches(touches: DataFrame) -> DataFrame:
     )
 
 
+def touch_spans(orders: DataFrame, touches: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """For ``orders(order_id, visitor_id, us)`` with touches in their lookback,
+    ``first`` and ``last`` of these; ``touches`` come from
+    ``numbered_touches``.
+
+    The last touch is the latest one before the order. The first is found by
+    the same lookup with time running backwards from the lookback's start, so
+    orders are never paired with all their touches."""
+    lookback_us = F.lit(lookback_days * 86_400_000_000)
+    last = latest_touches(orders, touches, ("nth",))
+    backwards = touches.withColumn("us", -F.col("us")).withColumn("event_id", -F.col("event_id"))
+    first = latest_touches(orders.withColumn("us", lookback_us - F.col("us")), backwards, ("nth",))
+    return (
+        last.where(F.col("touch.t_us") >= F.col("us") - lookback_us)
+        .select("order_id", F.col("touch").alias("last"))
+        .join(first.select("order_id", F.col("touch").alias("first")), "order_id")
+    )
+
+
 def order_journeys(
     valid: DataFrame,
     clean_events: DataFrame,
@@ -153,30 +172,15 @@ def order_journeys(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Per valid order, its visitor's touches in the lookback: how many, and
-    time and channel of the first and the last.
-
-    The last touch is the latest one before the order. The first is found by
-    the same lookup with time running backwards from the lookback's start, and
-    the count is the difference of their places, so orders are never paired
-    with all their touches."""
-    lookback_us = lookback_days * 86_400_000_000
+    time and channel of the first and the last. The count is the difference of
+    their places."""
     orders = valid.join(order_visitors(clean_events), "order_id", "left").select(
         "order_id", F.col("local_date").alias("data"), "amount", "visitor_id",
         F.unix_micros("created_ts").alias("order_us"),
     )
     known = orders.where(F.col("visitor_id").isNotNull())
-    touches = numbered_touches(_touches(clean_events))
-    last = latest_touches(known.select("order_id", "visitor_id", F.col("order_us").alias("us")), touches, ("nth",))
-    backwards = touches.withColumn("us", -F.col("us")).withColumn("event_id", -F.col("event_id"))
-    first = latest_touches(
-        known.select("order_id", "visitor_id", (F.lit(lookback_us) - F.col("order_us")).alias("us")),
-        backwards, ("nth",),
-    )
-    found = (
-        last.where(F.col("touch.t_us") >= F.col("us") - F.lit(lookback_us))
-        .select("order_id", F.col("touch").alias("last"))
-        .join(first.select("order_id", F.col("touch").alias("first")), "order_id")
-    )
+    touches = numbered_touches(tagged_touches(clean_events))
+    found = touch_spans(known.select("order_id", "visitor_id", F.col("order_us").alias("us")), touches, lookback_days)
 
     def channel(end: str) -> DataFrame:
         return channel_lookup(channel_map).select(
@@ -228,7 +232,7 @@ def attributed_orders(
 
     found = latest_touches(
         known.select("order_id", "visitor_id", F.unix_micros("created_ts").alias("us")),
-        _touches(clean_events),
+        tagged_touches(clean_events),
     )
     in_window = F.col("touch").isNotNull() & (
         F.col("touch.t_us") >= F.col("us") - F.lit(lookback_us)

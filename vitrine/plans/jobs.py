@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vitrine import DEFAULT_END, DEFAULT_START
 from vitrine.operators import attribution as attribution_ops
 from vitrine.operators import cost as cost_ops
-from vitrine.operators import customers, identity, ingest, kpis, many_reports, products, quality, report, traffic
+from vitrine.operators import customers, identity, ingest, kpis, many_reports, markov, products, quality, report, traffic
 from vitrine.operators.period import Period, classify_periods as classify
 from vitrine.plans.pipeline import ShopData, period_data, touch_data
 from vitrine.plans.stored import newest_version, replace_table, table_dir, write_version
@@ -32,6 +32,7 @@ from vitrine.sources.schemas import (
     SESSIONS_SCHEMA,
     VISITOR_SUMMARIES_SCHEMA,
 )
+from vitrine.sources.scratch import Scratch
 from vitrine.sources.storage import read_or_empty
 from vitrine.streaming.merge import latest_rows
 
@@ -290,6 +291,20 @@ def order_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution_ops.order_journeys(d.valid_orders, d.journey_events, d.raw.channel_map)
 
 
+def markov_attribution(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Orders and sales of a period credited to all channels on the way to
+    them, by how many orders would be lost without each."""
+    period = Period.of(start, end)
+    # Orders of the days after the period may hold touches of the period.
+    later = Period(period.start, period.end + _dt.timedelta(days=attribution_ops.LOOKBACK_DAYS + 1))
+    d = touch_data(spark, source_dir, later).materialize("journey_events", "valid_orders")
+    steps, orders = markov.journey_steps(
+        d.valid_orders.where(later.contains(F.col("local_date"))), d.order_visitors, d.journey_events, d.raw.channel_map,
+        period, d.tz, Scratch(spark),
+    )
+    return markov.markov_credit(steps, orders)
+
+
 def attribution_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return attribution_ops.attribution_coverage(_data(spark, source_dir).attributed_orders)
 
