@@ -9,6 +9,7 @@ import os
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -171,10 +172,11 @@ def test_session_refresh_rederives_only_what_changed(spark, work_dir):
     assert spark.read.schema(sj.PENDING_SESSIONS_SCHEMA).parquet(tables.table("pending_sessions")).count() == 0
 
 
-def test_funnel_stream_restarted_half_way_equals_batch(spark, sf_small, work_dir):
+def _two_staged_tables(sf_small, work_dir):
+    """One source folder holding half of the events and orders, and what
+    releases the rest."""
     events_src, later_events = _staged_source(sf_small, os.path.join(work_dir, "e"), "store_events", "received_ts")
     orders_src, later_orders = _staged_source(sf_small, os.path.join(work_dir, "o"), "shop_orders", None)
-    # One source folder holding both staged tables.
     src = os.path.join(work_dir, "src")
     os.makedirs(src)
     for folder in (events_src, orders_src):
@@ -182,16 +184,51 @@ def test_funnel_stream_restarted_half_way_equals_batch(spark, sf_small, work_dir
             target = os.path.join(src, name)
             if not os.path.exists(target):
                 os.symlink(os.path.join(folder, name), target)
+    return src, later_events + later_orders
+
+
+def test_funnel_stream_restarted_half_way_equals_batch(spark, sf_small, work_dir):
+    src, later = _two_staged_tables(sf_small, work_dir)
     state = os.path.join(work_dir, "state")
     first = sj.stream_funnel(spark, src, state, max_files_per_trigger=2)
     assert first.count() > 0
-    _release(later_events)
-    _release(later_orders)
+    _release(later)
     out = sj.stream_funnel(spark, src, state, max_files_per_trigger=2)
     expected = jobs.build_funnel_daily(spark, sf_small)
     assert _rows(out, expected.columns) == _rows(expected, expected.columns)
 
 
+def test_channel_stream_restarted_half_way_equals_batch(spark, sf_small, work_dir):
+    src, later = _two_staged_tables(sf_small, work_dir)
+    state = os.path.join(work_dir, "state")
+    assert sj.stream_channels(spark, src, state, max_files_per_trigger=2).count() > 0
+    _release(later)
+    out = sj.stream_channels(spark, src, state, max_files_per_trigger=2)
+    expected = jobs.reconcile_channel_sessions(spark, sf_small)
+    assert _rows(out, expected.columns) == _rows(expected, expected.columns)
+
+    # A refund, made up for the test, of a customer's first order: it leaves its
+    # day, and the customer's next order may become the first.
+    raw = pq.read_table(os.path.join(sf_small, "shop_orders.parquet")).to_pylist()
+    order = ShopData(spark, sf_small).valid_orders.where("is_new").orderBy("order_id").first()["order_id"]
+    refund = max((r for r in raw if r["order_id"] == order), key=lambda r: r["version_ts"]) | {
+        "version_ts": dt.datetime(2024, 8, 1), "financial_status": "refunded"
+    }
+    schema = pq.read_schema(os.path.join(sf_small, "shop_orders.parquet"))
+    pq.write_table(pa.Table.from_pylist([refund], schema=schema), os.path.join(src, "shop_orders.parquet", "refund.parquet"))
+    table = sj.StreamTables(os.path.join(state, "channels")).table("channels")
+
+    def files():
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for folder, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    out = sj.stream_channels(spark, src, state)
+    expected = jobs.reconcile_channel_sessions(spark, src)
+    assert _rows(out, expected.columns) == _rows(expected, expected.columns)
+    kept = len(before.items() & files().items())
+    assert len(before) - 3 <= kept < len(before)
+
+
 def test_replayed_session_batch_counts_events_once(spark, work_dir):
     # Made-up events. Batch 1 stops after its clean events are appended and is
     # replayed twice: once to finish, once as if its commit were lost after

@@ -198,7 +198,8 @@ def current_orders(order_versions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame
     return order_state(latest_order_versions(order_versions), tz)
 
 
-def _first_days(valid: DataFrame) -> DataFrame:
+def first_days(valid: DataFrame) -> DataFrame:
+    """``customer_id, first_date``: each customer's first day with a valid order."""
     return (
         valid.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -217,7 +218,7 @@ def valid_orders(current: DataFrame) -> DataFrame:
     )
     members = valid.where(F.col("customer_id").isNotNull())
     guests = valid.where(F.col("customer_id").isNull())
-    flagged = members.join(_first_days(valid), "customer_id", "inner").select(
+    flagged = members.join(first_days(valid), "customer_id", "inner").select(
         "order_id",
         "customer_id",
         "created_ts",

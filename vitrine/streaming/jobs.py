@@ -32,7 +32,8 @@ from pyspark.sql.types import StructType
 from vitrine import DEFAULT_TZ
 from vitrine.functions import local_date
 from vitrine.functions.time import instant
-from vitrine.operators import cost, ingest, marts, sessions
+from vitrine.operators import attribution, cost, ingest, marts, sessions
+from vitrine.plans.stored import newest_version, replace_table
 from vitrine.sources import RAW_SCHEMAS, RawTables
 from vitrine.sources.columns import DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, columns
 from vitrine.sources.raw import table_path
@@ -43,6 +44,7 @@ from vitrine.sources.schemas import (
     QUARANTINE_SCHEMA,
     SESSIONS_SCHEMA,
 )
+from vitrine.sources.scratch import Scratch
 from vitrine.sources.storage import path_exists, read_or_empty, shared_path
 from vitrine.streaming.merge import (
     append_new_keys,
@@ -241,8 +243,11 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
             F.col("touched"), F.coalesce(F.floor(F.col("first_start_us") / F.lit(gap_us)), F.col("touched"))
         ).alias("from_bucket"),
     ).checkpoint()
+    # Nothing before the earliest region is read again.
+    earliest = F.lit(regions.agg(F.min("from_bucket")).first()[0]).cast("bigint")
     segments = (
         stored_table(spark, t.table("segments"), SEGMENTS_SCHEMA, "bucket_date")
+        .where(F.col("bucket_date") >= _bucket_date(earliest, gap_minutes))
         .drop("bucket_date")
         .join(regions, "visitor_id")
         .where(F.col("bucket") >= F.col("from_bucket"))
@@ -251,7 +256,8 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     cols = SESSIONS_SCHEMA.fieldNames()
     derived = sessions.sessions_from_segments(segments, channel_map, gap_minutes, tz).select(*cols).checkpoint()
     replaced = (
-        stored.join(regions, "visitor_id")
+        stored.where(F.col("local_date") >= local_date(F.timestamp_micros(earliest * F.lit(gap_us)), tz))
+        .join(regions, "visitor_id")
         .where(start_us >= F.col("from_bucket") * F.lit(gap_us))
         .select(*cols)
     )
@@ -277,13 +283,17 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
 
 
 def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
-                      tz: str = DEFAULT_TZ, on_days: Callable[[list], None] | None = None) -> DataFrame:
+                      tz: str = DEFAULT_TZ, on_days: Callable[[list], None] | None = None,
+                      on_events: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Run the session stream, then refresh the stored sessions of the
-    visitors and time spans the new events changed."""
+    visitors and time spans the new events changed. ``on_events`` receives
+    each batch's new clean events, again if the batch is replayed."""
     t = StreamTables(work_dir)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = ingest_events_batch(batch, t, tz, epoch)
+        if on_events is not None:
+            on_events(fresh)
         merge_segments_batch(fresh, t, epoch=epoch)
 
     run_available(source_stream(spark, source_dir, "store_events", max_files_per_trigger), handle,
@@ -531,3 +541,81 @@ def stream_funnel(spark: SparkSession, source_dir: str, work_dir: str, max_files
 def stream_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intraday funnel kept current as events and orders arrive."""
     return stream_funnel(spark, source_dir, default_work_dir(spark, source_dir, "stream_funnel_daily"))
+
+
+# ---- channels -----------------------------------------------------------------
+
+
+CHANNEL_ORDERS_SCHEMA = columns(order_id=LONG)
+FIRST_DAYS_SCHEMA = columns(customer_id=LONG, first_date=DATE)
+
+
+def stream_channels(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
+                    tz: str = DEFAULT_TZ) -> DataFrame:
+    """Run the event and order streams, then bring the reconciled channel mart
+    up to date on the days that the new rows can affect.
+
+    These are the days whose sessions changed; those of orders with a new
+    version, with a new checkout event or with a new touch in their lookback;
+    and the first days of customers that moved. They are noted before the
+    tables change and cleared at the end, so a run stopped in between leaves
+    them for the next. Days whose rows come out as they were keep their files."""
+    t = StreamTables(work_dir + "/channels")
+    noted_days, noted_orders = t.table("pending_channel_days"), t.table("pending_channel_orders")
+    lookback = attribution.LOOKBACK_DAYS + 1  # local days of 23 or 25 hours
+
+    def note(days: list) -> None:
+        if days:
+            spark.createDataFrame([(d,) for d in days], FUNNEL_DAYS_SCHEMA).write.mode("append").parquet(noted_days)
+
+    def note_events(fresh: DataFrame) -> None:
+        touched = touched_days(fresh.where(F.col("utm_source").isNotNull()), "local_date")
+        note(sorted({day + _dt.timedelta(days=n) for day in touched for n in range(lookback + 1)}))
+        fresh.where(F.col("order_id").isNotNull()).select("order_id").distinct().write.mode("append").parquet(noted_orders)
+
+    stream_sessionize(spark, source_dir, t.work_dir, max_files_per_trigger, tz, on_days=note, on_events=note_events)
+    current = stream_upsert_orders(spark, source_dir, t.work_dir, max_files_per_trigger, tz, name="channel_orders",
+                                   before_merge=note)
+    schema, path = MART_SCHEMAS["channels"], t.table("channels")
+    with Scratch(spark) as work:
+        valid = work.table(ingest.valid_orders(current))
+        first_days = work.table(ingest.first_days(valid))
+        state = newest_version(spark, t.table("first_days"))
+        before = spark.read.schema(FIRST_DAYS_SCHEMA).parquet(state) if state else first_days.limit(0)
+        moved = before.subtract(first_days).unionByName(first_days.subtract(before)).select(F.col("first_date").alias("data"))
+        checked_out = valid.join(read_or_empty(spark, noted_orders, CHANNEL_ORDERS_SCHEMA).distinct(), "order_id")
+        days = touched_days(
+            read_or_empty(spark, noted_days, FUNNEL_DAYS_SCHEMA).unionByName(moved)
+            .unionByName(checked_out.select(F.col("local_date").alias("data"))),
+            "data",
+        )
+        if days:
+            rows = work.table(_channel_rows(spark, t, source_dir, valid, days, lookback).select(*schema.fieldNames()))
+            stored = stored_partitions(spark, path, schema, "data", days).select(*schema.fieldNames())
+            # Sums of amounts may differ in their last digits.
+            old, new = (df.withColumn("vendas", F.round("vendas", 6)) for df in (stored, rows))
+            changed = touched_days(old.exceptAll(new).unionByName(new.exceptAll(old)), "data")
+            replace_partitions(rows, path, "data", changed)
+            replace_table(first_days, t.table("first_days"), FIRST_DAYS_SCHEMA)
+            spark.createDataFrame([], FUNNEL_DAYS_SCHEMA).write.mode("overwrite").parquet(noted_days)
+            spark.createDataFrame([], CHANNEL_ORDERS_SCHEMA).write.mode("overwrite").parquet(noted_orders)
+    return stored_table(spark, path, schema, "data").select(*schema.fieldNames())
+
+
+def _channel_rows(spark: SparkSession, t: StreamTables, source_dir: str, valid: DataFrame, days: list,
+                  lookback: int) -> DataFrame:
+    """The reconciled channel mart of ``days`` from the streams' tables."""
+    human = stored_partitions(spark, t.table("sessions_out"), SESSIONS_SCHEMA, "local_date", days).where("is_human")
+    orders = valid.where(F.col("local_date").isin(days))
+    events = stored_table(spark, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "local_date")
+    reach = sorted({day - _dt.timedelta(days=n) for day in days for n in range(lookback + 1)})
+    credited = attribution.attributed_orders(
+        orders, events.where(F.col("local_date").isin(reach)), RawTables(spark, source_dir).channel_map,
+        visitors=attribution.order_visitors(events),
+    )
+    return marts.reconcile_channel_sessions(marts.build_channels(human, credited), marts.build_funnel(human, orders))
+
+
+def stream_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reconciled channel mart kept current as events and orders arrive."""
+    return stream_channels(spark, source_dir, default_work_dir(spark, source_dir, "stream_channels_daily"))
