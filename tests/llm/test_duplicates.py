@@ -4,6 +4,8 @@ brute force, on texts made up for the tests."""
 from __future__ import annotations
 
 import random
+import resource
+import time
 
 from vitrine.llm import decontaminate, lines
 from vitrine.llm.simhash import fingerprint, near_duplicate_documents
@@ -140,3 +142,17 @@ def test_a_document_before_one_that_starts_with_a_passage_stays_clean(spark):
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
     found = decontaminate.benchmark_passages(table, benchmark).collect()
     assert sorted((r["doc_id"], r["start"]) for r in found) == [(2 * i + 1, 0) for i in range(decontaminate.BAND)]
+
+
+def test_long_runs_of_one_character_take_little_time_and_memory(spark):
+    dashes = "-" * 1_000_000
+    docs = spark.createDataFrame([(1, dashes), (2, "-" * 40), (3, "-=" * 100_000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "-" * 200), (2, "=-" * 60)], "item_id long, text string")
+    started, before = time.monotonic(), resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    windows = decontaminate.Windows.of([(1, "-" * 200), (2, "=-" * 60)])
+    for at in range(0, len(dashes), decontaminate.CHUNK_CHARS):
+        assert len(windows.search(decontaminate._points(dashes[at : at + decontaminate.CHUNK_CHARS]))[0])
+    assert time.monotonic() - started < 20
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 600_000
+    found = decontaminate.benchmark_passages(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 1), (3, 2)]

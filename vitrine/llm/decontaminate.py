@@ -32,7 +32,7 @@ EDIT_SHARE = 0.08
 BAND = 16
 BLOCK_CHARS = 4_000_000
 #: Characters of text searched at a time, which bounds the memory of a task.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 17
 
 
 def normalised(text: str) -> str:
@@ -53,6 +53,36 @@ def _grams(points: np.ndarray) -> np.ndarray:
     return grams ^ (grams >> np.uint64(29))
 
 
+def _index(windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The q-grams of all windows in order, with their window, place and
+    weight.
+
+    A q-gram that a window repeats closely, as a row of dashes does, is not
+    listed at each place but once every ``BAND`` places from its first to its
+    last, so that it still meets every band that it can lie in. Each time it
+    weighs as much as all its places, which may bring a window to be compared in
+    vain but never hides one."""
+    grams = np.concatenate(windows)
+    owners = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
+    places = np.concatenate([np.arange(len(w)) for w in windows])
+    order = np.lexsort((places, owners, grams))
+    grams, owners, places = grams[order], owners[order], places[order]
+    starts = np.flatnonzero(np.r_[True, (grams[1:] != grams[:-1]) | (owners[1:] != owners[:-1])])
+    sizes = np.diff(np.r_[starts, len(grams)])
+    weights = np.repeat(sizes, sizes)
+    kept = weights == 1
+    for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
+        first, last = places[start], places[start + size - 1]
+        spread = [*range(first, last, BAND), last]
+        if len(spread) < size:
+            places[start : start + len(spread)] = spread
+            kept[start : start + len(spread)] = True
+        else:
+            weights[start : start + size] = 1
+            kept[start : start + size] = True
+    return grams[kept], owners[kept], places[kept], weights[kept]
+
+
 @dataclass
 class Windows:
     """The searched windows and an index from q-gram to its places in them."""
@@ -64,17 +94,18 @@ class Windows:
     grams: np.ndarray  # sorted
     owners: np.ndarray
     places: np.ndarray
-    sieve: np.ndarray
+    weights: np.ndarray
+    sieve: np.ndarray  # one bit for each slot, eight a byte
 
     @classmethod
     def of(cls, items: list[tuple[int, str]]) -> Windows | None:
-        owners, rows = [], []
+        items_of, rows = [], []
         for item, text in items:
             points = _points(normalised(text))
             last = len(points) - WINDOW
             starts = [*range(0, last, WINDOW // 2), last] if last > 0 else [0]
             for start in starts if len(points) >= GRAM else []:
-                owners.append(item)
+                items_of.append(item)
                 rows.append(points[start : start + WINDOW])
         if not rows:
             return None
@@ -82,18 +113,20 @@ class Windows:
         texts = np.zeros((len(rows), WINDOW), dtype=np.uint32)
         for row, points in zip(texts, rows, strict=True):
             row[: len(points)] = points
-        grams = [_grams(r) for r in rows]
-        order = np.argsort(flat := np.concatenate(grams), kind="stable")
-        sieve = np.zeros(1 << max(16, int(len(flat) * 64).bit_length()), dtype=bool)
-        sieve[flat & np.uint64(len(sieve) - 1)] = True
+        grams, owners, places, weights = _index([_grams(r) for r in rows])
+        slots = 1 << max(16, int(len(grams) * 64).bit_length())
+        sieve = np.zeros(slots // 8, dtype=np.uint8)
+        slot = grams & np.uint64(slots - 1)
+        np.bitwise_or.at(sieve, slot >> np.uint64(3), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
         return cls(
-            items=np.array(owners),
+            items=np.array(items_of),
             texts=texts,
             lengths=lengths,
             budgets=np.minimum((lengths * EDIT_SHARE).astype(int), lengths // GRAM - 1),
-            grams=flat[order],
-            owners=np.repeat(np.arange(len(rows)), [len(g) for g in grams])[order],
-            places=np.concatenate([np.arange(len(g)) for g in grams])[order],
+            grams=grams,
+            owners=owners,
+            places=places,
+            weights=weights,
             sieve=sieve,
         )
 
@@ -101,7 +134,8 @@ class Windows:
         """Windows found in the text, about where the middle of each lies, and
         its edits."""
         grams = _grams(points)
-        at = np.flatnonzero(self.sieve[grams & np.uint64(len(self.sieve) - 1)])
+        slot = grams & np.uint64(8 * len(self.sieve) - 1)
+        at = np.flatnonzero(self.sieve[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
         first = np.searchsorted(self.grams, grams[at], "left")
         counts = np.searchsorted(self.grams, grams[at], "right") - first
         hit = np.repeat(first - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
@@ -112,7 +146,9 @@ class Windows:
         early = diagonal % BAND < self.budgets[owner]
         span = (len(points) + 2 * WINDOW) // BAND + 2
         keys = np.r_[owner * span + band + 1, owner[early] * span + band[early]]
-        keys, shared = np.unique(keys, return_counts=True)
+        keys, which = np.unique(keys, return_inverse=True)
+        weights = self.weights[hit]
+        shared = np.bincount(which, np.r_[weights, weights[early]], len(keys))
         owner, band = keys // span, keys % span - 1
         bound = self.lengths[owner] + 1 - GRAM * (self.budgets[owner] + 1)
         owner, band = owner[shared >= bound], band[shared >= bound]
