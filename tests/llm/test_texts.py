@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from vitrine.llm import chat, licenses, packing, search
+from vitrine.llm import chat, language, licenses, packing, search
 from vitrine.sources.scratch import Scratch
 
 
@@ -162,3 +163,12 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf_small):
     none = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, sf_small).count() == 0
+
+
+def test_visible_text_of_broken_pages(spark):
+    pages = ["<p>a <b x='1'>b</b> 1 < 2<!-- c --><script>d</script> e", "a<!-- b", "<" * 200_000, "<a " * 200_000, "<!--" * 200_000, "<script>" * 100_000]
+    table = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "i int, html string")
+    started = time.monotonic()
+    found = [r[0].split() for r in table.orderBy("i").select(language.visible_text(F.col("html"))).collect()]
+    assert time.monotonic() - started < 30
+    assert found == [["a", "b", "1", "<", "2", "e"], ["a"], ["<" * 200_000], [], [], []]

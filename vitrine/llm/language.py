@@ -209,8 +209,9 @@ def identify_languages(
 
 
 def visible_text(html: Column) -> Column:
-    """The text of a page without scripts, styles, comments and tags."""
-    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&\w+;"
+    """The text of a page without scripts, styles, comments and tags. What is
+    never closed goes on to the end, so the page is read once."""
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<(?=[a-z/!?])[^>]*+(?:>|\z)|&\w+;"
     return F.regexp_replace(html, hidden, " ")
 
 
@@ -226,7 +227,7 @@ def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         Scratch(spark),
         "page_id",
         text=visible_text(F.col("html")),
-        declared=F.nullif(F.regexp_extract("html", r"""(?i)<html\b[^>]*\blang\s*=\s*["']?([a-z]+)""", 1), F.lit("")),
+        declared=F.nullif(F.regexp_extract("html", r"""(?i)<html\b[^<>]*\blang\s*=\s*["']?([a-z]+)""", 1), F.lit("")),
         suffix=F.nullif(F.substring_index(host, ".", -1), F.lit("")),
         host=F.nullif(host, F.lit("")),
         domain=F.nullif(F.substring_index(host, ".", -2), F.lit("")),
