@@ -13,6 +13,8 @@ Measured distances are stored in one table per round and never rewritten. A
 row is out of date once its bounds have failed in a later round, which follows
 from the centroids of the past. So a round writes only the vectors that it
 measured, and the sums of each cluster change only by the vectors that moved.
+Once fewer than half the rows of a table are current, the next round measures
+them all, so a round reads at most twice as many rows as there are vectors.
 """
 
 from __future__ import annotations
@@ -70,9 +72,11 @@ class _Past:
         return passed
 
 
-def _measure(past: _Past, measured: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Measures the rows of one round's table whose bounds fail now, or all
-    rows if they never were measured."""
+def _measure(
+    past: _Past, measured: int | None, every: bool = False
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Measures the current rows of one round's table whose bounds fail now,
+    or ``every`` current one; all rows if they never were measured."""
     now = len(past.rounds) - 1
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +84,9 @@ def _measure(past: _Past, measured: int | None) -> Callable[[Iterator[pa.RecordB
         for batch in batches:
             before = pa.array(np.full(len(batch), NO_CLUSTER), pa.int32())
             if measured is not None:
-                failed = past.current(batch, measured, now - 1) & ~past.current(batch, measured, now)
+                failed = past.current(batch, measured, now - 1)
+                if not every:
+                    failed &= ~past.current(batch, measured, now)
                 batch = batch.filter(pa.array(failed))
                 before = batch.column("cluster")
             if not len(batch):
@@ -160,11 +166,12 @@ def cluster_vectors(
     ])
     totals = np.zeros((len(first), size + 1), dtype=np.int64)
     tables: dict[int, tuple[DataFrame, Scratch]] = {}
-    current: dict[int, int] = {}  # rows of each table that are not out of date
+    rows: dict[int, int] = {}
+    current: dict[int, int] = {}
     for at in range(rounds + 1):
         failed = usable.mapInArrow(_measure(past, None), state) if not at else None
         for measured, (table, _) in tables.items():
-            more = table.mapInArrow(_measure(past, measured), state)
+            more = table.mapInArrow(_measure(past, measured, 2 * current[measured] < rows[measured]), state)
             failed = more if failed is None else failed.union(more)
         held = Scratch(spark)
         table = held.table(failed)
@@ -174,7 +181,8 @@ def cluster_vectors(
             current[measured] -= replaced.get(measured, 0)
             if not current[measured]:
                 tables.pop(measured)[1].drop()
-        tables[at], current[at] = (table, held), sum(replaced.values())
+        tables[at] = table, held
+        rows[at] = current[at] = sum(replaced.values())
         if at == rounds:
             break
         centroids = means(totals, past.rounds[at])
