@@ -48,7 +48,8 @@ def crowded(members: DataFrame, scratch: Scratch) -> DataFrame:
     than one row, with the bucket's ``size``."""
     with Scratch(members.sparkSession) as work:
         sizes = work.table(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-        return scratch.table(members.join(sizes, "bucket"))
+        # Each bucket has one size, so a hash table of these spares a sort of all rows.
+        return scratch.table(members.join(sizes.hint("shuffle_hash"), "bucket"))
 
 
 def without_repeats(shared: DataFrame, scratch: Scratch) -> DataFrame:

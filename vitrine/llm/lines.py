@@ -38,7 +38,7 @@ BAND_ROWS = 5
 #: 50,000 times.
 LEAST_EQUAL = 42
 #: Characters hashed at a time: little enough to stay in a core's cache.
-CHUNK_CHARS = 1 << 17
+CHUNK_CHARS = 1 << 16
 SEED = 42
 
 
@@ -66,22 +66,26 @@ def signatures(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each line ``BANDS`` bucket keys, and a byte of each of its MinHash
     values."""
     hashes, starts, ends = shingle_hashes(lines)
-    shingles = np.r_[(hashes >> np.uint64(32)).astype(np.uint32), np.uint32(0)]
-    # Every other segment holds the hashes between two lines.
-    bounds = np.c_[starts, ends].ravel()
+    inside = np.ones(len(hashes), dtype=bool)
+    for k in range(SHINGLE_CHARS - 1):
+        inside[ends[:-1] + k] = False
+    shingles = (hashes[inside] >> np.uint64(32)).astype(np.uint32)
+    starts = starts - (SHINGLE_CHARS - 1) * np.arange(len(lines))
     rng = np.random.default_rng(SEED)
     factors = rng.integers(0, 1 << 31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = rng.integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32)
-    keys = np.empty((len(lines), BANDS), dtype=np.uint64)
-    sketches = np.empty((len(lines), BANDS * BAND_ROWS), dtype=np.uint8)
-    for band in range(BANDS):
-        key = np.full(len(lines), band + 1, dtype=np.uint64)
-        for k in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
-            lowest = np.minimum.reduceat(shingles * factors[k] + shifts[k], bounds)[::2]
-            sketches[:, k] = _mixed(lowest.astype(np.uint64))
-            key = _mixed(key * np.uint64(0xD6E8FEB86659FD93) + lowest)
-        keys[:, band] = key
-    return keys.view(np.int64), sketches
+    lowest = np.empty((BANDS * BAND_ROWS, len(lines)), dtype=np.uint32)
+    mixed = np.empty_like(shingles)
+    for k, (factor, shift) in enumerate(zip(factors, shifts, strict=True)):
+        np.multiply(shingles, factor, out=mixed)
+        np.add(mixed, shift, out=mixed)
+        np.minimum.reduceat(mixed, starts, out=lowest[k])
+    bands = lowest.reshape(BANDS, BAND_ROWS, len(lines))
+    keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(lines), axis=1)
+    for row in range(BAND_ROWS):
+        keys = _mixed(keys * np.uint64(0xD6E8FEB86659FD93) + bands[:, row])
+    sketches = (lowest * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+    return np.ascontiguousarray(keys.T).view(np.int64), np.ascontiguousarray(sketches.T)
 
 
 def _signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
