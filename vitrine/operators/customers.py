@@ -121,3 +121,40 @@ def cac_payback(valid: DataFrame, first_orders: DataFrame, ad_spend: DataFrame,
         F.coalesce("custo", F.lit(0.0)).alias("custo_marketing"),
     )
     return rows.withColumn("retorno", safe_ratio(F.col("receita_acumulada"), F.col("custo_marketing")))
+
+
+def repeat_purchase_curve(valid: DataFrame) -> DataFrame:
+    """The share of new customers who have bought again after each number of
+    days, ``taxa_recompra``, by the Kaplan-Meier estimate.
+
+    Customers with one order so far are still waiting. They count among those
+    at risk (``em_espera``) up to the last day that the data reaches, so recent
+    customers neither lower the share nor are left out. There is one row per
+    day up to the longest wait."""
+    in_order = Window.partitionBy("customer_id").orderBy("created_ts", "order_id")
+    first_two = (
+        valid.where(F.col("customer_id").isNotNull()).select("customer_id", "created_ts", "order_id", "local_date")
+        .withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= 2)
+    )
+    waits = first_two.groupBy("customer_id").agg(
+        F.min(F.when(F.col("place") == 1, F.col("local_date"))).alias("first"),
+        F.min(F.when(F.col("place") == 2, F.col("local_date"))).alias("second"),
+    ).crossJoin(valid.agg(F.max("local_date").alias("latest")))  # one row
+    by_day = waits.groupBy(F.datediff(F.coalesce("second", "latest"), "first").alias("dias")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("second").alias("again")
+    )
+    days = by_day.agg(F.max("dias").alias("longest")).where("longest is not null").select(
+        F.explode(F.sequence(F.lit(0), F.col("longest"))).alias("dias")
+    )
+    # One row per day of the data's span, so these windows stay small.
+    later, until = Window.orderBy(F.col("dias").desc()), Window.orderBy("dias")
+    at_risk = (
+        days.join(by_day, "dias", "left").fillna(0, ["n", "again"])
+        .select("dias", "again", F.sum("n").over(later).alias("em_espera"))
+    )
+    return at_risk.select(
+        F.col("dias").cast("bigint").alias("dias"),
+        F.col("em_espera").cast("bigint").alias("em_espera"),
+        F.col("again").cast("bigint").alias("recompras"),
+        (1 - F.product(1 - F.col("again") / F.col("em_espera")).over(until)).alias("taxa_recompra"),
+    )

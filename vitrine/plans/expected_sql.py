@@ -709,6 +709,23 @@ JOIN (SELECT * FROM (SELECT COLUMNS(*)::DOUBLE FROM then_row)
       UNPIVOT INCLUDE NULLS (value_then FOR kpi IN (COLUMNS(*)))) t USING (kpi)"""
 
 
+REPEAT_PURCHASE_CURVE_SQL = _with(*_ORDERS_CHAIN) + """,
+numbered AS (
+  SELECT customer_id, local_date, row_number() OVER (PARTITION BY customer_id ORDER BY created_ts, order_id) AS nth
+  FROM valid_orders WHERE customer_id IS NOT NULL),
+waits AS (
+  SELECT a.customer_id, b.local_date IS NOT NULL AS again,
+         coalesce(b.local_date, (SELECT max(local_date) FROM valid_orders)) - a.local_date AS days
+  FROM numbered a LEFT JOIN numbered b ON a.customer_id = b.customer_id AND b.nth = 2 WHERE a.nth = 1),
+curve AS (
+  SELECT d AS dias, (SELECT count(*) FROM waits WHERE days >= d) AS em_espera,
+         (SELECT count(*) FROM waits WHERE days = d AND again) AS recompras
+  FROM range(0, (SELECT max(days) + 1 FROM waits)) t(d))
+SELECT dias, em_espera, recompras,
+       1 - (SELECT product(1 - e.recompras / e.em_espera) FROM curve e WHERE e.dias <= c.dias) AS taxa_recompra
+FROM curve c"""
+
+
 EXPECTED_SQL: dict[str, str] = {
     "ingest_store_events": INGEST_STORE_EVENTS_SQL,
     "ingest_order_lines": INGEST_ORDER_LINES_SQL,
@@ -763,4 +780,5 @@ EXPECTED_SQL: dict[str, str] = {
     "product_funnel": PRODUCT_FUNNEL_SQL,
     "cac_payback": CAC_PAYBACK_SQL,
     "kpi_restatement": KPI_RESTATEMENT_SQL,
+    "repeat_purchase_curve": REPEAT_PURCHASE_CURVE_SQL,
 }

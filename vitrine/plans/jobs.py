@@ -406,6 +406,12 @@ def customer_recurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_recurrence(_data(spark, source_dir).customer_first_order)
 
 
+def repeat_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely a new customer has bought again after any number of days."""
+    valid = _shared(spark, source_dir, ("valid_orders",)).valid_orders
+    return customers.repeat_purchase_curve(valid)
+
+
 def cac_payback(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each month's new customers have paid back its marketing cost."""
     d = _data(spark, source_dir)
