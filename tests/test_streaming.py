@@ -219,7 +219,8 @@ def test_channel_stream_restarted_half_way_equals_batch(spark, sf_small, work_di
     table = sj.StreamTables(os.path.join(state, "channels")).table("channels")
 
     def files():
-        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for folder, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+        paths = [os.path.join(folder, f) for folder, _, names in os.walk(table) for f in names if f.endswith(".parquet")]
+        return {path: os.stat(path).st_mtime_ns for path in paths}
 
     before = files()
     out = sj.stream_channels(spark, src, state)
