@@ -4,6 +4,7 @@ exact counts and defined results for odd rows."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,6 +88,55 @@ def test_class_model_is_a_distribution(spark):
     assert classlm.score_texts(table.limit(0), F.lit(False), Scratch(spark)).count() == 0
 
 
+def test_class_score_equals_a_plain_count(spark, monkeypatch):
+    # With one class for all repeated words, the model can be counted by hand.
+    # Two frequent words and small chunks leave the other words to the table.
+    monkeypatch.setattr(classlm, "FREQUENT_WORDS", 3)
+    monkeypatch.setattr(classlm, "CHUNK_TOKENS", 7)
+    monkeypatch.setattr(classlm, "best_classes", lambda near, table: np.zeros(len(near), dtype=int))
+    monkeypatch.setattr(classlm, "_cluster", lambda pairs, size: (np.array([64, 0, 0, 65]), np.zeros((66, 66))))
+    learnt = ["a b c a d", "b a c d once", None, "", "c d a a b", "b " * 30]
+    asked = ["a d new c", "once new new", "d"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(learnt + asked)], "doc_id long, text string")
+    found = classlm.score_texts(table, F.col("doc_id") >= len(learnt), Scratch(spark)).orderBy("doc_id").collect()
+
+    def tokens(text):
+        return [*(text or "").split(), "END"]
+
+    counts = Counter(w for text in learnt for w in tokens(text))
+
+    def kind(word):
+        return "END" if word == "END" else "repeated" if counts[word] > 1 else "rest"
+
+    pairs = Counter()
+    for text in learnt:
+        kinds = [kind(w) for w in tokens(text)]
+        pairs.update(zip(["END", *kinds], kinds))
+    once = sum(n == 1 for n in counts.values())
+    held = Counter(kind(w) for text in learnt for w in tokens(text)) + Counter(rest=once)
+    for row, text in zip(found, learnt + asked, strict=True):
+        before, score = "END", 0.0
+        for word in tokens(text):
+            own, n = kind(word), counts[word] or once
+            follows = sum(m for (first, _), m in pairs.items() if first == before)
+            step = (pairs[before, own] + 0.5) / (follows + 0.5 * 66)
+            score += np.log10(0.9 * step * n / held[own] + 0.1 * n / (counts.total() + once))
+            before = own
+        assert row["score"] == pytest.approx(score, abs=1e-9)
+
+
+def test_words_outside_the_frequent_ones_join_fitting_classes(spark, monkeypatch):
+    monkeypatch.setattr(classlm, "FREQUENT_WORDS", 5)
+    # Made-up sentences: things follow "the", deeds follow "they".
+    things, deeds = [f"thing{i}" for i in range(30)], [f"deed{i}" for i in range(30)]
+    texts = [f"the {t} they {d} " * 2 for t, d in zip(things, deeds)] + ["the house they build"] * 50
+    asked = ["the thing3 they deed4", "the deed4 they thing3"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts + asked)], "doc_id long, text string")
+    found = classlm.score_texts(table, F.col("doc_id") >= len(texts), Scratch(spark)).where("held_out").orderBy("doc_id").collect()
+    assert found[0]["base_score"] == pytest.approx(found[1]["base_score"])
+    assert found[0]["score"] > found[1]["score"] + 1
+
+
 def test_exchange_separates_words_by_their_neighbours():
     # Words 0-3 mostly stand between words of class 1, words 4-7 the reverse.
     after = np.array([[10, 90]] * 4 + [[90, 10]] * 4)

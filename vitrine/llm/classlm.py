@@ -7,22 +7,22 @@ probability of a word is then
     share * P(its class | class before) * P(word | its class)
     + (1 - share) * P(word)
 
-The ``FREQUENT_WORDS`` most frequent words are clustered; all others form one
-class, in which words never seen have the probability mass that words seen
+The ``FREQUENT_WORDS`` most frequent words are clustered against each other.
+Every other word that training texts hold at least twice then joins the class
+whose usual neighbours fit its own neighbours best. Words seen once share a
+class with words never seen, which have the probability mass that words seen
 once have, by the Good-Turing estimate. All unseen words are one kind of word.
 
 Counts cover all training texts. Only what is bounded leaves the executors:
-the frequent words, their classes, and counts between words and classes. The
-vocabulary stays a table: as the probability of a rare word is a factor for
-its surroundings times a factor for its count, the second factors are joined
-by word and summed up per document.
+the frequent words, and counts between them and classes. All other words stay
+a table. Texts are numbered in chunks, each with its own list of words, so a
+word is looked up in that table once for each chunk and not for each place.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,11 @@ TRANSITION_PRIOR = 0.5
 END = b" "
 #: Words counted in a task before it passes the counts on.
 COUNTED_WORDS = 500_000
+#: Texts are gathered to chunks of about this many tokens.
+CHUNK_TOKENS = 1_000_000
+#: Classes of the end of a text, and of words seen once or never.
+END_CLASS, REST_CLASS = CLASSES, CLASSES + 1
+ALL_CLASSES = CLASSES + 2
 
 
 def words(text: str | None) -> list[bytes]:
@@ -99,28 +104,6 @@ def exchange(classes: np.ndarray, after: np.ndarray, before: np.ndarray, table:
     return classes
 
 
-@dataclass
-class ClassModel:
-    """What scoring needs of the frequent words, in bounded size."""
-
-    ids: dict[bytes, int]
-    #: Per frequent word; one more entry stands for the class of all others.
-    classes: np.ndarray
-    #: log10 is taken after mixing: P(class | class before).
-    transitions: np.ndarray
-    emissions: np.ndarray
-    frequencies: np.ndarray
-    counts: np.ndarray
-
-    def context_score(self, ids: np.ndarray) -> float:
-        """log10 probability of a text given as word ids with its end, but
-        for the count factors of its rare words."""
-        classes = self.classes[ids]
-        before = np.r_[self.classes[self.ids[END]], classes[:-1]]
-        mixed = CLASS_SHARE * self.transitions[before, classes] * self.emissions[ids]
-        return float(np.log10(mixed + (1 - CLASS_SHARE) * self.frequencies[ids]).sum())
-
-
 def _frequent_pairs(texts: DataFrame, ids: dict[bytes, int]) -> DataFrame:
     """``(a, b, n)``: how often id ``b`` follows id ``a``; rare words share
     the id ``len(ids)``. Texts follow an end."""
@@ -153,7 +136,7 @@ def _cluster(pairs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Classes of the ids and the counts of one class after another. The last
     id, of the rare words, and the end of a text, id 0, keep their own."""
     spark = pairs.sparkSession
-    fixed = {0: CLASSES, size - 1: CLASSES + 1}
+    fixed = {0: END_CLASS, size - 1: REST_CLASS}
     classes = np.arange(size) % CLASSES
     for at, class_ in fixed.items():
         classes[at] = class_
@@ -161,12 +144,12 @@ def _cluster(pairs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     def counted(key: str, other: str) -> np.ndarray:
         named = spark.createDataFrame(pd.DataFrame({other: np.arange(size), "class": classes}))
         rows = pairs.join(F.broadcast(named), other).groupBy(key, "class").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.zeros((size, CLASSES + 2), dtype=np.int64)
+        counts = np.zeros((size, ALL_CLASSES), dtype=np.int64)
         counts[rows[key].to_numpy(dtype=int), rows["class"].to_numpy(dtype=int)] = rows["n"]
         return counts
 
     def between(after: np.ndarray) -> np.ndarray:
-        table = np.zeros((CLASSES + 2, CLASSES + 2), dtype=np.int64)
+        table = np.zeros((ALL_CLASSES, ALL_CLASSES), dtype=np.int64)
         np.add.at(table, classes, after)
         return table
 
@@ -184,6 +167,156 @@ def _cluster(pairs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return classes, between(counted("a", "b"))
 
 
+def _number_texts(rows: DataFrame, ids: dict[bytes, int], classes: np.ndarray) -> DataFrame:
+    """Texts as numbers, in chunks, and the words behind these numbers.
+
+    A chunk is one row with the ``ids``, ``held_out`` flags and ``lengths`` of
+    its texts and their ``tokens``. Frequent words have their own number; all
+    others are numbered within the chunk, and each has a row with its number
+    ``at``, the ``word`` and ``near``: a byte for the class before and one for
+    the class after it, for each of its places in training texts.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast((ids, classes))
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = (f"chunk long, ids array<{id_type}>, held_out array<boolean>, lengths array<int>, tokens binary, "
+              "at int, word binary, near binary")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, frequent_classes = sent.value
+        size = len(frequent)
+        chunk = TaskContext.get().partitionId() << 32
+        known, tokens, lengths, texts_ids, held = dict(frequent), [], [], [], []
+
+        def passed() -> Iterator[pa.RecordBatch]:
+            stream = np.array(tokens, dtype=np.int32)
+            names = list(known)[size:]
+            near_class = np.r_[END_CLASS, frequent_classes[np.minimum(stream, size)], END_CLASS].astype(np.uint8)
+            places = np.flatnonzero((stream >= size) & ~np.repeat(np.array(held), lengths))
+            places = places[np.argsort(stream[places], kind="stable")]
+            near = np.stack([near_class[places], near_class[places + 2]], axis=1)
+            ends = 2 * np.cumsum(np.bincount(stream[places] - size, minlength=len(names)))
+            offsets = pa.py_buffer(np.r_[0, ends].astype(np.int32).tobytes())
+            bound = pa.array([0, len(lengths)], pa.int32())
+            columns = {
+                "ids": pa.ListArray.from_arrays(bound, pa.concat_arrays(texts_ids)),
+                "held_out": pa.array([held], pa.list_(pa.bool_())),
+                "lengths": pa.array([lengths], pa.list_(pa.int32())),
+                "tokens": pa.array([stream.tobytes()], pa.binary()),
+            }
+            words_of = {
+                "at": pa.array(np.arange(len(names), dtype=np.int32)),
+                "word": pa.array(names, pa.binary()),
+                "near": pa.Array.from_buffers(pa.binary(), len(names), [None, offsets, pa.py_buffer(near.tobytes())]),
+            }
+            for part, rows_ in ((columns, 1), (words_of, len(names))):
+                filled = {k: part.get(k, pa.nulls(rows_, v.type)) for k, v in (columns | words_of).items()}
+                yield pa.RecordBatch.from_pydict({"chunk": pa.array([chunk] * rows_, pa.int64()), **filled})
+
+        for batch in batches:
+            start = 0
+            for i, text in enumerate(batch.column(2)):
+                found = [known.setdefault(w, len(known)) for w in words(text.as_py())]
+                tokens += found
+                tokens.append(0)
+                lengths.append(len(found) + 1)
+                held.append(batch.column(1)[i].as_py())
+                if len(tokens) >= CHUNK_TOKENS or i == len(batch.column(2)) - 1:
+                    texts_ids.append(batch.column(0).slice(start, i + 1 - start))
+                    start = i + 1
+                if len(tokens) >= CHUNK_TOKENS:
+                    yield from passed()
+                    chunk += 1
+                    known, tokens, lengths, texts_ids, held = dict(frequent), [], [], [], []
+        if tokens:
+            yield from passed()
+
+    return rows.select("id", "held_out", "text").mapInArrow(number, schema)
+
+
+def best_classes(neighbours: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that fits each word's neighbours best.
+
+    ``neighbours[w]`` counts the classes before word ``w``, then those after
+    it; ``table[c, d]`` counts class ``d`` after ``c``. A class fits by the
+    probability of these neighbours around its words. Equal fits go to the
+    lower class."""
+    smooth = table + TRANSITION_PRIOR
+    before = np.log(smooth / smooth.sum(axis=0))[:, :CLASSES]
+    after = np.log(smooth / smooth.sum(axis=1, keepdims=True))[:CLASSES].T
+    return np.argmax(neighbours @ np.r_[before, after], axis=1)
+
+
+def _place_words(found: DataFrame, table: np.ndarray) -> DataFrame:
+    """``(word, n, class)`` of all words in training texts that are not among
+    the frequent ones. As these hold more places each, no other word can fill
+    a partition; its rows are added up one after another."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, np.zeros(2 * ALL_CLASSES, dtype=np.int64)
+
+        def passed(names: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+            n = counts[:, :ALL_CLASSES].sum(axis=1)
+            classes = np.where(n > 1, best_classes(counts, table), REST_CLASS)
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(n), pa.array(classes.astype(np.int32))], ["word", "n", "class"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            runs = batch.column(0).dictionary_encode()
+            names, run = runs.dictionary.to_pylist(), runs.indices.to_numpy()
+            near = [value.as_py() for value in batch.column(1)]
+            pairs = np.frombuffer(b"".join(near), dtype=np.uint8).reshape(-1, 2).astype(np.int64)
+            row = np.repeat(run, [len(n) // 2 for n in near]).astype(np.int64) * 2 * ALL_CLASSES
+            size = len(names) * 2 * ALL_CLASSES
+            counts = np.bincount(row + pairs[:, 0], minlength=size) + np.bincount(row + ALL_CLASSES + pairs[:, 1], minlength=size)
+            counts = counts.reshape(len(names), -1)
+            if last == names[0]:
+                counts[0] += held
+            elif last is not None:
+                yield passed([last], held[None])
+            if len(names) > 1:
+                yield passed(names[:-1], counts[:-1])
+            last, held = names[-1], counts[-1]
+        if last is not None:
+            yield passed([last], held[None])
+
+    rows = found.where(F.length("near") > 0).select("word", "near")
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(place, "word binary, n long, class int")
+
+
+def _read_chunk(batch: pa.RecordBatch, i: int, classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Class before, class and training count of every token of a chunk, and
+    the lengths of its texts."""
+    tokens = np.frombuffer(batch.column("tokens")[i].as_py(), dtype=np.int32)
+    listed = batch.column("words")[i].values
+    size = len(counts)
+    class_of, count_of = np.r_[classes[:size], np.zeros(len(listed or ()), int)], np.r_[counts, np.zeros(len(listed or ()), int)]
+    if listed:
+        at = size + listed.field("at").to_numpy()
+        class_of[at], count_of[at] = listed.field("class").to_numpy(), listed.field("n").to_numpy()
+    own = class_of[tokens]
+    return np.r_[END_CLASS, own[:-1]], own, count_of[tokens], batch.column("lengths")[i].values.to_numpy()
+
+
+def _class_pairs(chunks: DataFrame, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often one class follows another in training texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(ALL_CLASSES**2, dtype=np.int64)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                before, own, _, lengths = _read_chunk(batch, i, classes, counts)
+                learnt = ~np.repeat(np.array(batch.column("held_out")[i].as_py()), lengths)
+                table += np.bincount((before * ALL_CLASSES + own)[learnt], minlength=len(table))
+        pair = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(table[pair])], ["pair", "n"])
+
+    table = np.zeros(ALL_CLASSES**2, dtype=np.int64)
+    for row in chunks.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[row["pair"]] = row["n"]
+    return table.reshape(ALL_CLASSES, ALL_CLASSES)
+
+
 def score_texts(
     docs: DataFrame, held_out: Column, scratch: Scratch, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -196,107 +329,73 @@ def score_texts(
 
     A NULL text is empty and consists of its end. A NULL ``held_out`` counts
     as false. If nothing is left to learn from, all words are unseen. Repeated
-    rows count and are scored each time. Other columns are not read.
+    rows count and are scored each time. A very long text is scored whole and
+    is a chunk of its own. Other columns are not read.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     training = rows.where(~F.col("held_out")).select("text")
-    work = Scratch(spark)
-    counts = work.table(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    tokens, kinds, once = counts.agg(
+    work, numbered_work = Scratch(spark), Scratch(spark)
+    vocabulary = numbered_work.table(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens, kinds, once = vocabulary.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))
     ).first()
     once = max(once, 1)
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS - 1).collect()
-    ends = counts.where(F.col("word") == END).first()
+    top = vocabulary.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS - 1).collect()
+    ends = vocabulary.where(F.col("word") == END).first()
     known = [(END, ends["n"] if ends else 0), *[(bytes(r["word"]), r["n"]) for r in top]]
     ids = {word: i for i, (word, _) in enumerate(known)}
-    size = len(ids) + 1
-
-    classes, table = _cluster(work.table(_frequent_pairs(training, ids)), size)
-    frequent = np.array([n for _, n in known], dtype=float)
-    rare = tokens - frequent.sum()
-    # For rare words, 1: the factor for the word's count comes by the join.
-    totals = np.bincount(classes, np.r_[frequent, rare + once])
-    transitions = table + TRANSITION_PRIOR
-    sent = spark.sparkContext.broadcast(
-        ClassModel(
-            ids,
-            classes,
-            transitions / transitions.sum(axis=1, keepdims=True),
-            np.r_[frequent, 1] / np.maximum(totals[classes], 1),
-            np.r_[frequent, 1] / (tokens + once),
-            np.r_[frequent, 0],
-        )
+    counts = np.array([n for _, n in known], dtype=np.int64)
+
+    classes, table = _cluster(numbered_work.table(_frequent_pairs(training, ids)), len(ids) + 1)
+    numbered = numbered_work.table(_number_texts(rows, ids, classes))
+    found = numbered.where(F.col("word").isNotNull())
+    placed = numbered_work.table(_place_words(found, table))
+    listed = (
+        found.select("chunk", "at", "word").join(placed, "word", "left")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct(
+            "at", F.coalesce("class", F.lit(REST_CLASS)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))).alias("words"))
+    )
+    chunks = work.table(
+        numbered.where(F.col("ids").isNotNull()).select("chunk", "ids", "held_out", "lengths", "tokens").join(listed, "chunk", "left")
     )
+    numbered_work.drop()
+
+    pairs = _class_pairs(chunks, classes, counts)
+    # Every token follows another or an end, so columns add up to the tokens
+    # of each class. Unseen words weigh as much as all words seen once.
+    totals = pairs.sum(axis=0)
+    totals[REST_CLASS] += once
+    transitions = pairs + TRANSITION_PRIOR
+    transitions /= transitions.sum(axis=1, keepdims=True)
     base_total = float(np.log10(tokens + 0.5 * (kinds + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with scores for each document, and rows that list, for each
-        rare word, the documents it stands in."""
-        model = sent.value
-        rare_id = len(model.ids)
-        row = TaskContext.get().partitionId() << 40
-        found: dict[bytes, list[int]] = {}
-        held = 0
-        names = ["row", "id", "held_out", "n_tokens", "n_known", "base", "score", "word", "rows"]
-
-        def passed(id_type: pa.DataType) -> pa.RecordBatch:
-            size = len(found)
-            kinds = [pa.int64(), id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            lists = pa.array(list(found.values()), pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays([*[pa.nulls(size, k) for k in kinds], pa.array(list(found), pa.binary()), lists], names)
-
         for batch in batches:
-            id_type = batch.schema.field("id").type
-            scored = []
-            for text in batch.column(2):
-                listed = [*words(text.as_py()), END]
-                at = np.array([model.ids.get(w, rare_id) for w in listed])
-                for i in np.flatnonzero(at == rare_id).tolist():
-                    found.setdefault(listed[i], []).append(row)
-                counted = model.counts[at[at != rare_id]]
-                scored.append((row, len(listed), int((counted > 0).sum()), float(np.log10(counted + 0.5).sum()), model.context_score(at)))
-                held += len(listed)
-                row += 1
-                if held > 4_000_000:
-                    yield passed(id_type)
-                    found, held = {}, 0
-            if scored:
-                rows_, n, seen, base, context = map(pa.array, zip(*scored, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [rows_, batch.column(0), batch.column(1), n, seen, base, context,
-                     pa.nulls(len(scored), pa.binary()), pa.nulls(len(scored), pa.list_(pa.int64()))], names)
-        if found:
-            yield passed(id_type)
+            for i in range(batch.num_rows):
+                before, own, n, lengths = _read_chunk(batch, i, classes, counts)
+                weight = np.where(n > 0, n, once)
+                mixed = CLASS_SHARE * transitions[before, own] * weight / np.maximum(totals[own], 1)
+                mixed += (1 - CLASS_SHARE) * weight / (tokens + once)
+                starts = np.cumsum(lengths) - lengths
+                total = np.add.reduceat(np.log10(mixed), starts)
+                yield pa.RecordBatch.from_pydict({
+                    id_col: batch.column("ids")[i].values,
+                    "held_out": batch.column("held_out")[i].values,
+                    "n_tokens": pa.array(lengths.astype(np.int64)),
+                    "n_known": pa.array(np.add.reduceat((n > 0).astype(np.int64), starts)),
+                    "train_tokens": pa.array(np.full(len(lengths), tokens, dtype=np.int64)),
+                    "base_score": pa.array(np.add.reduceat(np.log10(n + 0.5), starts) - lengths * base_total),
+                    "score": pa.array(total),
+                    "perplexity": pa.array(10 ** (-total / lengths)),
+                })
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = work.table(rows.mapInArrow(
+    result = scratch.table(chunks.mapInArrow(
         score,
-        f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, word binary, rows array<long>",
+        f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double",
     ))
-    count = F.coalesce("n", F.lit(0))
-    rare_parts = (
-        scored.where(F.col("word").isNotNull()).select("word", "rows")
-        .join(counts, "word", "left")
-        .select(F.explode("rows").alias("row"), (count > 0).cast("long").alias("known"),
-                F.log10(count + 0.5).alias("rare_base"),
-                F.log10(F.when(count > 0, count).otherwise(once)).alias("factor"))
-        .groupBy("row").agg(F.sum("known").alias("known"), F.sum("rare_base").alias("rare_base"), F.sum("factor").alias("factor"))
-    )
-    total = F.col("score") + F.coalesce("factor", F.lit(0.0))
-    result = scratch.table(
-        scored.where(F.col("row").isNotNull()).drop("word", "rows").join(rare_parts, "row", "left").select(
-            F.col("id").alias(id_col),
-            "held_out",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * base_total).alias("base_score"),
-            total.alias("score"),
-            F.pow(F.lit(10.0), -total / F.col("n_tokens")).alias("perplexity"),
-        )
-    )
     work.drop()
     return result
 
