@@ -98,7 +98,12 @@ def test_class_score_equals_a_plain_count(spark, monkeypatch):
     learnt = ["a b c a d", "b a c d once", None, "", "c d a a b", "b " * 30]
     asked = ["a d new c", "once new new", "d"]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(learnt + asked)], "doc_id long, text string")
-    found = classlm.score_texts(table, F.col("doc_id") >= len(learnt), Scratch(spark)).orderBy("doc_id").collect()
+    # Small batches, so that the rows of a word lie in several.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        found = classlm.score_texts(table, F.col("doc_id") >= len(learnt), Scratch(spark)).orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
     def tokens(text):
         return [*(text or "").split(), "END"]

@@ -16,7 +16,7 @@ once have, by the Good-Turing estimate. All unseen words are one kind of word.
 Counts cover all training texts. Only what is bounded leaves the executors:
 the frequent words, and counts between them and classes. All other words stay
 a table. Texts are numbered in chunks, each with its own list of words, so a
-word is looked up in that table once for each chunk and not for each place.
+word is looked up once for each chunk and not for each place.
 """
 
 from __future__ import annotations
@@ -247,24 +247,32 @@ def best_classes(neighbours: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def _place_words(found: DataFrame, table: np.ndarray) -> DataFrame:
-    """``(word, n, class)`` of all words in training texts that are not among
-    the frequent ones. As these hold more places each, no other word can fill
-    a partition; its rows are added up one after another."""
+    """For each chunk, the ``places`` of its words that are not among the
+    frequent ones, and beside them ``kinds``: training count * 128 + class.
+
+    The rows of a word follow each other in one partition. That stays small,
+    as there are thousands of words with more places each; what waits until a
+    word's class is known is one number for each chunk that holds the word."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held = None, np.zeros(2 * ALL_CLASSES, dtype=np.int64)
+        last, held, waiting = None, np.zeros(2 * ALL_CLASSES, dtype=np.int64), []
 
-        def passed(names: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+        def kinds(counts: np.ndarray) -> np.ndarray:
             n = counts[:, :ALL_CLASSES].sum(axis=1)
-            classes = np.where(n > 1, best_classes(counts, table), REST_CLASS)
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(n), pa.array(classes.astype(np.int32))], ["word", "n", "class"])
+            return n * 128 + np.where(n > 1, best_classes(counts, table), REST_CLASS)
+
+        def waited() -> Iterator[pa.RecordBatch]:
+            kind = kinds(held[None])[0]
+            for chunk, at in waiting:
+                yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(at), pa.array(np.full(len(at), kind))], ["chunk", "at", "kind"])
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            runs = batch.column(0).dictionary_encode()
+            runs = batch.column("word").dictionary_encode()
             names, run = runs.dictionary.to_pylist(), runs.indices.to_numpy()
-            near = [value.as_py() for value in batch.column(1)]
+            chunk, at = batch.column("chunk").to_numpy(), batch.column("at").to_numpy()
+            near = batch.column("near").to_pylist()
             pairs = np.frombuffer(b"".join(near), dtype=np.uint8).reshape(-1, 2).astype(np.int64)
             row = np.repeat(run, [len(n) // 2 for n in near]).astype(np.int64) * 2 * ALL_CLASSES
             size = len(names) * 2 * ALL_CLASSES
@@ -272,28 +280,31 @@ def _place_words(found: DataFrame, table: np.ndarray) -> DataFrame:
             counts = counts.reshape(len(names), -1)
             if last == names[0]:
                 counts[0] += held
-            elif last is not None:
-                yield passed([last], held[None])
-            if len(names) > 1:
-                yield passed(names[:-1], counts[:-1])
-            last, held = names[-1], counts[-1]
-        if last is not None:
-            yield passed([last], held[None])
-
-    rows = found.where(F.length("near") > 0).select("word", "near")
-    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(place, "word binary, n long, class int")
+                held = counts[0]
+            if last != names[0] or len(names) > 1:
+                yield from waited()
+                waiting = []
+            done = np.searchsorted(run, len(names) - 1)
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(chunk[:done]), pa.array(at[:done]), pa.array(kinds(counts)[run[:done]])], ["chunk", "at", "kind"])
+            last, held = names[-1], counts[-1].copy()
+            waiting.append((chunk[done:].copy(), at[done:].copy()))
+        yield from waited()
+
+    rows = found.select("word", "chunk", "at", "near").repartition("word").sortWithinPartitions("word")
+    placed = rows.mapInArrow(place, "chunk long, at int, kind long")
+    # Neither column is ever NULL, so both lists keep the same order.
+    return placed.groupBy("chunk").agg(F.collect_list("at").alias("places"), F.collect_list("kind").alias("kinds"))
 
 
 def _read_chunk(batch: pa.RecordBatch, i: int, classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Class before, class and training count of every token of a chunk, and
     the lengths of its texts."""
     tokens = np.frombuffer(batch.column("tokens")[i].as_py(), dtype=np.int32)
-    listed = batch.column("words")[i].values
-    size = len(counts)
-    class_of, count_of = np.r_[classes[:size], np.zeros(len(listed or ()), int)], np.r_[counts, np.zeros(len(listed or ()), int)]
-    if listed:
-        at = size + listed.field("at").to_numpy()
-        class_of[at], count_of[at] = listed.field("class").to_numpy(), listed.field("n").to_numpy()
+    places, kinds = (np.array(batch.column(c)[i].values or [], dtype=np.int64) for c in ("places", "kinds"))
+    class_of = np.r_[classes[: len(counts)], np.zeros(len(places), dtype=np.int64)]
+    count_of = np.r_[counts, np.zeros(len(places), dtype=np.int64)]
+    class_of[len(counts) + places], count_of[len(counts) + places] = kinds % 128, kinds // 128
     own = class_of[tokens]
     return np.r_[END_CLASS, own[:-1]], own, count_of[tokens], batch.column("lengths")[i].values.to_numpy()
 
@@ -335,8 +346,8 @@ def score_texts(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     training = rows.where(~F.col("held_out")).select("text")
-    work, numbered_work = Scratch(spark), Scratch(spark)
-    vocabulary = numbered_work.table(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counted_work, numbered_work, work = Scratch(spark), Scratch(spark), Scratch(spark)
+    vocabulary = counted_work.table(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, kinds, once = vocabulary.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count(F.when(F.col("n") == 1, 1))
     ).first()
@@ -347,16 +358,11 @@ def score_texts(
     ids = {word: i for i, (word, _) in enumerate(known)}
     counts = np.array([n for _, n in known], dtype=np.int64)
 
-    classes, table = _cluster(numbered_work.table(_frequent_pairs(training, ids)), len(ids) + 1)
+    classes, table = _cluster(counted_work.table(_frequent_pairs(training, ids)), len(ids) + 1)
+    counted_work.drop()
     numbered = numbered_work.table(_number_texts(rows, ids, classes))
     found = numbered.where(F.col("word").isNotNull())
-    placed = numbered_work.table(_place_words(found, table))
-    listed = (
-        found.select("chunk", "at", "word").join(placed, "word", "left")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct(
-            "at", F.coalesce("class", F.lit(REST_CLASS)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))).alias("words"))
-    )
+    listed = numbered_work.table(_place_words(found, table))
     chunks = work.table(
         numbered.where(F.col("ids").isNotNull()).select("chunk", "ids", "held_out", "lengths", "tokens").join(listed, "chunk", "left")
     )
