@@ -37,6 +37,8 @@ KPI_COLUMNS = (
     "cac_cliente_novo",
     "cac_pedido_novo",
 )
+#: Weeks before a day whose same weekday tells what is usual.
+BASELINE_WEEKS = 8
 _COUNT_COLUMNS = ("pedidos", "pedidos_novos", "pedidos_recorrentes", "clientes_novos", "sessoes")
 
 
@@ -205,6 +207,42 @@ def multi_period_kpis(periods: DataFrame, marts: dict[str, DataFrame]) -> DataFr
     return with_ratios(out, ("request_id", "start_date", "end_date"))
 
 
+def kpi_anomalies(by_day: DataFrame, period: Period, limit: float = 7) -> DataFrame:
+    """KPIs of each day of ``period`` beside the usual value of that weekday.
+
+    ``by_day`` holds ``kpis_by_day`` from ``BASELINE_WEEKS`` weeks before the
+    period on. ``esperado`` is the median of the KPI on the same weekday of
+    these weeks, ``desvio`` the median distance from it; ``anomalia`` marks
+    values more than ``limit`` times that distance away. Every value is sent
+    to the days it is a baseline of, so days are not joined with each other.
+    """
+
+    def median(values):
+        # 0-based places of the middle one or two of the sorted values.
+        middle = [F.get(values, F.floor((F.size(values) - i) / 2).cast("int")) for i in (1, 0)]
+        return (middle[0] + middle[1]) / 2
+
+    values = by_day.select("data", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("kpi"), F.col(k).cast("double").alias("value")) for k in KPI_COLUMNS])))
+    weeks = F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))).alias("weeks")
+    gathered = (
+        values.select("*", weeks)
+        .select(F.date_add("data", F.col("weeks") * 7).alias("data"), "kpi", "value", "weeks")
+        .where(period.contains(F.col("data")))
+        .groupBy("data", "kpi")
+        .agg(
+            F.max(F.when(F.col("weeks") == 0, F.col("value"))).alias("valor"),
+            F.sort_array(F.collect_list(F.when(F.col("weeks") > 0, F.col("value")))).alias("before"),
+        )
+        .withColumn("esperado", median(F.col("before")))
+    )
+    distances = F.sort_array(F.transform("before", lambda v: F.abs(v - F.col("esperado"))))
+    return gathered.withColumn("desvio", median(distances)).select(
+        "data", "kpi", "valor", "esperado", "desvio",
+        (F.abs(F.col("valor") - F.col("esperado")) > F.lit(float(limit)) * F.col("desvio")).alias("anomalia"),
+    )
+
+
 def kpi_restatement(then: DataFrame, now: DataFrame) -> DataFrame:
     """One row per KPI with its value in the one-row frames ``then`` and
     ``now`` of ``period_kpis``."""

@@ -725,6 +725,29 @@ SELECT dias, em_espera, recompras,
        1 - (SELECT product(1 - e.recompras / e.em_espera) FROM curve e WHERE e.dias <= c.dias) AS taxa_recompra
 FROM curve c"""
 
+KPI_ANOMALIES_SQL = f"""
+WITH by_day AS ({KPIS_BY_DAY_SQL.replace(f"range({START},", f"range({START} - INTERVAL 56 DAY,")}),
+long AS (SELECT * FROM (SELECT data, COLUMNS(* EXCLUDE data)::DOUBLE FROM by_day)
+         UNPIVOT INCLUDE NULLS (valor FOR kpi IN (COLUMNS(* EXCLUDE data)))),
+pairs AS (
+  SELECT d.data, d.kpi, d.valor, b.valor AS v FROM long d
+  LEFT JOIN long b ON b.kpi = d.kpi AND (d.data - b.data) IN (7, 14, 21, 28, 35, 42, 49, 56)
+  WHERE d.data >= {START}),
+usual AS (SELECT *, median(v) OVER (PARTITION BY data, kpi) AS esperado FROM pairs)
+SELECT data, kpi, any_value(valor) AS valor, any_value(esperado) AS esperado, median(abs(v - esperado)) AS desvio,
+  abs(any_value(valor) - any_value(esperado)) > 7 * median(abs(v - esperado)) AS anomalia
+FROM usual GROUP BY data, kpi"""
+HUMAN_SESSIONS_BY_BEHAVIOUR_SQL = _with(*_EVENTS_CHAIN) + """,
+gaps AS (SELECT visitor_id, epoch_us(event_ts) - epoch_us(prev_ts) AS gap FROM ev WHERE prev_ts IS NOT NULL),
+middle AS (SELECT visitor_id, median(gap) AS m FROM gaps GROUP BY 1),
+rhythms AS (
+  SELECT visitor_id, count(*) AS n_gaps, any_value(m) / 1e6 AS typical_gap,
+    count(*) FILTER (abs(gap - m) * 10 <= m) / count(*) AS regularity
+  FROM gaps JOIN middle USING (visitor_id) GROUP BY 1)
+SELECT visitor_id, s.sessoes, coalesce(n_gaps, 0) AS n_gaps, typical_gap, regularity,
+  coalesce(n_gaps >= 50 AND regularity >= 0.8, false) AS is_machine
+FROM (SELECT visitor_id, count(*) AS sessoes FROM human_sessions GROUP BY 1) s LEFT JOIN rhythms USING (visitor_id)"""
+
 
 EXPECTED_SQL: dict[str, str] = {
     "ingest_store_events": INGEST_STORE_EVENTS_SQL,
@@ -781,4 +804,6 @@ EXPECTED_SQL: dict[str, str] = {
     "cac_payback": CAC_PAYBACK_SQL,
     "kpi_restatement": KPI_RESTATEMENT_SQL,
     "repeat_purchase_curve": REPEAT_PURCHASE_CURVE_SQL,
+    "kpi_anomalies": KPI_ANOMALIES_SQL,
+    "human_sessions_by_behaviour": HUMAN_SESSIONS_BY_BEHAVIOUR_SQL,
 }

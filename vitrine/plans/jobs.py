@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vitrine import DEFAULT_END, DEFAULT_START
 from vitrine.operators import attribution as attribution_ops
 from vitrine.operators import cost as cost_ops
-from vitrine.operators import customers, identity, ingest, kpis, many_reports, markov, products, quality, report, traffic
+from vitrine.operators import customers, identity, ingest, kpis, many_reports, markov, products, quality, report, rhythm, traffic
 from vitrine.operators.period import Period, classify_periods as classify
 from vitrine.plans.pipeline import ShopData, period_data, touch_data
 from vitrine.plans.stored import newest_version, replace_table, table_dir, write_version
@@ -30,6 +30,7 @@ from vitrine.sources.schemas import (
     CURRENT_ORDERS_SCHEMA,
     QUARANTINE_SCHEMA,
     SESSIONS_SCHEMA,
+    VISITOR_RHYTHMS_SCHEMA,
     VISITOR_SUMMARIES_SCHEMA,
 )
 from vitrine.sources.scratch import Scratch
@@ -254,6 +255,14 @@ def kpis_by_day(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -> Data
     return kpis.kpis_by_day(spark, period_data(spark, source_dir, period).marts(), period)
 
 
+def kpi_anomalies(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END, limit: float = 7) -> DataFrame:
+    """The days on which a KPI left its usual range for that weekday."""
+    period = Period.of(start, end)
+    longer = Period(period.start - _dt.timedelta(weeks=kpis.BASELINE_WEEKS), period.end)
+    by_day = kpis.kpis_by_day(spark, period_data(spark, source_dir, longer).marts(), longer)
+    return kpis.kpi_anomalies(by_day, period, limit)
+
+
 def kpis_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.kpis_monthly(_shared(spark, source_dir, _FOR_CHANNELS).marts())
 
@@ -385,6 +394,19 @@ def funnel_by_channel(spark, source_dir, start=DEFAULT_START, end=DEFAULT_END) -
     return traffic.funnel_by_channel(period_data(spark, source_dir, period).human_sessions, period)
 
 
+def human_sessions_by_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rhythm of each visitor's events. Human sessions are stored without
+    those of visitors with the rhythm of a machine."""
+    d = _shared(spark, source_dir, ("journey_events", "sessions"))
+    visitors = replace_table(rhythm.visitor_rhythms(d.journey_events, d.human_sessions),
+                             table_dir(spark, source_dir, "visitor_rhythms"), VISITOR_RHYTHMS_SCHEMA)
+    people = d.human_sessions.join(visitors.where("is_machine"), "visitor_id", "left_anti")
+    replace_table(people.select(*SESSIONS_SCHEMA.fieldNames()), table_dir(spark, source_dir, "human_sessions"),
+                  SESSIONS_SCHEMA, "local_date", large=True)
+    d.release()
+    return visitors
+
+
 def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.approx_daily_visitors(_data(spark, source_dir).human_sessions)
 

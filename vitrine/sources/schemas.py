@@ -110,4 +110,8 @@ SESSIONS_SCHEMA = columns(
     referrer=TEXT, device_type=TEXT, is_human=BOOLEAN, canal=TEXT, tipo=TEXT,
 )
 
+VISITOR_RHYTHMS_SCHEMA = columns(
+    visitor_id=TEXT, sessoes=LONG, n_gaps=LONG, typical_gap=DOUBLE, regularity=DOUBLE, is_machine=BOOLEAN,
+)
+
 VISITOR_SUMMARIES_SCHEMA = columns(data=DATE, visitors=BINARY)
