@@ -42,6 +42,32 @@ def test_search_equals_scoring_every_document(spark, sf_small):
     assert search.top_documents(docs.limit(0), queries).count() == 0
 
 
+def test_search_returns_only_documents_that_beat_the_known_hits():
+    rng = np.random.default_rng(3)
+    docs = [np.unique(rng.integers(0, 900, 60), return_counts=True) for _ in range(4000)]
+    asked = [np.unique(rng.integers(0, 900, 40)).astype(np.int32) for _ in range(20)]
+    common = np.where(np.arange(900) < 500, np.arange(900), -1)
+    queries = search.Queries(
+        np.arange(20), np.r_[0, np.cumsum([len(q) for q in asked])], np.concatenate(asked), rng.random(900), 60.0, common
+    )
+
+    def best(first, last, known):
+        some = docs[first:last]
+        shard = search.Shard(
+            np.arange(first, last), np.full(len(some), 60), np.array([len(t) for t, _ in some]),
+            np.concatenate([t for t, _ in some]), np.concatenate([n for _, n in some]), queries,
+        )
+        return [list(zip((-scores).tolist(), ids.tolist())) for ids, scores in shard.better(5, known)]
+
+    nothing = search.Known.nothing(20)
+    whole, early = best(0, 4000, nothing), best(0, 2000, nothing)
+    known = search.Known(np.array([-hits[-1][0] for hits in early]), np.array([hits[-1][1] for hits in early]))
+    late = [best(at, at + 100, known) for at in range(2000, 4000, 100)]
+    assert [sorted(sum((hits[i] for hits in late), early[i]))[:5] for i in range(20)] == whole
+    # Twenty shards that knew nothing would return a hundred hits a query.
+    assert sum(len(hits[i]) for hits in late for i in range(20)) < 20 * 20
+
+
 def test_cuts_cost_as_little_as_any():
     rng = random.Random(5)
     for _ in range(300):

@@ -33,14 +33,15 @@ class Scratch:
         self._tables = 0
         atexit.register(self.drop)
 
-    def table(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return it as read back from its files."""
+    def table(self, df: DataFrame, *partition_cols: str) -> DataFrame:
+        """Write ``df`` and return it as read back from its files. A reader of
+        some values of ``partition_cols`` reads no files of others."""
         path = f"{self._folder}/{self._tables}"
         self._tables += 1
         before = self._spark.conf.get(SHUFFLE_CLEANUP, "false")
         self._spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
-            df.write.parquet(path)
+            df.write.partitionBy(*partition_cols).parquet(path)
         finally:
             self._spark.conf.set(SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)
