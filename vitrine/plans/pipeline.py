@@ -79,11 +79,14 @@ class ShopData:
         campaign names.
 
         Repeated deliveries of an event are copies of one row, so they are
-        removed as whole rows of these columns: a hash aggregation that
-        combines map-side, where removal by ``event_id`` alone would need a
-        sort of every input split (its other columns are strings)."""
+        removed as whole rows of these columns: a hash aggregation, where
+        removal by ``event_id`` alone would need a sort (its other columns are
+        strings). Events are dealt out by their id first. Few are repeated, so
+        combining them before that would spare no shuffle, and would hold all
+        rows of an input split in memory."""
         checked = ingest.checked_store_events(self.window_events, self.tz)
-        return checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS).distinct()
+        events = checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS)
+        return events.repartition("event_id").distinct()
 
     @cached_property
     def order_visitors(self) -> DataFrame:
