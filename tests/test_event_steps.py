@@ -1,6 +1,11 @@
 """What the steps over storefront events move and hold, on made-up tables."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from vitrine.plans.pipeline import ShopData
+from vitrine.sources.storage import once_by_day
 
 
 def _plan(df) -> str:
@@ -11,3 +16,12 @@ def test_input_splits_of_events_are_not_combined_in_memory(spark, sf_small):
     plan = _plan(ShopData(spark, sf_small).journey_events)
     assert "Aggregate" in plan
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_repeated_rows_are_removed_and_spread_by_day_in_one_shuffle(spark):
+    rows = spark.range(3000).select(
+        (F.col("id") % 1000).alias("key"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 10).cast("int")).alias("day")
+    )
+    once = once_by_day(rows, "key", "day")
+    assert _plan(once).count("Exchange") == 1
+    assert once.count() == 1000 == once.select("key").distinct().count()

@@ -34,7 +34,7 @@ from vitrine.sources.schemas import (
     VISITOR_SUMMARIES_SCHEMA,
 )
 from vitrine.sources.scratch import Scratch
-from vitrine.sources.storage import read_or_empty
+from vitrine.sources.storage import once_by_day, read_or_empty
 from vitrine.streaming.merge import latest_rows
 
 
@@ -67,12 +67,13 @@ def _stored_mart(spark: SparkSession, source_dir: str, mart: str, rows: DataFram
 def ingest_store_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean storefront events (validated, normalised, one row per event),
     stored by local day; rejected events are stored apart with the reason."""
-    checked = ingest.checked_store_events(_data(spark, source_dir).raw.store_events).dropDuplicates(["event_id"])
+    checked = ingest.checked_store_events(_data(spark, source_dir).raw.store_events)
     rows = ingest.with_received_date(checked).withColumn("accepted", F.col("reject_reason").isNull())
-    # One write for both tables, so events are read and checked once.
+    # One write for both tables, and one shuffle that brings together both an
+    # event's deliveries, which are copies, and the events of a day.
     write_version(
         table_dir(spark, source_dir, "checked_events"),
-        rows.hint("rebalance", "accepted", "local_date").write.partitionBy("accepted", "local_date").parquet,
+        once_by_day(rows, "event_id", "accepted", "local_date").write.partitionBy("accepted", "local_date").parquet,
     )
     return stored_events(spark, source_dir, accepted=True)
 

@@ -56,6 +56,14 @@ def conform(df: DataFrame, schema: StructType, what: str) -> DataFrame:
     return df.select([f.name for f in schema.fields])
 
 
+def once_by_day(rows: DataFrame, key: str, *partition_cols: str) -> DataFrame:
+    """One row per ``key``, dealt out by ranges of ``partition_cols`` so that a
+    table partitioned by them is written without another shuffle. Rows that
+    share a key must share those columns. A day too big for one task is split
+    between several."""
+    return rows.repartitionByRange(*partition_cols, key).dropDuplicates([*partition_cols, key])
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
