@@ -1,11 +1,13 @@
 """What the steps over storefront events move and hold, on made-up tables."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from vitrine.plans.pipeline import ShopData
 from vitrine.sources.storage import once_by_day
+from vitrine.streaming import jobs as sj
 
 
 def _plan(df) -> str:
@@ -25,3 +27,10 @@ def test_repeated_rows_are_removed_and_spread_by_day_in_one_shuffle(spark):
     once = once_by_day(rows, "key", "day")
     assert _plan(once).count("Exchange") == 1
     assert once.count() == 1000 == once.select("key").distinct().count()
+
+
+def test_accepted_events_are_read_back_from_where_they_are_stored(spark, sf_small, work_dir):
+    tables = sj.StreamTables(work_dir)
+    fresh = sj.ingest_events_batch(spark.read.parquet(os.path.join(sf_small, "store_events.parquet")), tables, epoch=0)
+    assert fresh.inputFiles() and all(tables.table("clean_events") in name for name in fresh.inputFiles())
+    assert fresh.count() == ShopData(spark, sf_small).clean_events.count()

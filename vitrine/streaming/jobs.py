@@ -134,7 +134,7 @@ def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
     """Validate a batch of raw events; append new clean events and new
     quarantined rows. Returns the newly accepted clean events (with
     ``epoch``, the ones this micro-batch accepted, also on a replay)."""
-    checked = ingest.checked_store_events(batch, tz).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = ingest.checked_store_events(batch, tz)
     good = checked.where(F.col("reject_reason").isNull()).select(*CLEAN_EVENTS_SCHEMA.fieldNames())
     bad = checked.where(F.col("reject_reason").isNotNull()).withColumn(
         "received_date", local_date(F.col("received_ts"), tz)
@@ -144,7 +144,6 @@ def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
         bad.select(*QUARANTINE_SCHEMA.fieldNames()), t.table("quarantine"), QUARANTINE_SCHEMA, "event_id",
         "received_date",
     )
-    checked.unpersist()
     return fresh
 
 

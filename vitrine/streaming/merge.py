@@ -16,14 +16,14 @@ through this module finishes it.
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.sources.columns import DATE, columns
-from vitrine.sources.storage import read_or_empty, write_partitioned
+from vitrine.sources.storage import once_by_day, read_or_empty, stored_days, write_partitioned
 
 _DAYS_SCHEMA = columns(day=DATE)
 
@@ -67,33 +67,30 @@ def stored_partitions(
 def append_new_keys(
     batch: DataFrame, path: str, schema: StructType, key: str, partition_col: str, epoch: int | None = None
 ) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not stored yet (and once each),
-    appended to the table. Repeats of a key share its partition value, so
-    only the batch's partitions are read. Returns the appended rows.
-
-    With ``epoch`` (the micro-batch id), appended rows are stored with it in
-    an extra ``_epoch`` column (readers with the declared schema skip it),
-    and the rows returned are those not stored by any *other* micro-batch: a
-    batch replayed after a stop gets back the rows its first attempt
-    appended, so steps that follow the append see the same input again."""
+    """Append the rows of ``batch`` whose ``key`` is not stored yet, once each,
+    and return them as stored. Repeats of a key share its partition value, so
+    only the batch's partitions are read.
+
+    Rows are stored with the number of their micro-batch, ``epoch``, in an
+    extra ``_epoch`` column (readers with the declared schema skip it). A batch
+    replayed after a stop gets back the rows its first attempt appended as well,
+    so steps that follow the append see the same input again."""
     spark = batch.sparkSession
-    batch = batch.dropDuplicates([key]).persist(StorageLevel.MEMORY_AND_DISK)
+    # Without a number, the call gets a negative one of its own.
+    mark = F.lit(-time.time_ns() if epoch is None else epoch).cast("bigint")
     days = touched_days(batch, partition_col)
-    cols = [f.name for f in schema.fields]
-    read_schema = StructType(schema.fields + [StructField("_epoch", LongType())])
-    prior = stored_partitions(spark, path, read_schema, partition_col, days).select(
-        key, F.lit(True).alias("_stored"), F.col("_epoch").alias("_prior_epoch")
+    known = stored_days(spark, path, partition_col) & set(days)
+    new_rows = batch
+    if known:
+        stored = stored_partitions(spark, path, schema, partition_col, sorted(known)).select(key)
+        new_rows = batch.join(stored, key, "left_anti")
+    (
+        once_by_day(new_rows.select(*schema.fieldNames()), key, partition_col).withColumn("_epoch", mark)
+        .write.mode("append").partitionBy(partition_col).parquet(path)
     )
-    # Fixed before the append changes the table it was read from.
-    tagged = batch.join(prior, key, "left").checkpoint()
-    never_stored = F.col("_stored").isNull()
-    new_rows = tagged.where(never_stored).select(*cols)
-    if epoch is not None:
-        new_rows = new_rows.withColumn("_epoch", F.lit(epoch).cast("bigint"))
-    new_rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
-    batch.unpersist()
-    accepted = never_stored if epoch is None else never_stored | (F.col("_prior_epoch") == F.lit(epoch))
-    return tagged.where(accepted).select(*cols)
+    marked = StructType(schema.fields + [StructField("_epoch", LongType())])
+    appended = read_or_empty(spark, path, marked).where(F.col(partition_col).isin(days) & (F.col("_epoch") == mark))
+    return appended.select(*schema.fieldNames())
 
 
 def latest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
