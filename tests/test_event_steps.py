@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from vitrine.plans.pipeline import ShopData
-from vitrine.sources.storage import once_by_day
+from vitrine.sources.columns import DATE, LONG, columns
+from vitrine.sources.storage import once_by_day, path_exists
 from vitrine.streaming import jobs as sj
+from vitrine.streaming.merge import replace_partitions
 
 
 def _plan(df) -> str:
@@ -34,3 +36,13 @@ def test_accepted_events_are_read_back_from_where_they_are_stored(spark, sf_smal
     fresh = sj.ingest_events_batch(spark.read.parquet(os.path.join(sf_small, "store_events.parquet")), tables, epoch=0)
     assert fresh.inputFiles() and all(tables.table("clean_events") in name for name in fresh.inputFiles())
     assert fresh.count() == ShopData(spark, sf_small).clean_events.count()
+
+
+def test_days_new_to_a_table_are_written_once(spark, work_dir):
+    path, first, second = os.path.join(work_dir, "t"), dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    schema = columns(n=LONG, day=DATE)
+    replace_partitions(spark.createDataFrame([(1, first)], schema), path, "day", [first])
+    replace_partitions(spark.createDataFrame([(2, second)], schema), path, "day", [second])
+    assert not path_exists(spark, f"{path}_staged/rows")
+    replace_partitions(spark.createDataFrame([(3, first)], schema), path, "day", [first, second])
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(path).collect()] == [(3, first)]

@@ -45,7 +45,7 @@ from vitrine.sources.schemas import (
     SESSIONS_SCHEMA,
 )
 from vitrine.sources.scratch import Scratch
-from vitrine.sources.storage import path_exists, read_or_empty, shared_path
+from vitrine.sources.storage import path_exists, read_or_empty, shared_path, stored_days
 from vitrine.streaming.merge import (
     append_new_keys,
     merge_latest,
@@ -185,13 +185,15 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
     if days:
         path = t.table("segments")
         stored = stored_partitions(new.sparkSession, path, SEGMENTS_SCHEMA, "bucket_date", days)
-        to_merge = new
-        if epoch is not None:
-            holding = stored.where(F.col("last_epoch") >= F.lit(epoch)).select("visitor_id", "bucket")
-            to_merge = new.join(holding, ["visitor_id", "bucket"], "left_anti")
-        merged = sessions.merge_segment_rows(
-            stored.drop("bucket_date").unionByName(to_merge.drop("bucket_date")), keep_max=("last_epoch",)
-        ).withColumn("bucket_date", _bucket_date(F.col("bucket"), gap_minutes))
+        merged = new
+        if stored_days(new.sparkSession, path, "bucket_date") & set(days):
+            to_merge = new
+            if epoch is not None:
+                holding = stored.where(F.col("last_epoch") >= F.lit(epoch)).select("visitor_id", "bucket")
+                to_merge = new.join(holding, ["visitor_id", "bucket"], "left_anti")
+            merged = sessions.merge_segment_rows(
+                stored.drop("bucket_date").unionByName(to_merge.drop("bucket_date")), keep_max=("last_epoch",)
+            ).withColumn("bucket_date", _bucket_date(F.col("bucket"), gap_minutes))
         replace_partitions(merged.select(*SEGMENTS_SCHEMA.fieldNames()), path, "bucket_date", days, large=True)
         (
             new.groupBy("visitor_id")
@@ -223,12 +225,25 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     are written, ``on_change`` the stored and the re-derived sessions.
     Returns those days."""
     gap_us = gap_minutes * 60 * 1_000_000
+    cols = SESSIONS_SCHEMA.fieldNames()
     pending = read_or_empty(spark, t.table("pending_sessions"), PENDING_SESSIONS_SCHEMA)
-    touched = pending.groupBy("visitor_id").agg(F.min("bucket").alias("touched")).checkpoint()
-    if touched.isEmpty():
+    if pending.isEmpty():
         return []
     out = t.table("sessions_out")
     stored = stored_table(spark, out, SESSIONS_SCHEMA, "local_date")
+    if not stored_days(spark, out, "local_date"):
+        # Every session is new, so there is nothing to compare or to keep.
+        segments = stored_table(spark, t.table("segments"), SEGMENTS_SCHEMA, "bucket_date").drop("bucket_date")
+        derived = sessions.sessions_from_segments(segments, channel_map, gap_minutes, tz).select(*cols).checkpoint()
+        days = touched_days(derived, "local_date")
+        if on_days is not None and days:
+            on_days(days)
+        if on_change is not None:
+            on_change(derived.limit(0), derived)
+        replace_partitions(derived, out, "local_date", days, large=True)
+        _clear_pending_sessions(spark, t)
+        return days
+    touched = pending.groupBy("visitor_id").agg(F.min("bucket").alias("touched")).checkpoint()
     start_us = F.unix_micros("session_start")
     joinable = (
         stored.join(touched, "visitor_id")
@@ -252,7 +267,6 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
         .where(F.col("bucket") >= F.col("from_bucket"))
         .drop("from_bucket")
     )
-    cols = SESSIONS_SCHEMA.fieldNames()
     derived = sessions.sessions_from_segments(segments, channel_map, gap_minutes, tz).select(*cols).checkpoint()
     replaced = (
         stored.where(F.col("local_date") >= local_date(F.timestamp_micros(earliest * F.lit(gap_us)), tz))
@@ -277,10 +291,14 @@ def refresh_sessions(spark: SparkSession, t: StreamTables, channel_map: DataFram
     rows = kept.unionByName(derived)
     if days:
         replace_partitions(rows, out, "local_date", days, large=True)
-    spark.createDataFrame([], PENDING_SESSIONS_SCHEMA).write.mode("overwrite").parquet(t.table("pending_sessions"))
+    _clear_pending_sessions(spark, t)
     return days
 
 
+def _clear_pending_sessions(spark: SparkSession, t: StreamTables) -> None:
+    spark.createDataFrame([], PENDING_SESSIONS_SCHEMA).write.mode("overwrite").parquet(t.table("pending_sessions"))
+
+
 def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
                       tz: str = DEFAULT_TZ, on_days: Callable[[list], None] | None = None,
                       on_events: Callable[[DataFrame], None] | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ Spark replaces a partition by deleting it and then moving the new files in, so
 a stop in between would lose its rows. The new partitions are therefore written
 beside the table first, and then the days they replace. While such days are
 noted, the replacement counts as unfinished, and whoever reads the table next
-through this module finishes it.
+through this module finishes it. Days that are new to the table have no rows to
+lose and are written at once.
 """
 
 from __future__ import annotations
@@ -132,11 +133,15 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str, days: lis
                        large: bool = False) -> None:
     """Replace ``days`` of the table with ``rows`` (days without rows
     become empty). ``rows`` may be read from the table itself: they are staged
-    before it changes."""
+    before the days they come from change."""
     if not days:
         return
     spark = rows.sparkSession
     finish_replacement(spark, path, partition_col, large)
-    rows.where(F.col(partition_col).isin(days)).write.mode("overwrite").parquet(f"{path}_staged/rows")
+    rows = rows.where(F.col(partition_col).isin(days))
+    if not stored_days(spark, path, partition_col) & set(days):
+        write_partitioned(rows, path, partition_col, large=large)
+        return
+    rows.write.mode("overwrite").parquet(f"{path}_staged/rows")
     _note_days(spark, path, days)
     finish_replacement(spark, path, partition_col, large)
