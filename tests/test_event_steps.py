@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from vitrine.operators.sessions import event_segments
 from vitrine.plans.pipeline import ShopData
 from vitrine.sources.columns import DATE, LONG, columns
 from vitrine.sources.storage import once_by_day, path_exists
@@ -22,6 +23,15 @@ def test_input_splits_of_events_are_not_combined_in_memory(spark, sf_small):
     assert "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_segments_noted_on_events_need_no_further_shuffle(spark, sf_small):
+    events = ShopData(spark, sf_small).journey_events
+    noted = event_segments(events)
+    assert _plan(noted).count("Exchange") == 1
+    grouped = event_segments(events.drop("bucket", "gap_us", "last_us", "segment")).select(*noted.columns)
+    assert noted.count() == grouped.count() > 0
+    assert noted.exceptAll(grouped).isEmpty()
+
+
 def test_repeated_rows_are_removed_and_spread_by_day_in_one_shuffle(spark):
     rows = spark.range(3000).select(
         (F.col("id") % 1000).alias("key"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 10).cast("int")).alias("day")

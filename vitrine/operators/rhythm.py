@@ -6,26 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.sessions import time_bucket, with_gaps
+
 MIN_GAPS = 50
 MIN_REGULARITY = 0.8
-_HOUR_US = 3_600_000_000
 
 
 def event_gaps(events: DataFrame) -> DataFrame:
     """``(visitor_id, gap_us, n)``: how often each time between two successive
     events of a visitor occurs.
 
-    Events are ordered within an hour; the first of an hour follows the last
-    of the visitor's hour before. So no task sorts all events of a visitor."""
-    timed = events.select("visitor_id", F.unix_micros("event_ts").alias("us"))
-    timed = timed.withColumn("hour", F.floor(F.col("us") / F.lit(_HOUR_US)))
-    within = timed.select(
-        "visitor_id", (F.col("us") - F.lag("us").over(Window.partitionBy("visitor_id", "hour").orderBy("us"))).alias("gap_us")
-    )
-    hours = timed.groupBy("visitor_id", "hour").agg(F.min("us").alias("first"), F.max("us").alias("last"))
-    between = hours.select(
-        "visitor_id", (F.col("first") - F.lag("last").over(Window.partitionBy("visitor_id").orderBy("hour"))).alias("gap_us")
-    )
+    Events are ordered within a time bucket; the first of a bucket follows the
+    last of the visitor's bucket before. So no task sorts all events of a
+    visitor. Events that come with their gaps are not ordered again."""
+    if "gap_us" not in events.columns:
+        events = with_gaps(events.withColumn("bucket", time_bucket()))
+    first = F.unix_micros("event_ts")
+    before = F.lag("last_us").over(Window.partitionBy("visitor_id").orderBy("bucket"))
+    within = events.select("visitor_id", "gap_us")
+    between = events.where(F.col("gap_us").isNull()).select("visitor_id", (first - before).alias("gap_us"))
     return (
         within.unionByName(between).where(F.col("gap_us").isNotNull())
         .groupBy("visitor_id", "gap_us").agg(F.count(F.lit(1)).alias("n"))

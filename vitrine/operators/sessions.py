@@ -12,6 +12,9 @@ of all events) never lands in one task:
    ``(visitor, bucket)``: each is a *segment* of one session. Segments are a
    plain ``groupBy`` whose aggregates (min, max, count, bool_or, min of a
    struct) combine map-side, so raw events are never sorted per visitor.
+   Where events are dealt out by visitor and bucket anyway, to remove repeats,
+   ``with_segments`` notes each segment on its first event instead, which
+   spares another pass and shuffle over all events.
 2. Order each visitor's segments by time. A segment starts a session when it
    begins more than ``gap`` after the previous segment ended. A visitor has
    at most one segment per bucket, so this window's partitions are bounded
@@ -43,17 +46,51 @@ def is_crawler(user_agent):
     return F.coalesce(cond, F.lit(False))
 
 
+def time_bucket(gap_minutes: int = SESSION_GAP_MINUTES):
+    """The number of the bucket that holds an event's time."""
+    return F.floor(F.unix_micros("event_ts") / F.lit(gap_minutes * 60 * 1_000_000))
+
+
+def with_gaps(events: DataFrame) -> DataFrame:
+    """``events``, which have their ``bucket``, with ``gap_us``, the time since
+    the visitor's event before in the same bucket (NULL on the first), and on
+    the first event ``last_us``, the time of the bucket's last one."""
+    together = Window.partitionBy("visitor_id", "bucket")
+    in_order = together.orderBy(*[c for c in ("event_ts", "event_id") if c in events.columns])
+    us = F.unix_micros("event_ts")
+    return events.withColumn("gap_us", us - F.lag(us).over(in_order)).withColumn(
+        "last_us", F.when(F.col("gap_us").isNull(), F.max(us).over(together))
+    )
+
+
+def with_segments(events: DataFrame) -> DataFrame:
+    """``with_gaps``, and on the first event of each bucket ``segment``, the
+    counts and flags of all events there."""
+    together = Window.partitionBy("visitor_id", "bucket")
+
+    def seen(event_type: str):
+        return F.max((F.col("event_type") == event_type).cast("int")).over(together)
+
+    segment = F.struct(
+        F.count(F.lit(1)).over(together).alias("n_events"),
+        seen("add_to_cart").alias("cart"),
+        seen("checkout_started").alias("checkout"),
+        seen("checkout_completed").alias("ordered"),
+    )
+    return with_gaps(events).withColumn("segment", F.when(F.col("gap_us").isNull(), segment))
+
+
 def event_segments(clean_events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per ``(visitor_id, bucket)``: first and last event time, event count,
     funnel flags and the first event's attributes."""
-    gap_us = gap_minutes * 60 * 1_000_000
+    us = F.unix_micros("event_ts").alias("us")
+    if "segment" in clean_events.columns and gap_minutes == SESSION_GAP_MINUTES:
+        return clean_events.where(F.col("gap_us").isNull()).select(
+            "visitor_id", "bucket", F.struct(us, "event_id", *_FIRST_EVENT_FIELDS).alias("first_event"), "last_us", "segment.*"
+        )
     ev = clean_events.select(
-        "visitor_id",
-        F.unix_micros("event_ts").alias("us"),
-        "event_id",
-        "event_type",
-        *_FIRST_EVENT_FIELDS,
-    ).withColumn("bucket", F.floor(F.col("us") / F.lit(gap_us)))
+        "visitor_id", us, "event_id", "event_type", *_FIRST_EVENT_FIELDS, time_bucket(gap_minutes).alias("bucket")
+    )
     return ev.groupBy("visitor_id", "bucket").agg(
         F.min(F.struct("us", "event_id", *_FIRST_EVENT_FIELDS)).alias("first_event"),
         F.max("us").alias("last_us"),

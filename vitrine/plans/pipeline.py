@@ -81,12 +81,18 @@ class ShopData:
         Repeated deliveries of an event are copies of one row, so they are
         removed as whole rows of these columns: a hash aggregation, where
         removal by ``event_id`` alone would need a sort (its other columns are
-        strings). Events are dealt out by their id first. Few are repeated, so
-        combining them before that would spare no shuffle, and would hold all
-        rows of an input split in memory."""
+        strings). Events are dealt out by visitor and time bucket first. Few are
+        repeated, so combining them before that would spare no shuffle, and would
+        hold all rows of an input split in memory. As the events of a session
+        segment are together then, the segment is noted on its first event.
+
+        The number of partitions is given, so that adaptive execution does not
+        merge them: a task holds the rows of its partition."""
         checked = ingest.checked_store_events(self.window_events, self.tz)
         events = checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS)
-        return events.repartition("event_id").distinct()
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = events.withColumn("bucket", sessions.time_bucket()).repartition(tasks, "visitor_id", "bucket")
+        return sessions.with_segments(dealt.distinct())
 
     @cached_property
     def order_visitors(self) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .storage import shared_path
+from .storage import PLAIN_TIMES, settings, shared_path
 
 
 #: Makes Spark delete a query's shuffle files as soon as the query ends. Those
@@ -38,12 +38,8 @@ class Scratch:
         some values of ``partition_cols`` reads no files of others."""
         path = f"{self._folder}/{self._tables}"
         self._tables += 1
-        before = self._spark.conf.get(SHUFFLE_CLEANUP, "false")
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with settings(self._spark, **{SHUFFLE_CLEANUP: "true"}, **PLAIN_TIMES):
             df.write.partitionBy(*partition_cols).parquet(path)
-        finally:
-            self._spark.conf.set(SHUFFLE_CLEANUP, before)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:

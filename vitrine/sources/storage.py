@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,24 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), *parts)
 
 
+@contextmanager
+def settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """Spark settings that hold inside the ``with`` block only."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+#: Stores times as whole numbers. Spark's default, a form of 12 bytes that
+#: older readers need, takes about a quarter of the time of writing events.
+PLAIN_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
 def conform(df: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Select ``schema``'s columns in order, failing on a missing column or a
     column whose type differs from the declared one."""
