@@ -32,6 +32,21 @@ def test_segments_noted_on_events_need_no_further_shuffle(spark, sf_small):
     assert noted.exceptAll(grouped).isEmpty()
 
 
+def test_later_runs_take_only_new_events_from_files_already_read(spark, sf_small, work_dir, monkeypatch):
+    since = dt.datetime(2024, 3, 10, 12, tzinfo=dt.timezone.utc)
+    taken = []
+    ingest_batch = sj.ingest_events_batch
+
+    def counted(batch, *args):
+        taken.append(batch.count())
+        return ingest_batch(batch, *args)
+
+    monkeypatch.setattr(sj, "ingest_events_batch", counted)
+    sj.stream_session_changes(spark, sf_small, work_dir, since)
+    assert len(taken) == 2
+    assert sum(taken) == spark.read.parquet(os.path.join(sf_small, "store_events.parquet")).count()
+
+
 def test_repeated_rows_are_removed_and_spread_by_day_in_one_shuffle(spark):
     rows = spark.range(3000).select(
         (F.col("id") % 1000).alias("key"), F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 10).cast("int")).alias("day")

@@ -16,7 +16,7 @@ import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,8 +80,11 @@ def once_by_day(rows: DataFrame, key: str, *partition_cols: str) -> DataFrame:
     """One row per ``key``, dealt out by ranges of ``partition_cols`` so that a
     table partitioned by them is written without another shuffle. Rows that
     share a key must share those columns. A day too big for one task is split
-    between several."""
-    return rows.repartitionByRange(*partition_cols, key).dropDuplicates([*partition_cols, key])
+    between several. Rows are sorted and the first of each key is kept, which
+    costs much less than an aggregation that copies every column of every row."""
+    same_key = Window.partitionBy(*partition_cols, key).orderBy(key)
+    dealt = rows.repartitionByRange(*partition_cols, key)
+    return dealt.withColumn("_nth", F.row_number().over(same_key)).where(F.col("_nth") == 1).drop("_nth")
 
 
 def write_partitioned(

@@ -140,10 +140,10 @@ def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
         "received_date", local_date(F.col("received_ts"), tz)
     )
     fresh = append_new_keys(good, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "event_id", "local_date", epoch)
-    append_new_keys(
-        bad.select(*QUARANTINE_SCHEMA.fieldNames()), t.table("quarantine"), QUARANTINE_SCHEMA, "event_id",
-        "received_date",
-    )
+    # Few rows, found once: every pass over a batch reads all its columns.
+    bad = bad.select(*QUARANTINE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    append_new_keys(bad, t.table("quarantine"), QUARANTINE_SCHEMA, "event_id", "received_date")
+    bad.unpersist()
     return fresh
 
 
@@ -354,9 +354,10 @@ def session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
                            since: _dt.datetime = DEFAULT_SINCE, tz: str = DEFAULT_TZ) -> DataFrame:
     """Run the session stream over the events received up to ``since``, then
-    over all others, and return the sessions the last run changed. Events
-    stored by the first run are met again and left out, so one that was
-    received earlier but delivered later is not lost.
+    over all others, and return the sessions the last run changed. The first
+    run notes the files it read. Later runs take from these only what was
+    received after ``since``, and from other files everything, so an event that
+    was received earlier but delivered later is not lost.
 
     A run's changes are written before the stored sessions are replaced, in a
     folder named after the run's last micro-batch. A refresh repeated after a
@@ -365,10 +366,13 @@ def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
     t = StreamTables(work_dir)
     changes = t.table("session_changes")
     channel_map = RawTables(spark, source_dir).channel_map
-    first = F.col("received_ts") <= instant(since, "since")
+    first = F.coalesce(F.col("received_ts") <= instant(since, "since"), F.lit(False))
+    files_read = t.table("first_files")
 
     def take(events: DataFrame, name: str, first_epoch: int) -> None:
         def handle(batch: DataFrame, epoch: int) -> None:
+            if "file" in batch.columns:
+                batch.select("file").distinct().coalesce(1).write.mode("append").parquet(files_read)
             merge_segments_batch(ingest_events_batch(batch, t, tz, first_epoch + epoch), t, epoch=first_epoch + epoch)
 
         run_available(events, handle, t.checkpoint(name))
@@ -386,12 +390,13 @@ def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
 
     events = source_stream(spark, source_dir, "store_events")
     if not path_exists(spark, t.checkpoint("later_events")):
-        take(events.where(first), "first_events", 0)
+        take(events.where(first).select("*", F.col("_metadata.file_path").alias("file")), "first_events", 0)
         refresh_sessions(spark, t, channel_map, tz=tz)
     unfinished = run_folder()
     if unfinished is not None and path_exists(spark, f"{unfinished}/_SUCCESS"):
         refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
-    take(events, "later_events", LATER_RUNS_EPOCH)
+    known_files = [r[0] for r in read_or_empty(spark, files_read, columns(file=TEXT)).distinct().collect()]
+    take(events.where(~first | ~F.col("_metadata.file_path").isin(known_files)), "later_events", LATER_RUNS_EPOCH)
     refresh_sessions(spark, t, channel_map, tz=tz, on_change=keep_changes)
 
     runs = read_or_empty(spark, changes, StructType(SESSION_CHANGES_SCHEMA.fields + columns(run=LONG).fields))

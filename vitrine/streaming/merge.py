@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vitrine.sources.columns import DATE, columns
-from vitrine.sources.storage import once_by_day, read_or_empty, stored_days, write_partitioned
+from vitrine.sources.storage import PLAIN_TIMES, once_by_day, read_or_empty, settings, stored_days, write_partitioned
 
 _DAYS_SCHEMA = columns(day=DATE)
 
@@ -70,7 +70,8 @@ def append_new_keys(
 ) -> DataFrame:
     """Append the rows of ``batch`` whose ``key`` is not stored yet, once each,
     and return them as stored. Repeats of a key share its partition value, so
-    only the batch's partitions are read.
+    only the batch's partitions are read. While nothing is stored, the batch is
+    not asked for them: each question reads all columns of the batch again.
 
     Rows are stored with the number of their micro-batch, ``epoch``, in an
     extra ``_epoch`` column (readers with the declared schema skip it). A batch
@@ -79,18 +80,19 @@ def append_new_keys(
     spark = batch.sparkSession
     # Without a number, the call gets a negative one of its own.
     mark = F.lit(-time.time_ns() if epoch is None else epoch).cast("bigint")
-    days = touched_days(batch, partition_col)
-    known = stored_days(spark, path, partition_col) & set(days)
+    known = stored_days(spark, path, partition_col)
+    days = touched_days(batch, partition_col) if known else None
     new_rows = batch
-    if known:
-        stored = stored_partitions(spark, path, schema, partition_col, sorted(known)).select(key)
+    if known.intersection(days or ()):
+        stored = stored_partitions(spark, path, schema, partition_col, sorted(known.intersection(days))).select(key)
         new_rows = batch.join(stored, key, "left_anti")
-    (
-        once_by_day(new_rows.select(*schema.fieldNames()), key, partition_col).withColumn("_epoch", mark)
-        .write.mode("append").partitionBy(partition_col).parquet(path)
-    )
+    rows = once_by_day(new_rows.select(*schema.fieldNames()), key, partition_col).withColumn("_epoch", mark)
+    with settings(spark, **PLAIN_TIMES):
+        rows.write.mode("append").partitionBy(partition_col).parquet(path)
     marked = StructType(schema.fields + [StructField("_epoch", LongType())])
-    appended = read_or_empty(spark, path, marked).where(F.col(partition_col).isin(days) & (F.col("_epoch") == mark))
+    appended = read_or_empty(spark, path, marked).where(F.col("_epoch") == mark)
+    if days is not None:
+        appended = appended.where(F.col(partition_col).isin(days))
     return appended.select(*schema.fieldNames())
 
 
