@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.sessions import event_segments
 from vitrine.plans.pipeline import ShopData
+from vitrine.sources import RAW_SCHEMAS
 from vitrine.sources.columns import DATE, LONG, columns
 from vitrine.sources.storage import once_by_day, path_exists
 from vitrine.streaming import jobs as sj
@@ -19,8 +20,22 @@ def _plan(df) -> str:
 
 def test_input_splits_of_events_are_not_combined_in_memory(spark, sf_small):
     plan = _plan(ShopData(spark, sf_small).journey_events)
-    assert "Aggregate" in plan
-    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert "Sort [" in plan[:plan.index("Exchange")]
+    assert "Sort [" not in plan[plan.index("Exchange"):]
+    assert "Aggregate" not in plan
+
+
+def test_events_are_sorted_once_for_repeats_and_segments(spark, work_dir):
+    # Made-up events: the second is delivered three times.
+    at = dt.datetime(2024, 3, 5, 10, tzinfo=dt.timezone.utc)
+    rows = [(n, at + dt.timedelta(minutes=n), "a", "add_to_cart" if n == 2 else "page_view") for n in (1, 2, 2, 2, 3)]
+    raw = spark.createDataFrame(rows, "event_id long, event_ts timestamp, visitor_id string, event_type string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["store_events"] if f.name not in raw.columns]
+    raw.select("*", *missing).write.parquet(os.path.join(work_dir, "store_events.parquet"))
+    events = ShopData(spark, work_dir).journey_events
+    assert _plan(events).count("Sort [") == 1
+    found = events.orderBy("event_id").select("event_id", "gap_us", "segment.n_events", "segment.cart").collect()
+    assert [tuple(r) for r in found] == [(1, None, 3, 1), (2, 60_000_000, None, None), (3, 60_000_000, None, None)]
 
 
 def test_segments_noted_on_events_need_no_further_shuffle(spark, sf_small):

@@ -24,7 +24,7 @@ of all events) never lands in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine import DEFAULT_TZ
@@ -51,53 +51,69 @@ def time_bucket(gap_minutes: int = SESSION_GAP_MINUTES):
     return F.floor(F.unix_micros("event_ts") / F.lit(gap_minutes * 60 * 1_000_000))
 
 
-def with_gaps(events: DataFrame) -> DataFrame:
+def once(events: DataFrame, *key: str) -> DataFrame:
+    """One of the rows that are equal in all of ``key``. Rows are sorted by
+    ``key`` and the first of each is kept, so a task can spill them to disk, and
+    steps that need a beginning of that order don't sort again."""
+    same = Window.partitionBy(*key).orderBy(key[-1])
+    return events.withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") == 1).drop("_nth")
+
+
+def with_gaps(events: DataFrame, *within: str, **noted: Column) -> DataFrame:
     """``events``, which have their ``bucket``, with ``gap_us``, the time since
     the visitor's event before in the same bucket (NULL on the first), and on
-    the first event ``last_us``, the time of the bucket's last one."""
-    together = Window.partitionBy("visitor_id", "bucket")
-    in_order = together.orderBy(*[c for c in ("event_ts", "event_id") if c in events.columns])
+    the first event ``last_us``, the time of the bucket's last one, and
+    ``segment`` with the aggregates in ``noted``, if any, over all events there.
+    ``within`` are columns that divide buckets further."""
+    in_order = Window.partitionBy(*within, "visitor_id", "bucket").orderBy(
+        *[c for c in ("event_ts", "event_id") if c in events.columns]
+    )
+    together = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     us = F.unix_micros("event_ts")
-    return events.withColumn("gap_us", us - F.lag(us).over(in_order)).withColumn(
-        "last_us", F.when(F.col("gap_us").isNull(), F.max(us).over(together))
+    # Asked for at once and in the same order, so that one pass finds them all.
+    found = events.select(
+        "*", F.lag(us).over(in_order).alias("_before"), F.max(us).over(together).alias("_last"),
+        *[aggregate.over(together).alias(f"_{name}") for name, aggregate in noted.items()],
+    )
+    first = F.col("_before").isNull()
+    segment = [F.when(first, F.struct(*[F.col(f"_{name}").alias(name) for name in noted])).alias("segment")] if noted else []
+    return found.select(
+        *events.columns, (us - F.col("_before")).alias("gap_us"), F.when(first, F.col("_last")).alias("last_us"), *segment
     )
 
 
-def with_segments(events: DataFrame) -> DataFrame:
-    """``with_gaps``, and on the first event of each bucket ``segment``, the
-    counts and flags of all events there."""
-    together = Window.partitionBy("visitor_id", "bucket")
+def _segment_counts() -> dict[str, Column]:
+    def seen(event_type: str) -> Column:
+        return F.max((F.col("event_type") == event_type).cast("int"))
 
-    def seen(event_type: str):
-        return F.max((F.col("event_type") == event_type).cast("int")).over(together)
+    return {
+        "n_events": F.count(F.lit(1)),
+        "cart": seen("add_to_cart"),
+        "checkout": seen("checkout_started"),
+        "ordered": seen("checkout_completed"),
+    }
 
-    segment = F.struct(
-        F.count(F.lit(1)).over(together).alias("n_events"),
-        seen("add_to_cart").alias("cart"),
-        seen("checkout_started").alias("checkout"),
-        seen("checkout_completed").alias("ordered"),
-    )
-    return with_gaps(events).withColumn("segment", F.when(F.col("gap_us").isNull(), segment))
+
+def with_segments(events: DataFrame, *within: str) -> DataFrame:
+    """``with_gaps``, and on the first event of each bucket ``segment``, the
+    counts and flags of all events there."""
+    return with_gaps(events, *within, **_segment_counts())
 
 
 def event_segments(clean_events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per ``(visitor_id, bucket)``: first and last event time, event count,
     funnel flags and the first event's attributes."""
     us = F.unix_micros("event_ts").alias("us")
+    bucket = time_bucket(gap_minutes).alias("bucket")
     if "segment" in clean_events.columns and gap_minutes == SESSION_GAP_MINUTES:
-        return clean_events.where(F.col("gap_us").isNull()).select(
-            "visitor_id", "bucket", F.struct(us, "event_id", *_FIRST_EVENT_FIELDS).alias("first_event"), "last_us", "segment.*"
+        return clean_events.where(F.col("segment").isNotNull()).select(
+            "visitor_id", bucket, F.struct(us, "event_id", *_FIRST_EVENT_FIELDS).alias("first_event"), "last_us", "segment.*"
         )
-    ev = clean_events.select(
-        "visitor_id", us, "event_id", "event_type", *_FIRST_EVENT_FIELDS, time_bucket(gap_minutes).alias("bucket")
-    )
+    ev = clean_events.select("visitor_id", us, "event_id", "event_type", *_FIRST_EVENT_FIELDS, bucket)
     return ev.groupBy("visitor_id", "bucket").agg(
         F.min(F.struct("us", "event_id", *_FIRST_EVENT_FIELDS)).alias("first_event"),
         F.max("us").alias("last_us"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.max((F.col("event_type") == "add_to_cart").cast("int")).alias("cart"),
-        F.max((F.col("event_type") == "checkout_started").cast("int")).alias("checkout"),
-        F.max((F.col("event_type") == "checkout_completed").cast("int")).alias("ordered"),
+        *[aggregate.alias(name) for name, aggregate in _segment_counts().items()],
     )
 
 

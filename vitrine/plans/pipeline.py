@@ -79,12 +79,10 @@ class ShopData:
         campaign names.
 
         Repeated deliveries of an event are copies of one row, so they are
-        removed as whole rows of these columns: a hash aggregation, where
-        removal by ``event_id`` alone would need a sort (its other columns are
-        strings). Events are dealt out by visitor and time bucket first. Few are
-        repeated, so combining them before that would spare no shuffle, and would
-        hold all rows of an input split in memory. As the events of a session
-        segment are together then, the segment is noted on its first event.
+        removed as whole rows of these columns. Events are dealt out by visitor
+        and time bucket, which brings together repeats and the events of a
+        session segment, and sorted once for both: the segment is noted on its
+        first event. A sort can spill, and holds each row once.
 
         The number of partitions is given, so that adaptive execution does not
         merge them: a task holds the rows of its partition."""
@@ -92,7 +90,8 @@ class ShopData:
         events = checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS)
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         dealt = events.withColumn("bucket", sessions.time_bucket()).repartition(tasks, "visitor_id", "bucket")
-        return sessions.with_segments(dealt.distinct())
+        order = ("visitor_id", "bucket", "event_ts", "event_id")
+        return sessions.with_segments(sessions.once(dealt, *order, *[c for c in JOURNEY_EVENT_COLUMNS if c not in order]))
 
     @cached_property
     def order_visitors(self) -> DataFrame:
