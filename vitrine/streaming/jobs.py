@@ -130,16 +130,18 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 
 def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
-                        epoch: int | None = None) -> DataFrame:
+                        epoch: int | None = None, segments: bool = False) -> DataFrame:
     """Validate a batch of raw events; append new clean events and new
     quarantined rows. Returns the newly accepted clean events (with
-    ``epoch``, the ones this micro-batch accepted, also on a replay)."""
+    ``epoch``, the ones this micro-batch accepted, also on a replay). With
+    ``segments``, the session segments they form are noted on them."""
     checked = ingest.checked_store_events(batch, tz)
     good = checked.where(F.col("reject_reason").isNull()).select(*CLEAN_EVENTS_SCHEMA.fieldNames())
     bad = checked.where(F.col("reject_reason").isNotNull()).withColumn(
         "received_date", local_date(F.col("received_ts"), tz)
     )
-    fresh = append_new_keys(good, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "event_id", "local_date", epoch)
+    fresh = append_new_keys(good, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "event_id", "local_date", epoch,
+                            _once_with_segments if segments else None)
     # Few rows, found once: every pass over a batch reads all its columns.
     bad = bad.select(*QUARANTINE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
     append_new_keys(bad, t.table("quarantine"), QUARANTINE_SCHEMA, "event_id", "received_date")
@@ -147,6 +149,23 @@ def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
     return fresh
 
 
+def _once_with_segments(events: DataFrame) -> DataFrame:
+    """Each event once, with its segment noted as in ``sessions.with_segments``.
+    One shuffle and one sort serve both and the writing by day. An event's
+    deliveries are copies, so they share its visitor and time.
+
+    Events are dealt out by hash, as ranges would first be looked for in a pass
+    over the whole batch. The more partitions shuffles have, the more slices a
+    day is cut into, so that a long day is not left to one task."""
+    slices = 1 + int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 32
+    placed = events.withColumn("bucket", sessions.time_bucket()).withColumn(
+        "slice", F.pmod(F.xxhash64("visitor_id", "bucket"), F.lit(slices))
+    )
+    dealt = placed.repartition("local_date", "slice")
+    once = sessions.once(dealt, "local_date", "slice", "visitor_id", "bucket", "event_ts", "event_id")
+    return sessions.with_segments(once, "local_date", "slice").drop("bucket", "slice", "gap_us")
+
+
 def stream_ingest(spark: SparkSession, source_dir: str, work_dir: str, max_files_per_trigger=None,
                   tz: str = DEFAULT_TZ) -> DataFrame:
     t = StreamTables(work_dir)
@@ -178,7 +197,12 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
     (``last_epoch``); a batch replayed after a stop skips the segments that
     already hold it, so its events are counted once even when the first
     attempt's write was only partly committed."""
-    new = sessions.event_segments(fresh_events, gap_minutes).withColumn(
+    new = sessions.event_segments(fresh_events, gap_minutes)
+    if "segment" in fresh_events.columns:
+        # Noted in parts where a batch was appended in two attempts, or where
+        # local midnight lies inside a bucket.
+        new = sessions.merge_segment_rows(new)
+    new = new.withColumn(
         "bucket_date", _bucket_date(F.col("bucket"), gap_minutes)
     ).withColumn("last_epoch", F.lit(epoch).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
     days = sorted(r[0] for r in new.select("bucket_date").distinct().collect())
@@ -308,7 +332,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str, work_dir: str, max_f
     t = StreamTables(work_dir)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        fresh = ingest_events_batch(batch, t, tz, epoch)
+        fresh = ingest_events_batch(batch, t, tz, epoch, True)
         if on_events is not None:
             on_events(fresh)
         merge_segments_batch(fresh, t, epoch=epoch)
@@ -373,7 +397,8 @@ def stream_session_changes(spark: SparkSession, source_dir: str, work_dir: str,
         def handle(batch: DataFrame, epoch: int) -> None:
             if "file" in batch.columns:
                 batch.select("file").distinct().coalesce(1).write.mode("append").parquet(files_read)
-            merge_segments_batch(ingest_events_batch(batch, t, tz, first_epoch + epoch), t, epoch=first_epoch + epoch)
+            fresh = ingest_events_batch(batch, t, tz, first_epoch + epoch, True)
+            merge_segments_batch(fresh, t, epoch=first_epoch + epoch)
 
         run_available(events, handle, t.checkpoint(name))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def stored_partitions(
 
 
 def append_new_keys(
-    batch: DataFrame, path: str, schema: StructType, key: str, partition_col: str, epoch: int | None = None
+    batch: DataFrame, path: str, schema: StructType, key: str, partition_col: str, epoch: int | None = None,
+    once: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Append the rows of ``batch`` whose ``key`` is not stored yet, once each,
     and return them as stored. Repeats of a key share its partition value, so
@@ -76,7 +78,10 @@ def append_new_keys(
     Rows are stored with the number of their micro-batch, ``epoch``, in an
     extra ``_epoch`` column (readers with the declared schema skip it). A batch
     replayed after a stop gets back the rows its first attempt appended as well,
-    so steps that follow the append see the same input again."""
+    so steps that follow the append see the same input again.
+
+    ``once`` may take the place of ``once_by_day`` in removing repeats. Columns
+    that it adds are stored and returned as well."""
     spark = batch.sparkSession
     # Without a number, the call gets a negative one of its own.
     mark = F.lit(-time.time_ns() if epoch is None else epoch).cast("bigint")
@@ -86,7 +91,10 @@ def append_new_keys(
     if known.intersection(days or ()):
         stored = stored_partitions(spark, path, schema, partition_col, sorted(known.intersection(days))).select(key)
         new_rows = batch.join(stored, key, "left_anti")
-    rows = once_by_day(new_rows.select(*schema.fieldNames()), key, partition_col).withColumn("_epoch", mark)
+    new_rows = new_rows.select(*schema.fieldNames())
+    rows = once_by_day(new_rows, key, partition_col) if once is None else once(new_rows)
+    schema = StructType(schema.fields + [f for f in rows.schema.fields if f.name not in schema.fieldNames()])
+    rows = rows.withColumn("_epoch", mark)
     with settings(spark, **PLAIN_TIMES):
         rows.write.mode("append").partitionBy(partition_col).parquet(path)
     marked = StructType(schema.fields + [StructField("_epoch", LongType())])
