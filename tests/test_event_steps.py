@@ -96,3 +96,17 @@ def test_session_stream_notes_segments_in_the_pass_that_stores_events(spark, sf_
     expected = event_segments(ShopData(spark, sf_small).clean_events).select(*found.columns)
     assert found.count() == expected.count() > 0
     assert found.exceptAll(expected).isEmpty()
+
+
+def test_segments_noted_in_two_attempts_are_merged(spark, work_dir):
+    # Made-up events of one visitor and bucket. The first attempt of a batch
+    # stored only some of them.
+    at = dt.datetime(2024, 3, 5, 10, tzinfo=dt.timezone.utc)
+    some = spark.createDataFrame([(n, at + dt.timedelta(minutes=n), at, "a", "page_view") for n in (1, 2, 3, 4)],
+                                 "event_id long, event_ts timestamp, received_ts timestamp, visitor_id string, event_type string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["store_events"] if f.name not in some.columns]
+    batch, tables = some.select("*", *missing), sj.StreamTables(work_dir)
+    sj.ingest_events_batch(batch.where("event_id IN (2, 4)"), tables, epoch=1, segments=True)
+    sj.merge_segments_batch(sj.ingest_events_batch(batch, tables, epoch=1, segments=True), tables, epoch=1)
+    stored = spark.read.parquet(tables.table("segments")).select("first_event.event_id", "n_events").collect()
+    assert [tuple(r) for r in stored] == [(1, 4)]
