@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from vitrine.operators.sessions import event_segments
+from vitrine.plans import pipeline
 from vitrine.plans.pipeline import ShopData
 from vitrine.sources import RAW_SCHEMAS
 from vitrine.sources.columns import DATE, LONG, columns
@@ -38,6 +39,20 @@ def test_events_are_sorted_once_for_repeats_and_segments(spark, work_dir):
     assert [tuple(r) for r in found] == [(1, None, 3, 1), (2, 60_000_000, None, None), (3, 60_000_000, None, None)]
 
 
+def test_tasks_hold_few_events_however_few_partitions_are_set(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(pipeline, "EVENTS_PER_TASK", 100)
+    stored = spark.read.parquet(os.path.join(sf_small, "store_events.parquet")).count()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert stored // 100 > int(before)
+    data = ShopData(spark, sf_small)
+    assert data.journey_events.rdd.getNumPartitions() == stored // 100 + 1
+    seen = []
+    monkeypatch.setattr(pipeline.Scratch, "table", lambda _, df: seen.append(spark.conf.get("spark.sql.shuffle.partitions")) or df)
+    data.materialize("journey_events", "sessions")
+    assert seen == [str(stored // 100 + 1)] * 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_segments_noted_on_events_need_no_further_shuffle(spark, sf_small):
     events = ShopData(spark, sf_small).journey_events
     noted = event_segments(events)

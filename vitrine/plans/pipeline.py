@@ -21,6 +21,10 @@ from vitrine.operators import attribution, cost, ingest, marts, sessions
 from vitrine.operators.period import Period
 from vitrine.sources import RawTables
 from vitrine.sources.scratch import Scratch
+from vitrine.sources.storage import settings
+
+# Events per shuffle partition, about, where the session has too few partitions.
+EVENTS_PER_TASK = 500_000
 
 # Columns of clean events that sessions, last-click attribution and the product
 # funnel read.
@@ -72,6 +76,14 @@ class ShopData:
             F.col("event_ts").between(F.timestamp_micros(F.lit(start_us)), F.timestamp_micros(F.lit(end_us)))
         )
 
+    @cached_property
+    def event_tasks(self) -> int:
+        """Partitions for shuffles over events: as many as the session sets, and
+        more where a task would hold too many events. Stored rows are counted
+        from the files' footers, so a window of events counts as all of them."""
+        stored = self.spark.read.parquet(self.raw.path("store_events")).count()
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), stored // EVENTS_PER_TASK + 1)
+
     @cached_property
     def journey_events(self) -> DataFrame:
         """Clean events narrowed to the columns sessions and last click read,
@@ -88,8 +100,7 @@ class ShopData:
         merge them: a task holds the rows of its partition."""
         checked = ingest.checked_store_events(self.window_events, self.tz)
         events = checked.where(F.col("reject_reason").isNull()).select(*JOURNEY_EVENT_COLUMNS)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        dealt = events.withColumn("bucket", sessions.time_bucket()).repartition(tasks, "visitor_id", "bucket")
+        dealt = events.withColumn("bucket", sessions.time_bucket()).repartition(self.event_tasks, "visitor_id", "bucket")
         order = ("visitor_id", "bucket", "event_ts", "event_id")
         return sessions.with_segments(sessions.once(dealt, *order, *[c for c in JOURNEY_EVENT_COLUMNS if c not in order]))
 
@@ -181,10 +192,14 @@ class ShopData:
         cluster's shared folder, so every later plan reads them once instead
         of recomputing them from the raw tables, and lost executors do not
         force a recomputation from the start. ``release`` removes them, at
-        the latest when the process ends."""
+        the latest when the process ends.
+
+        Sessions and touches grow with the events, so all shuffles on the way
+        get ``event_tasks`` partitions; adaptive execution merges small ones."""
         self._scratch = self._scratch or Scratch(self.spark)
-        for name in names or self.SHARED:
-            self.__dict__[name] = self._scratch.table(getattr(self, name))
+        with settings(self.spark, **{"spark.sql.shuffle.partitions": str(self.event_tasks)}):
+            for name in names or self.SHARED:
+                self.__dict__[name] = self._scratch.table(getattr(self, name))
         self.materialized = True
         return self
 
