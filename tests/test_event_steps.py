@@ -106,6 +106,7 @@ def test_days_new_to_a_table_are_written_once(spark, work_dir):
 def test_session_stream_notes_segments_in_the_pass_that_stores_events(spark, sf_small, work_dir):
     raw = spark.read.parquet(os.path.join(sf_small, "store_events.parquet"))
     noted = sj.ingest_events_batch(raw.unionByName(raw), sj.StreamTables(work_dir), epoch=0, segments=True)
+    assert "page_url" not in noted.columns
     found = event_segments(noted)
     assert "Exchange" not in _plan(found)
     expected = event_segments(ShopData(spark, sf_small).clean_events).select(*found.columns)

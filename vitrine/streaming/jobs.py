@@ -62,6 +62,13 @@ SEGMENTS_SCHEMA = columns(
     ),
     last_us=LONG, n_events=LONG, cart=INT, checkout=INT, ordered=INT, last_epoch=LONG, bucket_date=DATE,
 )
+# What the session streams keep of clean events: enough to know repeats, to find
+# segments again and to credit orders. Page URLs, most of an event's bytes, are
+# left to the clean event table of ``stream_ingest``.
+SESSION_EVENTS_SCHEMA = columns(
+    event_id=LONG, event_ts=TIMESTAMP, local_date=DATE, visitor_id=TEXT, event_type=TEXT, order_id=LONG,
+    utm_source=TEXT, utm_medium=TEXT, referrer=TEXT, device_type=TEXT, user_agent=TEXT,
+)
 # Per visitor, the earliest segment bucket changed since sessions were last
 # refreshed (appended by each micro-batch, cleared after a refresh).
 PENDING_SESSIONS_SCHEMA = columns(visitor_id=TEXT, bucket=LONG, epoch=LONG)
@@ -134,13 +141,15 @@ def ingest_events_batch(batch: DataFrame, t: StreamTables, tz: str = DEFAULT_TZ,
     """Validate a batch of raw events; append new clean events and new
     quarantined rows. Returns the newly accepted clean events (with
     ``epoch``, the ones this micro-batch accepted, also on a replay). With
-    ``segments``, the session segments they form are noted on them."""
+    ``segments``, the session segments they form are noted on them, and they
+    keep the columns of ``SESSION_EVENTS_SCHEMA`` only."""
     checked = ingest.checked_store_events(batch, tz)
-    good = checked.where(F.col("reject_reason").isNull()).select(*CLEAN_EVENTS_SCHEMA.fieldNames())
+    schema = SESSION_EVENTS_SCHEMA if segments else CLEAN_EVENTS_SCHEMA
+    good = checked.where(F.col("reject_reason").isNull()).select(*schema.fieldNames())
     bad = checked.where(F.col("reject_reason").isNotNull()).withColumn(
         "received_date", local_date(F.col("received_ts"), tz)
     )
-    fresh = append_new_keys(good, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "event_id", "local_date", epoch,
+    fresh = append_new_keys(good, t.table("clean_events"), schema, "event_id", "local_date", epoch,
                             _once_with_segments if segments else None)
     # Few rows, found once: every pass over a batch reads all its columns.
     bad = bad.select(*QUARANTINE_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -156,12 +165,14 @@ def _once_with_segments(events: DataFrame) -> DataFrame:
 
     Events are dealt out by hash, as ranges would first be looked for in a pass
     over the whole batch. The more partitions shuffles have, the more slices a
-    day is cut into, so that a long day is not left to one task."""
-    slices = 1 + int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 32
+    day is cut into, so that a long day is not left to one task. Their number is
+    given, so that adaptive execution does not merge them into a few long tasks."""
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 1 + tasks // 32
     placed = events.withColumn("bucket", sessions.time_bucket()).withColumn(
         "slice", F.pmod(F.xxhash64("visitor_id", "bucket"), F.lit(slices))
     )
-    dealt = placed.repartition("local_date", "slice")
+    dealt = placed.repartition(tasks, "local_date", "slice")
     once = sessions.once(dealt, "local_date", "slice", "visitor_id", "bucket", "event_ts", "event_id")
     return sessions.with_segments(once, "local_date", "slice").drop("bucket", "slice", "gap_us")
 
@@ -200,8 +211,9 @@ def merge_segments_batch(fresh_events: DataFrame, t: StreamTables,
     new = sessions.event_segments(fresh_events, gap_minutes)
     if "segment" in fresh_events.columns:
         # Noted in parts where a batch was appended in two attempts, or where
-        # local midnight lies inside a bucket.
-        new = sessions.merge_segment_rows(new)
+        # local midnight lies inside a bucket. Few are, so that combining them
+        # before the shuffle would only sort them once more.
+        new = sessions.merge_segment_rows(new.repartition("visitor_id", "bucket"))
     new = new.withColumn(
         "bucket_date", _bucket_date(F.col("bucket"), gap_minutes)
     ).withColumn("last_epoch", F.lit(epoch).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -654,7 +666,7 @@ def _channel_rows(spark: SparkSession, t: StreamTables, source_dir: str, valid:
     """The reconciled channel mart of ``days`` from the streams' tables."""
     human = stored_partitions(spark, t.table("sessions_out"), SESSIONS_SCHEMA, "local_date", days).where("is_human")
     orders = valid.where(F.col("local_date").isin(days))
-    events = stored_table(spark, t.table("clean_events"), CLEAN_EVENTS_SCHEMA, "local_date")
+    events = stored_table(spark, t.table("clean_events"), SESSION_EVENTS_SCHEMA, "local_date")
     reach = sorted({day - _dt.timedelta(days=n) for day in days for n in range(lookback + 1)})
     credited = attribution.attributed_orders(
         orders, events.where(F.col("local_date").isin(reach)), RawTables(spark, source_dir).channel_map,
